@@ -1,0 +1,39 @@
+"""The ways in which small tables leave and enter the cluster, each behind a check of size."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfcast.errors import SizeLimitError
+
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """All rows of a frame that has to be small. A larger one is an error, never cut short."""
+    rows = frame.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise SizeLimitError(f"Expected at most {max_rows:,} {what}")
+    return rows
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare the lookup side of a join: broadcast if it proves small, else shuffled.
+
+    In the shuffled join, adaptive execution splits the partitions of hot keys.
+    """
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return frame.hint("merge")
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of a few Python rows, whose exact size the optimizer knows."""
+    struct, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)

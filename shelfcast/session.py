@@ -1,0 +1,35 @@
+"""Spark session defaults, and a way to run independent actions side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Prices compress to about two bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "262144",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the library's defaults; without a master, spark-submit decides."""
+    builder = SparkSession.builder.appName("shelfcast").config(map=SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent actions at once, so that short jobs share the cluster.
+
+    Results come back in the order given. The jobs inherit the caller's job group and tags.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [job.result() for job in running]

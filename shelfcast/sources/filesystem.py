@@ -1,0 +1,63 @@
+"""Small file operations through Hadoop, so that any path Spark can read works here too."""
+
+from pyspark.sql import SparkSession
+
+from shelfcast.errors import MissingInputError
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, or a glob matches anything."""
+    filesystem, location = _locate(spark, path)
+    return bool(filesystem.globStatus(location))
+
+
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail with a message that names ``what`` unless the path exists."""
+    if not exists(spark, path):
+        raise MissingInputError(f"Cannot find {what} at {path}")
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is missing."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    filesystem, draft = _locate(spark, f"{path}.draft")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not filesystem.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Cannot publish {path}")
+
+
+def make_session_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Create a new folder that is removed again when the Spark application ends."""
+    path = f"{parent.rstrip('/')}/{name}"
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path

@@ -1,0 +1,44 @@
+"""Intermediate tables, kept in the cluster's shared checkpoint folder.
+
+A result that several steps read is written here once. That cuts its lineage, gives the
+optimizer its true size, and lets it outlive any executor.
+"""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+@cache
+def _session_folder(spark: SparkSession) -> str:
+    return filesystem.make_session_folder(spark, shared_folder(spark), f"shelfcast-{uuid4().hex}")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path in the shared folder, good until the Spark application ends."""
+    return f"{_session_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame to a scratch table and return it as read back."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -1,0 +1,62 @@
+"""A keyed table that a stream upserts into, at a cost that follows the batch and not the table.
+
+Each micro-batch stores the rows it changed, and a reader takes the newest row of every key. A
+batch that Spark runs again after a failure replaces its own earlier attempt, so nothing counts
+twice. Every so often a batch stores the whole table instead, which bounds what a reader merges.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.operators.bounded import small_frame
+from shelfcast.operators.reshape import stack
+from shelfcast.sources import filesystem
+from shelfcast.sources.snapshots import SnapshotTable
+
+_BATCH = re.compile(r"batch-(\d+)")
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """Rows of ``schema`` at ``path``, unique by ``key``."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    compact_every: int = 32
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, one per key, and return what was written as read back."""
+        rows = changes.select(*self._empty().columns, F.lit(batch_id).alias("batch_id"))
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            rows = self._newest([*self._segments(batch_id - 1), rows])
+        return self._segment(batch_id).write(rows).drop("batch_id")
+
+    def read(self) -> DataFrame:
+        """The table as of the last batch that was stored completely."""
+        names = filesystem.child_names(self.spark, self.path)
+        started = sorted((int(m[1]) for m in map(_BATCH.fullmatch, names) if m), reverse=True)
+        last = next((batch_id for batch_id in started if self._segment(batch_id).exists()), None)
+        return self._empty() if last is None else self._newest(self._segments(last)).drop("batch_id")
+
+    def _empty(self) -> DataFrame:
+        return small_frame(self.spark, [], self.schema)
+
+    def _segment(self, batch_id: int) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/batch-{batch_id:08d}")
+
+    def _segments(self, last: int) -> list[DataFrame]:
+        return [self._segment(n).read() for n in range(last - last % self.compact_every, last + 1)]
+
+    def _newest(self, segments: list[DataFrame]) -> DataFrame:
+        rows = stack(segments)
+        if len(segments) == 1:
+            return rows
+        values = F.struct(*[name for name in rows.columns if name not in self.key])
+        newest = rows.groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("newest"))
+        return newest.select(*self.key, "newest.*").select(*rows.columns)
