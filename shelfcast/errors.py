@@ -1,21 +1,29 @@
 """Errors that jobs raise when their inputs cannot be used."""
 
 
-class MissingInputError(FileNotFoundError):
+class ShelfcastError(Exception):
+    """A problem that the caller can fix, described in the caller's terms."""
+
+
+class MissingInputError(ShelfcastError, FileNotFoundError):
     """A file, table or store entry that a job needs does not exist."""
 
 
-class MissingColumnError(ValueError):
+class MissingColumnError(ShelfcastError, ValueError):
     """An input lacks a required column."""
 
 
-class SizeLimitError(ValueError):
+class SizeLimitError(ShelfcastError, ValueError):
     """A table that has to be small, such as the calendar, is larger than its stated bound."""
 
 
-class NotEnoughHistoryError(ValueError):
+class NotEnoughHistoryError(ShelfcastError, ValueError):
     """There are too few rows or weeks to fit or validate a model."""
 
 
-class NotFittedError(RuntimeError):
+class NotFittedError(ShelfcastError, RuntimeError):
     """An encoder was used before it was fitted."""
+
+
+class RejectedScenarioError(ShelfcastError, ValueError):
+    """A single scenario has a bad schedule or names an unknown series."""

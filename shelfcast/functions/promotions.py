@@ -39,4 +39,4 @@ def promo_bucket(share: Column, edges: Sequence[float] = BUCKET_EDGES) -> dict[s
     labels = ["0 (no promo)", *(f"{lo}–{hi}%" for lo, hi in pairwise(bounds)), f"{bounds[-1]}%+"]
     passed = [share > 0, *(share >= edge for edge in edges)]
     position = sum((step.cast("int") for step in passed), F.lit(1))
-    return {"promo_bucket": F.element_at(F.lit(labels), position), "bucket_order": position}
+    return {"promo_bucket": F.get(F.lit(labels), position - 1), "bucket_order": position}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import NotEnoughHistoryError
+from shelfcast.errors import NotEnoughHistoryError, RejectedScenarioError
 from shelfcast.functions.metrics import rmse
 from shelfcast.models.encoding import SALES_FEATURES, TARGET, FeatureEncoder
 from shelfcast.models.polynomial import PolynomialModel
@@ -116,7 +116,7 @@ class Forecaster:
         screened = self.screen(request)
         status = screened.first().status
         if status != "ok":
-            raise ValueError(f"Cannot forecast {dept_id} in {store_id}: {status}")
+            raise RejectedScenarioError(f"Cannot forecast {dept_id} in {store_id}: {status}")
         return self.forecast(screened).drop("scenario_id")
 
     def compare(

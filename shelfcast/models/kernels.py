@@ -42,8 +42,13 @@ class Landmarks:
 
     @classmethod
     def pick(cls, encoded: DataFrame, count: int) -> "Landmarks":
-        """The rows with the lowest key hashes: an even draw that no partitioning changes."""
-        first = encoded.orderBy(F.xxhash64(*PANEL_KEY), *PANEL_KEY).limit(count)
+        """Draw rows in proportion to their squared length, by a hash of their key.
+
+        An even draw would miss the rare, deep promotions that lie far from all other rows.
+        """
+        chance = F.abs(F.xxhash64(*PANEL_KEY).cast("double"))
+        length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x * x)
+        first = encoded.withColumn("turn", chance / length).orderBy("turn", *PANEL_KEY).limit(count)
         rows = first.select("vector", "known_store").collect()
         return cls(np.array([row.vector for row in rows]), [row.known_store for row in rows])
 

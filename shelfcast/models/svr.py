@@ -29,7 +29,7 @@ from shelfcast.sources.schemas import PANEL_KEY
 
 logger = logging.getLogger(__name__)
 
-FIT_LANDMARKS = 768
+FIT_LANDMARKS = 512
 TUNING_LANDMARKS = 256
 
 # Half the width, in log units, over which each corner of the loss is smoothed.

@@ -67,7 +67,7 @@ def _price_counts(prices: DataFrame, calendar: Calendar) -> DataFrame:
 
 def reconcile_units(data: RetailData) -> DataFrame:
     """Per store, where the units of wide sales went: to the panel, or to the first filter hit."""
-    sales, calendar = data.sales, data.calendar
+    sales, calendar = data.wide_sales, data.calendar
     early_items = sales.items_sold_before(data.history_cutoff, calendar)
     rows = sales.rows.select(
         *ITEM_KEY,

@@ -40,6 +40,7 @@ class Calendar:
     """
 
     def __init__(self, days: DataFrame, first_weekday: str = FIRST_WEEKDAY):
+        self.first_weekday = first_weekday
         self.days = with_week_and_event(days, first_weekday)
         labels = self.days.select("d", "cal_date", "week_start")
         rows = collect_bounded(labels, MAX_CALENDAR_DAYS, "calendar days")

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingInputError
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.prices import PriceRules, price_histories, price_weeks
-from shelfcast.operators.sales import FULL_HISTORY_CUTOFF, Sales, full_histories
+from shelfcast.operators.sales import FULL_HISTORY_CUTOFF, Sales, WideSales, full_histories
 from shelfcast.sources.schemas import ITEM_KEY, PANEL_KEY
 
 
@@ -22,6 +23,13 @@ class RetailData:
     price_rules: PriceRules = PriceRules()
     history_cutoff: date = FULL_HISTORY_CUTOFF
 
+    @property
+    def wide_sales(self) -> WideSales:
+        """The sales, for a job that works on the day columns as they were delivered."""
+        if not isinstance(self.sales, WideSales):
+            raise MissingInputError("This job needs the sales in their wide form, sales_wide")
+        return self.sales
+
 
 def with_price_histories(
     sales_histories: DataFrame, data: RetailData, how: str = "inner"

@@ -2,19 +2,20 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import literal_array
 from shelfcast.operators import corrections
 from shelfcast.operators.panel import RetailData
+from shelfcast.plans.panel import inputs_behind
 from shelfcast.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 from shelfcast.sources.snapshots import SnapshotTable
 
 
-def merge_feed(data: RetailData, reports: DataFrame, panel_path: str) -> DataFrame:
-    """Merge reports into the panel that was built from ``data``, which holds wide sales.
+def merge_feed(spark: SparkSession, data_dir: str, reports: DataFrame, panel_path: str) -> DataFrame:
+    """Merge reports into the stored panel that was built from the wide sales in ``data_dir``.
 
     Winning reports accumulate in ``<panel_path>/reports`` and unusable ones in
     ``<panel_path>/rejected``. The panel records which version of the reports it reflects, and
@@ -23,13 +24,12 @@ def merge_feed(data: RetailData, reports: DataFrame, panel_path: str) -> DataFra
 
     Returns the merged panel with each row's ``change_kind``.
     """
-    spark = reports.sparkSession
     panel, ledger = SnapshotTable(spark, panel_path), SnapshotTable(spark, f"{panel_path}/reports")
-    before, reflected = panel.read(), panel.details().get("reports")
+    before, details, data = panel.read(), panel.details(), inputs_behind(panel, data_dir)
     winners = _record(data, reports, ledger, SnapshotTable(spark, f"{panel_path}/rejected"))
-    applied = ledger.read(reflected) if reflected else winners.limit(0)
+    applied = ledger.read(details["reports"]) if "reports" in details else winners.limit(0)
     merged = _with_changed_weeks(before, data, applied, winners)
-    after = panel.write(merged, {"reports": ledger.current_folder()})
+    after = panel.write(merged, details | {"reports": ledger.current_folder()})
 
     earlier = before.select(*PANEL_KEY, F.col("unit_sales").alias("earlier_units"))
     change_kind = (
@@ -46,7 +46,7 @@ def _record(
 ) -> DataFrame:
     """Add reports to the ledger or the quarantine, and return all winning reports so far."""
     screened = corrections.screen_reports(reports, data.calendar)
-    screened = corrections.screen_items(screened, data.sales)
+    screened = corrections.screen_items(screened, data.wide_sales)
     accepted = screened.where(F.col("reason").isNull())
     rejected = screened.where(F.col("reason").isNotNull()).select(*reports.columns, "reason")
     winners, _ = run_together(

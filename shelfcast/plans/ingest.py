@@ -18,15 +18,9 @@ def ingest_calendar(spark: SparkSession, csv_path: str, output: str) -> DataFram
     return SnapshotTable(spark, output).write(with_week_and_event(days))
 
 
-def ingest_sales(
-    spark: SparkSession,
-    csv_path: str,
-    calendar: Calendar,
-    output: str,
-    line_breaks_in_values: bool = True,
-) -> DataFrame:
+def ingest_sales(spark: SparkSession, csv_path: str, calendar: Calendar, output: str) -> DataFrame:
     """Store wide sales files as a dated long table, one row per item, store and day."""
-    wide = read_csv_table(spark, csv_path, "sales_wide", line_breaks_in_values)
+    wide = read_csv_table(spark, csv_path, "sales_wide")
     return SnapshotTable(spark, output).write(WideSales.of(wide).to_long(calendar))
 
 

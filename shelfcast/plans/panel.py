@@ -1,11 +1,14 @@
 """Build the weekly panel once, and serve it to every later job."""
 
 import logging
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.panel import RetailData, weekly_panel
+from shelfcast.operators.prices import PriceRules
 from shelfcast.plans.inputs import load_retail_data
 from shelfcast.sources.snapshots import SnapshotTable
 
@@ -15,14 +18,32 @@ _STATES_NAMED_IN_WARNING = 100
 
 
 def store_panel(data: RetailData, panel_path: str) -> DataFrame:
-    """Write the panel of some inputs, replacing any earlier one, and return it as read back."""
-    panel = SnapshotTable(data.prices.sparkSession, panel_path).write(weekly_panel(data))
+    """Write a panel and the rules behind it, replacing any earlier one; return it as read back."""
+    rules = {
+        "prices": asdict(data.price_rules),
+        "history_cutoff": data.history_cutoff.isoformat(),
+        "first_weekday": data.calendar.first_weekday,
+    }
+    table = SnapshotTable(data.prices.sparkSession, panel_path)
+    panel = table.write(weekly_panel(data), {"rules": rules})
     unknown = panel.where(F.col("snap_days_in_week").isNull()).select("state_id").distinct()
     if named := sorted(state for (state,) in unknown.take(_STATES_NAMED_IN_WARNING)):
         logger.warning("%d state(s) have no benefit-day column: %s", unknown.count(), named)
     return panel
 
 
+def inputs_behind(panel: SnapshotTable, data_dir: str) -> RetailData:
+    """A folder's raw tables, read by the same rules as a stored panel was built with."""
+    rules = panel.details()["rules"]
+    return load_retail_data(
+        panel.spark,
+        data_dir,
+        PriceRules(**rules["prices"]),
+        date.fromisoformat(rules["history_cutoff"]),
+        rules["first_weekday"],
+    )
+
+
 def build_panel(spark: SparkSession, data_dir: str, panel_path: str) -> DataFrame:
     """Build and store the panel of a data folder under the default rules."""
     return store_panel(load_retail_data(spark, data_dir), panel_path)

@@ -11,7 +11,7 @@ from shelfcast.operators.prices import PriceRules
 from shelfcast.operators.sales import full_histories
 from shelfcast.plans.feed import merge_feed
 from shelfcast.plans.inputs import load_retail_data
-from shelfcast.plans.panel import build_panel, store_panel
+from shelfcast.plans.panel import build_panel
 from shelfcast.queries.common import lazy_panel, stored_panel
 from shelfcast.sources.schemas import PANEL_KEY
 from shelfcast.sources.scratch import materialize, scratch_path
@@ -39,9 +39,9 @@ def weekly_panel_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel after the daily reports are merged into it, with what changed."""
-    data, path = load_retail_data(spark, data_dir), scratch_path(spark, "panel")
-    store_panel(data, path)
-    return merge_feed(data, read_table(spark, data_dir, "sales_feed"), path)
+    path = scratch_path(spark, "panel")
+    build_panel(spark, data_dir, path)
+    return merge_feed(spark, data_dir, read_table(spark, data_dir, "sales_feed"), path)
 
 
 def panel_check_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,25 +130,29 @@ PANEL_CHECK_REPORT = statement(
     SERIES,
 )
 
-_AS_DOUBLES = ", ".join(f"{name}::DOUBLE AS {name}" for name in NUMBER_COLUMNS)
+_AS_NUMBERS = {"week_start": "(week_start - DATE '1970-01-01')"} | {c: c for c in NUMBER_COLUMNS}
 
-PANEL_DESCRIBE = statement(
+_DESCRIBED_TEXTS = [
     f"""
-    SELECT column_name, sum(uses)::BIGINT AS n, count(*) AS n_distinct,
-           first(text ORDER BY uses DESC, text) AS top_value, max(uses) AS top_count
-    FROM (SELECT column_name, text, count(*) AS uses
-          FROM panel UNPIVOT (text FOR column_name IN ({", ".join(TEXT_COLUMNS)})) GROUP BY ALL)
-    GROUP BY ALL
-    UNION ALL BY NAME
-    SELECT column_name, count(*) AS n, avg(x) AS mean_value,
+    SELECT '{name}' AS column_name, coalesce(sum(uses), 0)::BIGINT AS n, count(*) AS n_distinct,
+           first({name} ORDER BY uses DESC, {name}) AS top_value, max(uses) AS top_count
+    FROM (SELECT {name}, count(*) AS uses FROM panel GROUP BY ALL)
+    """
+    for name in TEXT_COLUMNS
+]
+
+_DESCRIBED_NUMBERS = [
+    f"""
+    SELECT '{name}' AS column_name, count(x) AS n, avg(x) AS mean_value,
            if(column_name = 'week_start', NULL, stddev_samp(x)) AS std_value, min(x) AS min_value,
            quantile_cont(x, 0.25) AS p25, median(x) AS p50, quantile_cont(x, 0.75) AS p75,
            max(x) AS max_value
-    FROM (SELECT (week_start - DATE '1970-01-01')::DOUBLE AS week_start, {_AS_DOUBLES} FROM panel)
-    UNPIVOT (x FOR column_name IN (COLUMNS(*))) GROUP BY column_name
-    """,
-    PANEL,
-)
+    FROM (SELECT {value}::DOUBLE AS x FROM panel)
+    """
+    for name, value in _AS_NUMBERS.items()
+]
+
+PANEL_DESCRIBE = statement("UNION ALL BY NAME".join(_DESCRIBED_TEXTS + _DESCRIBED_NUMBERS), PANEL)
 
 PANEL_NULL_AUDIT = statement(
     " UNION ALL ".join(

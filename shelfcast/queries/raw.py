@@ -48,7 +48,7 @@ def price_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each kind of defect occurs in sales, prices and calendar."""
     data = load_retail_data(spark, data_dir)
-    return audits.input_defects(data.sales, data.prices, data.calendar)
+    return audits.input_defects(data.wide_sales, data.prices, data.calendar)
 
 
 def units_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ differ. For price files that may be malformed, see :mod:`shelfcast.sources.price
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.sources import filesystem
 from shelfcast.sources.schemas import BENEFIT_PREFIX, DAY_PREFIX, TABLES, as_ddl, require_columns
@@ -23,16 +24,10 @@ DIALECT = {
 _CALENDAR_ALIASES = {"date": "cal_date", "month": "cal_month", "year": "cal_year"}
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, table: str, line_breaks_in_values: bool = True
-) -> DataFrame:
-    """Read a CSV file, or a folder of them, as the input table named ``table``.
-
-    Spark cannot split a file whose quoted values may hold line breaks. Pass
-    ``line_breaks_in_values=False`` for very large single files that have none.
-    """
+def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a CSV file, or a folder of them, as the input table named ``table``."""
     filesystem.require(spark, path, f"the {table} file")
-    options = {**DIALECT, "multiLine": line_breaks_in_values}
+    options = {**DIALECT, "multiLine": _has_line_breaks_in_values(spark, path)}
     headings = spark.read.options(**options).csv(path).columns
     names = [_column_name(table, heading) for heading in headings]
     require_columns(names, TABLES[table], path)
@@ -48,6 +43,12 @@ def write_csv_table(frame: DataFrame, path: str) -> None:
     frame.write.options(**DIALECT).csv(path)
 
 
+def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes. Only if none does can Spark split a large file."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+
+
 def _column_name(table: str, heading: str) -> str:
     if table != "retail_calendar":
         return heading

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read an input table from a path: as CSV if it ends in ``.csv``, else as Parquet."""
     if path.endswith(".csv"):
-        return read_csv_table(spark, path, table, line_breaks_in_values=table == "retail_calendar")
+        return read_csv_table(spark, path, table)
     filesystem.require(spark, path, f"the {table} table")
     rows = spark.read.parquet(path)
     require_columns(rows.columns, TABLES[table], path)

@@ -1,5 +1,7 @@
 """Compare Spark results with expected tables, whatever the order of their rows."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected, tolerance: float =
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A small frame's rows as sorted tuples, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
