@@ -15,15 +15,16 @@ from shelfcast.models.recursion import LAG_RULES
 from shelfcast.operators import audits, panel_profiles
 from shelfcast.operators.prices import PriceRules
 from shelfcast.operators.sales import FULL_HISTORY_CUTOFF
-from shelfcast.plans import ingest, training
+from shelfcast.plans import training
 from shelfcast.plans.comparison import run_comparison
 from shelfcast.plans.end_to_end import STAGES, ForecastRun
 from shelfcast.plans.exploration import explore_panel
 from shelfcast.plans.feed import merge_feed
 from shelfcast.plans.forecasting import final_spec, run_scenario_forecast, store_default_params
+from shelfcast.plans.ingest import ingest_calendar, ingest_price_files, ingest_sales
 from shelfcast.plans.inputs import load_calendar, load_retail_data
 from shelfcast.plans.panel import load_or_build_panel, store_panel
-from shelfcast.session import build_session
+from shelfcast.runtime.session import build_session
 from shelfcast.sources.stores import ModelStores
 from shelfcast.sources.tables import read_path, read_stream, read_table
 from shelfcast.streaming.job import StreamJob
@@ -41,15 +42,13 @@ class Commands:
         self.panel_path = f"{work}/panel"
         self.stores = ModelStores.at(spark, work)
 
-    def ingest_sales(self, csv: str) -> DataFrame:
-        """Store wide sales CSV files as a dated long table."""
-        calendar = load_calendar(self.spark, self.data)
-        return ingest.ingest_sales(self.spark, csv, calendar, f"{self.work}/sales_long")
-
-    def ingest_prices(self, csv: str) -> DataFrame:
-        """Parse a folder of the stores' price files, setting unreadable lines aside."""
-        parsed = ingest.ingest_price_files(self.spark, csv, f"{self.work}/price_files")
-        return parsed.groupBy("status").count()
+    def ingest(self, table: str, csv: str) -> DataFrame:
+        """Load delivered CSV files into the data folder; sales need the calendar to be there."""
+        if table == "calendar":
+            return ingest_calendar(self.spark, csv, self.data)
+        if table == "sales":
+            return ingest_sales(self.spark, csv, load_calendar(self.spark, self.data), self.data)
+        return ingest_price_files(self.spark, csv, self.data).groupBy("status").count()
 
     def check_inputs(self) -> DataFrame:
         """Count the defects in the raw tables."""
@@ -135,15 +134,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(method: Callable) -> Callable:
-        purpose = inspect.getdoc(method)
-        sub = commands.add_parser(method.__name__.replace("_", "-"), help=purpose, description=purpose)
+        name, purpose = method.__name__.replace("_", "-"), inspect.getdoc(method)
+        sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.add_argument("--data", required=True, help="folder of the raw tables")
         sub.add_argument("--work", required=True, help="folder for everything that is derived")
         sub.set_defaults(method=method)
         return sub.add_argument
 
-    command(Commands.ingest_sales)("csv", help="a wide sales file, or a folder of them")
-    command(Commands.ingest_prices)("csv", help="a folder of price files")
+    add = command(Commands.ingest)
+    add("table", choices=["calendar", "sales", "prices"])
+    add("csv", help="a CSV file, or a folder of them")
+
     command(Commands.check_inputs)
 
     add = command(Commands.build_panel)

@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark's own functions and stay in the JVM."""
+"""Column expressions for dates, prices, error measures and constants."""

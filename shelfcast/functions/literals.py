@@ -1,7 +1,8 @@
 """Helpers for expressions over hundreds of columns or constants."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +21,16 @@ def array_of(expressions: Iterable[str], element_type: str) -> Column:
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array that takes one node in the query plan however long it is."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def literal_lookup(table: Mapping[int, object], key: Column, value_type: str) -> Column:
+    """The entry of a small constant table for a whole-number key; null if it has none.
+
+    Spark searches a constant map entry by entry, and a broadcast join has to wait for a job of
+    its own. Here the key's remainder indexes an array whose length keeps all keys apart.
+    """
+    size = next(n for n in count(len(table) + 1) if len({k % n for k in table}) == len(table))
+    keys = list(map({k % size: k for k in table}.get, range(size)))
+    index = F.pmod(key, F.lit(size))
+    values = literal_array(map(table.get, keys), value_type)
+    return F.when(literal_array(keys, "bigint")[index] == key, values[index])

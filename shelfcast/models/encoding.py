@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelfcast.errors import NotEnoughHistoryError, NotFittedError
 from shelfcast.functions.literals import array_of, quoted
 from shelfcast.functions.numeric import is_constant
-from shelfcast.operators.bounded import collect_bounded, small_frame
 from shelfcast.operators.ordering import with_place
-from shelfcast.session import run_together
+from shelfcast.runtime.bounded import collect_bounded, small_frame
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.snapshots import SnapshotTable
 
 TARGET = "log_unit_sales"

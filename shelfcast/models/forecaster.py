@@ -14,14 +14,14 @@ from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.recursion import recursive_predictions
 from shelfcast.models.ridge import RidgeSpec, fit_ridge
 from shelfcast.operators import scenarios
-from shelfcast.operators.bounded import small_frame
 from shelfcast.operators.evaluation import residual, unit_error
 from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.operators.reshape import pivot_report
 from shelfcast.operators.splits import holdout_rows, training_rows
-from shelfcast.session import run_together
+from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY, SERIES_KEY
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def holdout_residuals(features: DataFrame, spec: RidgeSpec) -> DataFrame:
 def interval_offsets(
     features: DataFrame, spec: RidgeSpec, levels: Sequence[int]
 ) -> dict[str, float | None]:
-    """The holdout residual quantiles that bound each level, as ``lower_80``, ``upper_80`` and so on."""
+    """The holdout residual quantiles that bound each level, named like ``lower_80``."""
     quantiles = {
         f"{side}_{level}": (100 + sign * level) / 200
         for level in levels
@@ -133,13 +133,13 @@ class Forecaster:
         The baseline is forecast in the scenario's own row, so nothing is shuffled by series.
         """
         n_weeks, baseline = F.size("discount_schedule"), F.col("baseline_units")
-        total = F.aggregate(self._predictions(F.col("weeks")), F.lit(0.0), lambda t, p: t + F.expm1(p))
+        total = F.aggregate("predictions", F.lit(0.0), lambda units, p: units + F.expm1(p))
         return (
             self.model.with_own_weights(scenarios.accepted_scenarios(screened))
-            .withColumn("weeks", self._planned_vectors())
+            .withColumn("predictions", self._predictions())
             .withColumn("planned_units", total)
             .withColumn("discount_schedule", F.array_repeat(F.lit(0.0), n_weeks))
-            .withColumn("weeks", self._planned_vectors())
+            .withColumn("predictions", self._predictions())
             .withColumn("baseline_units", total)
             .select(
                 "scenario_id",
@@ -151,22 +151,22 @@ class Forecaster:
             )
         )
 
-    def _planned_vectors(self) -> Column:
+    def _predictions(self) -> Column:
+        """The log prediction for each entry of a seeded row's schedule."""
+
         def vector(_: Column, position: Column) -> Column:
             sales = dict.fromkeys(SALES_FEATURES, F.lit(0.0))
             inputs = scenarios.planned_inputs(position, self.planned_share)
             return self.model.encoding.vector(inputs | sales)
 
-        return F.transform("discount_schedule", vector)
-
-    def _predictions(self, vectors: Column) -> Column:
+        vectors = F.transform("discount_schedule", vector)
         return recursive_predictions(self.model, vectors, self.lag_rule)
 
     def _weekly(self, seeded: DataFrame) -> DataFrame:
         position = F.col("position")
         return (
             self.model.with_own_weights(seeded)
-            .withColumn("predictions", self._predictions(self._planned_vectors()))
+            .withColumn("predictions", self._predictions())
             .select("*", F.posexplode_outer("predictions").alias("position", "pred_log"))
             .withColumns(
                 {

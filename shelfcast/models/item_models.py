@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import array_of
+from shelfcast.functions.metrics import rmse
 from shelfcast.models.partials import as_matrix
+from shelfcast.operators.reshape import pivot_report
 
 # The target and then the features. The discount comes first, because its weight is reported.
 _VARIABLES = (
@@ -31,23 +33,6 @@ def item_demand_models(item_rows: DataFrame, alpha: float = 10.0) -> DataFrame:
 
     ``depth_coefficient`` is the change in log units per standard deviation of discount depth.
     """
-    names = [f"v{n}" for n in range(len(_VARIABLES))]
-    products = combinations_with_replacement(["1", *names], 2)
-    by_split = (
-        item_rows.where(_USABLE)
-        .withColumns({name: F.expr(variable) for name, variable in zip(names, _VARIABLES)})
-        .groupBy("item_id", "split")
-        .agg(
-            F.struct(
-                F.count("*").alias("n"),
-                array_of((f"sum({a} * {b})" for a, b in products), "double").alias("sums"),
-                array_of((f"int(min({x}) < max({x}))" for x in names[1:]), "double").alias("varies"),
-                F.expr("sqrt(avg(pow(log1p(units) - log1p(units_lag1), 2)))").alias("naive_rmse"),
-            ).alias("summary")
-        )
-    )
-    sides = [F.max(F.when(F.col("split") == s, F.col("summary"))).alias(s) for s in ("train", "holdout")]
-    items = by_split.groupBy("item_id").agg(*sides).where(F.col("train").isNotNull())
 
     @F.arrow_udf("array<double>")
     def fit_items(train: pa.Array, varies: pa.Array, scored: pa.Array) -> pa.Array:
@@ -55,7 +40,8 @@ def item_demand_models(item_rows: DataFrame, alpha: float = 10.0) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(len(results) + 1) * 2, results.ravel())
 
     fitted = fit_items("train.sums", "train.varies", F.coalesce("holdout.sums", "train.sums"))
-    return items.withColumn("fitted", fitted).selectExpr(
+    items = _sums_per_item(item_rows).withColumn("fitted", fitted)
+    return items.selectExpr(
         "item_id",
         "train.n AS n_train",
         "coalesce(holdout.n, 0) AS n_holdout",
@@ -65,6 +51,27 @@ def item_demand_models(item_rows: DataFrame, alpha: float = 10.0) -> DataFrame:
     )
 
 
+def _sums_per_item(item_rows: DataFrame) -> DataFrame:
+    """Each item that has training rows, with a summary of its ``train`` and ``holdout`` rows."""
+    names = [f"v{n}" for n in range(len(_VARIABLES))]
+    sums = [f"sum({a} * {b})" for a, b in combinations_with_replacement(["1", *names], 2)]
+    varies = [f"int(min({feature}) < max({feature}))" for feature in names[1:]]
+    summary = F.struct(
+        F.count("*").alias("n"),
+        array_of(sums, "double").alias("sums"),
+        array_of(varies, "double").alias("varies"),
+        rmse(F.log1p("units") - F.log1p("units_lag1")).alias("naive_rmse"),
+    )
+    return (
+        item_rows.where(_USABLE)
+        .withColumns({name: F.expr(variable) for name, variable in zip(names, _VARIABLES)})
+        .groupBy("item_id", "split")
+        .agg(summary.alias("summary"))
+        .transform(pivot_report, ["item_id"], "split", "summary", ["train", "holdout"])
+        .where(F.col("train").isNotNull())
+    )
+
+
 def _unpack(sums: pa.Array) -> np.ndarray:
     """One symmetric matrix per item, over the constant, the target and the features."""
     width = len(_VARIABLES) + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from shelfcast.models.partials import as_matrix
 from shelfcast.sources.schemas import PANEL_KEY
 
+# Rows whose kernel values are computed at once: few enough to stay in the processor's cache.
+_CHUNK_ROWS = 512
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -71,6 +75,13 @@ class Landmarks:
         )
         return dots, np.maximum(row_sizes[:, None] + mark_sizes - 2 * dots, 0)
 
+    def compare_chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Yield a few rows at a time, with what :meth:`compare` gives for them."""
+        for batch in batches:
+            for start in range(0, batch.num_rows, _CHUNK_ROWS):
+                rows = batch.slice(start, _CHUNK_ROWS)
+                yield rows, self.compare(rows["vector"], rows["known_store"])
+
     def basis(self, kernel: Kernel) -> np.ndarray:
         """Maps kernel values to orthonormal features, in which the penalty is a plain square."""
         geometry = self.compare(pa.array(list(self.vectors)), pa.array(self.stores, pa.string()))

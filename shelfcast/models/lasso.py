@@ -24,9 +24,9 @@ from shelfcast.models.encoding import STORE, TARGET, Encoding
 from shelfcast.models.partials import Sums, as_matrix, spread, sum_over_tasks
 from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.terms import Terms
-from shelfcast.operators.bounded import small_frame
 from shelfcast.operators.splits import N_FOLDS
-from shelfcast.session import run_together
+from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 
 logger = logging.getLogger(__name__)
@@ -38,29 +38,44 @@ _GRADIENT_TOLERANCE = 1e-11
 _MAX_ITERATIONS = 200_000
 
 
+@dataclass(frozen=True)
+class LassoSpec:
+    """The weight of the penalty."""
+
+    alpha: float
+
+    def __post_init__(self):
+        if self.alpha <= 0:
+            raise ValueError(f"The penalty must be positive: {self.alpha}")
+
+
 def fit_lasso(
-    rows: DataFrame, encoding: Encoding, alpha: float, stores_per_step: int = STORES_PER_STEP
-) -> PolynomialModel:
-    """Fit the lasso on all the rows."""
-    fit = _solve(rows.withColumn("block", F.lit(0)), encoding, [alpha], 1, stores_per_step)
-    kept = small_frame(
-        rows.sparkSession, zip(fit.stores, fit.own[0, :, 0]), f"{STORE} string, weight double"
-    )
-    store_weights = encoding.stores.join(kept, STORE, "left").select(
-        STORE, F.array(F.zeroifnull("weight")).alias("own_weights")
-    )
-    return PolynomialModel(encoding, Terms.of(encoding), fit.shared[0, :, 0], store_weights)
+    rows: DataFrame,
+    encoding: Encoding,
+    specs: Sequence[LassoSpec],
+    stores_per_step: int = STORES_PER_STEP,
+) -> list[PolynomialModel]:
+    """Fit one model per spec on all the rows."""
+    fit = _solve(rows.withColumn("block", F.lit(0)), encoding, specs, 1, stores_per_step)
+    models = []
+    for shared, own in zip(fit.shared[0].T, fit.own[0].T):
+        kept = small_frame(rows.sparkSession, zip(fit.stores, own), f"{STORE} string, own double")
+        store_weights = encoding.stores.join(kept, STORE, "left").select(
+            STORE, F.array(F.zeroifnull("own")).alias("own_weights")
+        )
+        models.append(PolynomialModel(encoding, Terms.of(encoding), shared, store_weights))
+    return models
 
 
 def validate_lasso(
     blocked: DataFrame,
     encoding: Encoding,
-    alphas: Sequence[float],
+    specs: Sequence[LassoSpec],
     n_folds: int = N_FOLDS,
     stores_per_step: int = STORES_PER_STEP,
 ) -> np.ndarray:
-    """The validation RMSE of every alpha (row) in every fold (column) of rows with a ``block``."""
-    fit = _solve(blocked, encoding, alphas, n_folds, stores_per_step)
+    """The validation RMSE of every spec (row) in every fold (column) of rows with a ``block``."""
+    fit = _solve(blocked, encoding, specs, n_folds, stores_per_step)
     grams, sums, to_residual = fit.grams[1:], fit.store_sums[1:], _to_residual(fit.shared)
     squared_errors = (
         np.einsum("fia,fij,fja->af", to_residual, grams, to_residual)
@@ -82,9 +97,10 @@ class _Fit:
 
 
 def _solve(
-    blocked: DataFrame, encoding: Encoding, alphas: Sequence[float], n_folds: int, step: int
+    blocked: DataFrame, encoding: Encoding, specs: Sequence[LassoSpec], n_folds: int, step: int
 ) -> _Fit:
-    spark, alphas = blocked.sparkSession, np.asarray(alphas, dtype=float)
+    """Grow the working set, from the largest stores, until no store outside it needs a weight."""
+    spark, alphas = blocked.sparkSession, np.array([spec.alpha for spec in specs])
     shape = (n_folds + 1, len(encoding.shared_features) + 2)
     values = F.concat(F.array(TARGET), encoding.vector()).alias("values")
     rows = blocked.select("block", *PANEL_KEY, values)
@@ -135,11 +151,12 @@ def _store_sums(rows: DataFrame, n_blocks: int, width: int) -> DataFrame:
         f"coalesce(max(if(block = {n}, sums, NULL)), array_repeat(0D, {width}))"
         for n in range(n_blocks)
     )
+    all_blocks = F.flatten(array_of(by_block, "array<double>"))
     return (
         rows.groupBy(STORE, "block")
         .agg(F.count("*").alias("size"), column_sums.alias("sums"))
         .groupBy(STORE)
-        .agg(F.sum("size").alias("size"), F.flatten(array_of(by_block, "array<double>")).alias("sums"))
+        .agg(F.sum("size").alias("size"), all_blocks.alias("sums"))
     )
 
 

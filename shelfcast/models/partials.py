@@ -21,6 +21,7 @@ _MAX_TASK_ROWS = 500_000
 FAN_IN = 16
 
 _PARTIAL = "major int, minor int, payload binary"
+_TASK_PARTIAL = f"{_PARTIAL}, task int"
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -89,10 +90,10 @@ def sum_over_tasks(
     while n_tasks > FAN_IN:
         branches = partials.withColumn("branch", F.expr(f"int(task div {FAN_IN})"))
         groups = branches.groupBy("major", "minor", "branch")
-        partials = groups.applyInArrow(merge, f"{_PARTIAL}, task int")
+        partials = groups.applyInArrow(merge, _TASK_PARTIAL)
         n_tasks = math.ceil(n_tasks / FAN_IN)
     if finish is not None:
-        partials = partials.groupBy("major", "minor").applyInArrow(conclude, f"{_PARTIAL}, task int")
+        partials = partials.groupBy("major", "minor").applyInArrow(conclude, _TASK_PARTIAL)
     return _totals(partials.toArrow())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.encoding import STORE, Encoding
 from shelfcast.models.partials import as_matrix
 from shelfcast.models.terms import Term, Terms
-from shelfcast.operators.bounded import small_frame
+from shelfcast.runtime.bounded import small_frame
 from shelfcast.sources.snapshots import SnapshotTable
 
 Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -44,7 +44,7 @@ class PolynomialModel:
         own = [term.left for term in self.terms.own]
 
         def predict(vectors: np.ndarray, own_weights: np.ndarray) -> np.ndarray:
-            # Unlike a matrix product, einsum rounds a row alike wherever it stands in a batch.
+            # Unlike a matrix product, einsum gives a row the same bits anywhere in a batch.
             shared = np.einsum("nj,nj->n", np.einsum("ni,ij->nj", vectors, form), vectors)
             return shared + np.einsum("nk,nk->n", vectors.take(own, axis=1), own_weights)
 

@@ -36,7 +36,8 @@ def carried_lags(recent: np.ndarray, previous: np.ndarray, seed: np.ndarray) ->
     """
     four_weeks = np.column_stack([recent[:, 0], previous[:, :3]])
     lags = four_weeks[:, :3]
-    return np.column_stack([lags, four_weeks.mean(axis=1), (9 * seed[:, 4] + lags.sum(axis=1)) / 12])
+    roll12 = (9 * seed[:, 4] + lags.sum(axis=1)) / 12
+    return np.column_stack([lags, four_weeks.mean(axis=1), roll12])
 
 
 LAG_RULES: dict[str, Callable[..., np.ndarray]] = {"carried": carried_lags, "exact": exact_lags}

@@ -27,7 +27,7 @@ from shelfcast.models.partials import Key, Sums, as_matrix, per_store, spread, s
 from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.terms import Term, Terms
 from shelfcast.operators.splits import N_FOLDS, in_folds
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.scratch import materialize
 
 # Directions whose eigenvalue is below this share of the largest are taken as undetermined.
 _RANK_TOLERANCE = 1e-11
@@ -185,7 +185,7 @@ class _Problem:
                 own, rest = slice(len(terms.own)), len(self.widest.own) + n
                 u = self._own_solver(n, store, train[own, own]) @ train[own, rest]
                 weights.append(u)
-                errors.append(valid[rest, rest] - 2 * u @ valid[own, rest] + u @ valid[own, own] @ u)
+                errors.append(valid[rest, rest] + u @ (valid[own, own] @ u - 2 * valid[own, rest]))
             yield fold, store, weights, np.array(errors)
 
     def _own_solver(self, candidate: int, store: str, gram: np.ndarray) -> np.ndarray:

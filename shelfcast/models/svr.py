@@ -5,13 +5,9 @@ The objective is the usual one: half the squared weight norm plus ``c`` times th
 sought in the span of a few hundred landmark rows, and the corners of the loss are slightly
 smoothed so that it can be minimised in the primal (Chapelle, 2007). Every row still enters the
 loss, but results are close to an exact solver's rather than equal.
-
-Each pass over the rows returns losses and gradients for all candidates and folds at once.
 """
 
-import logging
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,27 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import percent_where
 from shelfcast.models.encoding import TARGET, Encoding
 from shelfcast.models.kernels import Kernel, Landmarks, scale_gamma
-from shelfcast.models.partials import Sums, spread, sum_over_tasks
-from shelfcast.models.quasi_newton import minimize
+from shelfcast.models.partials import spread
+from shelfcast.models.svr_training import Fit, Objective, train
 from shelfcast.operators.splits import N_FOLDS
-from shelfcast.session import run_together
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 
-logger = logging.getLogger(__name__)
-
-FIT_LANDMARKS = 512
-TUNING_LANDMARKS = 256
-
-# Half the width, in log units, over which each corner of the loss is smoothed.
-_SMOOTHING = 0.02
-_FIT_TOLERANCE = 1e-5
-_TUNING_TOLERANCE = 2e-4
-_MAX_PASSES = 100
-
-# Rows whose kernel values are computed at once; few enough to stay in the processor's cache.
-_CHUNK_ROWS = 512
+# Tuning only has to rank the candidates, so it makes do with a coarser fit.
+FIT_LANDMARKS, TUNING_LANDMARKS = 512, 256
+_FIT_TOLERANCE, _TUNING_TOLERANCE = 1e-5, 2e-4
 
 
 @dataclass(frozen=True)
@@ -59,6 +46,12 @@ class SvrSpec:
         if self.kernel == "poly" and (self.degree is None or self.coef0 is None):
             raise ValueError("A polynomial kernel needs a degree and coef0")
 
+    def objective(self, scale: float, fold: int) -> Objective:
+        """What to minimise on a fold, given the value that a ``"scale"`` gamma stands for."""
+        gamma = scale if self.gamma == "scale" else self.gamma
+        kernel = Kernel(self.kernel, gamma, self.degree, self.coef0)
+        return Objective(kernel, self.c, self.epsilon, fold)
+
 
 @dataclass(frozen=True)
 class SvrModel:
@@ -79,7 +72,7 @@ class SvrModel:
             batch = pa.record_batch({"vector": vectors, "known_store": stores})
             parts = [
                 np.einsum("nm,m->n", kernel(*geometry), coefficients[1:])
-                for _, geometry in _chunks([batch], landmarks)
+                for _, geometry in landmarks.compare_chunks([batch])
             ]
             return pa.array(coefficients[0] + np.concatenate(parts))
 
@@ -92,13 +85,25 @@ class SvrModel:
         return F.abs(F.col(TARGET) - F.col("pred_log")) >= self.spec.epsilon
 
 
+def support_share(scored: DataFrame) -> DataFrame:
+    """The count and percent of support vectors among rows whose ``is_support`` is not null."""
+    return scored.where(F.col("is_support").isNotNull()).agg(
+        F.count("*").alias("n_train"),
+        F.count_if("is_support").alias("n_support"),
+        percent_where(F.col("is_support")).alias("support_pct"),
+    )
+
+
 def fit_svr(
     rows: DataFrame, encoding: Encoding, specs: Sequence[SvrSpec], n_landmarks: int = FIT_LANDMARKS
 ) -> list[SvrModel]:
     """Fit one model per spec on all the rows."""
     one_block = rows.withColumn("block", F.lit(0))
     landmarks, fits = _train(one_block, 1, encoding, specs, n_landmarks, _FIT_TOLERANCE)
-    return [SvrModel(encoding, fit.spec, fit.kernel, landmarks, fit.best) for fit in fits]
+    return [
+        SvrModel(encoding, spec, fit.objective.kernel, landmarks, fit.best)
+        for spec, fit in zip(specs, fits)
+    ]
 
 
 def validate_svr(
@@ -123,7 +128,7 @@ def _train(
     specs: Sequence[SvrSpec],
     n_landmarks: int,
     tolerance: float,
-) -> tuple[Landmarks, list["_Fit"]]:
+) -> tuple[Landmarks, list[Fit]]:
     encoded = encoding.with_known_store(blocked).select(
         *PANEL_KEY, "block", "known_store", TARGET, encoding.vector().alias("vector")
     )
@@ -132,151 +137,11 @@ def _train(
         lambda: Landmarks.pick(encoded, n_landmarks),
         lambda: scale_gamma(encoded, encoding.n_features),
     )
-    kernels = [
-        Kernel(s.kernel, scale if s.gamma == "scale" else s.gamma, s.degree, s.coef0) for s in specs
-    ]
+    folds = range(1, max(n_blocks, 2))
+    objectives = [spec.objective(scale, fold) for spec in specs for fold in folds]
     rows, n_tasks = spread(encoded, encoding.n_rows, F.struct(*PANEL_KEY), F.col("block"), n_blocks)
     rows = rows.sortWithinPartitions(*PANEL_KEY).drop(*PANEL_KEY).persist()
     try:
-        folds = range(1, max(n_blocks, 2))
-        starts = _warm_starts(rows, n_tasks, landmarks, list(dict.fromkeys(kernels)), folds)
-        fits = [
-            _Fit(spec, kernel, fold, starts[kernel, fold], tolerance)
-            for spec, kernel in zip(specs, kernels)
-            for fold in folds
-        ]
-        n_passes = 0
-        while (unfinished := [fit for fit in fits if not fit.finished]) and n_passes < _MAX_PASSES:
-            _advance(unfinished, rows, n_tasks, landmarks)
-            n_passes += 1
-        level = logging.WARNING if unfinished else logging.INFO
-        logger.log(level, "%d of %d fits unfinished after %d passes", len(unfinished), len(fits), n_passes)
-        return landmarks, fits
+        return landmarks, train(rows, n_tasks, landmarks, objectives, tolerance)
     finally:
         rows.unpersist()
-
-
-def _chunks(batches, landmarks: Landmarks) -> Iterator[tuple[pa.RecordBatch, tuple]]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _CHUNK_ROWS):
-            rows = batch.slice(start, _CHUNK_ROWS)
-            yield rows, landmarks.compare(rows["vector"], rows["known_store"])
-
-
-class _WarmStart:
-    """Kernel ridge regression for one kernel and fold: a first guess, and a preconditioner."""
-
-    def __init__(self, basis: np.ndarray, gram: np.ndarray):
-        self.basis = basis
-        self.mean = gram[0, 1] / gram[1, 1]
-        self.pull = gram[1:, 0] - self.mean * gram[1:, 1]
-        self.values, self.vectors = np.linalg.eigh(gram[1:, 1:])
-        # The loss curves by twice the density of the residuals, about 0.8 over their spread.
-        to_residual = np.concatenate([[1.0], -self.point(1.0)])
-        spread = np.sqrt(max(to_residual @ gram @ to_residual, 0) / gram[1, 1])
-        self.curvature = 0.8 / max(spread, _SMOOTHING)
-
-    def solve(self, weight: float, vector: np.ndarray) -> np.ndarray:
-        return self.vectors @ (vector @ self.vectors / (1 + weight * self.values.clip(0)))
-
-    def point(self, weight: float) -> np.ndarray:
-        point = self.solve(weight, weight * self.pull)
-        point[0] += self.mean
-        return point
-
-
-def _warm_starts(
-    rows: DataFrame, n_tasks: int, landmarks: Landmarks, kernels: list[Kernel], folds: range
-) -> dict[tuple[Kernel, int], _WarmStart]:
-    bases = [landmarks.basis(kernel) for kernel in kernels]
-
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Sums:
-        sums = defaultdict(float)
-        for chunk, geometry in _chunks(batches, landmarks):
-            lead = [chunk[TARGET].to_numpy(), np.ones(chunk.num_rows)]
-            for n, (kernel, basis) in enumerate(zip(kernels, bases)):
-                columns = np.column_stack([*lead, kernel(*geometry) @ basis])
-                sums[n, chunk["block"][0].as_py()] += columns.T @ columns
-        return sums
-
-    grams = sum_over_tasks(rows, n_tasks, cross_products)
-    starts = {}
-    for n, (kernel, basis) in enumerate(zip(kernels, bases)):
-        for fold in folds:
-            gram = sum(grams[n, block] for block in range(fold))
-            starts[kernel, fold] = _WarmStart(basis, gram.reshape(basis.shape[1] + 2, -1))
-    return starts
-
-
-class _Fit:
-    """One spec on one fold. A point is the intercept and the weights of the basis features."""
-
-    def __init__(self, spec: SvrSpec, kernel: Kernel, fold: int, start: _WarmStart, tolerance: float):
-        self.spec, self.kernel, self.fold, self.basis = spec, kernel, fold, start.basis
-        weight = spec.c * start.curvature
-        self.search = minimize(start.point(weight), lambda v: start.solve(weight, v), tolerance)
-        self.point = next(self.search)
-        self.best, self.best_value, self.validation_rmse = self.coefficients(), np.inf, np.nan
-        self.finished = False
-
-    def coefficients(self) -> np.ndarray:
-        return np.concatenate([self.point[:1], self.basis @ self.point[1:]])
-
-    def accept(self, sums: np.ndarray) -> None:
-        """Take one pass's sums at the current point and move on to the next point."""
-        (n_validation, squared_error, loss, intercept_pull), pull = sums[:4], sums[4:]
-        weights, c = self.point[1:], self.spec.c
-        value = weights @ weights / 2 + c * loss
-        gradient = np.concatenate([[-c * intercept_pull], weights - c * pull @ self.basis])
-        if value < self.best_value:
-            self.best, self.best_value = self.coefficients(), value
-            self.validation_rmse = np.sqrt(squared_error / max(n_validation, 1))
-        try:
-            self.point = self.search.send((value, gradient))
-        except StopIteration:
-            self.finished = True
-
-
-def _advance(fits: list[_Fit], rows: DataFrame, n_tasks: int, landmarks: Landmarks) -> None:
-    """Evaluate every fit's current point in one pass over the rows."""
-    by_kernel = defaultdict(list)
-    for fit in fits:
-        by_kernel[fit.kernel].append(fit)
-    requests = [
-        (
-            kernel,
-            np.column_stack([fit.coefficients() for fit in group]),
-            np.array([fit.spec.epsilon for fit in group]),
-            np.array([fit.fold for fit in group]),
-        )
-        for kernel, group in by_kernel.items()
-    ]
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Sums:
-        sums = defaultdict(float)
-        for chunk, geometry in _chunks(batches, landmarks):
-            block, target = chunk["block"][0].as_py(), chunk[TARGET].to_numpy()[:, None]
-            for n, (kernel, coefficients, epsilon, fold) in enumerate(requests):
-                values = kernel(*geometry)
-                residuals = target - coefficients[0] - values @ coefficients[1:]
-                loss, slope = _tube_loss(residuals, epsilon)
-                validation = [np.full(len(fold), len(target)), (residuals**2).sum(axis=0)]
-                training = np.vstack([loss.sum(axis=0), slope.sum(axis=0), values.T @ slope])
-                sums[n, 0] += np.vstack([(block == fold) * validation, (block < fold) * training])
-        return sums
-
-    totals = sum_over_tasks(rows, n_tasks, evaluate)
-    for n, group in enumerate(by_kernel.values()):
-        for fit, sums in zip(group, totals[n, 0].reshape(-1, len(group)).T):
-            fit.accept(sums)
-
-
-def _tube_loss(residuals: np.ndarray, epsilon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smoothed error beyond ``epsilon``, and its derivative in the residual."""
-    loss = slope = 0.0
-    for sign in (1, -1):
-        excess = sign * residuals - epsilon + _SMOOTHING
-        ramp = np.clip(excess / (2 * _SMOOTHING), 0, 1)
-        loss = loss + ramp * (excess - _SMOOTHING * ramp)
-        slope = slope + sign * ramp
-    return loss, slope

@@ -1,29 +1,39 @@
 """Grid searches on time-ordered folds, and the settings to use without one."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import chain, product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.encoding import Encoding
-from shelfcast.models.lasso import validate_lasso
-from shelfcast.models.ridge import RidgeSpec, validate_ridge
-from shelfcast.models.svr import SvrSpec, validate_svr
-from shelfcast.operators.bounded import small_frame
+from shelfcast.models.lasso import LassoSpec, fit_lasso, validate_lasso
+from shelfcast.models.polynomial import PolynomialModel
+from shelfcast.models.ridge import RidgeSpec, fit_ridge, validate_ridge
+from shelfcast.models.svr import SvrModel, SvrSpec, fit_svr, validate_svr
 from shelfcast.operators.splits import N_FOLDS
-from shelfcast.session import run_together
+from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.session import run_together
+from shelfcast.sources.schemas import as_ddl
 
+Spec = RidgeSpec | LassoSpec | SvrSpec
+Model = PolynomialModel | SvrModel
 
-@dataclass(frozen=True)
-class LassoSpec:
-    """The lasso's penalty."""
-
-    alpha: float
-
+_FITTERS = {RidgeSpec: fit_ridge, LassoSpec: fit_lasso, SvrSpec: fit_svr}
+_VALIDATORS = {RidgeSpec: validate_ridge, LassoSpec: validate_lasso, SvrSpec: validate_svr}
 
-Spec = RidgeSpec | LassoSpec | SvrSpec
+_SETTING_TYPES = {
+    "alpha": "double",
+    "interaction_only": "boolean",
+    "c": "double",
+    "gamma": "string",
+    "epsilon": "double",
+    "degree": "int",
+    "coef0": "double",
+}
 
 # The candidates that a search tries for each model.
 GRIDS: dict[str, list[Spec]] = {
@@ -74,57 +84,55 @@ class SearchResult:
         return self.candidates[self.ranking[0]]
 
 
-_SETTING_TYPES = {
-    "alpha": "double",
-    "interaction_only": "boolean",
-    "c": "double",
-    "gamma": "string",
-    "epsilon": "double",
-    "degree": "int",
-    "coef0": "double",
-}
-
-
 def grid_search(
-    blocked: DataFrame, encoding: Encoding, grids: dict[str, Sequence[Spec]], n_folds: int = N_FOLDS
+    blocked: DataFrame,
+    encoding: Encoding,
+    grids: Mapping[str, Sequence[Spec]],
+    n_folds: int = N_FOLDS,
 ) -> dict[str, SearchResult]:
-    """Score each model's candidates on the folds of rows with a ``block`` column.
-
-    Candidates of the same kind share their passes over the rows, across models too.
-    """
-    validators = {
-        RidgeSpec: lambda specs: validate_ridge(blocked, encoding, specs, n_folds),
-        LassoSpec: lambda specs: validate_lasso(blocked, encoding, [s.alpha for s in specs], n_folds),
-        SvrSpec: lambda specs: validate_svr(blocked, encoding, specs, n_folds),
-    }
-    every_spec = list(dict.fromkeys(spec for grid in grids.values() for spec in grid))
-
-    def validate(kind: type) -> dict[Spec, np.ndarray]:
-        specs = [spec for spec in every_spec if isinstance(spec, kind)]
-        return dict(zip(specs, validators[kind](specs))) if specs else {}
-
-    scored = run_together(blocked.sparkSession, *[lambda k=kind: validate(k) for kind in validators])
-    scores = {spec: rmse for part in scored for spec, rmse in part.items()}
+    """Score each model's candidates on the folds of rows with a ``block`` column."""
+    scores = _by_kind(_VALIDATORS, blocked, encoding, chain(*grids.values()), n_folds=n_folds)
     return {
         model: SearchResult(grid, np.array([scores[spec] for spec in grid]))
         for model, grid in grids.items()
     }
 
 
-def search_table(spark: SparkSession, results: dict[str, SearchResult]) -> DataFrame:
-    """One row per model and candidate: its place, its settings, and its fold errors' mean and spread."""
+def fit_models(rows: DataFrame, encoding: Encoding, specs: Mapping[str, Spec]) -> dict[str, Model]:
+    """Fit several named models, of any kind, on all the rows."""
+    fitted = _by_kind(_FITTERS, rows, encoding, specs.values())
+    return {model: fitted[spec] for model, spec in specs.items()}
+
+
+def _by_kind(
+    solvers: Mapping[type, Callable],
+    rows: DataFrame,
+    encoding: Encoding,
+    specs: Iterable[Spec],
+    **options,
+) -> dict:
+    """Each spec's result. Specs of one kind share their passes, and the kinds run side by side."""
+    groups = defaultdict(list)
+    for spec in dict.fromkeys(specs):
+        groups[type(spec)].append(spec)
+    jobs = [partial(solvers[kind], rows, encoding, groups[kind], **options) for kind in groups]
+    results = run_together(rows.sparkSession, *jobs)
+    return dict(zip(chain(*groups.values()), chain(*results)))
+
+
+def search_table(spark: SparkSession, results: Mapping[str, SearchResult]) -> DataFrame:
+    """Per model and candidate: its place, its settings, and the mean and spread of its errors."""
     rows = []
     for model, result in results.items():
         for place, index in enumerate(result.ranking, 1):
-            settings = settings_of(result.candidates[index])
+            settings, errors = settings_of(result.candidates[index]), result.fold_rmse[index]
             if "gamma" in settings:
                 settings["gamma"] = str(settings["gamma"])
-            errors = result.fold_rmse[index]
             values = map(settings.get, _SETTING_TYPES)
             rows.append((model, index + 1, place, *values, errors.mean(), errors.std()))
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in _SETTING_TYPES.items())
-    schema = f"model_name string, candidate int, place int, {columns}, cv_rmse_log double, cv_std double"
-    return small_frame(spark, rows, schema)
+    keys = {"model_name": "string", "candidate": "int", "place": "int"}
+    measures = {"cv_rmse_log": "double", "cv_std": "double"}
+    return small_frame(spark, rows, as_ddl(keys | _SETTING_TYPES | measures))
 
 
 def settings_of(spec: Spec) -> dict:

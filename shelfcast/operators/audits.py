@@ -7,6 +7,7 @@ from shelfcast.functions.numeric import array_total, sum_or_zero
 from shelfcast.functions.promotions import is_usable_price
 from shelfcast.operators.calendar import Calendar, benefit_columns
 from shelfcast.operators.panel import RetailData, with_price_histories
+from shelfcast.operators.prices import slot_weeks
 from shelfcast.operators.sales import WideSales, is_classified
 from shelfcast.sources.schemas import ITEM_KEY
 
@@ -75,10 +76,9 @@ def reconcile_units(data: RetailData) -> DataFrame:
         array_total(sales.days(sales.cells.keys() - calendar.date_of)).alias("undated"),
         sales.weekly_units(calendar).alias("weekly_units"),
     ).join(early_items.withColumn("early", F.lit(True)).hint("merge"), "item_id", "left")
-    priced_weeks = F.expr(
-        f"array_distinct(transform(slots, s -> int(s div {data.price_rules.slots_per_week})))"
-    )
-    totals = with_price_histories(rows, data, "left").withColumns(
+    weeks = slot_weeks(calendar, data.price_rules)
+    priced_weeks = F.array_distinct(F.transform("slots", lambda slot: weeks[slot]))
+    totals = with_price_histories(rows, data, keep_unpriced=True).withColumns(
         {
             "dated": array_total(F.col("weekly_units")),
             "priced": F.zeroifnull(

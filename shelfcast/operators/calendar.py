@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import FIRST_WEEKDAY, event_flag, week_start
 from shelfcast.functions.literals import literal_array
-from shelfcast.operators.bounded import collect_bounded
+from shelfcast.runtime.bounded import collect_bounded
 from shelfcast.sources.schemas import BENEFIT_PREFIX
 
 # A century of days. Data grows by items and stores, so this bounds the length of every series.
@@ -36,17 +36,21 @@ def benefit_columns(days: DataFrame) -> dict[str, str]:
 class Calendar:
     """A calendar of checked size, so that anything derived from it is safe to broadcast.
 
-    Day labels are also held as Python values, because wide sales use them as column names.
+    Day labels and weeks are also held as Python values, because they decide the shape of a
+    plan: which columns of wide sales make up a week, and which array entry a price goes to.
     """
 
     def __init__(self, days: DataFrame, first_weekday: str = FIRST_WEEKDAY):
         self.first_weekday = first_weekday
-        self.days = with_week_and_event(days, first_weekday)
+        # In one partition the calendar can be grouped without a shuffle for the facts to wait on.
+        self.days = with_week_and_event(days, first_weekday).coalesce(1)
         labels = self.days.select("d", "cal_date", "week_start")
         rows = collect_bounded(labels, MAX_CALENDAR_DAYS, "calendar days")
         self.date_of: dict[str, date] = {label: day for label, day, _ in rows}
         self.week_of: dict[str, date] = {label: week for label, _, week in rows}
         self.weeks: list[date] = sorted(set(self.week_of.values()))
+        bridge = collect_bounded(self.fiscal_week_bridge(), MAX_CALENDAR_DAYS, "fiscal weeks")
+        self.fiscal_weeks: list[tuple[date, int]] = sorted(map(tuple, bridge))
         self.labels = F.broadcast(labels)
 
     def week_at(self, week_no: Column) -> Column:
@@ -58,8 +62,8 @@ class Calendar:
         return F.array_position(literal_array(self.weeks, "date"), week).cast("int") - 1
 
     def fiscal_week_bridge(self) -> DataFrame:
-        """Every pair of a fiscal week and a ``week_start`` that share a day."""
-        return self.days.select("wm_yr_wk", "week_start").distinct()
+        """Every pair of a ``week_start`` and a fiscal week that share a day."""
+        return self.days.select("week_start", "wm_yr_wk").distinct()
 
     def weekly(self) -> DataFrame:
         """Per week, its number of event days and a map from state to its benefit days."""

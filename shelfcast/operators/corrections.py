@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.bounded import collect_bounded
 from shelfcast.operators.calendar import MAX_CALENDAR_DAYS, Calendar
 from shelfcast.operators.panel import RetailData, panel_of, with_price_histories
 from shelfcast.operators.sales import WideSales, keep_items
+from shelfcast.runtime.bounded import collect_bounded
 from shelfcast.sources.schemas import ITEM_KEY
 
 DAY_KEY = [*ITEM_KEY, "d"]
@@ -26,14 +26,6 @@ def screen_reports(reports: DataFrame, calendar: Calendar) -> DataFrame:
     return reports.join(calendar.labels, "d", "left").withColumn("reason", reason)
 
 
-def screen_items(screened: DataFrame, sales: WideSales) -> DataFrame:
-    """Also give a ``reason`` to reports on an item and store that the history lacks."""
-    listed = sales.rows.select(*ITEM_KEY, F.lit(True).alias("listed"))
-    reason = F.coalesce("reason", F.when(F.col("listed").isNull(), "unknown_item"))
-    joined = screened.join(listed.hint("merge"), ITEM_KEY, "left")
-    return joined.withColumn("reason", reason).drop("listed")
-
-
 def report_version() -> Column:
     """A report as a struct whose maximum is the one that counts: latest, then highest id."""
     return F.struct("received_at", "report_id", "units")
@@ -45,6 +37,19 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return winners.select(*DAY_KEY, "winner.*")
 
 
+def sort_reports(
+    reports: DataFrame, sales: WideSales, calendar: Calendar
+) -> tuple[DataFrame, DataFrame]:
+    """The winning reports on items that the history has, and the rejected with a ``reason``."""
+    screened, reason = screen_reports(reports, calendar), F.col("reason")
+    usable, unusable = screened.where(reason.isNull()), screened.where(reason.isNotNull())
+    listed = sales.rows.select(*ITEM_KEY).hint("merge")
+    unlisted = usable.join(listed, ITEM_KEY, "left_anti")
+    rejected = unusable.unionByName(unlisted.withColumn("reason", F.lit("unknown_item")))
+    winners = latest_reports(usable).join(listed, ITEM_KEY)
+    return winners, rejected.select(*reports.columns, "reason")
+
+
 def reported_days(reports: DataFrame) -> set[str]:
     """The day labels of accepted reports; they are all calendar labels."""
     labels = collect_bounded(reports.select("d").distinct(), MAX_CALENDAR_DAYS, "day labels")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
 from shelfcast.functions.numeric import sample_skewness
-from shelfcast.operators.bounded import broadcast_if_small, small_frame
 from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.operators.reshape import side_by_side
+from shelfcast.runtime.bounded import broadcast_if_small, small_frame
 
 
 def describe_columns(frame: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import METRICS, regression_metrics, rmse
 from shelfcast.functions.numeric import percent, percent_where
-from shelfcast.operators.bounded import broadcast_if_small, collect_bounded
 from shelfcast.operators.distributions import histogram
 from shelfcast.operators.ordering import exact_quantiles, top_rows, with_place
 from shelfcast.operators.reshape import pivot_report, side_by_side
+from shelfcast.runtime.bounded import broadcast_if_small, collect_bounded
 from shelfcast.sources.schemas import PANEL_KEY
 
 ACTUAL_COLUMNS = [*PANEL_KEY, "unit_sales", "log_unit_sales"]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import literal_array
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.bounded import broadcast_if_small
+from shelfcast.runtime.scratch import materialize
 
 
 def with_place(frame: DataFrame, *order: Column | str, data_type: str = "int") -> DataFrame:
@@ -74,7 +75,7 @@ def exact_quantiles(
         .where(reduce(or_, holds_a_quantile))
     )
     within_slice = Window.partitionBy("group", "slice").orderBy("value")
-    ranked = counts.join(wanted_slices, ["group", "slice"]).withColumn(
+    ranked = counts.join(broadcast_if_small(wanted_slices), ["group", "slice"]).withColumn(
         "reached", F.col("before") + F.sum("n").over(within_slice)
     )
 

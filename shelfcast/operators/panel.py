@@ -10,7 +10,7 @@ from shelfcast.errors import MissingInputError
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.prices import PriceRules, price_histories, price_weeks
 from shelfcast.operators.sales import FULL_HISTORY_CUTOFF, Sales, WideSales, full_histories
-from shelfcast.sources.schemas import ITEM_KEY, PANEL_KEY
+from shelfcast.sources.schemas import ITEM_KEY, PANEL_KEY, SERIES_KEY
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,13 @@ class RetailData:
 
 
 def with_price_histories(
-    sales_histories: DataFrame, data: RetailData, how: str = "inner"
+    sales_histories: DataFrame, data: RetailData, keep_unpriced: bool = False
 ) -> DataFrame:
     """Put each item and store's price history beside its sales history, one row to one row."""
     prices = price_histories(data.prices, data.calendar, data.price_rules)
+    how = "right" if keep_unpriced else "inner"
     # Spark sizes an array as one element, so left alone it might broadcast either side.
-    return sales_histories.join(prices.hint("merge"), ITEM_KEY, how)
+    return prices.hint("merge").join(sales_histories, ITEM_KEY, how)
 
 
 def item_histories(data: RetailData) -> DataFrame:
@@ -78,9 +79,11 @@ def department_weeks(item_weeks: DataFrame) -> DataFrame:
         "weighted_depth": F.sum(weight * F.col("discount_depth")),
     }
     # The minimum of a string needs a sort, so it is taken only once the item rows are gone.
+    # That leaves each series in one partition and in week order, just as its lags need it.
     cells = (
         item_weeks.groupBy(*PANEL_KEY, "cat_id", "state_id")
         .agg(*[total.alias(name) for name, total in totals.items()])
+        .repartition(*SERIES_KEY)
         .groupBy(*PANEL_KEY)
         .agg(
             *[F.min(name).alias(name) for name in ("cat_id", "state_id")],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import percent_where
 from shelfcast.operators.ordering import exact_quantiles, with_place
 from shelfcast.operators.reshape import side_by_side
-from shelfcast.session import run_together
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY, SERIES_KEY
 
 # A series with fewer weeks than this is reported as short.
@@ -96,7 +96,8 @@ def promo_prevalence_by_dept(panel: DataFrame) -> DataFrame:
         percent_where(is_promoted()).alias("any_promo_pct"),
         F.avg(F.when(depth > 0, depth)).alias("depth"),
     )
-    medians = exact_quantiles(panel.where(is_promoted()), "promo_share", {"share": 0.5}, ["dept_id"])
+    promoted = panel.where(is_promoted())
+    medians = exact_quantiles(promoted, "promo_share", {"share": 0.5}, by=["dept_id"])
     report = side_by_side(frequency, medians, by=["dept_id"]).select(
         "dept_id",
         "n_cells",

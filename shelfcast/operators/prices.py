@@ -5,12 +5,14 @@ with its ``prices`` in time order and the calendar ``slots`` they belong to. Loo
 array indexing, so the price rows are shuffled once, already aggregated, and are never sorted.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import groupby, islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import array_of
+from shelfcast.functions.literals import array_of, literal_array, literal_lookup
 from shelfcast.functions.numeric import sorted_median
 from shelfcast.functions.promotions import (
     PROMO_THRESHOLD,
@@ -45,27 +47,29 @@ class PriceRules:
         if self.lookback < 1:
             raise ValueError("The regular price needs a lookback of at least one week")
 
-    @property
-    def slots_per_week(self) -> int:
-        """How many fiscal weeks can price one week: at most one for each of its days."""
-        return 7 if self.fan_out else 1
+
+def _slots(calendar: Calendar, rules: PriceRules) -> list[tuple[int, int]]:
+    """The week number and the fiscal week of every price that an item can have, in time order."""
+    by_week = groupby(calendar.fiscal_weeks, key=lambda pair: pair[0])
+    return [
+        (week_no, fiscal_week)
+        for week_no, (_, pairs) in enumerate(by_week)
+        for _, fiscal_week in islice(pairs, None if rules.fan_out else 1)
+    ]
+
+
+def slot_weeks(calendar: Calendar, rules: PriceRules) -> Column:
+    """A constant array of the week number that each slot lies in."""
+    return literal_array((week_no for week_no, _ in _slots(calendar, rules)), "int")
 
 
 def slotted_prices(prices: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:
-    """Usable prices as ``store_id, item_id, slot, sell_price``; slots ascend with time."""
-    turn = F.row_number().over(Window.partitionBy("week_start").orderBy("wm_yr_wk")) - 1
-    slot = calendar.week_no(F.col("week_start")) * rules.slots_per_week + F.col("turn")
-    slots = (
-        calendar.fiscal_week_bridge()
-        .withColumn("turn", turn)
-        .where(F.col("turn") < rules.slots_per_week)
-        .select("wm_yr_wk", slot.alias("slot"))
-    )
-    return (
-        prices.where(is_usable_price(F.col("sell_price")))
-        .join(F.broadcast(slots), "wm_yr_wk")
-        .select(*ITEM_KEY, "slot", "sell_price")
-    )
+    """Usable prices as ``store_id, item_id, slot, sell_price``, once for each week they price."""
+    slots_of = defaultdict(list)
+    for slot, (_, fiscal_week) in enumerate(_slots(calendar, rules)):
+        slots_of[fiscal_week].append(slot)
+    slot = F.explode(literal_lookup(slots_of, F.col("wm_yr_wk"), "array<int>")).alias("slot")
+    return prices.where(is_usable_price(F.col("sell_price"))).select(*ITEM_KEY, slot, "sell_price")
 
 
 def price_histories(prices: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:
@@ -87,8 +91,10 @@ def price_histories(prices: DataFrame, calendar: Calendar, rules: PriceRules) ->
         slotted_prices(prices, calendar, rules)
         .groupBy(*ITEM_KEY, first_slot.alias("first_slot"))
         .agg(found_prices.alias("prices"))
+        .select(*ITEM_KEY, stretch.alias("stretch"))
+        .repartition(*ITEM_KEY)
         .groupBy(*ITEM_KEY)
-        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+        .agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
         .select(
             *ITEM_KEY,
             F.flatten("stretches.slots").alias("slots"),
@@ -97,35 +103,32 @@ def price_histories(prices: DataFrame, calendar: Calendar, rules: PriceRules) ->
     )
 
 
-def earlier_prices(prices: Column, position: Column, lookback: int) -> Column:
-    """The sorted prices that set the regular price at a position; the first has only its own."""
-    start = F.greatest(position - lookback, F.lit(0))
-    return F.sort_array(F.slice(prices, start + 1, F.greatest(position - start, F.lit(1))))
-
-
 def price_weeks(histories: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:
     """Unfold price histories into one row per price, with its week and ``PRICE_FEATURES``.
 
-    Other columns are carried along. ``opens_week`` marks an item's first price in a week.
+    Other columns are carried along. ``position`` counts an item's prices from 0, and
+    ``opens_week`` marks its first one in a week. The very first is its own regular price.
     """
-    position, prices = F.col("position"), F.col("prices")
-    week_no = F.expr(f"int(slot div {rules.slots_per_week})")
-    previous_week_no = F.expr(f"get(slots, position - 1) div {rules.slots_per_week}")
+    position, weeks = F.col("position"), slot_weeks(calendar, rules)
+    week_no = weeks[F.col("slot")]
+    start = F.greatest(position - rules.lookback, F.lit(0))
+    earlier = F.slice("prices", start + 1, F.greatest(position - start, F.lit(1)))
     return (
         histories.select("*", F.posexplode_outer("slots").alias("position", "slot"))
         .withColumns(
             {
                 "week_no": week_no,
                 "week_start": calendar.week_at(week_no),
-                "opens_week": ~previous_week_no.eqNullSafe(week_no),
-                "sell_price": prices[position],
-                "earlier": earlier_prices(prices, position, rules.lookback),
+                "opens_week": ~weeks[F.get("slots", position - 1)].eqNullSafe(week_no),
+                "sell_price": F.col("prices")[position],
+                "earlier": F.sort_array(earlier),
             }
         )
-        .withColumn("regular_price", sorted_median(F.col("earlier")))
+        # Filters stop at a generator. Otherwise one on promotions would repeat the sort many times.
+        .withColumn("regular_price", F.explode(F.array(sorted_median(F.col("earlier")))))
         .withColumn("discount_depth", discount_depth(F.col("regular_price"), F.col("sell_price")))
         .withColumn("is_promotion", promotion_flag(F.col("discount_depth"), rules.threshold))
-        .drop("slots", "prices", "position", "slot", "earlier")
+        .drop("slots", "prices", "slot", "earlier")
     )
 
 

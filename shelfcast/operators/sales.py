@@ -133,6 +133,15 @@ def full_histories(
     return keep_items(sales.histories(calendar), sales.items_sold_before(cutoff, calendar))
 
 
+def item_coverage(
+    sales: Sales, calendar: Calendar, cutoff: date = FULL_HISTORY_CUTOFF
+) -> DataFrame:
+    """Per item, the number of stores that list it and whether it has a full history."""
+    early = sales.items_sold_before(cutoff, calendar).withColumn("has_full_history", F.lit(True))
+    listed = sales.rows.groupBy("item_id").agg(F.count_distinct("store_id").alias("n_stores"))
+    return listed.join(early.hint("merge"), "item_id", "left").fillna({"has_full_history": False})
+
+
 def item_weeks(histories: DataFrame, calendar: Calendar) -> DataFrame:
     """Unfold sales histories into one row per item, store and week."""
     # The outer variant stops Spark from adding a size filter that would repeat the weekly sums.

@@ -93,7 +93,8 @@ def planned_inputs(position: Column, planned_share: float = PLANNED_SHARE) -> di
     discount = F.col("discount_schedule")[position]
     previous = F.coalesce(F.get("discount_schedule", position - 1), F.lit(0.0))
     share, previous_share = (
-        F.when(depth > PROMO_THRESHOLD, planned_share).otherwise(0.0) for depth in (discount, previous)
+        F.when(depth > PROMO_THRESHOLD, planned_share).otherwise(0.0)
+        for depth in (discount, previous)
     )
     season = date_parts(future_week(position))
     del season["year"]
@@ -113,7 +114,8 @@ def scenario_weeks(accepted: DataFrame, planned_share: float = PLANNED_SHARE) ->
     """One row per scenario and future week, with every model input but the sales history."""
     position = F.col("position")
     inputs = planned_inputs(position, planned_share)
-    return accepted.select("*", F.posexplode("discount_schedule").alias("position", "entry")).select(
+    entries = accepted.select("*", F.posexplode("discount_schedule").alias("position", "entry"))
+    return entries.select(
         "scenario_id",
         (position + 1).alias("step"),
         *SERIES_KEY,

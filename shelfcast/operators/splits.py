@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughHistoryError
-from shelfcast.operators.bounded import collect_bounded
 from shelfcast.operators.calendar import MAX_CALENDAR_DAYS
 from shelfcast.operators.ordering import with_place
+from shelfcast.runtime.bounded import collect_bounded
 
 HOLDOUT_WEEKS = 12
 TUNING_WEEKS = 80
@@ -107,7 +107,9 @@ def in_folds(blocked: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 def fold_summary(blocked: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """The dates and row counts of each fold's training and validation side."""
     blocks = blocked.groupBy("block").agg(
-        F.min("week_start").alias("first"), F.max("week_start").alias("last"), F.count("*").alias("n")
+        F.min("week_start").alias("first"),
+        F.max("week_start").alias("last"),
+        F.count("*").alias("n"),
     )
     measures = []
     for side, on_side in {"train": ~F.col("validates"), "valid": F.col("validates")}.items():

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators import evaluation
 from shelfcast.operators.splits import holdout_rows
-from shelfcast.session import run_together
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import PredictionsStore
 
@@ -16,7 +16,9 @@ def scored_holdout(features: DataFrame, predictions: DataFrame) -> DataFrame:
     return materialize(evaluation.match_predictions(actuals, predictions), "scored")
 
 
-def publish_breakdown(features: DataFrame, scored: DataFrame, segment: str, folder: str) -> DataFrame:
+def publish_breakdown(
+    features: DataFrame, scored: DataFrame, segment: str, folder: str
+) -> DataFrame:
     """Store each model's error per segment as ``<folder>/long`` and ``<folder>/wide``.
 
     Returns the long form.

@@ -1,7 +1,8 @@
 """From raw tables to tuned scenario forecasts in one call that can be stopped and run again.
 
-Stages hand over through stored tables. Each output records the version of the input it was made
-from, and a stage is skipped only if its output is complete and that version is still current.
+Stages hand over through stored tables. Each output records the versions that it was made from,
+and a stage is skipped only if its output is complete and those are still current. A complete
+panel is always kept, since it may hold merged reports; building it anew redoes all the rest.
 """
 
 import logging
@@ -16,9 +17,10 @@ from shelfcast.plans.features import store_feature_table
 from shelfcast.plans.forecasting import final_spec, quarantine_scenarios
 from shelfcast.plans.panel import build_panel
 from shelfcast.plans.training import tune
+from shelfcast.runtime import filesystem
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import ParamsStore
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -36,15 +38,14 @@ class ForecastRun:
     def run(self, until: str = STAGES[-1]) -> list[str]:
         """Bring every stage up to and including ``until`` up to date; return those that ran."""
         steps = [self._build_panel, self._build_features, self._tune, self._forecast]
-        ran, upstream = [], None
+        ran = []
         for stage, step in zip(STAGES[: STAGES.index(until) + 1], steps):
-            table = self.tables[stage]
-            if table.exists() and table.details().get("made_from") == upstream:
+            table, inputs = self.tables[stage], self._input_versions(stage)
+            if table.exists() and table.details().get("made_from", []) == inputs:
                 logger.info("Stage %s is up to date", stage)
             else:
-                step(table, {"made_from": upstream})
+                step(table, {"made_from": inputs})
                 ran.append(stage)
-            upstream = table.current_folder()
         return ran
 
     def summary(self) -> DataFrame:
@@ -72,9 +73,17 @@ class ForecastRun:
             .join(rejected.selectExpr("scenario_id", "reason AS status"), "scenario_id", "left")
             .join(totals, "scenario_id", "left")
             .fillna({"status": "ok", "n_weeks": 0})
-            .withColumns({"alpha": F.lit(spec.alpha), "interaction_only": F.lit(spec.interaction_only)})
+            .withColumn("alpha", F.lit(spec.alpha))
+            .withColumn("interaction_only", F.lit(spec.interaction_only))
         )
 
+    def _input_versions(self, stage: str) -> list[str]:
+        versions = [self.tables[name].current_folder() for name in STAGES[: STAGES.index(stage)]]
+        if stage == "forecasts":
+            scenarios = table_path(self.spark, self.data_dir, "discount_scenarios")
+            versions.append(filesystem.fingerprint(self.spark, scenarios))
+        return versions
+
     def _scenarios(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "discount_scenarios")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import distributions, lift, panel_profiles
 from shelfcast.operators.reshape import stack
 from shelfcast.plans.panel import load_or_build_panel
-from shelfcast.session import run_together
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.snapshots import SnapshotTable
 
 # Each report, how it is computed, and the column whose sum serves as its control total.

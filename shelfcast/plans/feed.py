@@ -9,12 +9,14 @@ from shelfcast.functions.literals import literal_array
 from shelfcast.operators import corrections
 from shelfcast.operators.panel import RetailData
 from shelfcast.plans.panel import inputs_behind
-from shelfcast.session import run_together
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 from shelfcast.sources.snapshots import SnapshotTable
 
 
-def merge_feed(spark: SparkSession, data_dir: str, reports: DataFrame, panel_path: str) -> DataFrame:
+def merge_feed(
+    spark: SparkSession, data_dir: str, reports: DataFrame, panel_path: str
+) -> DataFrame:
     """Merge reports into the stored panel that was built from the wide sales in ``data_dir``.
 
     Winning reports accumulate in ``<panel_path>/reports`` and unusable ones in
@@ -45,10 +47,7 @@ def _record(
     data: RetailData, reports: DataFrame, ledger: SnapshotTable, quarantine: SnapshotTable
 ) -> DataFrame:
     """Add reports to the ledger or the quarantine, and return all winning reports so far."""
-    screened = corrections.screen_reports(reports, data.calendar)
-    screened = corrections.screen_items(screened, data.wide_sales)
-    accepted = screened.where(F.col("reason").isNull())
-    rejected = screened.where(F.col("reason").isNotNull()).select(*reports.columns, "reason")
+    accepted, rejected = corrections.sort_reports(reports, data.wide_sales, data.calendar)
     winners, _ = run_together(
         reports.sparkSession,
         lambda: ledger.write(corrections.latest_reports(ledger.with_stored(accepted))),
@@ -78,4 +77,5 @@ def _with_changed_weeks(
         if not both.groupBy("item_id").count().where("count = 1").isEmpty():
             weeks = set(calendar.weeks)
     untouched = stored.where(~F.array_contains(literal_array(weeks, "date"), F.col("week_start")))
-    return untouched.unionByName(corrections.rebuild_weeks(replace(data, sales=amended), items, weeks))
+    rebuilt = corrections.rebuild_weeks(replace(data, sales=amended), items, weeks)
+    return untouched.unionByName(rebuilt)

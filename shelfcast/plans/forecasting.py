@@ -9,7 +9,7 @@ from shelfcast.models.tuning import DEFAULT_SPECS, FINAL_MODEL, settings_of, spe
 from shelfcast.operators.scenarios import rejected_scenarios
 from shelfcast.plans.features import feature_table
 from shelfcast.plans.panel import load_or_build_panel
-from shelfcast.session import run_together
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import ParamsStore
 from shelfcast.sources.tables import read_path

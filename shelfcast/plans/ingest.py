@@ -1,31 +1,33 @@
-"""Turn delivered CSV files into typed tables."""
+"""Turn delivered CSV files into the typed tables of a data folder, which other jobs can read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.calendar import Calendar, with_week_and_event
 from shelfcast.operators.sales import WideSales
-from shelfcast.session import run_together
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.csv_files import read_csv_table
 from shelfcast.sources.price_files import PRICE_TYPES, parse_price_lines, read_price_lines
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.snapshots import SnapshotTable
 
 
-def ingest_calendar(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
-    """Store the calendar file with each day's week and event flag. Any bad value is an error."""
-    days = read_csv_table(spark, csv_path, "retail_calendar")
-    return SnapshotTable(spark, output).write(with_week_and_event(days))
+def ingest_calendar(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Store ``retail_calendar`` with each day's week and event flag. Any bad value is an error."""
+    days = with_week_and_event(read_csv_table(spark, csv_path, "retail_calendar"))
+    return SnapshotTable(spark, f"{data_dir}/retail_calendar").write(days)
 
 
-def ingest_sales(spark: SparkSession, csv_path: str, calendar: Calendar, output: str) -> DataFrame:
-    """Store wide sales files as a dated long table, one row per item, store and day."""
-    wide = read_csv_table(spark, csv_path, "sales_wide")
-    return SnapshotTable(spark, output).write(WideSales.of(wide).to_long(calendar))
+def ingest_sales(
+    spark: SparkSession, csv_path: str, calendar: Calendar, data_dir: str
+) -> DataFrame:
+    """Store wide sales files as ``sales_long``: one dated row per item, store and day."""
+    wide = WideSales.of(read_csv_table(spark, csv_path, "sales_wide"))
+    return SnapshotTable(spark, f"{data_dir}/sales_long").write(wide.to_long(calendar))
 
 
-def ingest_price_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Store readable lines in ``<output>/prices`` and the rest in ``<output>/rejected``.
+def ingest_price_lines(lines: DataFrame, data_dir: str) -> DataFrame:
+    """Store readable lines as ``sell_prices`` and all others as ``rejected_price_lines``.
 
     Returns every parsed line with its status.
     """
@@ -35,12 +37,12 @@ def ingest_price_lines(lines: DataFrame, output: str) -> DataFrame:
     rejected = parsed.where(~readable).select("file_name", "line_no", "line_text", "status")
     run_together(
         spark,
-        lambda: SnapshotTable(spark, f"{output}/prices").write(prices),
-        lambda: SnapshotTable(spark, f"{output}/rejected").write(rejected),
+        lambda: SnapshotTable(spark, f"{data_dir}/sell_prices").write(prices),
+        lambda: SnapshotTable(spark, f"{data_dir}/rejected_price_lines").write(rejected),
     )
     return parsed
 
 
-def ingest_price_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def ingest_price_files(spark: SparkSession, csv_folder: str, data_dir: str) -> DataFrame:
     """:func:`ingest_price_lines` for a folder of the stores' CSV files."""
-    return ingest_price_lines(read_price_lines(spark, folder), output)
+    return ingest_price_lines(read_price_lines(spark, csv_folder), data_dir)

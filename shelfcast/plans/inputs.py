@@ -9,7 +9,7 @@ from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.panel import RetailData
 from shelfcast.operators.prices import PriceRules
 from shelfcast.operators.sales import FULL_HISTORY_CUTOFF, LongSales, Sales, WideSales
-from shelfcast.session import run_together
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.tables import find_table, read_table
 
 

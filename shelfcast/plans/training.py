@@ -10,20 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import METRICS
-from shelfcast.functions.numeric import percent_where
 from shelfcast.models.encoding import TARGET, Encoding, FeatureEncoder
 from shelfcast.models.forecaster import fit_with_encoding
-from shelfcast.models.lasso import fit_lasso
-from shelfcast.models.polynomial import PolynomialModel
-from shelfcast.models.ridge import LEAST_SQUARES, fit_ridge
-from shelfcast.models.svr import SvrModel, SvrSpec, fit_svr
-from shelfcast.models.tuning import GRIDS, SearchResult, grid_search, search_table, settings_of
+from shelfcast.models.ridge import LEAST_SQUARES
+from shelfcast.models.svr import SvrSpec, fit_svr, support_share
+from shelfcast.models.tuning import (
+    GRIDS,
+    Model,
+    SearchResult,
+    Spec,
+    fit_models,
+    grid_search,
+    search_table,
+    settings_of,
+)
 from shelfcast.operators import evaluation
 from shelfcast.operators.reshape import stack
 from shelfcast.operators.splits import holdout_rows, recent_rows, training_rows, with_week_blocks
-from shelfcast.session import run_together
+from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stores import ModelStores
 
 logger = logging.getLogger(__name__)
@@ -47,21 +54,16 @@ def run_baseline(features: DataFrame) -> DataFrame:
     """Per metric, how far least squares beats last week's sales on the holdout."""
     linear = fit_with_encoding(training_rows(features), LEAST_SQUARES)
     holdout = holdout_rows(features)
-    scored = _named({"naive": evaluation.persistence_forecast(holdout), "linear": linear.transform(holdout)})
+    naive = evaluation.persistence_forecast(holdout)
+    scored = _named({"naive": naive, "linear": linear.transform(holdout)})
     return evaluation.improvement(evaluation.metrics_table(scored), "naive", "linear")
 
 
 def run_regularized(features: DataFrame, stores: ModelStores) -> DataFrame:
     """Tune, refit, score and save the linear, ridge, lasso and polynomial ridge models."""
-    spark, train = features.sparkSession, training_rows(features)
+    train = training_rows(features)
     encoding, searches = tune(train, ["ridge", "lasso", "poly_ridge"])
-    ridges = {"linear": LEAST_SQUARES} | {m: searches[m].best for m in ("ridge", "poly_ridge")}
-    fitted, lasso = run_together(
-        spark,
-        lambda: fit_ridge(train, encoding, list(ridges.values())),
-        lambda: fit_lasso(train, encoding, searches["lasso"].best.alpha),
-    )
-    models = dict(zip(ridges, fitted)) | {"lasso": lasso}
+    models = fit_models(train, encoding, {"linear": LEAST_SQUARES} | _winners(searches))
     return _score_and_save(models, searches, features, stores).select(
         "model_name", "alpha", "interaction_only", "cv_rmse_log", "n_holdout", *METRICS
     )
@@ -71,16 +73,17 @@ def run_kernels(features: DataFrame, stores: ModelStores) -> DataFrame:
     """Tune both support vector regressions on recent weeks, refit, score and save them."""
     train = training_rows(features)
     window = recent_rows(train)
+    n_tune = window.count()
     encoding, searches = tune(train, KERNEL_MODELS, window)
-    fitted = fit_svr(train, encoding, [search.best for search in searches.values()])
-    grid_sizes = F.create_map(*[F.lit(part) for m in KERNEL_MODELS for part in (m, len(GRIDS[m]))])
-    return _score_and_save(dict(zip(searches, fitted)), searches, features, stores).select(
-        "model_name",
-        grid_sizes[F.col("model_name")].alias("n_candidates"),
-        F.lit(window.count()).cast("bigint").alias("n_tune"),
-        F.lit(encoding.n_rows).cast("bigint").alias("n_train"),
-        *["n_holdout", "c", "gamma", "epsilon", "degree", "coef0", "cv_rmse_log", *METRICS],
+    models = fit_models(train, encoding, _winners(searches))
+    sizes = small_frame(
+        features.sparkSession,
+        [(model, len(GRIDS[model]), n_tune, encoding.n_rows) for model in KERNEL_MODELS],
+        "model_name string, n_candidates int, n_tune bigint, n_train bigint",
     )
+    results = _score_and_save(models, searches, features, stores).join(sizes, "model_name")
+    settings = ["c", "gamma", "epsilon", "degree", "coef0"]
+    return results.select(*sizes.columns, "n_holdout", *settings, "cv_rmse_log", *METRICS)
 
 
 def score_with_svr(features: DataFrame, spec: SvrSpec) -> DataFrame:
@@ -95,13 +98,8 @@ def score_with_svr(features: DataFrame, spec: SvrSpec) -> DataFrame:
     return scored
 
 
-def support_share(scored: DataFrame) -> DataFrame:
-    """The count and percent of training rows that are support vectors."""
-    return training_rows(scored).agg(
-        F.count("*").alias("n_train"),
-        F.count_if("is_support").alias("n_support"),
-        percent_where(F.col("is_support")).alias("support_pct"),
-    )
+def _winners(searches: Mapping[str, SearchResult]) -> dict[str, Spec]:
+    return {model: search.best for model, search in searches.items()}
 
 
 def _named(predictions: Mapping[str, DataFrame]) -> DataFrame:
@@ -112,7 +110,7 @@ def _named(predictions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _score_and_save(
-    models: Mapping[str, PolynomialModel | SvrModel],
+    models: Mapping[str, Model],
     searches: dict[str, SearchResult],
     features: DataFrame,
     stores: ModelStores,

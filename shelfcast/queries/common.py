@@ -6,11 +6,11 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import NotEnoughHistoryError
-from shelfcast.operators.bounded import small_frame
 from shelfcast.operators.panel import item_histories, priced_weeks, weekly_panel
 from shelfcast.plans.features import feature_table
 from shelfcast.plans.inputs import load_retail_data
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.scratch import materialize
 
 Query = Callable[[SparkSession, str], DataFrame]
 

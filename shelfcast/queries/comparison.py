@@ -8,9 +8,9 @@ from shelfcast.operators.splits import holdout_rows
 from shelfcast.plans.comparison import publish_breakdown, scored_holdout
 from shelfcast.plans.replay import replay_saves
 from shelfcast.queries.common import stored_features
-from shelfcast.session import run_together
+from shelfcast.runtime.scratch import scratch_path
+from shelfcast.runtime.session import run_together
 from shelfcast.sources import stores
-from shelfcast.sources.scratch import scratch_path
 from shelfcast.sources.tables import read_table
 
 # The models whose forecasts are logged in saved_predictions. The first is the linear baseline.
@@ -41,14 +41,16 @@ def predictions_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models ranked by their latest error in units, with the top three marked."""
-    ranked = evaluation.leaderboard(stores.latest_metrics(read_table(spark, data_dir, "saved_results")))
+    latest = stores.latest_metrics(read_table(spark, data_dir, "saved_results"))
+    ranked = evaluation.leaderboard(latest)
     return ranked.selectExpr("model_name", "place", "place <= 3 AS is_top3", *METRICS)
 
 
 def holdout_with_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout week's actual sales beside each logged model's prediction."""
     holdout = holdout_rows(stored_features(spark, data_dir))
-    return evaluation.actuals_with_predictions(holdout, _predictions(spark, data_dir), LOGGED_MODELS)
+    predictions = _predictions(spark, data_dir)
+    return evaluation.actuals_with_predictions(holdout, predictions, LOGGED_MODELS)
 
 
 def model_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from shelfcast.queries.comparison import LOGGED_MODELS
 from shelfcast.queries.features_sql import HOLDOUT
 from shelfcast.queries.sql_parts import histogram, part, statement
 
-_LATEST_SAVE = "row_number() OVER (PARTITION BY model_name ORDER BY saved_at DESC, result_id DESC) = 1"
-_PLACE = "(row_number() OVER (ORDER BY round_even(rmse_raw, 3) NULLS LAST, model_name))::INT AS place"
+_LATEST_SAVE = """
+    row_number() OVER (PARTITION BY model_name ORDER BY saved_at DESC, result_id DESC) = 1"""
+_PLACE = """
+    (row_number() OVER (ORDER BY round_even(rmse_raw, 3) NULLS LAST, model_name))::INT AS place"""
 _FINITE_METRICS = ", ".join(
     f"if(isfinite(holdout_metrics.{name}), holdout_metrics.{name}, NULL) AS {name}"
     for name in METRICS
@@ -66,7 +68,8 @@ PARAMS_STORE_UPSERT = f"""
     SELECT model_name, member.key AS param, result_id,
            CASE WHEN member.type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
                 WHEN member.type IN ('OBJECT', 'ARRAY') THEN 'nested'
-                WHEN member.type = 'VARCHAR' THEN 'string' ELSE lower(member.type) END AS value_type,
+                WHEN member.type = 'VARCHAR' THEN 'string'
+                ELSE lower(member.type) END AS value_type,
            if(value_type = 'number', member.value ->> '$', NULL)::DOUBLE AS number_value,
            if(value_type IN ('string', 'boolean'), member.value ->> '$', NULL) AS text_value
     FROM (FROM saved_results WHERE json_type(try_cast(params_json AS JSON)) = 'OBJECT'
@@ -95,9 +98,11 @@ HOLDOUT_WITH_PREDICTIONS = statement(
 MODEL_COMPARISON_RUN = statement(
     f"""
     SELECT model_name, place, n_scored, (SELECT count(*) FROM holdout) - n_scored AS n_missing,
-           {", ".join(METRICS)}, 100 * (naive - rmse_raw) / nullif(naive, 0) AS pct_better_than_naive,
+           {", ".join(METRICS)},
+           100 * (naive - rmse_raw) / nullif(naive, 0) AS pct_better_than_naive,
            100 * (linear - rmse_raw) / nullif(linear, 0) AS pct_better_than_linear
-    FROM (SELECT *, max(rmse_raw) FILTER (model_name = 'prior_linear') OVER () AS linear FROM models)
+    FROM (SELECT *, max(rmse_raw) FILTER (model_name = 'prior_linear') OVER () AS linear
+          FROM models)
     """,
     MODELS,
 )
@@ -132,7 +137,8 @@ def _rmse_by(segment: str) -> str:
         SELECT {segment}, model_name, place AS model_place, count(error_raw) AS n_scored,
                sqrt(avg(error_raw ^ 2)) AS rmse_raw
         FROM (SELECT model_name, place,
-                     unnest((SELECT list(DISTINCT {segment}) FROM holdout)) AS {segment} FROM models)
+                     unnest((SELECT list(DISTINCT {segment}) FROM holdout)) AS {segment}
+              FROM models)
         LEFT JOIN scored USING ({segment}, model_name) GROUP BY ALL
         """,
         MODELS,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import distributions, lift, panel_profiles
 from shelfcast.plans.exploration import explore_panel
 from shelfcast.queries.common import lazy_panel, stored_panel
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.runtime.scratch import scratch_path
 
 _DEPTH = "sales_weighted_discount_depth"
 

@@ -16,8 +16,8 @@ from shelfcast.queries.common import (
     stored_features,
     stored_panel,
 )
+from shelfcast.runtime.scratch import scratch_path
 from shelfcast.sources.schemas import PANEL_KEY
-from shelfcast.sources.scratch import scratch_path
 
 _FOLDS = """fold int, train_first date, train_last date, n_train bigint,
     valid_first date, valid_last date, n_valid bigint"""
@@ -38,7 +38,9 @@ def split_extent(spark: SparkSession, data_dir: str) -> DataFrame:
         "holdout": splits.holdout_rows(features),
         "tune": splits.recent_rows(splits.training_rows(features)),
     }
-    return stack(extent(rows).select(F.lit(name).alias("subset"), "*") for name, rows in subsets.items())
+    return stack(
+        extent(rows).select(F.lit(name).alias("subset"), "*") for name, rows in subsets.items()
+    )
 
 
 @empty_without_history(_FOLDS)
@@ -71,7 +73,9 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@empty_without_history(f"term string, kind string, n_nonzero bigint, {doubles('mean_abs', 'max_abs')}")
+@empty_without_history(
+    f"term string, kind string, n_nonzero bigint, {doubles('mean_abs', 'max_abs')}"
+)
 def polynomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every degree-two term that occurs in the training rows, with its support and size."""
     train = splits.training_rows(stored_features(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The final model: its intervals, its forecasts for planned discounts, and how far to trust them."""
+"""The final model: its forecasts for planned discounts, and how far to trust them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ from shelfcast.queries.common import (
     stored_features,
     stored_panel,
 )
-from shelfcast.session import run_together
+from shelfcast.runtime.scratch import materialize, scratch_path
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
-from shelfcast.sources.scratch import materialize, scratch_path
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, table_path
 
 _FINAL_SPEC = DEFAULT_SPECS[FINAL_MODEL]
 _FORECASTS = f"scenario_id bigint, step int, {PANEL_KEY_SCHEMA}, " + doubles(
@@ -35,7 +35,8 @@ _FORECASTS = f"scenario_id bigint, step int, {PANEL_KEY_SCHEMA}, " + doubles(
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(holdout_residuals(stored_features(spark, data_dir), _FINAL_SPEC), "residuals")
+    residuals = holdout_residuals(stored_features(spark, data_dir), _FINAL_SPEC)
+    return materialize(residuals, "residuals")
 
 
 def _forecast_scenarios(spark: SparkSession, data_dir: str, lag_rule: str) -> DataFrame:
@@ -43,7 +44,7 @@ def _forecast_scenarios(spark: SparkSession, data_dir: str, lag_rule: str) -> Da
     return forecasting.run_scenario_forecast(
         spark,
         panel_path=f"{folder}/panel",
-        scenarios_path=f"{data_dir}/discount_scenarios.parquet",
+        scenarios_path=table_path(spark, data_dir, "discount_scenarios"),
         output=folder,
         params=forecasting.store_default_params(spark, f"{folder}/params"),
         data_dir=data_dir,
@@ -167,7 +168,8 @@ def recursive_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_history(
     f"""scenario_id bigint, status string, n_weeks int,
-    {doubles("total_units", "first_lower_80", "first_upper_80", "alpha")}, interaction_only boolean"""
+    {doubles("total_units", "first_lower_80", "first_upper_80")},
+    alpha double, interaction_only boolean"""
 )
 def raw_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's outcome under a freshly tuned model.

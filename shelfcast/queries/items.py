@@ -11,6 +11,11 @@ from shelfcast.queries.common import lazy_item_weeks
 from shelfcast.sources.tables import read_table
 
 
+def full_history_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item with its number of stores, and whether it sold early enough to enter the panel."""
+    return sales.item_coverage(load_sales(spark, data_dir), load_calendar(spark, data_dir))
+
+
 def item_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly units of every full-history item in every store."""
     calendar = load_calendar(spark, data_dir)
@@ -19,7 +24,8 @@ def item_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular price, discount depth and promotion flag of every priced item-week."""
-    return price_features(read_table(spark, data_dir, "sell_prices"), load_calendar(spark, data_dir))
+    prices = read_table(spark, data_dir, "sell_prices")
+    return price_features(prices, load_calendar(spark, data_dir))
 
 
 def item_promo_rate(spark: SparkSession, data_dir: str) -> DataFrame:

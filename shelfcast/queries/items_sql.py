@@ -21,7 +21,8 @@ def history(column: str, data_type: str) -> str:
     lags = [f"(lag({column}, {k}) OVER series)::{data_type} AS {column}_lag{k}" for k in (1, 2, 4)]
     means = [
         f"""CASE WHEN row_number() OVER series > {needed} THEN avg({column})
-            OVER (series ROWS BETWEEN {width} PRECEDING AND 1 PRECEDING) END AS {column}_roll{width}"""
+            OVER (series ROWS BETWEEN {width} PRECEDING AND 1 PRECEDING)
+            END AS {column}_roll{width}"""
         for width, needed in ((4, 2), (12, 6))
     ]
     return ", ".join(lags + means)
@@ -42,6 +43,14 @@ PRICED_WEEKS = part(
     ITEM_PRICES,
 )
 
+FULL_HISTORY_ITEMS = statement(
+    """
+    SELECT item_id, count(*) AS n_stores, item_id IN (FROM early_items) AS has_full_history
+    FROM sales_wide GROUP BY item_id
+    """,
+    EARLY_ITEMS,
+)
+
 ITEM_WEEK_SALES = statement("FROM item_weeks", ITEM_WEEKS)
 
 ITEM_PRICE_FEATURES = statement("FROM item_prices", ITEM_PRICES)

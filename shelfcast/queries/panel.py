@@ -13,8 +13,8 @@ from shelfcast.plans.feed import merge_feed
 from shelfcast.plans.inputs import load_retail_data
 from shelfcast.plans.panel import build_panel
 from shelfcast.queries.common import lazy_panel, stored_panel
+from shelfcast.runtime.scratch import materialize, scratch_path
 from shelfcast.sources.schemas import PANEL_KEY
-from shelfcast.sources.scratch import materialize, scratch_path
 from shelfcast.sources.tables import read_table
 
 

@@ -6,8 +6,8 @@ from shelfcast.operators import audits, raw_profiles
 from shelfcast.operators.reshape import preview
 from shelfcast.plans.ingest import ingest_price_lines
 from shelfcast.plans.inputs import load_retail_data
+from shelfcast.runtime.scratch import scratch_path
 from shelfcast.sources.schemas import TABLES, day_columns
-from shelfcast.sources.scratch import scratch_path
 from shelfcast.sources.tables import read_table
 
 

@@ -103,7 +103,7 @@ PRICE_CSV_LOAD = r"""
     headers AS (
         SELECT file_name, fields AS names FROM split WHERE line_no = 1
         AND list_sort(fields) = ['item_id', 'sell_price', 'store_id', 'wm_yr_wk']),
-    judged AS (
+    checked AS (
         SELECT line_id, fields[list_position(names, 'store_id')] AS store,
                fields[list_position(names, 'item_id')] AS item,
                fields[list_position(names, 'wm_yr_wk')] AS week,
@@ -117,7 +117,7 @@ PRICE_CSV_LOAD = r"""
     SELECT line_id, status, if(status = 'ok', store, NULL) AS store_id,
            if(status = 'ok', item, NULL) AS item_id, if(status = 'ok', week, NULL)::INT AS wm_yr_wk,
            if(status = 'ok' AND price NOT IN ('', 'NaN'), price, NULL)::DOUBLE AS sell_price
-    FROM judged
+    FROM checked
 """
 
 RAW_INPUT_CHECKS = statement(

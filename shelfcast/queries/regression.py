@@ -12,6 +12,7 @@ from shelfcast.models.ridge import LEAST_SQUARES, fit_ridge
 from shelfcast.models.terms import term_support
 from shelfcast.models.tuning import DEFAULT_SPECS, search_table
 from shelfcast.operators import evaluation
+from shelfcast.operators.distributions import histogram
 from shelfcast.operators.reshape import stack
 from shelfcast.operators.splits import holdout_rows, recent_rows, training_rows
 from shelfcast.plans import training
@@ -23,9 +24,10 @@ from shelfcast.queries.common import (
     empty_without_history,
     stored_features,
 )
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.runtime.scratch import materialize, scratch_path
 from shelfcast.sources.stores import ModelStores
 
+_CV_ERRORS = doubles("cv_rmse_log", "cv_std")
 _KERNEL_SETTINGS = "c double, gamma string, epsilon double, degree int, coef0 double"
 _SVR_SCORES = f"""{PANEL_KEY_SCHEMA}, split string, log_unit_sales double, pred_log double,
     is_support boolean"""
@@ -57,7 +59,13 @@ def linear_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dept_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's holdout error and bias in each department."""
-    return evaluation.dept_errors(linear_holdout_scores(spark, data_dir))
+    return evaluation.dept_errors(materialize(linear_holdout_scores(spark, data_dir), "errors"))
+
+
+def baseline_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear baseline's holdout residuals in 40 bins, to see whether they centre on 0."""
+    errors = linear_holdout_scores(spark, data_dir).selectExpr("'linear' AS model_name", "residual")
+    return histogram(materialize(errors, "errors"), "residual", F.lit(40), by="model_name")
 
 
 @empty_without_history(
@@ -79,7 +87,7 @@ def implied_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_without_history(
-    f"model_name string, candidate int, {doubles('alpha', 'cv_rmse_log', 'cv_std')}, is_best boolean"
+    f"model_name string, candidate int, alpha double, {_CV_ERRORS}, is_best boolean"
 )
 def regularization_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of ridge and lasso at every penalty."""
@@ -90,12 +98,13 @@ def regularization_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_without_history(
-    "feature string, coefficient double, is_kept boolean, intercept double, n_kept int, n_features int"
+    """feature string, coefficient double, is_kept boolean,
+    intercept double, n_kept int, n_features int"""
 )
 def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the lasso keeps, and which it sets to zero."""
     train = _train(spark, data_dir)
-    model = fit_lasso(train, FeatureEncoder().fit(train), DEFAULT_SPECS["lasso"].alpha)
+    (model,) = fit_lasso(train, FeatureEncoder().fit(train), [DEFAULT_SPECS["lasso"]])
     return interpretation.selected_features(model)
 
 
@@ -146,7 +155,7 @@ def svr_poly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_without_history(
-    f"model_name string, candidate int, place int, {_KERNEL_SETTINGS}, {doubles('cv_rmse_log', 'cv_std')}"
+    f"model_name string, candidate int, place int, {_KERNEL_SETTINGS}, {_CV_ERRORS}"
 )
 def kernel_cv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best settings of each kernel, cross-validated on the last 80 training weeks."""

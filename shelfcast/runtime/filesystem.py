@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that any path Spark can read works here too."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import MissingInputError
@@ -52,12 +54,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Cannot publish {path}")
 
 
-def make_session_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that is removed again when the Spark application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The size and last change of a file or folder, to notice when it is replaced or grows."""
+    filesystem, location = _locate(spark, path)
+    size = filesystem.getContentSummary(location).getLength()
+    return f"{size} bytes at {filesystem.getFileStatus(location).getModificationTime()}"
+
+
+def make_session_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new, random name, which is removed when the Spark application ends."""
+    path = f"{parent.rstrip('/')}/shelfcast-{uuid4().hex}"
     filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return path

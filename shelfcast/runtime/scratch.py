@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources import filesystem
+from shelfcast.runtime import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,13 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    return filesystem.make_session_folder(spark, shared_folder(spark), f"shelfcast-{uuid4().hex}")
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return filesystem.make_session_folder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, good until the Spark application ends."""
-    return f"{_session_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -12,8 +12,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Prices compress to about two bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    # The code generated for a thousand day columns is slow to compile, so keep it between jobs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

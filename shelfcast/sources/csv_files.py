@@ -8,7 +8,7 @@ differ. For price files that may be malformed, see :mod:`shelfcast.sources.price
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources import filesystem
+from shelfcast.runtime import filesystem
 from shelfcast.sources.schemas import BENEFIT_PREFIX, DAY_PREFIX, TABLES, as_ddl, require_columns
 
 # RFC 4180 with a header: quotes are escaped by doubling and white space is part of a value.
@@ -20,6 +20,11 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "dateFormat": "yyyy-MM-dd"}
+
+# How Python tools write numbers that are not finite. The spellings NaN and Infinity always work.
+_NOT_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 # Other headings under which calendar files deliver the date and its parts.
 _CALENDAR_ALIASES = {"date": "cal_date", "month": "cal_month", "year": "cal_year"}
 
@@ -32,9 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     names = [_column_name(table, heading) for heading in headings]
     require_columns(names, TABLES[table], path)
     types = {heading: _column_type(table, name) for heading, name in zip(headings, names)}
-    rows = spark.read.options(**options).csv(
-        path, as_ddl(types), mode="FAILFAST", enforceSchema=False, dateFormat="yyyy-MM-dd"
-    )
+    rows = spark.read.options(**options, **_STRICT, **_NOT_FINITE).csv(path, as_ddl(types))
     return rows if names == headings else rows.toDF(*names)
 
 

@@ -7,10 +7,10 @@ header for all files and forgives stray quotes, so lines are matched against a p
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.bounded import broadcast_if_small
-from shelfcast.sources import filesystem
+from shelfcast.runtime import filesystem
+from shelfcast.runtime.bounded import broadcast_if_small
+from shelfcast.runtime.scratch import materialize
 from shelfcast.sources.schemas import TABLES
-from shelfcast.sources.scratch import materialize
 
 PRICE_TYPES = TABLES["sell_prices"]
 

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import MissingInputError
-from shelfcast.sources import filesystem
+from shelfcast.runtime import filesystem
 
 MANIFEST = "_manifest.json"
 
 _VERSION = re.compile(r"v(\d+)")
 
 # JSON keeps only milliseconds unless it is told otherwise.
-_FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_FORMAT_OPTIONS = {"json": {"timestampNTZFormat": _TIMESTAMP, "timestampFormat": f"{_TIMESTAMP}X"}}
 
 
 @dataclass(frozen=True)

@@ -12,32 +12,20 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
+from shelfcast.functions.json_params import PARAMS_TYPE, typed_params
 from shelfcast.functions.metrics import METRICS
 from shelfcast.functions.numeric import finite_or_null
-from shelfcast.operators.bounded import small_frame
-from shelfcast.sources.schemas import PANEL_KEY
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.scratch import materialize
 from shelfcast.sources.snapshots import SnapshotTable
 
 PREDICTION_KEY = ["model_name", "week_start", "dept_id", "store_id"]
 
 _SAVE_COLUMNS = "model_name string, saved_at timestamp_ntz, result_id bigint"
-_PARAMS_TYPE = "array<struct<param: string, value_type: string, number_value: double, text_value: string>>"
-_PARAMS_ARROW_TYPE = pa.list_(
-    pa.struct(
-        {
-            "param": pa.string(),
-            "value_type": pa.string(),
-            "number_value": pa.float64(),
-            "text_value": pa.string(),
-        }
-    )
-)
 
 
 def _stamp(id_column: str) -> dict[str, Column]:
@@ -121,7 +109,9 @@ class ParamsStore:
     def read(self) -> DataFrame:
         """One row per model and parameter; none if nothing was saved yet."""
         rows = self._entries().select("model_name", "result_id", F.inline("params"))
-        return rows.select("model_name", "param", "result_id", "value_type", "number_value", "text_value")
+        return rows.select(
+            "model_name", "param", "result_id", "value_type", "number_value", "text_value"
+        )
 
     def settings(self, model: str) -> dict[str, Any]:
         """One model's parameters as Python values; nested ones are None."""
@@ -136,7 +126,7 @@ class ParamsStore:
     def _entries(self) -> DataFrame:
         if self.table.exists():
             return self.table.read()
-        return small_frame(self.table.spark, [], f"{_SAVE_COLUMNS}, params {_PARAMS_TYPE}")
+        return small_frame(self.table.spark, [], f"{_SAVE_COLUMNS}, params {PARAMS_TYPE}")
 
     def _merge(self, parsed: DataFrame) -> None:
         self.table.write(_latest_per_model(self.table.with_stored(parsed.drop("params_json"))))
@@ -155,7 +145,7 @@ class PredictionsStore:
 
     def save(self, scored: DataFrame) -> None:
         """Store a run's predictions as of now."""
-        self.upsert(scored.select("model_name", *PANEL_KEY, "pred_log").withColumns(_stamp("save_id")))
+        self.upsert(scored.withColumns(_stamp("save_id")))
 
     def read(self) -> DataFrame:
         """The stored predictions. Without any there is nothing to compare, so that is an error."""
@@ -183,42 +173,5 @@ class ModelStores:
 
 
 def _parsed(saves: DataFrame) -> DataFrame:
-    # Spark's JSON functions either accept trailing text or reject repeated names.
-    @F.arrow_udf(_PARAMS_TYPE)
-    def parse_params(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_typed_params, texts.to_pylist()), _PARAMS_ARROW_TYPE)
-
-    texts = saves.where(F.col("params_json").isNotNull())
-    return texts.select(
-        "model_name", "saved_at", "result_id", "params_json", parse_params("params_json").alias("params")
-    )
-
-
-def _typed_params(text: str) -> list[tuple] | None:
-    """The members of a strict JSON object as name, type, number and text; else None."""
-    try:
-        members = json.loads(text, parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(members, dict):
-        return None
-    return [(_encodable(name), *_typed_value(value)) for name, value in members.items()]
-
-
-def _typed_value(value: Any) -> tuple[str, float | None, str | None]:
-    if isinstance(value, bool):
-        return "boolean", None, json.dumps(value)
-    if isinstance(value, float):
-        return "number", value, None
-    if isinstance(value, str):
-        return "string", None, _encodable(value)
-    return "null" if value is None else "nested", None, None
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _encodable(text: str) -> str:
-    """The text with any half of a surrogate pair, which JSON allows and UTF-8 does not, replaced."""
-    return text.encode(errors="replace").decode()
+    texts = saves.select("model_name", "saved_at", "result_id", "params_json")
+    return texts.dropna(subset="params_json").withColumn("params", typed_params("params_json"))

@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import MissingInputError
-from shelfcast.sources import filesystem
+from shelfcast.runtime import filesystem
 from shelfcast.sources.csv_files import read_csv_table
 from shelfcast.sources.schemas import TABLES, as_ddl, require_columns
+from shelfcast.sources.snapshots import SnapshotTable
 
 
 def find_table(spark: SparkSession, folder: str, table: str) -> str | None:
-    """The path of ``<table>.parquet`` or, failing that, ``<table>.csv`` in a folder."""
-    candidates = (f"{folder}/{table}.{extension}" for extension in ("parquet", "csv"))
-    return next((path for path in candidates if filesystem.exists(spark, path)), None)
+    """The first of ``<table>.parquet``, ``<table>.csv`` and an ingested ``<table>`` in a folder."""
+    for path in (f"{folder}/{table}.parquet", f"{folder}/{table}.csv"):
+        if filesystem.exists(spark, path):
+            return path
+    return SnapshotTable(spark, f"{folder}/{table}").current_folder()
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one input table from a data folder and check that it has its columns."""
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Like :func:`find_table`, but a missing table is an error."""
     path = find_table(spark, folder, table)
     if path is None:
-        raise MissingInputError(f"{folder} holds neither {table}.parquet nor {table}.csv")
-    return read_path(spark, path, table)
+        raise MissingInputError(f"{folder} holds no {table} table, as Parquet, CSV or ingested")
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read one input table from a data folder and check that it has its columns."""
+    return read_path(spark, table_path(spark, folder, table), table)
 
 
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.bounded import small_frame
 from shelfcast.operators.reshape import stack
-from shelfcast.sources import filesystem
+from shelfcast.runtime import filesystem
+from shelfcast.runtime.bounded import small_frame
 from shelfcast.sources.snapshots import SnapshotTable
 
 _BATCH = re.compile(r"batch-(\d+)")
@@ -42,7 +42,9 @@ class ChangeLog:
         names = filesystem.child_names(self.spark, self.path)
         started = sorted((int(m[1]) for m in map(_BATCH.fullmatch, names) if m), reverse=True)
         last = next((batch_id for batch_id in started if self._segment(batch_id).exists()), None)
-        return self._empty() if last is None else self._newest(self._segments(last)).drop("batch_id")
+        if last is None:
+            return self._empty()
+        return self._newest(self._segments(last)).drop("batch_id")
 
     def _empty(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)

@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.operators.bounded import small_frame
-from shelfcast.sources import filesystem
+from shelfcast.runtime import filesystem
+from shelfcast.runtime.bounded import small_frame
 
 
 class StreamJob(ABC):

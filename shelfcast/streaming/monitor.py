@@ -12,8 +12,9 @@ from shelfcast.streaming.changelog import ChangeLog
 from shelfcast.streaming.job import StreamJob
 
 _MODEL_WEEK = ["model_name", "week_start"]
-_RESIDUALS = "model_name string, week_start date, dept_id string, store_id string, residual double"
-_SCORES = "model_name string, week_start date, n_scored bigint, mean_residual double, rmse_log double"
+_MODEL_WEEK_SCHEMA = "model_name string, week_start date"
+_RESIDUALS = f"{_MODEL_WEEK_SCHEMA}, dept_id string, store_id string, residual double"
+_SCORES = f"{_MODEL_WEEK_SCHEMA}, n_scored bigint, mean_residual double, rmse_log double"
 
 
 class ForecastMonitor(StreamJob):

@@ -1,13 +1,11 @@
 """The list of promotions, kept current as weekly prices arrive in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.functions.numeric import sorted_median
-from shelfcast.functions.promotions import discount_depth, promotion_flag
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.prices import PriceRules, earlier_prices, slotted_prices
+from shelfcast.operators.prices import PriceRules, price_weeks, slotted_prices
 from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.streaming.changelog import ChangeLog
 from shelfcast.streaming.job import StreamJob
@@ -42,25 +40,20 @@ class PromotionFlags(StreamJob):
             .agg(F.sort_array(F.collect_set(F.struct("slot", "sell_price"))).alias("seen"))
             .withColumn("lowest", lowest)
             .selectExpr(*ITEM_KEY, "lowest.slot AS slots", "lowest.sell_price AS prices")
-            .select(*ITEM_KEY, self._promotions(F.col("slots"), F.col("prices")).alias("promotions"))
         )
-        sink = changed.writeStream.outputMode("update").foreachBatch(self.promotions.upsert)
-        return {"promotions": sink}
+        return {"promotions": changed.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return self.promotions.read().select(*ITEM_KEY, F.inline("promotions"))
 
-    def _promotions(self, slots: Column, prices: Column) -> Column:
-        rules = self.rules
-
-        def week(slot: Column, position: Column) -> Column:
-            regular = sorted_median(earlier_prices(prices, position, rules.lookback))
-            return F.struct(
-                self.calendar.week_at((slot / rules.slots_per_week).cast("int")).alias("week_start"),
-                prices[position].alias("sell_price"),
-                regular.alias("regular_price"),
-                discount_depth(regular, prices[position]).alias("discount_depth"),
-            )
-
-        weeks = F.transform(slots, week)
-        return F.filter(weeks, lambda w: promotion_flag(w.discount_depth, rules.threshold) == 1)
+    def _store(self, histories: DataFrame, batch_id: int) -> None:
+        promoted = F.col("is_promotion") == 1
+        week = F.struct("week_start", "sell_price", "regular_price", "discount_depth")
+        promotions = (
+            price_weeks(histories, self.calendar, self.rules)
+            # The first price stands in for an item whose last promotion was just withdrawn.
+            .where(promoted | (F.col("position") == 0))
+            .groupBy(*ITEM_KEY)
+            .agg(F.collect_list(F.when(promoted, week)).alias("promotions"))
+        )
+        self.promotions.upsert(promotions, batch_id)

@@ -87,9 +87,9 @@ class StockoutAlerts(WeeklyItemSales):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         if not self.promotions.exists():
-            weeks = price_features(self.prices, self.calendar, self.rules)
+            weeks = price_features(self.prices, self.calendar, self.rules).where("is_promotion = 1")
             # Sorted by week, the files let a batch skip all weeks but its own.
-            self.promotions.write(weeks.where("is_promotion = 1").sortWithinPartitions("week_start"))
+            self.promotions.write(weeks.sortWithinPartitions("week_start"))
         return super().writers(source)
 
     def read(self) -> DataFrame:

@@ -6,7 +6,8 @@ from importlib import import_module
 
 from shelfcast import queries
 
-_NAMES = {module.name for module in pkgutil.iter_modules(queries.__path__)} - {"common", "sql_parts"}
+_HELPERS = {"common", "sql_parts"}
+_NAMES = {module.name for module in pkgutil.iter_modules(queries.__path__)} - _HELPERS
 
 QUERIES = {}
 SQL = {}

@@ -7,9 +7,9 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from shelfcast.operators.bounded import small_frame
 from shelfcast.queries.features_sql import FEATURE_TABLE_BUILD
-from shelfcast.session import build_session
+from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.session import build_session
 from tests import made_up_chain
 from tests.comparing import run_sql
 

@@ -23,7 +23,9 @@ class Design:
         numbers = rows[list(NUMERIC_FEATURES)]
         self.mean = numbers.mean()
         self.scale = numbers.std(ddof=0).where(numbers.nunique() > 1, 1.0)
-        self.levels = [(c, level) for c in CATEGORICAL_FEATURES for level in sorted(set(rows[c]))[1:]]
+        self.levels = [
+            (c, level) for c in CATEGORICAL_FEATURES for level in sorted(set(rows[c]))[1:]
+        ]
         names = [*NUMERIC_FEATURES, *(f"{column}_{level}" for column, level in self.levels)]
         self.pairs = list(combinations(range(len(names)), 2)) if degree == 2 else []
         if degree == 2 and not interaction_only:
@@ -86,7 +88,9 @@ def folds(rows: pd.DataFrame):
 
 def fold_errors(rows: pd.DataFrame, fit) -> np.ndarray:
     """The validation RMSE in each fold of the model that ``fit`` makes of its training side."""
-    return np.array([rmse(valid[TARGET] - fit(train).predict(valid)) for train, valid in folds(rows)])
+    return np.array(
+        [rmse(valid[TARGET] - fit(train).predict(valid)) for train, valid in folds(rows)]
+    )
 
 
 def rmse(errors) -> float:
@@ -124,13 +128,15 @@ def forecast(model: Linear, series: pd.DataFrame, schedule, exact: bool = False)
         share = 0.05 * (discount > 0.05)
         values = [week.month, week.week, week.quarter, int(week.month >= 10)]
         values += [share, discount, share * discount, 0.05 * (before > 0.05), before, 0]
-        row = last | dict(zip(NUMERIC_FEATURES, values)) | dict(zip(SALES_FEATURES, np.log1p(inputs)))
+        row = last | dict(zip(NUMERIC_FEATURES, values))
+        row |= dict(zip(SALES_FEATURES, np.log1p(inputs)))
         (predicted,) = model.predict(pd.DataFrame([row]))
         if abs(predicted) > 20:
             break
         result[step] = predicted
         history.append(np.expm1(predicted))
-        shorthand = [*history[:-4:-1], np.mean(history[-4:]), (9 * seed[4] + sum(history[-3:])) / 12]
+        roll12 = (9 * seed[4] + sum(history[-3:])) / 12
+        shorthand = [*history[:-4:-1], np.mean(history[-4:]), roll12]
         inputs = true_lags(history) if exact else shorthand
     return result
 
@@ -143,7 +149,9 @@ class ExactSvr:
         scale = 1 / (self.x.shape[1] * self.x.var())
         self.gamma = scale if spec.gamma == "scale" else spec.gamma
         y, n, rho = rows[TARGET].to_numpy(), len(rows), 0.1 / spec.c
-        system = np.block([[self._kernel(self.x) + rho * np.eye(n), np.ones((n, 1))], [np.ones(n), 0]])
+        system = np.block(
+            [[self._kernel(self.x) + rho * np.eye(n), np.ones((n, 1))], [np.ones(n), 0]]
+        )
         inverse, boxed, gap = np.linalg.inv(system)[:, :n], np.zeros(n), np.zeros(n)
         for _ in range(1500):
             solution = inverse @ (y + rho * (boxed - gap))

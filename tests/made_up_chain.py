@@ -76,7 +76,9 @@ def tables() -> dict[str, pa.Table]:
     sales, prices = _sales_and_prices(rng, days)
     day_types = {f"d_{n}": "bigint" for n in (*days, 9999)}
     return {
-        "retail_calendar": as_table("retail_calendar", calendar_rows(FIRST_DAY, N_DAYS, MISSING_DAYS)),
+        "retail_calendar": as_table(
+            "retail_calendar", calendar_rows(FIRST_DAY, N_DAYS, MISSING_DAYS)
+        ),
         "sales_wide": as_table("sales_wide", sales, day_types),
         "sell_prices": as_table("sell_prices", prices),
         "sales_feed": as_table("sales_feed", _feed(rng, sales)),
@@ -96,7 +98,9 @@ def calendar_rows(first_day: date, n_days: int, missing: set[int] = frozenset())
         first, second = events.get(n % 40, (None, None))
         benefits = [int(day.day <= 10), int(day.day % 3 == 0), int(5 <= day.day <= 14)]
         parts = [f"{day:%A}", (n - 1) % 7 + 1, day.month, day.year]
-        rows.append((day, f"d_{n}", 100 + (n - 1) // 7, *parts, first, None, second, None, *benefits))
+        rows.append(
+            (day, f"d_{n}", 100 + (n - 1) // 7, *parts, first, None, second, None, *benefits)
+        )
     return rows
 
 
@@ -165,13 +169,16 @@ def _feed(rng: random.Random, sales: list[tuple]) -> list[tuple]:
         ("not listed", "FOODS_A", "FOODS", "CA_1", "CA", "d_499", 1),
     ]
     rng.shuffle(reports)
-    rows = [(n, *r, _NOON + timedelta(microseconds=rng.randrange(3))) for n, r in enumerate(reports)]
+    rows = [
+        (n, *r, _NOON + timedelta(microseconds=rng.randrange(3))) for n, r in enumerate(reports)
+    ]
     return rows + rows[:50]
 
 
 def _price_lines() -> list[tuple]:
     header = "store_id,item_id,wm_yr_wk,sell_price"
-    prices = ["2.49", "", "NaN", "nan", "-2.49", "0", "$2.49", '"2,49"', "2.", ".5", "1e3", " 2", "٢"]
+    prices = ["2.49", "", "NaN", "-2.49", "0"]
+    prices += ["nan", "$2.49", '"2,49"', "2.", ".5", "1e3", " 2", "٢"]
     files = {
         "plain.csv": [
             header,
@@ -214,7 +221,8 @@ def _predictions(rng: random.Random) -> list[tuple]:
         last_week = date(2013, 12, 10) - timedelta(weeks=rng.randrange(8))
         for dept in list(DEPARTMENTS)[: 2 if model == "planner" else 3]:
             for back in range(12):
-                value = rng.choices([rng.gauss(5, 0.5), None, math.nan, -math.inf], [30, 2, 1, 1])[0]
+                values = [rng.gauss(5, 0.5), None, math.nan, -math.inf]
+                (value,) = rng.choices(values, [30, 2, 1, 1])
                 week = last_week - timedelta(weeks=back)
                 rows.append((save_id, model, week, dept, store, value, saved_at))
     return rows + rows[:30]
@@ -228,7 +236,10 @@ def _results(rng: random.Random) -> list[tuple]:
     ]
     saves = [(f"text {n}", 0, texts[0]) for n in range(len(texts))]
     saves += [(f"text {n}", 1, text) for n, text in enumerate(texts)]
-    saves += [(rng.choice(["m", "M", "m "]), rng.randrange(3) * 10**9, rng.choice(texts)) for _ in range(40)]
+    saves += [
+        (rng.choice(["m", "M", "m "]), rng.randrange(3) * 10**9, rng.choice(texts))
+        for _ in range(40)
+    ]
     rows = []
     for result_id, (model, microseconds, text) in zip(rng.sample(range(1000), len(saves)), saves):
         values = [rng.choice([rng.random(), 7.0001, 7.0004, None, math.inf]) for _ in METRICS]

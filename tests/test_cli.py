@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import write_csv
 
 from shelfcast.cli import main
 from tests import made_up_chain
@@ -11,8 +12,8 @@ from tests import made_up_chain
 def run(spark, chain_dir, tmp_path, capsys):
     """Runs a command on the made-up chain and returns what it printed."""
 
-    def command(*arguments: str) -> str:
-        main([*arguments, "--data", chain_dir, "--work", str(tmp_path / "work")])
+    def command(*arguments: str, data: str = chain_dir) -> str:
+        main([*arguments, "--data", data, "--work", str(tmp_path / "work")])
         return capsys.readouterr().out
 
     return command
@@ -25,7 +26,18 @@ def test_from_raw_tables_to_a_forecast(run, chain_dir):
     assert "promo_lift" in run("explore")
     assert "poly_ridge" in run("train", "regularized")
     assert "pct_better_than_linear" in run("compare")
-    assert "upper_50" in run("forecast", f"{chain_dir}/discount_scenarios.parquet", "--levels", "50")
+    assert "upper_50" in run(
+        "forecast", f"{chain_dir}/discount_scenarios.parquet", "--levels", "50"
+    )
+
+
+def test_ingested_files_are_enough_to_build_the_panel(run, tmp_path):
+    data = str(tmp_path / "data")
+    files = {"calendar": "retail_calendar", "sales": "sales_wide", "prices": "sell_prices"}
+    for kind, table in files.items():
+        write_csv(made_up_chain.tables()[table], tmp_path / f"{kind}.csv")
+        run("ingest", kind, str(tmp_path / f"{kind}.csv"), data=data)
+    assert "2012-08-28" in run("build-panel", data=data)
 
 
 def test_a_what_if_says_what_it_lacks(run, capsys):

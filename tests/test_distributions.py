@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SizeLimitError
-from shelfcast.operators.bounded import broadcast_if_small, collect_bounded
 from shelfcast.operators.distributions import box_stats, describe_columns, histogram
 from shelfcast.operators.ordering import exact_quantiles, top_rows, with_place
 from shelfcast.operators.reshape import pivot_report
+from shelfcast.runtime.bounded import broadcast_if_small, collect_bounded
 from tests.comparing import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -39,7 +39,8 @@ def test_quantiles_per_group(values):
 @pytest.mark.parametrize("q", [0.1, 0.5, 0.9])
 def test_a_quantile_between_two_slices(frame, q):
     rows = frame("x bigint", [(1,), (2,), (3,), (10,)])
-    assert exact_quantiles(rows, "x", {"q": q}).first().q == pytest.approx(np.quantile([1, 2, 3, 10], q))
+    (found,) = exact_quantiles(rows, "x", {"q": q}).first()
+    assert found == pytest.approx(np.quantile([1, 2, 3, 10], q))
 
 
 def test_places_run_on_across_partitions(values):

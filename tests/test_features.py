@@ -28,7 +28,9 @@ def series(frame):
         promo_share double, sales_weighted_discount_depth double"""
 
     def build(units, step=1):
-        rows = [("D", "S", week(n * step), u, 0.0, 0.0 if u else None) for n, u in enumerate(units, 1)]
+        rows = [
+            ("D", "S", week(n * step), u, 0.0, 0.0 if u else None) for n, u in enumerate(units, 1)
+        ]
         return frame(schema, rows)
 
     return build
@@ -44,7 +46,10 @@ def encoder(frame):
 
 def test_lags_count_rows_across_gaps(series):
     features = panel_features(series(range(10, 90, 10), step=3)).orderBy("week_start")
-    assert rows_of(complete_rows(features).select(HISTORY)) == [(60, 50, 30, 45, 35), (70, 60, 40, 55, 40)]
+    assert rows_of(complete_rows(features).select(HISTORY)) == [
+        (60, 50, 30, 45, 35),
+        (70, 60, 40, 55, 40),
+    ]
     assert [row.unit_sales_roll4 for row in features.take(3)] == [None, None, 15]
     assert complete_rows(features, ["unit_sales_lag1"]).count() == 7
 
@@ -84,18 +89,20 @@ def test_twenty_weeks_give_folds_of_three(series):
 
 
 def test_a_single_row_keeps_its_levels_and_unseen_ones_get_none(frame, encoder):
-    known, unseen = frame(ENCODED, [(2.0, 0.1, "c", "S3", "TX")]), frame(ENCODED, [(2.0, 1.1, "z", "S9", None)])
-    assert tuple(encoder.transform(known).first())[-3:] == ("dept_id_c", "store_id_S3", "state_id_TX")
-    assert tuple(encoder.transform(unseen).first())[-3:] == (None, None, None)
+    known = frame(ENCODED, [(2.0, 0.1, "c", "S3", "TX")])
+    unseen = frame(ENCODED, [(2.0, 1.1, "z", "S9", None)])
+    assert encoder.transform(known).first()[-3:] == ("dept_id_c", "store_id_S3", "state_id_TX")
+    assert encoder.transform(unseen).first()[-3:] == (None, None, None)
     assert known.select(encoder.encoding.vector()).first()[0] == [1, 0, 0, 0, 1, 1]
     assert unseen.select(encoder.encoding.vector()).first()[0] == [1, 0, 1, 0, 0, 0]
 
 
 def test_a_saved_encoding_keeps_its_order_and_scaling(spark, frame, encoder, tmp_path):
     encoder.encoding.save(str(tmp_path))
-    loaded, rows = Encoding.load(spark, str(tmp_path)), frame(ENCODED, [(7.0, 0.0, "a", "S2", "CA")])
+    loaded = Encoding.load(spark, str(tmp_path))
+    rows = frame(ENCODED, [(7.0, 0.0, "a", "S2", "CA")])
     names = [row.feature for row in loaded.feature_names().orderBy("place").collect()]
-    assert names == ["x", "flat", "dept_id_a", "dept_id_c", "store_id_S2", "store_id_S3", "state_id_TX"]
+    assert names == "x flat dept_id_a dept_id_c store_id_S2 store_id_S3 state_id_TX".split()
     assert loaded.n_features == len(names)
     assert_same_rows(loaded.transform(rows), encoder.transform(rows), 0)
 

@@ -1,10 +1,9 @@
-"""CSV readers. All file contents here are made up for the tests, and many are corrupt on purpose."""
+"""CSV readers. All file contents are made up for the tests, and many are corrupt on purpose."""
 
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.csv
 import pytest
+from pyarrow.csv import write_csv
 
 from shelfcast.errors import MissingColumnError, MissingInputError
 from shelfcast.operators.panel import weekly_panel
@@ -55,7 +54,8 @@ def test_a_missing_file_or_column_is_named(spark, tmp_path):
 
 
 def test_any_text_survives_a_trip_through_csv(spark, frame, tmp_path):
-    texts = [" ", "\t a ", "a\nb", "a\r\nb", "\r", '"', '""', 'a"', '"a', "\\", '\\"', "#a", "null", "é,𝄞"]
+    texts = [" ", "\t a ", "a\nb", "a\r\nb", "\r", "#a", "null", "é,𝄞"]
+    texts += ['"', '""', 'a"', '"a', "\\", '\\"']
     rows = [(text, text, text, None, "s", text, -n) for n, text in enumerate(texts)]
     sales = frame(as_ddl(TABLES["sales_wide"] | {"d_1": "bigint"}), rows)
     write_csv_table(sales.repartition(2), str(tmp_path / "csv"))
@@ -70,9 +70,12 @@ def test_wide_files_become_a_dated_long_table(spark, chain_dir, tmp_path):
 
 
 def test_a_folder_of_csv_files_gives_the_same_panel(spark, tmp_path):
-    tables = {name: made_up_chain.tables()[name] for name in ("retail_calendar", "sales_wide", "sell_prices")}
+    tables = {
+        name: made_up_chain.tables()[name]
+        for name in ("retail_calendar", "sales_wide", "sell_prices")
+    }
     for name, table in tables.items():
-        pa.csv.write_csv(table, tmp_path / f"{name}.csv")
+        write_csv(table, tmp_path / f"{name}.csv")
     expected = run_sql(WEEKLY_PANEL_BUILD, made_up_chain.write(tmp_path / "parquet", tables))
     assert_same_rows(weekly_panel(load_retail_data(spark, str(tmp_path))), expected)
 
@@ -88,22 +91,30 @@ def test_each_kind_of_price_line(frame):
         "2,49,7,I,S": ("bad_shape", None, None, None, None),
     }
     texts = ["sell_price,wm_yr_wk,item_id,store_id", *expected]
-    lines = frame(as_ddl(TABLES["price_file_lines"]), [(n, "f", n, t) for n, t in enumerate(texts, 1)])
+    lines = frame(
+        as_ddl(TABLES["price_file_lines"]), [(n, "f", n, t) for n, t in enumerate(texts, 1)]
+    )
     assert {row.line_text: row[4:] for row in parse_price_lines(lines).collect()} == expected
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     (tmp_path / "in").mkdir()
     lines = [f"S,item {n},101,{'?' if n % 700 == 0 else 1.5}" for n in range(2, 3000)]
-    (tmp_path / "in/big.csv").write_text("\n".join(["store_id,item_id,wm_yr_wk,sell_price", *lines]))
+    (tmp_path / "in/big.csv").write_text(
+        "\n".join(["store_id,item_id,wm_yr_wk,sell_price", *lines])
+    )
     (tmp_path / "in/small.csv").write_text("item_id,store_id,wm_yr_wk,sell_price\r\nI,T,102,2\r\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:
         ingest.ingest_price_files(spark, str(tmp_path / "in"), str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    prices, rejected = (SnapshotTable(spark, str(tmp_path / t)).read() for t in ("prices", "rejected"))
-    assert rows_of(prices.groupBy("store_id", "sell_price").count()) == [("S", 1.5, 2994), ("T", 2, 1)]
+    prices = read_table(spark, str(tmp_path), "sell_prices")
+    rejected = SnapshotTable(spark, str(tmp_path / "rejected_price_lines")).read()
+    assert rows_of(prices.groupBy("store_id", "sell_price").count()) == [
+        ("S", 1.5, 2994),
+        ("T", 2, 1),
+    ]
     assert rows_of(rejected.drop("file_name")) == [
         (n, f"S,item {n},101,?", "bad_price") for n in (700, 1400, 2100, 2800)
     ]

@@ -53,7 +53,11 @@ def requests(series) -> list[tuple]:
 
 def test_residual_quantiles(spark, chain_dir, residuals):
     values = residuals.residual
-    expected = {"n_holdout": len(values), "mean_residual": values.mean(), "std_residual": values.std(ddof=0)}
+    expected = {
+        "n_holdout": len(values),
+        "mean_residual": values.mean(),
+        "std_residual": values.std(ddof=0),
+    }
     expected |= {f"q{pct:02d}": values.quantile(pct / 100) for pct in (5, 10, 90, 95)}
     assert_same_rows(forecasts.residual_quantiles(spark, chain_dir), pd.DataFrame([expected]))
 
@@ -85,7 +89,9 @@ def test_scenario_forecasts(spark, chain_dir, deployed, series, residuals, reque
         if status == "ok":
             for step, p in enumerate(dense.forecast(deployed, series[key], schedule, exact), 1):
                 week = series[key].week_start.max() + timedelta(weeks=step)
-                rows.append((scenario_id, step, *key, week, schedule[step - 1], *np.expm1(p + offsets)))
+                rows.append(
+                    (scenario_id, step, *key, week, schedule[step - 1], *np.expm1(p + offsets))
+                )
     query = forecasts.scenario_forecast_exact_lags if exact else forecasts.scenario_forecast_run
     measures = ["discount_depth", "forecast_units", "lower_80", "upper_80"]
     expected = pd.DataFrame(rows, columns=["scenario_id", "step", *dense.KEY, *measures])
@@ -105,7 +111,8 @@ def test_uplift(spark, chain_dir, deployed, series, requests):
     result = forecasts.scenario_uplift(spark, chain_dir).toArrow()
     assert_same_rows(result, pd.DataFrame(rows, columns=result.column_names), 1e-7)
     ratios = result.to_pandas().set_index("scenario_id").uplift_ratio
-    assert {ratios[n] for n, _, plan, status in requests if (plan, status) == ([0.0] * 4, "ok")} == {1}
+    all_zero = [n for n, _, plan, status in requests if (plan, status) == ([0.0] * 4, "ok")]
+    assert set(ratios[all_zero]) == {1}
 
 
 def test_standard_schedules(spark, chain_dir, deployed, series):
@@ -153,7 +160,9 @@ def test_recursive_backtest(spark, chain_dir, chain_features, series):
             fed = row.assign(**dict(zip(SALES_FEATURES, np.log1p(dense.true_lags(history)))))
             (p,), (one_step,), actual = model.predict(fed), model.predict(row), row[TARGET].item()
             history.append(np.expm1(p))
-            scored.append((horizon + 1, actual - p, np.expm1(actual) - history[-1], actual - one_step))
+            scored.append(
+                (horizon + 1, actual - p, np.expm1(actual) - history[-1], actual - one_step)
+            )
     errors = pd.DataFrame(scored, columns=["horizon", "rmse_log", "rmse_raw", "one_step_rmse_log"])
     expected = errors.groupby("horizon").agg(dense.rmse)
     expected.insert(0, "n_scored", errors.groupby("horizon").size())
@@ -163,7 +172,9 @@ def test_recursive_backtest(spark, chain_dir, chain_features, series):
 def test_a_runaway_forecast_turns_null_for_good(spark, chain_features, series):
     schedule, key = [0.0, 0.1, 1.0, 1.0, 1.0, 0.0, 0.0], ("FOODS_A", "TX_1")
     forecaster = Forecaster.fit(spark.createDataFrame(chain_features), RidgeSpec(0.001, degree=2))
-    expected = dense.forecast(dense.final_model(chain_features, 0.001, False), series[key], schedule)
+    expected = dense.forecast(
+        dense.final_model(chain_features, 0.001, False), series[key], schedule
+    )
     assert np.isfinite(expected[0]) and np.isnan(expected[-1])
 
     result = forecaster.forecast_series(*key, schedule).orderBy("step").toPandas()
@@ -209,7 +220,9 @@ def test_a_refit_needs_stored_parameters(spark, tmp_path):
         final_spec(store)
 
 
-def test_end_to_end_forecasts_with_the_tuned_model(spark, chain_dir, chain_features, series, requests):
+def test_end_to_end_forecasts_with_the_tuned_model(
+    spark, chain_dir, chain_features, series, requests
+):
     train, holdout = dense.split(chain_features)
 
     def error(setting: tuple[float, bool]) -> float:
@@ -217,7 +230,8 @@ def test_end_to_end_forecasts_with_the_tuned_model(spark, chain_dir, chain_featu
         return dense.fold_errors(train, lambda rows: dense.Linear(design, rows, setting[0])).mean()
 
     best = min([(10.0**n, only) for only in (False, True) for n in range(-1, 4)], key=error)
-    offsets = (holdout[TARGET] - dense.final_model(train, *best).predict(holdout)).quantile([0.1, 0.9])
+    errors = holdout[TARGET] - dense.final_model(train, *best).predict(holdout)
+    offsets = errors.quantile([0.1, 0.9])
     model, rows = dense.final_model(chain_features, *best), []
     for scenario_id, key, schedule, status in requests:
         p = dense.forecast(model, series[key], schedule) if status == "ok" else np.array([])
@@ -228,14 +242,19 @@ def test_end_to_end_forecasts_with_the_tuned_model(spark, chain_dir, chain_featu
     assert_same_rows(result, pd.DataFrame(rows, columns=result.columns), 1e-7)
 
 
-def test_end_to_end_redoes_only_unfinished_and_stale_stages(spark, chain_dir, tmp_path):
-    run = ForecastRun(spark, chain_dir, str(tmp_path))
+def test_end_to_end_redoes_only_unfinished_and_stale_stages(spark, tmp_path):
+    data_dir = made_up_chain.write(tmp_path / "data", made_up_chain.tables())
+    run = ForecastRun(spark, data_dir, str(tmp_path / "run"))
     assert run.run(until="features") == ["panel", "features"]
     spark.range(1).write.parquet(run.tables["tuning"].next_folder())
     assert run.run() == ["tuning", "forecasts"]
     assert run.run() == []
     first = run.summary().toArrow()
 
-    build_panel(spark, chain_dir, run.tables["panel"].path)
+    build_panel(spark, data_dir, run.tables["panel"].path)
     assert run.run() == list(STAGES[1:])
     assert_same_rows(run.summary(), first)
+
+    fewer = made_up_chain.tables()["discount_scenarios"][:5]
+    made_up_chain.write(tmp_path / "data", {"discount_scenarios": fewer})
+    assert run.run() == ["forecasts"]

@@ -42,20 +42,23 @@ def test_a_cut_of_exactly_five_percent_is_no_promotion(evaluate):
     prices = [(1.0, 0.95), (1.0, 0.94), (1.0, 1.2), (None, 1.0), (1.0, None)]
     depth = promotions.discount_depth(F.col("x"), F.col("y"))
     assert evaluate(depth, "x double, y double", prices) == [0.05, 0.06, 0.0, None, None]
-    assert evaluate(promotions.promotion_flag(depth), "x double, y double", prices) == [0, 1, 0, 0, 0]
+    flag = promotions.promotion_flag(depth)
+    assert evaluate(flag, "x double, y double", prices) == [0, 1, 0, 0, 0]
 
 
 def test_unusable_and_non_finite_values(evaluate):
     values = [2.5, 0.0, -1.0, math.nan, math.inf, -math.inf, None]
     usable = evaluate(promotions.is_usable_price(F.col("x")), "x double", values)
     assert usable == [True, False, False, False, False, False, None]
-    assert evaluate(numeric.finite_or_null(F.col("x")), "x double", values) == values[:3] + [None] * 4
+    finite = evaluate(numeric.finite_or_null(F.col("x")), "x double", values)
+    assert finite == [2.5, 0.0, -1.0, None, None, None, None]
 
 
 def test_a_share_on_an_edge_goes_to_the_higher_bucket(evaluate):
     shares = [0.0, 0.001, 1 / 100, 3 / 100, 1 / 20, None]
     label = promotions.promo_bucket(F.col("x"))["promo_bucket"]
-    assert evaluate(label, "x double", shares) == ["0 (no promo)", "0–1%", "1–3%", "3–5%", "5%+", None]
+    labels = ["0 (no promo)", "0–1%", "1–3%", "3–5%", "5%+", None]
+    assert evaluate(label, "x double", shares) == labels
     label = promotions.promo_bucket(F.col("x"), (0.2, 0.5))["promo_bucket"]
     assert evaluate(label, "x double", [0.1, 0.2, 0.9]) == ["0–20%", "20–50%", "50%+"]
 

@@ -37,14 +37,17 @@ def assert_near_rank(estimate: float, values: np.ndarray, q: float, slack: float
 def test_item_models(spark, data_dir):
     table = run_sql(ITEM_FEATURE_TABLE, data_dir).to_pandas()
     usable = table[(table[["units", "units_lag1", "units_roll4", "units_roll12"]] >= 0).all(axis=1)]
-    by_item = [(item, rows) for item, rows in usable.groupby("item_id") if "train" in set(rows.split)]
+    by_item = [
+        (item, rows) for item, rows in usable.groupby("item_id") if "train" in set(rows.split)
+    ]
     result = items.item_demand_models(spark, data_dir)
     expected = [(item, *fit_one_item(rows)) for item, rows in by_item]
     assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
 
 
 def test_residual_sketches(spark, data_dir):
-    table = run_sql(ITEM_FEATURE_TABLE, data_dir).to_pandas().query("units >= 0 and units_lag1 >= 0")
+    table = run_sql(ITEM_FEATURE_TABLE, data_dir).to_pandas()
+    table = table.query("units >= 0 and units_lag1 >= 0")
     residuals = (np.log1p(table.units) - np.log1p(table.units_lag1)).groupby(table.dept_id)
     result = items.approx_item_residual_quantiles(spark, data_dir).collect()
     assert {row.dept_id: row.n for row in result} == residuals.size().to_dict()

@@ -73,7 +73,9 @@ def test_fold_errors_follow_exact_fits(spark, chain_features):
     train = dense.split(chain_features)[0]
     rows, spec = spark.createDataFrame(train), SvrSpec("rbf", 1.0, 0.1, 0.01)
     errors = validate_svr(with_week_blocks(rows), FeatureEncoder().fit(rows), [spec], 5, len(train))
-    expected = dense.fold_errors(train, lambda part: dense.ExactSvr(dense.Design(train), part, spec))
+    expected = dense.fold_errors(
+        train, lambda part: dense.ExactSvr(dense.Design(train), part, spec)
+    )
     np.testing.assert_allclose(errors[0], expected, rtol=0.03)
 
 

@@ -5,14 +5,16 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from shelfcast.errors import NotEnoughHistoryError
 from shelfcast.models import partials
 from shelfcast.models.encoding import PROMO_FEATURES, TARGET, FeatureEncoder
-from shelfcast.models.lasso import fit_lasso, validate_lasso
+from shelfcast.models.lasso import LassoSpec, fit_lasso, validate_lasso
 from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.ridge import LEAST_SQUARES, RidgeSpec, fit_ridge
-from shelfcast.models.tuning import GRIDS, SearchResult
+from shelfcast.models.tuning import GRIDS, SearchResult, fit_models
+from shelfcast.models.vectors import with_feature_vector
 from shelfcast.operators.splits import with_week_blocks
 from shelfcast.plans.training import run_regularized
 from shelfcast.queries import regression
@@ -46,9 +48,11 @@ def searches(train) -> pd.DataFrame:
             design = dense.Design(train, 2 if model == "poly_ridge" else 1, interaction_only)
             fit = partial(dense.Linear, design, alpha=spec.alpha, lasso=model == "lasso")
             errors = dense.fold_errors(train, fit)
-            rows.append((model, candidate, spec.alpha, interaction_only, errors.mean(), errors.std(), fit))
-    columns = ["model_name", "candidate", "alpha", "interaction_only", "cv_rmse_log", "cv_std", "fit"]
-    table = pd.DataFrame(rows, columns=columns)
+            rows.append(
+                (model, candidate, spec.alpha, interaction_only, errors.mean(), errors.std(), fit)
+            )
+    settings = ["model_name", "candidate", "alpha", "interaction_only"]
+    table = pd.DataFrame(rows, columns=[*settings, "cv_rmse_log", "cv_std", "fit"])
     rounded = table.cv_rmse_log.round(6).groupby(table.model_name)
     return table.assign(place=rounded.rank(method="first").astype(int))
 
@@ -94,6 +98,18 @@ def test_dept_errors(spark, chain_dir, linear, holdout):
     assert_same_rows(regression.dept_errors(spark, chain_dir), expected)
 
 
+def test_residual_histogram(spark, chain_dir, linear, holdout):
+    counts, edges = np.histogram(holdout_scores(linear, holdout).residual, 40)
+    bins = {
+        "model_name": "linear",
+        "bin": range(40),
+        "lo": edges[:-1],
+        "hi": edges[1:],
+        "n": counts,
+    }
+    assert_same_rows(regression.baseline_residual_histogram(spark, chain_dir), pd.DataFrame(bins))
+
+
 def test_coefficients_have_the_smallest_norm(spark, chain_dir, linear):
     table = by_size(linear).rename(columns={"term": "feature"})
     expected = table[["feature", "coefficient"]].assign(
@@ -151,7 +167,8 @@ def test_run_refits_the_winners_and_saves_them(spark, tmp_path, chain_features,
     winners = searches[searches.place == 1]
     models = {"linear": linear} | {row.model_name: row.fit(train) for row in winners.itertuples()}
     scores = pd.DataFrame(
-        {"model_name": name, "n_holdout": len(holdout)} | dense.metrics(holdout, model.predict(holdout))
+        {"model_name": name, "n_holdout": len(holdout)}
+        | dense.metrics(holdout, model.predict(holdout))
         for name, model in models.items()
     )
     settings = winners[["model_name", "alpha", "interaction_only", "cv_rmse_log"]]
@@ -159,10 +176,14 @@ def test_run_refits_the_winners_and_saves_them(spark, tmp_path, chain_features,
     result = run_regularized(spark.createDataFrame(chain_features), stores)
 
     assert_same_rows(result, settings.merge(scores, how="right"), 1e-6)
-    assert_same_rows(stores.metrics.read().drop("result_id"), scores.drop(columns="n_holdout"), 1e-6)
+    assert_same_rows(
+        stores.metrics.read().drop("result_id"), scores.drop(columns="n_holdout"), 1e-6
+    )
     counts = stores.predictions.read().groupBy("model_name").count()
     assert rows_of(counts) == [(name, len(holdout)) for name in sorted(models)]
-    assert stores.params.settings("lasso") == {"alpha": winners.alpha[winners.model_name == "lasso"].item()}
+    assert stores.params.settings("lasso") == {
+        "alpha": winners.alpha[winners.model_name == "lasso"].item()
+    }
     assert stores.params.settings("other") == {"depth": 3}
 
 
@@ -194,9 +215,10 @@ def test_lasso_is_exact_when_stores_join_a_few_at_a_time(spark, many_stores):
     rows, design = spark.createDataFrame(many_stores), dense.Design(many_stores)
     encoding = FeatureEncoder().fit(rows)
     fit = partial(dense.Linear, design, alpha=0.005, lasso=True)
+    specs = [LassoSpec(0.005)]
 
-    model = fit_lasso(rows, encoding, 0.005, stores_per_step=6)
-    errors = validate_lasso(with_week_blocks(rows), encoding, [0.005], stores_per_step=12)
+    (model,) = fit_lasso(rows, encoding, specs, stores_per_step=6)
+    errors = validate_lasso(with_week_blocks(rows), encoding, specs, stores_per_step=12)
 
     assert 6 < model.store_weights.where("own_weights[0] != 0").count() < 39
     np.testing.assert_allclose(weights_of(model, design), fit(many_stores).weights, atol=1e-6)
@@ -217,18 +239,34 @@ def test_ridge_is_exact_across_many_tasks_and_batches(spark, many_stores, monkey
     assert model.intercept == pytest.approx(expected.intercept)
 
 
+def test_ridge_agrees_with_mllib_on_the_same_vectors(spark, train, holdout):
+    rows, design = spark.createDataFrame(train), dense.Design(train)
+    encoding = FeatureEncoder().fit(rows)
+    later = with_feature_vector(spark.createDataFrame(holdout), encoding).orderBy(*dense.KEY)
+    vectors = [row.features.toArray() for row in later.collect()]
+    np.testing.assert_allclose(vectors, design.matrix(holdout), atol=1e-12)
+
+    # MLlib divides the errors by the number of rows, and its penalty by the target's spread.
+    penalty = 10 * train[TARGET].std(ddof=0) / len(train)
+    mllib = LinearRegression(labelCol=TARGET, regParam=penalty, standardization=False)
+    expected = mllib.fit(with_feature_vector(rows, encoding)).coefficients.toArray()
+    (model,) = fit_ridge(rows, encoding, [RidgeSpec(10)])
+    np.testing.assert_allclose(weights_of(model, design), expected, atol=1e-9)
+
+
 def test_a_constant_feature_gets_exactly_zero(spark, train):
     rows = spark.createDataFrame(train.assign(promo_share=0.1))
     encoding = FeatureEncoder().fit(rows)
-    for model in [*fit_ridge(rows, encoding, [LEAST_SQUARES]), fit_lasso(rows, encoding, 0.001)]:
+    specs = {"linear": LEAST_SQUARES, "lasso": LassoSpec(0.001)}
+    for model in fit_models(rows, encoding, specs).values():
         assert dict(model.coefficients().collect())["promo_share"] == 0
 
 
 def test_one_training_row_predicts_its_own_target(spark, train, holdout):
     rows = spark.createDataFrame(train[:1])
     encoding = FeatureEncoder().fit(rows)
-    models = fit_ridge(rows, encoding, [LEAST_SQUARES, RidgeSpec(1.0, degree=2)])
-    for model in [*models, fit_lasso(rows, encoding, 0.1)]:
+    specs = {"linear": LEAST_SQUARES, "poly": RidgeSpec(1.0, degree=2), "lasso": LassoSpec(0.1)}
+    for model in fit_models(rows, encoding, specs).values():
         predicted = model.transform(spark.createDataFrame(holdout)).toPandas().pred_log
         np.testing.assert_allclose(predicted, train[TARGET].iloc[0])
 

@@ -34,9 +34,12 @@ def chain(frame):
     def build(units: dict[tuple, list], prices: dict[tuple, list]) -> RetailData:
         days = frame(as_ddl(TABLES["retail_calendar"]), made_up_chain.calendar_rows(SATURDAY, 400))
         n_days = max(map(len, units.values()), default=0)
-        columns = dict.fromkeys(ITEM_COLUMNS, "string") | {f"d_{n + 1}": "bigint" for n in range(n_days)}
+        day_types = {f"d_{n + 1}": "bigint" for n in range(n_days)}
+        columns = dict.fromkeys(ITEM_COLUMNS, "string") | day_types
         sales = [(item, "D", "C", store, "CA", *sold) for (item, store), sold in units.items()]
-        priced = [(s, i, 100 + n, p) for (i, s), weeks in prices.items() for n, p in enumerate(weeks)]
+        priced = [
+            (s, i, 100 + n, p) for (i, s), weeks in prices.items() for n, p in enumerate(weeks)
+        ]
         return RetailData(
             WideSales.of(frame(as_ddl(columns), sales)),
             frame(as_ddl(TABLES["sell_prices"]), priced),
@@ -80,7 +83,10 @@ def test_an_early_sale_anywhere_keeps_an_item_everywhere(chain):
     units = {("early", "s"): [0, 1, 0], ("early", "t"): [0, 0, 0], ("late", "s"): [-1, None, 9]}
     data = chain(units, {})
     kept = item_weeks(full_histories(data.sales, data.calendar, date(2011, 1, 31)), data.calendar)
-    assert rows_of(kept.select("item_id", "store_id", "units")) == [("early", "s", 1), ("early", "t", 0)]
+    assert rows_of(kept.select("item_id", "store_id", "units")) == [
+        ("early", "s", 1),
+        ("early", "t", 0),
+    ]
 
 
 def test_returns_carry_no_weight_in_the_weighted_depth(chain):
@@ -103,13 +109,17 @@ def test_long_sales_give_the_same_panel(spark, chain_dir, tmp_path):
 
 def test_partial_panels_stack_to_the_whole(spark, chain_dir):
     data, texas = load_retail_data(spark, chain_dir), F.col("store_id").startswith("TX")
-    parts = [weekly_panel(replace(data, prices=data.prices.where(side))) for side in (texas, ~texas)]
+    parts = [
+        weekly_panel(replace(data, prices=data.prices.where(side))) for side in (texas, ~texas)
+    ]
     assert_same_rows(stack(parts), run_sql(WEEKLY_PANEL_BUILD, chain_dir))
 
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     tables = made_up_chain.tables()
-    folder = made_up_chain.write(tmp_path, {n: tables[n] for n in ("retail_calendar", "sell_prices")})
+    folder = made_up_chain.write(
+        tmp_path, {n: tables[n] for n in ("retail_calendar", "sell_prices")}
+    )
     with pytest.raises(MissingInputError, match="sales_wide"):
         load_retail_data(spark, folder)
     made_up_chain.write(tmp_path, {"sales_wide": tables["sales_wide"].drop_columns("state_id")})
@@ -160,7 +170,9 @@ def test_a_merge_keeps_the_panels_rules_and_its_other_weeks(spark, frame, chain_
     table.write(table.read().withColumn("revenue", F.lit(-1.0)), table.details())
     report = (1, "FOODS_A-0", None, None, "CA_1", "CA", "d_400", 999, datetime(2014, 1, 1))
 
-    merged = feed.merge_feed(spark, chain_dir, frame(as_ddl(TABLES["sales_feed"]), [report]), table.path)
+    merged = feed.merge_feed(
+        spark, chain_dir, frame(as_ddl(TABLES["sales_feed"]), [report]), table.path
+    )
 
     saturday = date(2013, 10, 5)
     assert rows_of(merged.where("revenue != -1").select("week_start").distinct()) == [(saturday,)]

@@ -43,6 +43,11 @@ def test_weekly_sums_are_computed_once(spark, chain_dir):
         assert plan_of(query(spark, chain_dir)).count("arrays_zip(") == 1
 
 
+def test_a_filter_on_promotions_does_not_repeat_the_median(spark, chain_dir):
+    promotions = items.item_price_features(spark, chain_dir).where("is_promotion = 1")
+    assert plan_of(promotions).count("slice(") == 1
+
+
 def test_unusable_prices_are_filtered_in_the_scan(spark, chain_dir):
     assert "GreaterThan(sell_price,0.0)" in plan_of(items.item_price_features(spark, chain_dir))
 

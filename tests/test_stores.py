@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import MissingInputError
 from shelfcast.plans.comparison import run_comparison
 from shelfcast.queries import comparison_sql
-from shelfcast.sources import scratch
+from shelfcast.runtime import scratch
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import MetricsStore, ModelStores, ParamsStore, PredictionsStore
 from shelfcast.sources.tables import read_table
@@ -28,7 +28,9 @@ def test_a_failed_write_leaves_the_previous_version_and_other_files_alone(spark,
     table = SnapshotTable(spark, str(tmp_path))
     first = table.write(spark.range(3), {"by": "first"})
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stopped"))))
+        table.write(
+            spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stopped")))
+        )
     assert (table.read().count(), table.details()) == (3, {"by": "first"})
 
     table.write(table.with_stored(spark.range(10, 11)))
@@ -78,7 +80,9 @@ def test_a_save_replaces_all_of_a_models_parameters(spark, tmp_path):
 def test_unreadable_parameters_are_quarantined_once(spark, frame, tmp_path):
     # Made-up texts, broken on purpose.
     broken = ['{"a": NaN}', '{"a": 1}}', '{"a": 01}', "[" * 100_000]
-    saves = frame("result_id bigint, params_json string", enumerate(['{"half": "\\ud800"}', *broken]))
+    saves = frame(
+        "result_id bigint, params_json string", enumerate(['{"half": "\\ud800"}', *broken])
+    )
     saves = saves.selectExpr("*", "'m' AS model_name", "TIMESTAMP_NTZ '2020-01-01' AS saved_at")
     store = ParamsStore(spark, str(tmp_path))
     for _ in range(2):
@@ -87,8 +91,11 @@ def test_unreadable_parameters_are_quarantined_once(spark, frame, tmp_path):
     assert sorted(row.params_json for row in store.quarantine.read().collect()) == sorted(broken)
 
 
-def test_the_comparison_publishes_wide_tables_best_model_first(spark, chain_dir, chain_features, tmp_path):
-    store, features = PredictionsStore(spark, str(tmp_path / "store")), spark.createDataFrame(chain_features)
+def test_the_comparison_publishes_wide_tables_best_model_first(
+    spark, chain_dir, chain_features, tmp_path
+):
+    store = PredictionsStore(spark, str(tmp_path / "store"))
+    features = spark.createDataFrame(chain_features)
     with pytest.raises(MissingInputError):
         run_comparison(features, store, str(tmp_path))
     store.upsert(read_table(spark, chain_dir, "saved_predictions"))

@@ -62,7 +62,13 @@ def test_a_report_replaces_its_day_and_a_failed_batch_is_redone(spark, folder, c
 
     job = WeeklyItemSales(spark, folder, calendar)
     assert job.read().count() == job.rejected().count() == 0
-    first = [report(5, 11, 4), report(5, 11, 4), report(6, 12, 0), report(7, 13, None), report(8, 0, 1)]
+    first = [
+        report(5, 11, 4),
+        report(5, 11, 4),
+        report(6, 12, 0),
+        report(7, 13, None),
+        report(8, 0, 1),
+    ]
     assert rows_of(deliver(job, first)) == [("I", "S", WEEK, 2, 1, 4)]
 
     with pytest.raises(StreamingQueryException):
@@ -70,7 +76,10 @@ def test_a_report_replaces_its_day_and_a_failed_batch_is_redone(spark, folder, c
     result = deliver(job, [report(4, 11, 50), report(11, 11, 60, hour=11)])
 
     assert rows_of(result) == [("I", "S", WEEK, 2, 0, 3), ("I", "S", date(2012, 9, 18), 1, 0, 2)]
-    assert rows_of(job.rejected().select("report_id", "reason")) == [(7, "null_units"), (8, "unknown_day")]
+    assert rows_of(job.rejected().select("report_id", "reason")) == [
+        (7, "null_units"),
+        (8, "unknown_day"),
+    ]
 
 
 def test_corrections_raise_and_withdraw_an_alert(spark, folder, calendar, deliver):
@@ -92,7 +101,9 @@ def test_streamed_promotions_equal_the_batch_ones(spark, chain_dir, folder, cale
     prices, job = made_up_chain.tables()["sell_prices"], PromotionFlags(spark, folder, calendar)
     deliver(job, prices[:9000])
     batch = price_features(read_table(spark, chain_dir, "sell_prices"), calendar)
-    assert_same_rows(deliver(job, prices[8000:]), batch.where("is_promotion = 1").drop("is_promotion"))
+    assert_same_rows(
+        deliver(job, prices[8000:]), batch.where("is_promotion = 1").drop("is_promotion")
+    )
 
 
 def test_a_replaced_prediction_no_longer_counts(spark, frame, folder, deliver):
@@ -102,12 +113,16 @@ def test_a_replaced_prediction_no_longer_counts(spark, frame, folder, deliver):
     actuals = [("D", "S", WEEK, 0), ("D", "T", WEEK, 0), ("D", "returns", WEEK, -3)]
     panel = frame("dept_id string, store_id string, week_start date, unit_sales bigint", actuals)
     job = ForecastMonitor(spark, folder, panel)
-    deliver(job, [save(1, s, 9.0) for s in ("S", "returns", "unknown")] + [save(2, "S", 2.0, model="n")])
+    deliver(
+        job, [save(1, s, 9.0) for s in ("S", "returns", "unknown")] + [save(2, "S", 2.0, model="n")]
+    )
     later = [save(3, "S", 1.0), save(3, "T", -7.0), save(4, "S", None), save(5, "T", 5.0, hour=1)]
     assert rows_of(deliver(job, later)) == [("m", WEEK, 2, 3.0, 5.0), ("n", WEEK, 1, -2.0, 2.0)]
 
 
-def test_scenarios_are_answered_once_by_one_model(spark, chain_dir, chain_features, folder, deliver):
+def test_scenarios_are_answered_once_by_one_model(
+    spark, chain_dir, chain_features, folder, deliver
+):
     features = spark.createDataFrame(chain_features)
     forecaster = Forecaster.fit(features, DEFAULT_SPECS[FINAL_MODEL], levels=(80, 90))
     requests = made_up_chain.tables()["discount_scenarios"]
@@ -119,7 +134,9 @@ def test_scenarios_are_answered_once_by_one_model(spark, chain_dir, chain_featur
     screened = forecaster.screen(read_table(spark, chain_dir, "discount_scenarios"))
     assert_same_rows(answers, forecaster.forecast(screened), 0)
     reasons = ["scenario_id", "reason"]
-    assert_same_rows(restarted.rejected().select(reasons), rejected_scenarios(screened).select(reasons))
+    assert_same_rows(
+        restarted.rejected().select(reasons), rejected_scenarios(screened).select(reasons)
+    )
     assert answers.where("lower_90 >= lower_80 OR upper_90 <= upper_80").isEmpty()
 
 
@@ -130,4 +147,7 @@ def test_the_change_log_compacts_and_takes_a_batch_twice(spark, frame, folder):
         expected |= changes
         log.upsert(frame(log.schema, changes.items()), batch_id)
         assert dict(log.read().collect()) == expected
-    assert {file.split("batch-")[1][:8] for file in log.read().inputFiles()} == {"00000003", "00000004"}
+    assert {file.split("batch-")[1][:8] for file in log.read().inputFiles()} == {
+        "00000003",
+        "00000004",
+    }
