@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import array_of
 from shelfcast.functions.metrics import rmse
-from shelfcast.models.partials import as_matrix
+from shelfcast.models.partials import as_matrix, symmetric
 from shelfcast.operators.reshape import pivot_report
 
 # The target and then the features. The discount comes first, because its weight is reported.
@@ -36,7 +36,8 @@ def item_demand_models(item_rows: DataFrame, alpha: float = 10.0) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def fit_items(train: pa.Array, varies: pa.Array, scored: pa.Array) -> pa.Array:
-        results = _fit(_unpack(train), as_matrix(varies) > 0, _unpack(scored), alpha)
+        train, scored = symmetric(as_matrix(train)), symmetric(as_matrix(scored))
+        results = _fit(train, as_matrix(varies) > 0, scored, alpha)
         return pa.ListArray.from_arrays(np.arange(len(results) + 1) * 2, results.ravel())
 
     fitted = fit_items("train.sums", "train.varies", F.coalesce("holdout.sums", "train.sums"))
@@ -72,17 +73,11 @@ def _sums_per_item(item_rows: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(sums: pa.Array) -> np.ndarray:
-    """One symmetric matrix per item, over the constant, the target and the features."""
-    width = len(_VARIABLES) + 1
-    above, beside = np.triu_indices(width)
-    grams = np.empty((len(sums), width, width))
-    grams[:, above, beside] = grams[:, beside, above] = as_matrix(sums)
-    return grams
-
-
 def _fit(train: np.ndarray, varies: np.ndarray, scored: np.ndarray, alpha: float) -> np.ndarray:
-    """Per item, the weight of the first scaled feature and the RMSE over the scored rows."""
+    """Per item, the weight of the first scaled feature and the RMSE over the scored rows.
+
+    ``train`` and ``scored`` hold each item's cross products of constant, target and features.
+    """
     n = train[:, :1, :1]
     means = train[:, 0, 1:] / n[:, 0]
     scatter = train[:, 1:, 1:] - n * means[:, :, None] * means[:, None, :]

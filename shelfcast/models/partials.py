@@ -29,6 +29,21 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def upper_triangle(values: np.ndarray) -> np.ndarray:
+    """The distinct entries of a symmetric matrix, which may come flattened."""
+    width = math.isqrt(values.size)
+    return values.reshape(width, width)[np.triu_indices(width)]
+
+
+def symmetric(triangles: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`upper_triangle`, along the last axis."""
+    width = math.isqrt(2 * triangles.shape[-1])
+    rows, columns = np.triu_indices(width)
+    matrices = np.empty((*triangles.shape[:-1], width, width))
+    matrices[..., rows, columns] = matrices[..., columns, rows] = triangles
+    return matrices
+
+
 def spread(
     rows: DataFrame, n_rows: int, key: Column, group: Column | None = None, n_groups: int = 1
 ) -> tuple[DataFrame, int]:
@@ -36,7 +51,7 @@ def spread(
 
     Groups are numbered from 0. A task that sees one fold only keeps one fold's sums in memory.
     """
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism // n_groups, 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism / n_groups
     per_group = n_rows / n_groups
     slices = math.ceil(max(min(cores, per_group / _MIN_TASK_ROWS), per_group / _MAX_TASK_ROWS, 1))
     task = F.pmod(F.hash(key), F.lit(slices)) + (0 if group is None else group * slices)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.models.encoding import TARGET
 from shelfcast.models.kernels import Kernel, Landmarks
-from shelfcast.models.partials import Sums, sum_over_tasks
+from shelfcast.models.partials import Sums, sum_over_tasks, symmetric, upper_triangle
 from shelfcast.models.quasi_newton import minimize
 
 logger = logging.getLogger(__name__)
@@ -136,12 +136,12 @@ def _ridge_starts(
                 sums[n, chunk["block"][0].as_py()] += columns.T @ columns
         return sums
 
-    grams = sum_over_tasks(rows, n_tasks, cross_products)
+    grams = sum_over_tasks(rows, n_tasks, cross_products, lambda _, gram: upper_triangle(gram))
     starts = {}
     for kernel, fold in {(each.kernel, each.fold) for each in objectives}:
         n = kernels.index(kernel)
         gram = sum(grams[n, block] for block in range(fold))
-        starts[kernel, fold] = _KernelRidge(bases[n], gram.reshape(bases[n].shape[1] + 2, -1))
+        starts[kernel, fold] = _KernelRidge(bases[n], symmetric(gram))
     return starts
 
 

@@ -3,63 +3,64 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import literal_lookup
 from shelfcast.functions.numeric import array_total, sum_or_zero
 from shelfcast.functions.promotions import is_usable_price
 from shelfcast.operators.calendar import Calendar, benefit_columns
 from shelfcast.operators.panel import RetailData, with_price_histories
 from shelfcast.operators.prices import slot_weeks
-from shelfcast.operators.sales import WideSales, is_classified
+from shelfcast.operators.reshape import side_by_side, stack
+from shelfcast.operators.sales import WideSales, is_classified, with_full_history_flag
 from shelfcast.sources.schemas import ITEM_KEY
 
 
 def input_defects(sales: WideSales, prices: DataFrame, calendar: Calendar) -> DataFrame:
-    """Count every kind of defect, as ``check_name, n_bad``, in one pass over each input."""
-    unpriced, unsold = F.col("n_prices").isNull(), F.col("n_null_days").isNull()
-    checks = {
-        "day_not_in_calendar": F.lit(len(sales.cells.keys() - calendar.date_of)).cast("bigint"),
-        "null_day_value": sum_or_zero("n_null_days"),
-        "negative_day_value": sum_or_zero("n_negative_days"),
-        "unclassified_item": F.count_if(~F.col("classified")),
-        "unknown_state": F.count_if(~F.col("known_state")),
-        "never_priced": F.count_if(unpriced),
-        "unusable_price": sum_or_zero(F.col("n_prices") - F.col("n_usable")),
-        "week_not_in_calendar": sum_or_zero(F.col("n_prices") - F.col("n_dated")),
-        "price_without_sales": sum_or_zero(F.when(unsold, F.col("n_prices"))),
-        "repeated_price_key": sum_or_zero(F.col("n_prices") - F.col("n_weeks")),
-    }
-    return (
-        _sales_counts(sales, calendar)
-        .join(_price_counts(prices, calendar), ITEM_KEY, "full")
-        .agg(*[count.alias(name) for name, count in checks.items()])
-        .unpivot([], list(checks), "check_name", "n_bad")
+    """Count every kind of defect, as ``check_name, n_bad``. Each input value is read once."""
+    counts = side_by_side(_day_defects(sales, calendar), _key_defects(sales, prices, calendar))
+    return counts.unpivot([], counts.columns, "check_name", "n_bad")
+
+
+def _day_defects(sales: WideSales, calendar: Calendar) -> DataFrame:
+    days = stack(band.rows.select(F.explode(band.days()).alias("units")) for band in sales.bands())
+    n_undated = len(sales.cells.keys() - calendar.date_of)
+    return days.agg(
+        F.lit(n_undated).cast("bigint").alias("day_not_in_calendar"),
+        F.count_if(F.col("units").isNull()).alias("null_day_value"),
+        F.count_if(F.col("units") < 0).alias("negative_day_value"),
     )
 
 
-def _sales_counts(sales: WideSales, calendar: Calendar) -> DataFrame:
-    suspect_days = F.filter(sales.days(), lambda units: units.isNull() | (units < 0))
-    n_negative = F.size(F.array_compact("suspect_days"))
-    return sales.rows.select(
+def _key_defects(sales: WideSales, prices: DataFrame, calendar: Calendar) -> DataFrame:
+    listed = sales.rows.select(
         *ITEM_KEY,
         is_classified().alias("classified"),
         F.col("state_id").isin(list(benefit_columns(calendar.days))).alias("known_state"),
-        suspect_days.alias("suspect_days"),
-    ).withColumns(
-        {"n_negative_days": n_negative, "n_null_days": F.size("suspect_days") - n_negative}
     )
+    n_prices = F.col("n_prices")
+    checks = {
+        "unclassified_item": F.count_if(~F.col("classified")),
+        "unknown_state": F.count_if(~F.col("known_state")),
+        "never_priced": F.count_if(n_prices.isNull()),
+        "unusable_price": sum_or_zero(n_prices - F.col("n_usable")),
+        "week_not_in_calendar": sum_or_zero(n_prices - F.col("n_dated")),
+        "price_without_sales": sum_or_zero(F.when(F.col("classified").isNull(), n_prices)),
+        "repeated_price_key": sum_or_zero(n_prices - F.col("n_weeks")),
+    }
+    pairs = listed.join(_price_counts(prices, calendar), ITEM_KEY, "full")
+    return pairs.agg(*[count.alias(name) for name, count in checks.items()])
 
 
 def _price_counts(prices: DataFrame, calendar: Calendar) -> DataFrame:
-    dated = calendar.days.select("wm_yr_wk", F.lit(True).alias("dated")).distinct()
+    dated = {fiscal_week: True for _, fiscal_week in calendar.fiscal_weeks}
     # Sixty-four weeks share one bit mask, so distinct weeks are counted before the shuffle.
     counts = {
         "n_prices": F.count("*"),
         "n_usable": F.count_if(is_usable_price(F.col("sell_price"))),
-        "n_dated": F.count("dated"),
+        "n_dated": F.count(literal_lookup(dated, F.col("wm_yr_wk"), "boolean")),
         "n_weeks": F.expr("bit_count(bit_or(shiftleft(1L, wm_yr_wk & 63)))"),
     }
     return (
-        prices.join(F.broadcast(dated), "wm_yr_wk", "left")
-        .groupBy(*ITEM_KEY, F.shiftright("wm_yr_wk", 6))
+        prices.groupBy(*ITEM_KEY, F.shiftright("wm_yr_wk", 6))
         .agg(*[count.alias(name) for name, count in counts.items()])
         .groupBy(*ITEM_KEY)
         .agg(*[F.sum(name).alias(name) for name in counts])
@@ -70,31 +71,30 @@ def reconcile_units(data: RetailData) -> DataFrame:
     """Per store, where the units of wide sales went: to the panel, or to the first filter hit."""
     sales, calendar = data.wide_sales, data.calendar
     early_items = sales.items_sold_before(data.history_cutoff, calendar)
-    rows = sales.rows.select(
-        *ITEM_KEY,
-        is_classified().alias("classified"),
-        array_total(sales.days(sales.cells.keys() - calendar.date_of)).alias("undated"),
-        sales.weekly_units(calendar).alias("weekly_units"),
-    ).join(early_items.withColumn("early", F.lit(True)).hint("merge"), "item_id", "left")
+    histories = with_price_histories(sales.histories(calendar), data, keep_unpriced=True)
     weeks = slot_weeks(calendar, data.price_rules)
     priced_weeks = F.array_distinct(F.transform("slots", lambda slot: weeks[slot]))
-    totals = with_price_histories(rows, data, keep_unpriced=True).withColumns(
-        {
-            "dated": array_total(F.col("weekly_units")),
-            "priced": F.zeroifnull(
-                array_total(F.transform(priced_weeks, lambda n: F.get("weekly_units", n)))
-            ),
-        }
+    priced_units = F.transform(priced_weeks, lambda week_no: F.get("weekly_units", week_no))
+    totals = histories.select(
+        *ITEM_KEY,
+        is_classified().alias("classified"),
+        array_total(F.col("weekly_units")).alias("dated"),
+        F.zeroifnull(array_total(priced_units)).alias("priced"),
     )
-    dated, priced, early, classified = map(F.col, ("dated", "priced", "early", "classified"))
+    dated, priced = F.col("dated"), F.col("priced")
+    early, classified = F.col("has_full_history"), F.col("classified")
     destinations = {
-        "raw_units": F.col("undated") + dated,
-        "undated_units": F.col("undated"),
-        "late_item_units": F.when(early.isNull(), dated),
+        "late_item_units": F.when(~early, dated),
         "unclassified_units": F.when(early & ~classified, dated),
         "unpriced_units": F.when(early & classified, dated - priced),
         "panel_units": F.when(early & classified, priced),
     }
-    return totals.groupBy("store_id").agg(
-        *[sum_or_zero(units).alias(name) for name, units in destinations.items()]
+    stores = with_full_history_flag(totals, early_items).groupBy("store_id")
+    undated = array_total(sales.on_days(sales.cells.keys() - calendar.date_of).days())
+    accounts = side_by_side(
+        sales.rows.groupBy("store_id").agg(F.sum(undated).alias("undated_units")),
+        stores.agg(*[sum_or_zero(units).alias(name) for name, units in destinations.items()]),
+        by=["store_id"],
     )
+    parts = ["undated_units", *destinations]
+    return accounts.select("store_id", sum(map(F.col, parts)).alias("raw_units"), *parts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.calendar import MAX_CALENDAR_DAYS, Calendar
 from shelfcast.operators.panel import RetailData, panel_of, with_price_histories
-from shelfcast.operators.sales import WideSales, keep_items
+from shelfcast.operators.sales import WideSales, is_classified
 from shelfcast.runtime.bounded import collect_bounded
 from shelfcast.sources.schemas import ITEM_KEY
 
@@ -68,12 +68,12 @@ def amend_sales(sales: WideSales, winners: DataFrame, calendar: Calendar) -> Wid
     for label in sorted(reported_days(winners)):
         day = (calendar.date_of[label] - _EPOCH).days
         cells[label] = f"coalesce(try_element_at(reported, {day}), {cells.get(label, 'NULL')})"
-    return WideSales(sales.rows.join(reported.hint("merge"), ITEM_KEY, "left"), cells)
+    rows = sales.rows.join(reported.hint("merge"), ITEM_KEY, "left")
+    return replace(sales, rows=rows, cells=cells)
 
 
 def rebuild_weeks(data: RetailData, items: DataFrame, weeks: Collection[date]) -> DataFrame:
     """The panel rows of some weeks, for the given items. Other weeks' days are not read."""
-    calendar = data.calendar
-    cells = {d: cell for d, cell in data.sales.cells.items() if calendar.week_of.get(d) in weeks}
-    sold = keep_items(replace(data.sales, cells=cells).histories(calendar), items)
+    days = {label for label, week in data.calendar.week_of.items() if week in weeks}
+    sold = data.wide_sales.on_days(days).histories(data.calendar, items).where(is_classified())
     return panel_of(with_price_histories(sold, data), data)

@@ -12,7 +12,7 @@ from itertools import groupby, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import array_of, literal_array, literal_lookup
+from shelfcast.functions.literals import literal_array, literal_lookup
 from shelfcast.functions.numeric import sorted_median
 from shelfcast.functions.promotions import (
     PROMO_THRESHOLD,
@@ -21,13 +21,11 @@ from shelfcast.functions.promotions import (
     promotion_flag,
 )
 from shelfcast.operators.calendar import Calendar
+from shelfcast.operators.reshape import pivot_to_array
 from shelfcast.sources.schemas import ITEM_KEY
 
 PRICE_FEATURES = ["sell_price", "regular_price", "discount_depth", "is_promotion"]
 
-# Slots aggregated side by side in one row, which shares the item's ids among them.
-_SLOTS_PER_ROW = 16
-
 
 @dataclass(frozen=True)
 class PriceRules:
@@ -73,33 +71,12 @@ def slotted_prices(prices: DataFrame, calendar: Calendar, rules: PriceRules) ->
 
 
 def price_histories(prices: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:
-    """The price history of every item and store. Of competing prices the lowest counts.
-
-    Copies collapse before the shuffle, and a history is never longer than the calendar.
-    """
-    offsets = range(_SLOTS_PER_ROW)
-    first_slot = F.col("slot") - F.col("slot") % _SLOTS_PER_ROW
-    lowest = [f"min(if(slot % {_SLOTS_PER_ROW} = {n}, sell_price, NULL))" for n in offsets]
-    # Prices and slots are never negative, so -1 marks the slots without a price.
-    found_prices = array_of((f"coalesce({lowest[n]}, -1)" for n in offsets), "double")
-    found_slots = array_of((f"if(prices[{n}] > 0, first_slot + {n}, -1)" for n in offsets), "int")
-    stretch = F.struct(
-        F.array_remove(found_slots, -1).alias("slots"),
-        F.array_remove("prices", -1.0).alias("prices"),
-    )
-    return (
-        slotted_prices(prices, calendar, rules)
-        .groupBy(*ITEM_KEY, first_slot.alias("first_slot"))
-        .agg(found_prices.alias("prices"))
-        .select(*ITEM_KEY, stretch.alias("stretch"))
-        .repartition(*ITEM_KEY)
-        .groupBy(*ITEM_KEY)
-        .agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
-        .select(
-            *ITEM_KEY,
-            F.flatten("stretches.slots").alias("slots"),
-            F.flatten("stretches.prices").alias("prices"),
-        )
+    """The price history of every item and store. Of competing prices the lowest counts."""
+    rows, n_slots = slotted_prices(prices, calendar, rules), len(_slots(calendar, rules))
+    lowest = F.col("sell_price")
+    priced = F.filter(literal_array(range(n_slots), "int"), lambda slot: lowest[slot].isNotNull())
+    return pivot_to_array(rows, ITEM_KEY, "slot", "sell_price", "min", n_slots).select(
+        *ITEM_KEY, priced.alias("slots"), F.array_compact(lowest).alias("prices")
     )
 
 

@@ -7,6 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import array_of, literal_array
+
+# Array entries that are aggregated side by side in one row, which shares its keys among them.
+_STRETCH = 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, such as partial panels, matched by column name."""
@@ -41,6 +46,33 @@ def pivot_report(
     return frame.groupBy(*index).agg(*cells) if cells else frame.select(*index).distinct()
 
 
+def pivot_to_array(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, aggregate: str, length: int
+) -> DataFrame:
+    """Per key, an array that holds the ``aggregate`` of ``value`` at each position, else null.
+
+    Rows are combined before the shuffle, a stretch of positions at a time. That keeps the work
+    per row and the size of a group fixed, however many rows one key has, and sorts none of them.
+    """
+    offset, gap = f"{position} % {_STRETCH}", F.array_repeat(F.lit(None), _STRETCH)
+    start = F.expr(f"{position} - {offset}").alias("start")
+    cells = [f"{aggregate}(if({offset} = {n}, {value}, NULL))" for n in range(_STRETCH)]
+    stretch = array_of(cells, rows.schema[value].dataType.simpleString()).alias("stretch")
+    by_start = F.map_from_entries(F.collect_list(F.struct("start", "stretch"))).alias("stretches")
+    in_order = F.transform(
+        literal_array(range(0, length, _STRETCH), "int"),
+        lambda n: F.coalesce(F.try_element_at("stretches", n), gap),
+    )
+    return (
+        rows.groupBy(*keys, start)
+        .agg(stretch)
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(by_start)
+        .select(*keys, F.slice(F.flatten(in_order), 1, length).alias(value))
+    )
+
+
 def preview(frame: DataFrame, key: str, n_rows: int, columns: Sequence[str]) -> DataFrame:
     """Some columns of the rows with the smallest keys; other columns are not read."""
     return frame.select(*columns).orderBy(key).limit(n_rows)

@@ -5,81 +5,122 @@ has an entry for each calendar week, null where the input has no day of that wee
 a seventh of the daily data and have no repeated ids, so they are what gets shuffled.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import array_of, literal_array, quoted
-from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.operators.calendar import Calendar
-from shelfcast.sources.schemas import ITEM_COLUMNS, day_columns
+from shelfcast.operators.reshape import pivot_to_array, stack
+from shelfcast.sources.schemas import ITEM_COLUMNS, ITEM_KEY, day_columns
 
 # An item has a full history if it sold anywhere before this day.
 FULL_HISTORY_CUTOFF = date(2013, 1, 1)
 
+# The most day columns that one scan of a columnar table reads, give or take a week.
+BAND_DAYS = 400
+
 
 @dataclass(frozen=True)
 class WideSales:
-    """One row per item and store. ``cells`` gives the SQL expression of each day label's units."""
+    """One row per item and store. ``cells`` gives the SQL expression of each day label's units.
+
+    A ``columnar`` table is read in bands of days, each by its own scan. No day is read twice,
+    rows stay narrow enough for the processor's cache, and one row group keeps several cores busy.
+    """
 
     rows: DataFrame
     cells: Mapping[str, str]
+    columnar: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "WideSales":
+    def of(cls, rows: DataFrame, columnar: bool = True) -> "WideSales":
         """Take every ``d_`` column as the day of that name."""
-        return cls(rows, {label: quoted(label) for label in day_columns(rows.columns)})
+        return cls(rows, {label: quoted(label) for label in day_columns(rows.columns)}, columnar)
 
-    def days(self, labels: Collection[str] | None = None) -> Column:
-        """A row's units as an array: on all its days, or on those among ``labels``."""
-        wanted = self.cells if labels is None else labels
-        return array_of((cell for day, cell in self.cells.items() if day in wanted), "bigint")
+    def on_days(self, labels: Collection[str]) -> "WideSales":
+        """The same rows with only those of their days that are among ``labels``."""
+        return replace(self, cells={d: cell for d, cell in self.cells.items() if d in labels})
+
+    def bands(self) -> list["WideSales"]:
+        """The same rows several times, with the days shared out among them."""
+        runs = self._in_bands([[label] for label in self.cells])
+        return [self.on_days({label for (label,) in run}) for run in runs]
+
+    def days(self) -> Column:
+        """A row's daily units as an array."""
+        return array_of(self.cells.values(), "bigint")
 
     def items_sold_before(self, cutoff: date, calendar: Calendar) -> DataFrame:
         """The distinct items with a positive day before the cutoff. Later days are not read."""
-        early = {label for label, day in calendar.date_of.items() if day < cutoff}
-        return self.rows.where(F.array_max(self.days(early)) > 0).select("item_id").distinct()
+        early = self.on_days({label for label, day in calendar.date_of.items() if day < cutoff})
+        return self.rows.where(F.array_max(early.days()) > 0).select("item_id").distinct()
 
-    def weekly_units(self, calendar: Calendar) -> Column:
-        """A row's units per calendar week, summed in place; days without a date are ignored."""
+    def histories(self, calendar: Calendar, items: DataFrame | None = None) -> DataFrame:
+        """The sales history of every row, or of some distinct items; undated days are ignored."""
         by_week = defaultdict(list)
         for label, cell in self.cells.items():
             by_week[calendar.week_of.get(label)].append(cell)
-        weeks = [by_week[week] for week in calendar.weeks]
-        # Seven arrays, zipped and added, make a far smaller plan than one sum for every week.
-        lanes = {
-            f"day{n}": array_of((days[n] if n < len(days) else "0L" for days in weeks), "bigint")
-            for n in range(7)
-        }
-        zipped = F.arrays_zip(
-            literal_array(map(bool, weeks), "boolean").alias("has_days"),
-            *[lane.alias(name) for name, lane in lanes.items()],
+        runs = self._in_bands([by_week[week] for week in calendar.weeks])
+        bands = [
+            F.struct(F.lit(number).alias("number"), _weekly_sums(weeks).alias("units"))
+            for number, weeks in enumerate(runs)
+        ]
+        summed = stack(self.rows.select("id", *ITEM_COLUMNS, band.alias("band")) for band in bands)
+        return (
+            _of_items(summed, items)
+            .repartition(*ITEM_KEY)
+            .groupBy(*ITEM_COLUMNS, "id")
+            .agg(F.flatten(F.sort_array(F.collect_list("band")).units).alias("weekly_units"))
+            .drop("id")
         )
-        return F.transform(
-            zipped,
-            lambda week: F.when(week.has_days, sum(F.coalesce(week[n], F.lit(0)) for n in lanes)),
-        )
-
-    def histories(self, calendar: Calendar) -> DataFrame:
-        """The sales history of every row, without a shuffle."""
-        return self.rows.select(*ITEM_COLUMNS, self.weekly_units(calendar).alias("weekly_units"))
 
     def to_long(self, calendar: Calendar) -> DataFrame:
         """One dated row per item, store and day; zeros, returns and nulls all stay."""
-        labels = list(self.cells)
+        return stack(band._melt(calendar) for band in self.bands())
+
+    def _melt(self, calendar: Calendar) -> DataFrame:
         lookups = {
-            "d": literal_array(labels, "string"),
-            "cal_date": literal_array(map(calendar.date_of.get, labels), "date"),
-            "week_start": literal_array(map(calendar.week_of.get, labels), "date"),
+            "d": literal_array(self.cells, "string"),
+            "cal_date": literal_array(map(calendar.date_of.get, self.cells), "date"),
+            "week_start": literal_array(map(calendar.week_of.get, self.cells), "date"),
         }
         melted = self.rows.select(*ITEM_COLUMNS, F.posexplode(self.days()).alias("n", "units"))
         dated = [values[F.col("n")].alias(name) for name, values in lookups.items()]
         return melted.select(*ITEM_COLUMNS, *dated, "units")
 
+    def _in_bands(self, groups: list[list[str]]) -> list[list[list[str]]]:
+        """Cut consecutive groups of days into at least one run, of about equally many days."""
+        n_days = max(sum(map(len, groups)), 1)
+        bands = [[] for _ in range(math.ceil(n_days / BAND_DAYS) if self.columnar else 1)]
+        for group, reached in zip(groups, accumulate(map(len, groups))):
+            bands[max(reached - 1, 0) * len(bands) // n_days].append(group)
+        return bands
+
+
+def _weekly_sums(weeks: list[list[str]]) -> Column:
+    """An array with the sum of each week's cells, nulls counting as 0; null for an empty week."""
+    # Seven arrays, zipped and added, need far less generated code than one sum for every week.
+    lanes = {
+        f"day{n}": array_of((days[n] if n < len(days) else "0L" for days in weeks), "bigint")
+        for n in range(7)
+    }
+    zipped = F.arrays_zip(
+        literal_array(map(bool, weeks), "boolean").alias("has_days"),
+        *[lane.alias(name) for name, lane in lanes.items()],
+    )
+
+    def total(week: Column) -> Column:
+        return F.when(week.has_days, sum(F.coalesce(week[name], F.lit(0)) for name in lanes))
+
+    return F.transform(zipped, total)
+
 
 @dataclass(frozen=True)
 class LongSales:
@@ -93,36 +134,28 @@ class LongSales:
         sold = self.rows.where(F.col("units") > 0).join(early, "d", "left_semi")
         return sold.select("item_id").distinct()
 
-    def histories(self, calendar: Calendar) -> DataFrame:
-        """The sales history of every item and store; days are summed before they are shuffled."""
+    def histories(self, calendar: Calendar, items: DataFrame | None = None) -> DataFrame:
+        """The sales history of every item and store, or of some distinct items."""
         weeks = calendar.labels.select("d", calendar.week_no(F.col("week_start")).alias("week_no"))
-        by_week = (
-            self.rows.join(weeks, "d")
-            .groupBy(*ITEM_COLUMNS, "week_no")
-            .agg(sum_or_zero("units").alias("units"))
-            .groupBy(*ITEM_COLUMNS)
-            .agg(F.map_from_entries(F.collect_list(F.struct("week_no", "units"))).alias("units"))
-        )
-        week_nos = literal_array(range(len(calendar.weeks)), "int")
-        weekly_units = F.transform(week_nos, lambda n: F.try_element_at("units", n))
-        return by_week.select(*ITEM_COLUMNS, weekly_units.alias("weekly_units"))
+        days = self.rows.join(weeks, "d").fillna({"units": 0})
+        weekly = pivot_to_array(days, ITEM_COLUMNS, "week_no", "units", "sum", len(calendar.weeks))
+        return _of_items(weekly.withColumnRenamed("units", "weekly_units"), items)
 
 
 Sales = WideSales | LongSales
 
 
+def _of_items(rows: DataFrame, items: DataFrame | None) -> DataFrame:
+    # A semi-join would be pushed below the weekly sums and shuffle the daily values. The hint
+    # rules out a broadcast, which Spark would size from one column's share of a very wide table.
+    return rows if items is None else rows.join(items.hint("merge"), "item_id")
+
+
 def is_classified() -> Column:
     """Whether a sales row has both a department and a category."""
     return F.col("dept_id").isNotNull() & F.col("cat_id").isNotNull()
 
 
-def keep_items(histories: DataFrame, items: DataFrame) -> DataFrame:
-    """The classified histories, in all stores, of the given distinct items."""
-    # A semi-join would be pushed below the weekly sums and shuffle the daily columns. The hint
-    # rules out a broadcast, which Spark would size from one column's share of a very wide table.
-    return histories.where(is_classified()).join(items.hint("merge"), "item_id")
-
-
 def full_histories(
     sales: Sales, calendar: Calendar, cutoff: date = FULL_HISTORY_CUTOFF
 ) -> DataFrame:
@@ -130,22 +163,27 @@ def full_histories(
 
     Items launched later would show up in the panel as growth that no promotion caused.
     """
-    return keep_items(sales.histories(calendar), sales.items_sold_before(cutoff, calendar))
+    items = sales.items_sold_before(cutoff, calendar)
+    return sales.histories(calendar, items).where(is_classified())
+
+
+def with_full_history_flag(rows: DataFrame, early_items: DataFrame) -> DataFrame:
+    """Add ``has_full_history``: whether a row's item is among the distinct early ones."""
+    flagged = early_items.withColumn("has_full_history", F.lit(True)).hint("merge")
+    return rows.join(flagged, "item_id", "left").fillna({"has_full_history": False})
 
 
 def item_coverage(
     sales: Sales, calendar: Calendar, cutoff: date = FULL_HISTORY_CUTOFF
 ) -> DataFrame:
     """Per item, the number of stores that list it and whether it has a full history."""
-    early = sales.items_sold_before(cutoff, calendar).withColumn("has_full_history", F.lit(True))
     listed = sales.rows.groupBy("item_id").agg(F.count_distinct("store_id").alias("n_stores"))
-    return listed.join(early.hint("merge"), "item_id", "left").fillna({"has_full_history": False})
+    return with_full_history_flag(listed, sales.items_sold_before(cutoff, calendar))
 
 
 def item_weeks(histories: DataFrame, calendar: Calendar) -> DataFrame:
     """Unfold sales histories into one row per item, store and week."""
-    # The outer variant stops Spark from adding a size filter that would repeat the weekly sums.
-    weeks = F.posexplode_outer("weekly_units").alias("week_no", "units")
+    weeks = F.posexplode("weekly_units").alias("week_no", "units")
     return (
         histories.select(*ITEM_COLUMNS, weeks)
         .where(F.col("units").isNotNull())

@@ -22,7 +22,7 @@ def ingest_sales(
     spark: SparkSession, csv_path: str, calendar: Calendar, data_dir: str
 ) -> DataFrame:
     """Store wide sales files as ``sales_long``: one dated row per item, store and day."""
-    wide = WideSales.of(read_csv_table(spark, csv_path, "sales_wide"))
+    wide = WideSales.of(read_csv_table(spark, csv_path, "sales_wide"), columnar=False)
     return SnapshotTable(spark, f"{data_dir}/sales_long").write(wide.to_long(calendar))
 
 

@@ -10,7 +10,7 @@ from shelfcast.operators.panel import RetailData
 from shelfcast.operators.prices import PriceRules
 from shelfcast.operators.sales import FULL_HISTORY_CUTOFF, LongSales, Sales, WideSales
 from shelfcast.runtime.session import run_together
-from shelfcast.sources.tables import find_table, read_table
+from shelfcast.sources.tables import find_table, is_csv, read_path, read_table, table_path
 
 
 def load_calendar(spark: SparkSession, folder: str, first_weekday: str = FIRST_WEEKDAY) -> Calendar:
@@ -22,7 +22,8 @@ def load_sales(spark: SparkSession, folder: str) -> Sales:
     """The folder's ``sales_wide`` or, if it has only that, its ``sales_long``."""
     if not find_table(spark, folder, "sales_wide") and find_table(spark, folder, "sales_long"):
         return LongSales(read_table(spark, folder, "sales_long"))
-    return WideSales.of(read_table(spark, folder, "sales_wide"))
+    path = table_path(spark, folder, "sales_wide")
+    return WideSales.of(read_path(spark, path, "sales_wide"), columnar=not is_csv(path))
 
 
 def load_retail_data(

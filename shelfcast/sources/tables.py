@@ -30,9 +30,14 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_path(spark, table_path(spark, folder, table), table)
 
 
+def is_csv(path: str) -> bool:
+    """Whether a path names CSV data; any other is taken to be Parquet."""
+    return path.rstrip("/").endswith(".csv")
+
+
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read an input table from a path: as CSV if it ends in ``.csv``, else as Parquet."""
-    if path.endswith(".csv"):
+    """Read an input table from a CSV or Parquet path and check that it has its columns."""
+    if is_csv(path):
         return read_csv_table(spark, path, table)
     filesystem.require(spark, path, f"the {table} table")
     rows = spark.read.parquet(path)

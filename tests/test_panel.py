@@ -18,10 +18,11 @@ from shelfcast.plans import feed
 from shelfcast.plans.inputs import load_retail_data
 from shelfcast.plans.panel import build_panel, load_or_build_panel, store_panel
 from shelfcast.queries.panel_sql import PANEL_FEED_MERGE, WEEKLY_PANEL_BUILD
-from shelfcast.sources.schemas import ITEM_COLUMNS, TABLES, as_ddl
+from shelfcast.sources.schemas import TABLES, as_ddl
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.tables import read_table
 from tests import made_up_chain
+from tests.catalog import QUERIES, SQL
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 SATURDAY = date(2011, 1, 29)
@@ -35,8 +36,8 @@ def chain(frame):
         days = frame(as_ddl(TABLES["retail_calendar"]), made_up_chain.calendar_rows(SATURDAY, 400))
         n_days = max(map(len, units.values()), default=0)
         day_types = {f"d_{n + 1}": "bigint" for n in range(n_days)}
-        columns = dict.fromkeys(ITEM_COLUMNS, "string") | day_types
-        sales = [(item, "D", "C", store, "CA", *sold) for (item, store), sold in units.items()]
+        columns = TABLES["sales_wide"] | day_types
+        sales = [(i + s, i, "D", "C", s, "CA", *sold) for (i, s), sold in units.items()]
         priced = [
             (s, i, 100 + n, p) for (i, s), weeks in prices.items() for n, p in enumerate(weeks)
         ]
@@ -107,6 +108,12 @@ def test_long_sales_give_the_same_panel(spark, chain_dir, tmp_path):
     assert_same_rows(weekly_panel(long), run_sql(WEEKLY_PANEL_BUILD, chain_dir))
 
 
+@pytest.mark.parametrize("name", ["weekly_panel_build", "panel_feed_merge", "raw_input_checks"])
+def test_reading_days_in_bands_changes_nothing(spark, chain_dir, monkeypatch, name):
+    monkeypatch.setattr("shelfcast.operators.sales.BAND_DAYS", 31)
+    assert_same_rows(QUERIES[name](spark, chain_dir), run_sql(SQL[name], chain_dir))
+
+
 def test_partial_panels_stack_to_the_whole(spark, chain_dir):
     data, texas = load_retail_data(spark, chain_dir), F.col("store_id").startswith("TX")
     parts = [

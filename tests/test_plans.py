@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfcast.operators.features import item_features, panel_features
+from shelfcast.plans.inputs import load_retail_data
 from shelfcast.queries import exploration, items, raw
 from shelfcast.queries.common import lazy_item_weeks, lazy_panel
 from tests.comparing import plan_of
@@ -43,9 +44,16 @@ def test_weekly_sums_are_computed_once(spark, chain_dir):
         assert plan_of(query(spark, chain_dir)).count("arrays_zip(") == 1
 
 
+def test_bands_share_out_the_day_columns(spark, sample_dir):
+    data = load_retail_data(spark, sample_dir)
+    scans = nodes(plan_of(data.sales.histories(data.calendar)), "Scan parquet")
+    assert len(scans) > 1
+    assert sorted(re.findall(r"(d_\d+):bigint", "".join(scans))) == sorted(data.sales.cells)
+
+
 def test_a_filter_on_promotions_does_not_repeat_the_median(spark, chain_dir):
     promotions = items.item_price_features(spark, chain_dir).where("is_promotion = 1")
-    assert plan_of(promotions).count("slice(") == 1
+    assert plan_of(promotions).count("sort_array(") == 1
 
 
 def test_unusable_prices_are_filtered_in_the_scan(spark, chain_dir):
