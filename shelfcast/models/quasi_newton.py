@@ -14,6 +14,9 @@ Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 _MEMORY = 30
 
+# A gain below this ends the search even if the value itself is next to 0.
+_NEGLIGIBLE = 1e-15
+
 
 def minimize(point: np.ndarray, precondition: Preconditioner, tolerance: float) -> Search:
     """Yield points and receive their value and gradient, until little more is to be gained.
@@ -27,7 +30,7 @@ def minimize(point: np.ndarray, precondition: Preconditioner, tolerance: float)
         direction = -_inverse_hessian_times(gradient, steps, precondition)
         while True:
             slope = gradient @ direction
-            if -slope / 2 <= tolerance * value:
+            if -slope / 2 <= max(tolerance * value, _NEGLIGIBLE):
                 return
             new_value, new_gradient = yield point + direction
             if new_value <= value + 1e-4 * slope:

@@ -53,6 +53,10 @@ class Calendar:
         self.fiscal_weeks: list[tuple[date, int]] = sorted(map(tuple, bridge))
         self.labels = F.broadcast(labels)
 
+    def labels_before(self, cutoff: date) -> set[str]:
+        """The labels of the days before a date."""
+        return {label for label, day in self.date_of.items() if day < cutoff}
+
     def week_at(self, week_no: Column) -> Column:
         """The ``week_start`` of the calendar's n-th week, counted from 0."""
         return literal_array(self.weeks, "date")[week_no]

@@ -50,30 +50,45 @@ def sort_reports(
     return winners, rejected.select(*reports.columns, "reason")
 
 
-def reported_days(reports: DataFrame) -> set[str]:
-    """The day labels of accepted reports; they are all calendar labels."""
-    labels = collect_bounded(reports.select("d").distinct(), MAX_CALENDAR_DAYS, "day labels")
-    return {label for (label,) in labels}
-
-
-def amend_sales(sales: WideSales, winners: DataFrame, calendar: Calendar) -> WideSales:
-    """Wide sales with the winning reports in place. A new day is null where nobody reported."""
+def reported_days(reports: DataFrame, calendar: Calendar) -> set[str]:
+    """The calendar labels that occur in some reports."""
+    labels = reports.join(calendar.labels, "d").select("d").distinct()
+    return {label for (label,) in collect_bounded(labels, MAX_CALENDAR_DAYS, "day labels")}
+
+
+def amended_days(data: RetailData, winners: DataFrame, days: set[str]) -> WideSales:
+    """The wide sales of some days, with the winning reports in place.
+
+    A day that only reports have is null for the rows that nobody reported on.
+    """
+    calendar, sales = data.calendar, data.wide_sales.on_days(days)
+    winners = winners.where(F.col("d").isin(days))
+    cells = {}
+    for label in sorted(reported_days(winners, calendar)):
+        number, old = (calendar.date_of[label] - _EPOCH).days, sales.cells.get(label, "NULL")
+        cells[label] = f"coalesce(try_element_at(reported, {number}), {old})"
+    if not cells:
+        return sales
     entry = F.struct(F.unix_date("cal_date"), "units")
     reported = (
         winners.join(calendar.labels, "d")
         .groupBy(*ITEM_KEY)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("reported"))
     )
-    cells = dict(sales.cells)
-    for label in sorted(reported_days(winners)):
-        day = (calendar.date_of[label] - _EPOCH).days
-        cells[label] = f"coalesce(try_element_at(reported, {day}), {cells.get(label, 'NULL')})"
     rows = sales.rows.join(reported.hint("merge"), ITEM_KEY, "left")
-    return replace(sales, rows=rows, cells=cells)
+    return replace(sales, rows=rows, cells={**sales.cells, **cells})
+
+
+def early_items(data: RetailData, winners: DataFrame) -> DataFrame:
+    """The items that have a full history once the winning reports are in place."""
+    amended = amended_days(data, winners, data.calendar.labels_before(data.history_cutoff))
+    return amended.items_sold_before(data.history_cutoff, data.calendar)
 
 
-def rebuild_weeks(data: RetailData, items: DataFrame, weeks: Collection[date]) -> DataFrame:
-    """The panel rows of some weeks, for the given items. Other weeks' days are not read."""
+def rebuild_weeks(
+    data: RetailData, winners: DataFrame, items: DataFrame, weeks: Collection[date]
+) -> DataFrame:
+    """The amended panel rows of some weeks and items. Other weeks' days are not read."""
     days = {label for label, week in data.calendar.week_of.items() if week in weeks}
-    sold = data.wide_sales.on_days(days).histories(data.calendar, items).where(is_classified())
-    return panel_of(with_price_histories(sold, data), data)
+    sold = amended_days(data, winners, days).histories(data.calendar, items)
+    return panel_of(with_price_histories(sold.where(is_classified()), data), data)

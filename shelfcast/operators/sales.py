@@ -59,7 +59,7 @@ class WideSales:
 
     def items_sold_before(self, cutoff: date, calendar: Calendar) -> DataFrame:
         """The distinct items with a positive day before the cutoff. Later days are not read."""
-        early = self.on_days({label for label, day in calendar.date_of.items() if day < cutoff})
+        early = self.on_days(calendar.labels_before(cutoff))
         return self.rows.where(F.array_max(early.days()) > 0).select("item_id").distinct()
 
     def histories(self, calendar: Calendar, items: DataFrame | None = None) -> DataFrame:

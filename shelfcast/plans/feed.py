@@ -1,37 +1,50 @@
-"""Keep the stored panel equal to a full rebuild as daily sales reports come in."""
+"""Keep the stored panel equal to a full rebuild as daily sales reports come in.
 
-from dataclasses import replace
+Winning reports accumulate in a ledger beside the panel, and unusable ones in a quarantine. The
+panel records how many ledger batches it reflects, and only the weeks that later batches touch are
+recomputed. So a merge that stopped is made up for by the next one, and merging the same reports
+again changes nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import literal_array
 from shelfcast.operators import corrections
 from shelfcast.operators.panel import RetailData
 from shelfcast.plans.panel import inputs_behind
 from shelfcast.runtime.session import run_together
-from shelfcast.sources.schemas import PANEL_KEY
+from shelfcast.sources.changelog import ChangeLog
+from shelfcast.sources.schemas import PANEL_KEY, TABLES, as_ddl
 from shelfcast.sources.snapshots import SnapshotTable
 
+_FEED = TABLES["sales_feed"]
+
+
+def report_ledger(spark: SparkSession, panel_path: str) -> ChangeLog:
+    """The report that counts for each item, store and day, over all merges into a panel."""
+    columns = [*corrections.DAY_KEY, "received_at", "report_id", "units"]
+    schema = as_ddl({name: _FEED[name] for name in columns})
+    return ChangeLog(spark, f"{panel_path}/reports", schema, corrections.DAY_KEY)
+
+
+def rejected_reports(spark: SparkSession, panel_path: str) -> ChangeLog:
+    """The reports that merges into a panel could not use, with the ``reason``."""
+    schema = as_ddl(_FEED | {"reason": "string"})
+    return ChangeLog(spark, f"{panel_path}/rejected", schema, ["report_id"])
+
 
 def merge_feed(
     spark: SparkSession, data_dir: str, reports: DataFrame, panel_path: str
 ) -> DataFrame:
     """Merge reports into the stored panel that was built from the wide sales in ``data_dir``.
 
-    Winning reports accumulate in ``<panel_path>/reports`` and unusable ones in
-    ``<panel_path>/rejected``. The panel records which version of the reports it reflects, and
-    only the weeks that changed since are recomputed. So a merge that stopped is made up for by
-    the next one, and merging the same reports again changes nothing.
-
     Returns the merged panel with each row's ``change_kind``.
     """
-    panel, ledger = SnapshotTable(spark, panel_path), SnapshotTable(spark, f"{panel_path}/reports")
+    panel, ledger = SnapshotTable(spark, panel_path), report_ledger(spark, panel_path)
     before, details, data = panel.read(), panel.details(), inputs_behind(panel, data_dir)
-    winners = _record(data, reports, ledger, SnapshotTable(spark, f"{panel_path}/rejected"))
-    applied = ledger.read(details["reports"]) if "reports" in details else winners.limit(0)
-    merged = _with_changed_weeks(before, data, applied, winners)
-    after = panel.write(merged, details | {"reports": ledger.current_folder()})
+    _record(data, reports, ledger, rejected_reports(spark, panel_path))
+    merged = _with_changed_weeks(before, data, ledger, details.get("merged_batches", 0))
+    after = panel.write(merged, details | {"merged_batches": ledger.n_batches()})
 
     earlier = before.select(*PANEL_KEY, F.col("unit_sales").alias("earlier_units"))
     change_kind = (
@@ -43,39 +56,33 @@ def merge_feed(
     return compared.select(*after.columns, change_kind.alias("change_kind"))
 
 
-def _record(
-    data: RetailData, reports: DataFrame, ledger: SnapshotTable, quarantine: SnapshotTable
-) -> DataFrame:
-    """Add reports to the ledger or the quarantine, and return all winning reports so far."""
+def _record(data: RetailData, reports: DataFrame, ledger: ChangeLog, quarantine: ChangeLog) -> None:
+    """Log the reports that beat what the ledger holds, and those that cannot be used."""
     accepted, rejected = corrections.sort_reports(reports, data.wide_sales, data.calendar)
-    winners, _ = run_together(
+    days = corrections.reported_days(reports, data.calendar)
+    known = ledger.read().where(F.col("d").isin(days))
+    winners = corrections.latest_reports(known.unionByName(accepted))
+    new_winners = winners.join(known, [*corrections.DAY_KEY, "report_id"], "left_anti")
+    run_together(
         reports.sparkSession,
-        lambda: ledger.write(corrections.latest_reports(ledger.with_stored(accepted))),
-        lambda: quarantine.write(quarantine.with_stored(rejected).distinct()),
+        lambda: ledger.upsert(new_winners, ledger.n_batches()),
+        lambda: quarantine.upsert(rejected.distinct(), quarantine.n_batches()),
     )
-    return winners
 
 
 def _with_changed_weeks(
-    stored: DataFrame, data: RetailData, applied: DataFrame, winners: DataFrame
+    stored: DataFrame, data: RetailData, ledger: ChangeLog, n_merged: int
 ) -> DataFrame:
-    calendar, cutoff = data.calendar, data.history_cutoff
-    unseen = winners.join(applied, [*corrections.DAY_KEY, "units"], "left_anti")
-    days, amended = run_together(
-        stored.sparkSession,
-        lambda: corrections.reported_days(unseen),
-        lambda: corrections.amend_sales(data.sales, winners, calendar),
-    )
+    calendar, winners = data.calendar, ledger.read()
+    days = corrections.reported_days(ledger.read(changed_since=n_merged), calendar)
     if not days:
         return stored
     weeks = {calendar.week_of[day] for day in days}
-    items = amended.items_sold_before(cutoff, calendar)
-    if any(calendar.date_of[day] < cutoff for day in days):
+    items = corrections.early_items(data, winners)
+    if any(calendar.date_of[day] < data.history_cutoff for day in days):
         # Restating an early day can give an item a full history or take it away, in every week.
-        known = corrections.amend_sales(data.sales, applied, calendar)
-        both = items.union(known.items_sold_before(cutoff, calendar))
+        both = items.union(corrections.early_items(data, ledger.read(n_merged)))
         if not both.groupBy("item_id").count().where("count = 1").isEmpty():
             weeks = set(calendar.weeks)
-    untouched = stored.where(~F.array_contains(literal_array(weeks, "date"), F.col("week_start")))
-    rebuilt = corrections.rebuild_weeks(replace(data, sales=amended), items, weeks)
-    return untouched.unionByName(rebuilt)
+    untouched = stored.where(~F.col("week_start").isin(weeks))
+    return untouched.unionByName(corrections.rebuild_weeks(data, winners, items, weeks))

@@ -42,6 +42,13 @@ class SnapshotTable:
                 return self._folder(version)
         return None
 
+    def require_folder(self) -> str:
+        """Like :meth:`current_folder`, but having none is an error."""
+        folder = self.current_folder()
+        if folder is None:
+            raise MissingInputError(f"No complete table is stored at {self.path}")
+        return folder
+
     def next_folder(self) -> str:
         """The folder that the next write will use; unfinished versions are stepped over."""
         return self._folder(max(self._versions(), default=0) + 1)
@@ -52,12 +59,12 @@ class SnapshotTable:
 
     def read(self, folder: str | None = None) -> DataFrame:
         """The latest complete version, or the one in ``folder``. Later writes do not affect it."""
-        folder = folder or self._require_current()
+        folder = folder or self.require_folder()
         return self._load(folder, StructType.fromJson(self._manifest(folder)["schema"]))
 
     def details(self) -> dict[str, Any]:
         """What the writer recorded beside the latest complete version."""
-        return self._manifest(self._require_current())["details"]
+        return self._manifest(self.require_folder())["details"]
 
     def with_stored(self, new_rows: DataFrame) -> DataFrame:
         """The stored rows, if there are any, together with new ones: the input of an upsert."""
@@ -85,12 +92,6 @@ class SnapshotTable:
         names = filesystem.child_names(self.spark, self.path)
         return sorted(int(match[1]) for match in map(_VERSION.fullmatch, names) if match)
 
-    def _require_current(self) -> str:
-        folder = self.current_folder()
-        if folder is None:
-            raise MissingInputError(f"No complete table is stored at {self.path}")
-        return folder
-
     def _manifest(self, folder: str) -> dict[str, Any]:
         return json.loads(filesystem.read_text(self.spark, f"{folder}/{MANIFEST}"))
 

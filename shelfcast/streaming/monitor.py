@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.metrics import rmse
 from shelfcast.operators.splits import in_weeks_of
+from shelfcast.sources.changelog import ChangeLog
 from shelfcast.sources.schemas import PANEL_KEY
 from shelfcast.sources.stores import PREDICTION_KEY, prediction_version
-from shelfcast.streaming.changelog import ChangeLog
 from shelfcast.streaming.job import StreamJob
 
 _MODEL_WEEK = ["model_name", "week_start"]

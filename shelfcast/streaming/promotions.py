@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.prices import PriceRules, price_weeks, slotted_prices
+from shelfcast.sources.changelog import ChangeLog
 from shelfcast.sources.schemas import ITEM_KEY
-from shelfcast.streaming.changelog import ChangeLog
 from shelfcast.streaming.job import StreamJob
 
 _SCHEMA = """store_id string, item_id string, promotions array<struct<

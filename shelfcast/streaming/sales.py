@@ -9,9 +9,9 @@ from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.corrections import report_version, screen_reports
 from shelfcast.operators.prices import PriceRules, price_features
 from shelfcast.operators.splits import in_weeks_of
+from shelfcast.sources.changelog import ChangeLog
 from shelfcast.sources.schemas import TABLES, as_ddl
 from shelfcast.sources.snapshots import SnapshotTable
-from shelfcast.streaming.changelog import ChangeLog
 from shelfcast.streaming.job import StreamJob
 
 _KEY = ["item_id", "store_id", "week_start"]

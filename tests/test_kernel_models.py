@@ -98,6 +98,14 @@ def test_run_keeps_the_best_ranked_settings(spark, tmp_path, chain_dir, chain_fe
     assert stores.predictions.read().count() == 2 * n_holdout
 
 
+def test_a_target_inside_the_tube_ends_the_search_at_once(spark, chain_features, caplog):
+    train = dense.split(chain_features)[0].assign(**{TARGET: 2.4})
+    rows = spark.createDataFrame(train)
+    (model,) = fit_svr(rows, FeatureEncoder().fit(rows), [DEFAULT_SPECS["svr_rbf"]], 20)
+    np.testing.assert_allclose(predictions(spark, model, train), 2.4)
+    assert "before they converged" not in caplog.text
+
+
 def test_store_indicators_enter_the_geometry_without_being_built():
     landmarks = Landmarks(np.array([[1.0, 2.0], [1.0, 0.0], [1.0, 1.0]]), ["a", None, "a"])
     dots, distances = landmarks.compare(pa.array([[1.0, 3.0]] * 3), pa.array(["a", "b", None]))

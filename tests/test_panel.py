@@ -166,9 +166,10 @@ def test_feeds_merge_alike_in_parts_after_a_stop_and_twice(spark, chain_dir, tmp
     again = feed.merge_feed(spark, chain_dir, reports, path)
     rebuilt = run_sql(PANEL_FEED_MERGE, chain_dir).drop_columns("change_kind")
     assert_same_rows(again.where("change_kind = 'units_same'").drop("change_kind"), rebuilt)
-    rejected = SnapshotTable(spark, f"{path}/rejected").read().toPandas()
+    rejected = feed.rejected_reports(spark, path).read().toPandas()
     assert set(rejected.reason) == {"null_units", "unknown_day", "unknown_item"}
     assert rejected.report_id.is_unique
+    assert feed.report_ledger(spark, path).read(changed_since=3).isEmpty()
 
 
 def test_a_merge_keeps_the_panels_rules_and_its_other_weeks(spark, frame, chain_dir, tmp_path):

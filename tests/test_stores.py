@@ -1,4 +1,4 @@
-"""Snapshot tables, scratch space, and the model stores."""
+"""Snapshot tables, change logs, scratch space, and the model stores."""
 
 import json
 from pathlib import Path
@@ -11,6 +11,7 @@ from shelfcast.errors import MissingInputError
 from shelfcast.plans.comparison import run_comparison
 from shelfcast.queries import comparison_sql
 from shelfcast.runtime import scratch
+from shelfcast.sources.changelog import ChangeLog
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import MetricsStore, ModelStores, ParamsStore, PredictionsStore
 from shelfcast.sources.tables import read_table
@@ -39,6 +40,19 @@ def test_a_failed_write_leaves_the_previous_version_and_other_files_alone(spark,
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_the_change_log_compacts_and_takes_a_batch_twice(spark, frame, tmp_path):
+    log, expected = ChangeLog(spark, str(tmp_path), "k int, v int", ["k"], compact_every=3), {}
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        changes = {0: batch_id, batch_id + 1: None}
+        expected |= changes
+        assert dict(log.upsert(frame(log.schema, changes.items()), batch_id).collect()) == changes
+        assert dict(log.read().collect()) == expected
+
+    assert {int(file.split("batch-")[1][:8]) for file in log.read().inputFiles()} == {3, 4}
+    assert dict(log.read(n_batches=2).collect()) == {0: 1, 1: None, 2: None}
+    assert dict(log.read(changed_since=2).collect()) == {0: 4, 3: None, 4: None, 5: None}
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1).coalesce(1), "one").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

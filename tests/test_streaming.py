@@ -13,7 +13,6 @@ from shelfcast.operators.prices import price_features
 from shelfcast.operators.scenarios import rejected_scenarios
 from shelfcast.plans.inputs import load_calendar
 from shelfcast.sources.tables import read_stream, read_table
-from shelfcast.streaming.changelog import ChangeLog
 from shelfcast.streaming.monitor import ForecastMonitor
 from shelfcast.streaming.promotions import PromotionFlags
 from shelfcast.streaming.sales import StockoutAlerts, WeeklyItemSales
@@ -138,16 +137,3 @@ def test_scenarios_are_answered_once_by_one_model(
         restarted.rejected().select(reasons), rejected_scenarios(screened).select(reasons)
     )
     assert answers.where("lower_90 >= lower_80 OR upper_90 <= upper_80").isEmpty()
-
-
-def test_the_change_log_compacts_and_takes_a_batch_twice(spark, frame, folder):
-    log, expected = ChangeLog(spark, folder, "k int, v int", ["k"], compact_every=3), {}
-    for batch_id in (0, 1, 2, 3, 3, 4):
-        changes = {0: batch_id, batch_id + 1: None}
-        expected |= changes
-        log.upsert(frame(log.schema, changes.items()), batch_id)
-        assert dict(log.read().collect()) == expected
-    assert {file.split("batch-")[1][:8] for file in log.read().inputFiles()} == {
-        "00000003",
-        "00000004",
-    }
