@@ -1,4 +1,4 @@
-"""Kernels between encoded rows and a fixed set of landmark rows."""
+"""Kernels between encoded rows and a fixed set of landmarks."""
 
 from __future__ import annotations
 
@@ -39,22 +39,31 @@ class Kernel:
 
 @dataclass(frozen=True)
 class Landmarks:
-    """The rows whose kernel functions span a fit (Williams and Seeger, 2001)."""
+    """The points whose kernel functions span a fit (Williams and Seeger, 2001)."""
 
     vectors: np.ndarray
     stores: list[str | None]
 
     @classmethod
     def pick(cls, encoded: DataFrame, count: int) -> "Landmarks":
-        """Draw rows in proportion to their squared length, by a hash of their key.
+        """Up to ``count`` rows, and an average week of each of the largest stores.
 
-        An even draw would miss the rare, deep promotions that lie far from all other rows.
+        Rows are drawn by a hash of their key, in proportion to their squared length: an even draw
+        would miss the rare, deep promotions. They lose their store, so that they serve all stores
+        alike. If no row is left over, the rows stay as they are and span the exact solution.
         """
         chance = F.abs(F.xxhash64(*PANEL_KEY).cast("double"))
         length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x * x)
-        first = encoded.withColumn("turn", chance / length).orderBy("turn", *PANEL_KEY).limit(count)
-        rows = first.select("vector", "known_store").collect()
-        return cls(np.array([row.vector for row in rows]), [row.known_store for row in rows])
+        in_turn = encoded.withColumn("turn", chance / length).orderBy("turn", *PANEL_KEY)
+        rows = in_turn.take(count + 1)
+        vectors = np.array([row.vector for row in rows[:count]])
+        if len(rows) <= count:
+            return cls(vectors, [row.known_store for row in rows])
+        sizes = encoded.groupBy("known_store").count().dropna()
+        largest = sizes.orderBy(F.desc("count"), "known_store").take(count // 4)
+        average_weeks = np.zeros((len(largest), vectors.shape[1]))
+        stores = [None] * count + [row.known_store for row in largest]
+        return cls(np.vstack([vectors, average_weeks]), stores)
 
     def compare(self, vectors: pa.Array, stores: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Dot products and squared distances of rows to landmarks, over the full layout.

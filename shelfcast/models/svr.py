@@ -2,7 +2,7 @@
 
 The objective is the usual one: half the squared weight norm plus ``c`` times the errors beyond
 ``epsilon``, with a free intercept. Two approximations make it distribute. The function is
-sought in the span of a few hundred landmark rows, and the corners of the loss are slightly
+sought in the span of a few hundred landmarks, and the corners of the loss are slightly
 smoothed so that it can be minimised in the primal (Chapelle, 2007). Every row still enters the
 loss, but results are close to an exact solver's rather than equal.
 """
@@ -25,7 +25,7 @@ from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 
 # Tuning only has to rank the candidates, so it makes do with a coarser fit.
-FIT_LANDMARKS, TUNING_LANDMARKS = 512, 256
+FIT_LANDMARKS, TUNING_LANDMARKS = 768, 256
 _FIT_TOLERANCE, _TUNING_TOLERANCE = 1e-5, 2e-4
 
 
