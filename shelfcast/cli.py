@@ -130,7 +130,7 @@ class Commands:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfcast", description=inspect.getdoc(Commands))
+    parser = argparse.ArgumentParser("shelfcast", description="Retail promotion analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(method: Callable) -> Callable:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughHistoryError, NotFittedError
 from shelfcast.functions.literals import array_of, quoted
-from shelfcast.functions.numeric import is_constant
+from shelfcast.functions.numeric import finite_or_null, is_constant
 from shelfcast.operators.ordering import with_place
 from shelfcast.runtime.bounded import collect_bounded, small_frame
 from shelfcast.runtime.session import run_together
@@ -44,7 +44,11 @@ MAX_SHARED_LEVELS = 1_000
 
 @dataclass(frozen=True)
 class Encoding:
-    """A fitted layout. Each categorical feature's first level has no indicator."""
+    """A fitted layout. Each categorical feature's first level has no indicator.
+
+    ``scaling`` holds each numeric feature's mean and standard deviation, and ``levels`` the levels
+    with an indicator of every categorical feature but the store, for which ``stores`` lists them.
+    """
 
     scaling: Mapping[str, Sequence[float]]
     categorical: Sequence[str]
@@ -157,6 +161,8 @@ class FeatureEncoder:
         )
         if not moments:
             raise NotEnoughHistoryError("There are no rows to fit the encoding on")
+        if incomplete := [name for name, row in zip(self.numeric, moments) if row.n_unusable]:
+            raise ValueError(f"Features have null or infinite values: {', '.join(incomplete)}")
         self.encoding = Encoding(
             scaling={name: (row.mean, row.scale) for name, row in zip(self.numeric, moments)},
             categorical=self.categorical,
@@ -185,6 +191,7 @@ class FeatureEncoder:
                 F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
                 F.when(constant, 1.0).otherwise(F.stddev_pop("value")).alias("scale"),
                 F.count("*").alias("n_rows"),
+                F.count_if(finite_or_null(F.col("value")).isNull()).alias("n_unusable"),
             )
         )
         return sorted(moments.collect())

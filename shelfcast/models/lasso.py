@@ -37,6 +37,9 @@ STORES_PER_STEP = 2_048
 _GRADIENT_TOLERANCE = 1e-11
 _MAX_ITERATIONS = 200_000
 
+# All sums run over the target followed by the feature vector, whose constant 1 counts the rows.
+_TARGET, _COUNT, _FEATURES = 0, 1, slice(1, None)
+
 
 @dataclass(frozen=True)
 class LassoSpec:
@@ -56,10 +59,11 @@ def fit_lasso(
     stores_per_step: int = STORES_PER_STEP,
 ) -> list[PolynomialModel]:
     """Fit one model per spec on all the rows."""
-    fit = _solve(rows.withColumn("block", F.lit(0)), encoding, specs, 1, stores_per_step)
+    one_block = rows.withColumn("block", F.lit(0))
+    sums, (weights,) = _solve(one_block, encoding, specs, 1, stores_per_step)
     models = []
-    for shared, own in zip(fit.shared[0].T, fit.own[0].T):
-        kept = small_frame(rows.sparkSession, zip(fit.stores, own), f"{STORE} string, own double")
+    for shared, own in zip(weights.shared.T, weights.own.T):
+        kept = small_frame(rows.sparkSession, zip(sums.stores, own), f"{STORE} string, own double")
         store_weights = encoding.stores.join(kept, STORE, "left").select(
             STORE, F.array(F.zeroifnull("own")).alias("own_weights")
         )
@@ -75,57 +79,72 @@ def validate_lasso(
     stores_per_step: int = STORES_PER_STEP,
 ) -> np.ndarray:
     """The validation RMSE of every spec (row) in every fold (column) of rows with a ``block``."""
-    fit = _solve(blocked, encoding, specs, n_folds, stores_per_step)
-    grams, sums, to_residual = fit.grams[1:], fit.store_sums[1:], _to_residual(fit.shared)
-    squared_errors = (
-        np.einsum("fia,fij,fja->af", to_residual, grams, to_residual)
-        - 2 * np.einsum("fsa,fsa->af", fit.own, sums @ to_residual)
-        + np.einsum("fs,fsa->af", sums[:, :, 1], fit.own**2)
-    )
-    return np.sqrt(np.maximum(squared_errors, 0) / grams[:, 1, 1])
+    sums, by_fold = _solve(blocked, encoding, specs, n_folds, stores_per_step)
+    return np.column_stack([sums.rmse(weights, fold) for fold, weights in enumerate(by_fold, 1)])
+
+
+@dataclass(frozen=True)
+class _Weights:
+    """One fold's weights of the shared terms and of the working stores, a column per alpha."""
+
+    shared: np.ndarray
+    own: np.ndarray
+
+    @property
+    def to_residual(self) -> np.ndarray:
+        """Multiplies target and features into the residual, before any store's own weight."""
+        return np.vstack([np.ones(self.shared.shape[1]), -self.shared])
 
 
 @dataclass(frozen=True)
-class _Fit:
-    """Sums by block, over the target and then the feature vector; weights by fold and alpha."""
+class _BlockSums:
+    """For each block, the cross products of all rows and the column sums of each working store."""
 
     grams: np.ndarray
     stores: list[str]
     store_sums: np.ndarray
-    shared: np.ndarray
-    own: np.ndarray
+
+    def fit(self, fold: int, alphas: np.ndarray, first_store: str) -> _Weights:
+        """The best weights for the blocks that a fold trains on."""
+        has_indicator = np.array([[store != first_store] for store in self.stores])
+        store_sums = self.store_sums[:fold].sum(axis=0) * has_indicator
+        return _descend(self.grams[:fold].sum(axis=0), store_sums, alphas)
+
+    def rmse(self, weights: _Weights, block: int) -> np.ndarray:
+        """Each alpha's error on one block."""
+        gram, sums, to_residual = self.grams[block], self.store_sums[block], weights.to_residual
+        without_stores = (to_residual * (gram @ to_residual)).sum(axis=0)
+        gained = weights.own * (2 * sums @ to_residual - sums[:, [_COUNT]] * weights.own)
+        return np.sqrt((without_stores - gained.sum(axis=0)).clip(0) / gram[_COUNT, _COUNT])
 
 
 def _solve(
     blocked: DataFrame, encoding: Encoding, specs: Sequence[LassoSpec], n_folds: int, step: int
-) -> _Fit:
+) -> tuple[_BlockSums, list[_Weights]]:
     """Grow the working set, from the largest stores, until no store outside it needs a weight."""
     spark, alphas = blocked.sparkSession, np.array([spec.alpha for spec in specs])
     shape = (n_folds + 1, len(encoding.shared_features) + 2)
     values = F.concat(F.array(TARGET), encoding.vector()).alias("values")
     rows = blocked.select("block", *PANEL_KEY, values)
-    all_sums = _store_sums(rows, *shape)
+    every_store = _store_sums(rows, *shape)
     grams, working = run_together(
         spark,
         lambda: _block_grams(rows, encoding.n_rows, *shape),
-        all_sums.orderBy(F.desc("size"), STORE).limit(step).toArrow,
+        every_store.orderBy(F.desc("size"), STORE).limit(step).toArrow,
     )
     while True:
-        stores = working[STORE].to_pylist()
-        sums = as_matrix(working["sums"].combine_chunks()).reshape(-1, *shape).swapaxes(0, 1)
-        training = zip(grams.cumsum(axis=0)[:-1], sums.cumsum(axis=0)[:-1])
-        has_indicator = np.array([store != encoding.first_store for store in stores])[:, None]
-        shared, own = zip(*(_descend(g, s * has_indicator, alphas) for g, s in training))
-        fit = _Fit(grams, stores, sums, np.array(shared), np.array(own))
-        if len(stores) == encoding.n_stores:
-            return fit
-        taken = small_frame(spark, [(store,) for store in stores], f"{STORE} string")
-        others = all_sums.join(taken, STORE, "left_anti").withColumn("pull", _pull(fit, alphas))
-        failing = others.where(F.col("pull") > 1).orderBy(F.desc("pull"), STORE).limit(step)
-        failing = failing.drop("pull").toArrow()
-        if failing.num_rows == 0:
-            return fit
-        working = pa.concat_tables([working, failing])
+        store_sums = as_matrix(working["sums"].combine_chunks()).reshape(-1, *shape)
+        sums = _BlockSums(grams, working[STORE].to_pylist(), store_sums.swapaxes(0, 1))
+        by_fold = [sums.fit(fold, alphas, encoding.first_store) for fold in range(1, n_folds + 1)]
+        if len(sums.stores) == encoding.n_stores:
+            return sums, by_fold
+        taken = spark.createDataFrame(working.select([STORE]))
+        others = every_store.join(taken, STORE, "left_anti")
+        failing = others.withColumn("pull", _pull(grams, by_fold, alphas)).where("pull > 1")
+        joining = failing.orderBy(F.desc("pull"), STORE).limit(step).drop("pull").toArrow()
+        if joining.num_rows == 0:
+            return sums, by_fold
+        working = pa.concat_tables([working, joining])
 
 
 def _block_grams(rows: DataFrame, n_rows: int, n_blocks: int, width: int) -> np.ndarray:
@@ -160,15 +179,10 @@ def _store_sums(rows: DataFrame, n_blocks: int, width: int) -> DataFrame:
     )
 
 
-def _to_residual(shared: np.ndarray) -> np.ndarray:
-    """Weights over target and features that give the residual before any store's own weight."""
-    return np.concatenate([np.ones_like(shared[:, :1]), -shared], axis=1)
-
-
-def _pull(fit: _Fit, alphas: np.ndarray) -> Column:
+def _pull(grams: np.ndarray, by_fold: Sequence[_Weights], alphas: np.ndarray) -> Column:
     """A store's largest gradient relative to the penalty. Above 1, its weight cannot stay 0."""
-    n_training = fit.grams[:-1, 1, 1].cumsum()
-    weights = _to_residual(fit.shared) / (n_training[:, None, None] * alphas)
+    n_training = grams[:, _COUNT, _COUNT].cumsum()
+    weights = np.array([fold.to_residual / (n * alphas) for fold, n in zip(by_fold, n_training)])
 
     @F.arrow_udf("double")
     def store_pull(sums: pa.Array) -> pa.Array:
@@ -179,20 +193,22 @@ def _pull(fit: _Fit, alphas: np.ndarray) -> Column:
     return store_pull("sums")
 
 
-def _descend(gram: np.ndarray, sums: np.ndarray, alphas: np.ndarray) -> list[np.ndarray]:
+def _descend(gram: np.ndarray, sums: np.ndarray, alphas: np.ndarray) -> _Weights:
     """Shared and own weights for every alpha, by accelerated proximal gradient with restarts.
 
     Beck and Teboulle (2009); O'Donoghue and Candès (2015).
     """
-    gram, sums = gram / gram[1, 1], sums / gram[1, 1]
-    shared, cross, sizes, width = gram[1:, 1:], sums[:, 1:], sums[:, 1:2], len(gram) - 1
-    target = np.concatenate([gram[1:, :1], sums[:, :1]])
-    curvature = np.concatenate([np.diag(shared)[:, None], sizes])
+    gram, sums = gram / gram[_COUNT, _COUNT], sums / gram[_COUNT, _COUNT]
+    shared, cross, sizes = gram[_FEATURES, _FEATURES], sums[:, _FEATURES], sums[:, [_COUNT]]
+    target, width = np.vstack([gram[_FEATURES, [_TARGET]], sums[:, [_TARGET]]]), len(shared)
+
+    # Each weight steps by the inverse of its own curvature, scaled down so that none overshoots.
+    curvature = np.vstack([np.diag(shared)[:, None], sizes])
     curvature[curvature == 0] = 1.0
     root = np.sqrt(curvature[:width])
     rate = 1 / (curvature * (np.linalg.eigvalsh(shared / root / root.T)[-1] + 1))
-    threshold = rate * alphas
-    threshold[0] = 0.0
+    is_penalized = np.arange(len(rate))[:, None] > 0
+    threshold = rate * alphas * is_penalized
 
     weights = probe = np.zeros((len(target), len(alphas)))
     streak = np.zeros(len(alphas))
@@ -208,4 +224,4 @@ def _descend(gram: np.ndarray, sums: np.ndarray, alphas: np.ndarray) -> list[np.
         probe = weights + change * (streak / (streak + 3))
     else:
         logger.warning("The lasso stopped with a gradient of %.1e", np.abs(slope).max())
-    return np.split(weights, [width])
+    return _Weights(weights[:width], weights[width:])

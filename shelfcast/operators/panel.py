@@ -47,6 +47,17 @@ def item_histories(data: RetailData) -> DataFrame:
     return with_price_histories(sold, data)
 
 
+def by_series(histories: DataFrame) -> DataFrame:
+    """Bring the items of each department and store together, ahead of a roll-up to the panel.
+
+    With thousands of stores a task would otherwise hold hardly two items of the same series, and
+    would shuffle their weeks one by one. A rebalance splits a series that is too large for a task.
+    """
+    # Given the keys themselves, the roll-up would rely on this partitioning and forbid the split.
+    hashed = histories.withColumn("series", F.xxhash64(*SERIES_KEY))
+    return hashed.hint("rebalance", "series").drop("series")
+
+
 def priced_weeks(histories: DataFrame, data: RetailData) -> DataFrame:
     """Unfold item histories into item-weeks with ``units``, price features and ``revenue``.
 
@@ -109,7 +120,8 @@ def department_weeks(item_weeks: DataFrame) -> DataFrame:
 
 def panel_of(histories: DataFrame, data: RetailData) -> DataFrame:
     """The panel rows of the given item histories, with their event and benefit days."""
-    return data.calendar.with_week_context(department_weeks(priced_weeks(histories, data)))
+    item_weeks = priced_weeks(by_series(histories), data)
+    return data.calendar.with_week_context(department_weeks(item_weeks))
 
 
 def weekly_panel(data: RetailData) -> DataFrame:

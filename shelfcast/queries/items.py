@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import item_models
 from shelfcast.operators import episodes, features, lift, raw_profiles, sales
+from shelfcast.operators.panel import by_series, item_histories, priced_weeks
 from shelfcast.operators.prices import price_features
 from shelfcast.plans import features as feature_plans
 from shelfcast.plans.inputs import load_calendar, load_retail_data, load_sales
@@ -43,7 +44,8 @@ def priced_item_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion frequency and lift if a promotion means more than 3%, 5% or 10% off."""
-    return lift.threshold_sweep(lazy_item_weeks(spark, data_dir))
+    data = load_retail_data(spark, data_dir)
+    return lift.threshold_sweep(priced_weeks(by_series(item_histories(data)), data))
 
 
 def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ def read_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder into which Parquet files of an input table are delivered."""
+    filesystem.require(spark, inbox, f"the {table} inbox")
     reader = spark.readStream.schema(as_ddl(TABLES[table])).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

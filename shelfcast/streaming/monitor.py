@@ -13,7 +13,7 @@ from shelfcast.streaming.job import StreamJob
 
 _MODEL_WEEK = ["model_name", "week_start"]
 _MODEL_WEEK_SCHEMA = "model_name string, week_start date"
-_RESIDUALS = f"{_MODEL_WEEK_SCHEMA}, dept_id string, store_id string, residual double"
+_CURRENT = f"{_MODEL_WEEK_SCHEMA}, dept_id string, store_id string, pred_log double"
 _SCORES = f"{_MODEL_WEEK_SCHEMA}, n_scored bigint, mean_residual double, rmse_log double"
 
 
@@ -21,7 +21,7 @@ class ForecastMonitor(StreamJob):
     """Scores the current prediction of every key against a stored panel.
 
     A newer prediction has to take the older one out of the totals, which a streaming sum cannot
-    do. So the stream keeps each key's current residual, and every batch sums up again the
+    do. So the stream keeps each key's current prediction, and every batch scores again the
     model-weeks in which one changed.
     """
 
@@ -30,32 +30,32 @@ class ForecastMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, panel: DataFrame):
         super().__init__(spark, folder)
         self.actuals = panel.where(F.col("unit_sales") >= 0).select(*PANEL_KEY, "unit_sales")
-        self.residuals = ChangeLog(spark, f"{folder}/residuals", _RESIDUALS, PREDICTION_KEY)
+        self.predictions = ChangeLog(spark, f"{folder}/predictions", _CURRENT, PREDICTION_KEY)
         self.scores = ChangeLog(spark, f"{folder}/scores", _SCORES, _MODEL_WEEK)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        residual = F.log1p(F.max("unit_sales")) - F.max(prediction_version()).pred_log
         current = (
             source.where(prediction_version().isNotNull())
-            .join(self.actuals, PANEL_KEY)
             .groupBy(*PREDICTION_KEY)
-            .agg(residual.alias("residual"))
+            .agg(F.max(prediction_version()).pred_log.alias("pred_log"))
         )
         return {"scores": current.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return self.scores.read()
 
-    def _store(self, changed_residuals: DataFrame, batch_id: int) -> None:
-        changed = self.residuals.upsert(changed_residuals, batch_id)
+    def _store(self, changed_predictions: DataFrame, batch_id: int) -> None:
+        changed = self.predictions.upsert(changed_predictions, batch_id)
+        residual = F.log1p("unit_sales") - F.col("pred_log")
         scores = (
-            self.residuals.read()
+            self.predictions.read()
             .where(in_weeks_of(changed))
+            .join(self.actuals, PANEL_KEY)
             .groupBy(*_MODEL_WEEK)
             .agg(
                 F.count("*").alias("n_scored"),
-                F.avg("residual").alias("mean_residual"),
-                rmse(F.col("residual")).alias("rmse_log"),
+                F.avg(residual).alias("mean_residual"),
+                rmse(residual).alias("rmse_log"),
             )
         )
         touched = changed.select(*_MODEL_WEEK).distinct()

@@ -37,17 +37,22 @@ def frame(spark):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Changes a Spark setting until the test ends."""
+    with contextlib.ExitStack() as restore:
+
+        def change(name: str, value: str) -> None:
+            spark.conf.set(name, value)
+            restore.callback(spark.conf.unset, name)
+
+        yield change
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keeps shuffles of tiny data in several partitions, and joins shuffled, as at scale."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(scope="session")

@@ -107,6 +107,12 @@ def test_a_saved_encoding_keeps_its_order_and_scaling(spark, frame, encoder, tmp
     assert_same_rows(loaded.transform(rows), encoder.transform(rows), 0)
 
 
+def test_incomplete_features_are_named(frame):
+    rows = frame(ENCODED, [(1.0, None, "a", "S", "CA"), (2.0, 1.0, "a", "S", "CA")])
+    with pytest.raises(ValueError, match="values: flat"):
+        FeatureEncoder(numeric=["x", "flat"]).fit(rows)
+
+
 def test_an_unfitted_encoder_and_a_cubic_model_are_refused(frame, encoder):
     with pytest.raises(NotFittedError):
         FeatureEncoder().transform(frame(ENCODED, []))

@@ -97,18 +97,15 @@ def test_each_kind_of_price_line(frame):
     assert {row.line_text: row[4:] for row in parse_price_lines(lines).collect()} == expected
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
+def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure, tmp_path):
     (tmp_path / "in").mkdir()
     lines = [f"S,item {n},101,{'?' if n % 700 == 0 else 1.5}" for n in range(2, 3000)]
     (tmp_path / "in/big.csv").write_text(
         "\n".join(["store_id,item_id,wm_yr_wk,sell_price", *lines])
     )
     (tmp_path / "in/small.csv").write_text("item_id,store_id,wm_yr_wk,sell_price\r\nI,T,102,2\r\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    try:
-        ingest.ingest_price_files(spark, str(tmp_path / "in"), str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    ingest.ingest_price_files(spark, str(tmp_path / "in"), str(tmp_path))
     prices = read_table(spark, str(tmp_path), "sell_prices")
     rejected = SnapshotTable(spark, str(tmp_path / "rejected_price_lines")).read()
     assert rows_of(prices.groupBy("store_id", "sell_price").count()) == [

@@ -225,15 +225,12 @@ def test_lasso_is_exact_when_stores_join_a_few_at_a_time(spark, many_stores):
     np.testing.assert_allclose(errors[0], dense.fold_errors(many_stores, fit), atol=1e-6)
 
 
-def test_ridge_is_exact_across_many_tasks_and_batches(spark, many_stores, monkeypatch):
+def test_ridge_is_exact_across_many_tasks_and_batches(spark, many_stores, configure, monkeypatch):
     monkeypatch.setattr(partials, "_MAX_TASK_ROWS", 80)
     monkeypatch.setattr(partials, "FAN_IN", 3)
     rows, design = spark.createDataFrame(many_stores), dense.Design(many_stores, degree=2)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
-        (model,) = fit_ridge(rows, FeatureEncoder().fit(rows), [RidgeSpec(0.5, degree=2)])
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    (model,) = fit_ridge(rows, FeatureEncoder().fit(rows), [RidgeSpec(0.5, degree=2)])
     expected = dense.Linear(design, many_stores, 0.5)
     np.testing.assert_allclose(weights_of(model, design), expected.weights, atol=1e-8)
     assert model.intercept == pytest.approx(expected.intercept)

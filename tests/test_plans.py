@@ -8,7 +8,8 @@ from shelfcast.operators.features import item_features, panel_features
 from shelfcast.plans.inputs import load_retail_data
 from shelfcast.queries import exploration, items, raw
 from shelfcast.queries.common import lazy_item_weeks, lazy_panel
-from tests.comparing import plan_of
+from shelfcast.queries.panel_sql import WEEKLY_PANEL_BUILD
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 
 def nodes(plan: str, name: str) -> list[str]:
@@ -33,6 +34,14 @@ def test_only_the_calendar_is_broadcast(spark, chain_dir):
     assert not any(re.search("item_id|store_id", broadcast) for broadcast in broadcasts)
 
 
+def test_a_hot_series_is_split_across_tasks(spark, chain_dir, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    panel = lazy_panel(spark, chain_dir)
+    assert_same_rows(panel, run_sql(WEEKLY_PANEL_BUILD, chain_dir))
+    assert any("skewed" in read for read in nodes(plan_of(panel), "AQEShuffleRead"))
+
+
 def test_item_windows_reuse_the_partitioning_of_the_join(spark, chain_dir):
     weeks = lazy_item_weeks(spark, chain_dir)
     frames = weeks, item_features(weeks), items.promotion_episodes(spark, chain_dir)
