@@ -12,4 +12,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Functions that run inside tasks travel with the task, so executors need no copy of the package.
+# Modules with classes that travel postpone their annotations, which would otherwise go along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

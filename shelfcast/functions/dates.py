@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Retail weeks run from Tuesday to Monday.
 FIRST_WEEKDAY = "TUE"
 
 

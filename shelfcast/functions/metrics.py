@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import is_constant
 
+# The measures by which every model is reported, in logs and in units.
 METRICS = ("rmse_log", "mae_log", "r2_log", "rmse_raw", "mae_raw", "r2_raw")
 
 

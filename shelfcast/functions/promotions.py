@@ -7,9 +7,11 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A discount deeper than this fraction of the regular price is a promotion.
 PROMO_THRESHOLD = 0.05
 
 # Shares of items on promotion at which a department-week moves up one intensity bucket.
+# They give the buckets "0 (no promo)", "0–1%", "1–3%", "3–5%" and "5%+".
 BUCKET_EDGES = (0.01, 0.03, 0.05)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughHistoryError, RejectedScenarioError
 from shelfcast.functions.metrics import rmse
-from shelfcast.models.encoding import SALES_FEATURES, TARGET, FeatureEncoder
+from shelfcast.models.encoding import SALES_FEATURES, TARGET
 from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.recursion import recursive_predictions
-from shelfcast.models.ridge import RidgeSpec, fit_ridge
+from shelfcast.models.ridge import RidgeSpec, fit_with_encoding
 from shelfcast.operators import scenarios
 from shelfcast.operators.evaluation import residual, unit_error
 from shelfcast.operators.ordering import exact_quantiles
@@ -27,11 +27,6 @@ from shelfcast.sources.snapshots import SnapshotTable
 logger = logging.getLogger(__name__)
 
 
-def fit_with_encoding(rows: DataFrame, spec: RidgeSpec) -> PolynomialModel:
-    """Fit an encoding and then a model, both on the same rows."""
-    return fit_ridge(rows, FeatureEncoder().fit(rows), [spec])[0]
-
-
 def holdout_residuals(features: DataFrame, spec: RidgeSpec) -> DataFrame:
     """The holdout's ``residual`` under a model that saw only the training rows."""
     scored = fit_with_encoding(training_rows(features), spec).transform(holdout_rows(features))
@@ -42,6 +37,8 @@ def interval_offsets(
     features: DataFrame, spec: RidgeSpec, levels: Sequence[int]
 ) -> dict[str, float | None]:
     """The holdout residual quantiles that bound each level, named like ``lower_80``."""
+    if not all(0 < level < 100 for level in levels):
+        raise ValueError(f"Interval levels are percentages between 0 and 100, not {levels}")
     quantiles = {
         f"{side}_{level}": (100 + sign * level) / 200
         for level in levels
@@ -123,7 +120,8 @@ class Forecaster:
         self, schedules: Mapping[str, Sequence[float]] = scenarios.STANDARD_SCHEDULES
     ) -> DataFrame:
         """Every series' forecast units under a few named schedules, one column each."""
-        weekly = self._weekly(scenarios.with_schedules(self.seeds, schedules))
+        plans = scenarios.with_schedules(self.seeds, schedules)
+        weekly = self._weekly(plans.where(F.size("discount_schedule") > 0))
         index = [*SERIES_KEY, "step", "week_start"]
         return pivot_report(weekly, index, "plan", "forecast_units", list(schedules))
 

@@ -58,7 +58,7 @@ def fit_lasso(
     specs: Sequence[LassoSpec],
     stores_per_step: int = STORES_PER_STEP,
 ) -> list[PolynomialModel]:
-    """Fit one model per spec on all the rows."""
+    """Fit one model per spec on the rows that the encoding was fitted on."""
     one_block = rows.withColumn("block", F.lit(0))
     sums, (weights,) = _solve(one_block, encoding, specs, 1, stores_per_step)
     models = []

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.encoding import STORE, TARGET, Encoding
+from shelfcast.models.encoding import STORE, TARGET, Encoding, FeatureEncoder
 from shelfcast.models.partials import Key, Sums, as_matrix, per_store, spread, sum_over_tasks
 from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.terms import Term, Terms
@@ -56,7 +56,7 @@ LEAST_SQUARES = RidgeSpec(alpha=0.0)
 def fit_ridge(
     rows: DataFrame, encoding: Encoding, specs: Sequence[RidgeSpec]
 ) -> list[PolynomialModel]:
-    """Fit one model per spec on all the rows."""
+    """Fit one model per spec on the rows that the encoding was fitted on."""
     problem = _Problem.of(encoding, specs)
     one_fold = rows.withColumns({"fold": F.lit(1), "validates": F.lit(False)})
     arranged, n_tasks = _by_fold_and_store(one_fold, encoding, n_folds=1)
@@ -77,6 +77,11 @@ def fit_ridge(
     ]
 
 
+def fit_with_encoding(rows: DataFrame, spec: RidgeSpec) -> PolynomialModel:
+    """Fit an encoding and then a model, both on the same rows."""
+    return fit_ridge(rows, FeatureEncoder().fit(rows), [spec])[0]
+
+
 def validate_ridge(
     blocked: DataFrame, encoding: Encoding, specs: Sequence[RidgeSpec], n_folds: int = N_FOLDS
 ) -> np.ndarray:

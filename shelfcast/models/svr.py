@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import percent_where
-from shelfcast.models.encoding import TARGET, Encoding
+from shelfcast.models.encoding import STORE, TARGET, Encoding
 from shelfcast.models.kernels import Kernel, Landmarks, scale_gamma
 from shelfcast.models.partials import spread
 from shelfcast.models.svr_training import Fit, Objective, train
@@ -97,7 +97,7 @@ def support_share(scored: DataFrame) -> DataFrame:
 def fit_svr(
     rows: DataFrame, encoding: Encoding, specs: Sequence[SvrSpec], n_landmarks: int = FIT_LANDMARKS
 ) -> list[SvrModel]:
-    """Fit one model per spec on all the rows."""
+    """Fit one model per spec on the rows that the encoding was fitted on."""
     one_block = rows.withColumn("block", F.lit(0))
     landmarks, fits = _train(one_block, 1, encoding, specs, n_landmarks, _FIT_TOLERANCE)
     return [
@@ -129,9 +129,8 @@ def _train(
     n_landmarks: int,
     tolerance: float,
 ) -> tuple[Landmarks, list[Fit]]:
-    encoded = encoding.with_known_store(blocked).select(
-        *PANEL_KEY, "block", "known_store", TARGET, encoding.vector().alias("vector")
-    )
+    store = F.nullif(F.col(STORE), F.lit(encoding.first_store)).alias("known_store")
+    encoded = blocked.select(*PANEL_KEY, "block", store, TARGET, encoding.vector().alias("vector"))
     landmarks, scale = run_together(
         blocked.sparkSession,
         lambda: Landmarks.pick(encoded, n_landmarks),

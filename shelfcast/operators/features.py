@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_parts
 from shelfcast.sources.schemas import ITEM_KEY, SERIES_KEY
 
+# How many weeks back the lags reach, and over how many weeks the rolling means are taken.
 LAGS = (1, 2, 4)
 ROLLING_WINDOWS = (4, 12)
 

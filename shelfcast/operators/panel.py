@@ -12,6 +12,9 @@ from shelfcast.operators.prices import PriceRules, price_histories, price_weeks
 from shelfcast.operators.sales import FULL_HISTORY_CUTOFF, Sales, WideSales, full_histories
 from shelfcast.sources.schemas import ITEM_KEY, PANEL_KEY, SERIES_KEY
 
+# Each series is salted into this many parts, to even out tasks that are too small to be split.
+_SERIES_SALTS = 4
+
 
 @dataclass(frozen=True)
 class RetailData:
@@ -51,10 +54,11 @@ def by_series(histories: DataFrame) -> DataFrame:
     """Bring the items of each department and store together, ahead of a roll-up to the panel.
 
     With thousands of stores a task would otherwise hold hardly two items of the same series, and
-    would shuffle their weeks one by one. A rebalance splits a series that is too large for a task.
+    would shuffle their weeks one by one. A rebalance splits any part that is too large for a task.
     """
+    salt = F.pmod(F.xxhash64("item_id"), F.lit(_SERIES_SALTS))
     # Given the keys themselves, the roll-up would rely on this partitioning and forbid the split.
-    hashed = histories.withColumn("series", F.xxhash64(*SERIES_KEY))
+    hashed = histories.withColumn("series", F.xxhash64(*SERIES_KEY, salt))
     return hashed.hint("rebalance", "series").drop("series")
 
 

@@ -64,8 +64,11 @@ def pivot_to_array(
         lambda n: F.coalesce(F.try_element_at("stretches", n), gap),
     )
     return (
-        rows.groupBy(*keys, start)
+        # A struct key skips Spark's small first-level hash map, which this many groups overflow.
+        rows.withColumn("key", F.struct(*keys))
+        .groupBy("key", start)
         .agg(stretch)
+        .select("key.*", "start", "stretch")
         .repartition(*keys)
         .groupBy(*keys)
         .agg(by_start)

@@ -14,6 +14,7 @@ from shelfcast.operators.calendar import MAX_CALENDAR_DAYS
 from shelfcast.operators.ordering import with_place
 from shelfcast.runtime.bounded import collect_bounded
 
+# The weeks held out for scoring, the recent weeks that kernels are tuned on, and the folds.
 HOLDOUT_WEEKS = 12
 TUNING_WEEKS = 80
 N_FOLDS = 5

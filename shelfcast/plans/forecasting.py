@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.forecaster import Forecaster, fit_with_encoding
+from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.polynomial import PolynomialModel
-from shelfcast.models.ridge import RidgeSpec
+from shelfcast.models.ridge import RidgeSpec, fit_with_encoding
 from shelfcast.models.tuning import DEFAULT_SPECS, FINAL_MODEL, settings_of, spec_from
 from shelfcast.operators.scenarios import rejected_scenarios
 from shelfcast.plans.features import feature_table

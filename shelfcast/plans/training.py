@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import METRICS
 from shelfcast.models.encoding import TARGET, Encoding, FeatureEncoder
-from shelfcast.models.forecaster import fit_with_encoding
-from shelfcast.models.ridge import LEAST_SQUARES
+from shelfcast.models.ridge import LEAST_SQUARES, fit_with_encoding
 from shelfcast.models.svr import SvrSpec, fit_svr, support_share
 from shelfcast.models.tuning import (
     GRIDS,

@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import interpretation
-from shelfcast.models.forecaster import (
-    Forecaster,
-    fit_with_encoding,
-    holdout_residuals,
-    recursive_backtest,
-)
+from shelfcast.models.forecaster import Forecaster, holdout_residuals, recursive_backtest
+from shelfcast.models.ridge import fit_with_encoding
 from shelfcast.models.tuning import DEFAULT_SPECS, FINAL_MODEL
 from shelfcast.operators import evaluation, lift, scenarios
 from shelfcast.operators.splits import training_rows

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import METRICS
 from shelfcast.models import interpretation
 from shelfcast.models.encoding import FeatureEncoder
-from shelfcast.models.forecaster import fit_with_encoding
 from shelfcast.models.lasso import fit_lasso
-from shelfcast.models.ridge import LEAST_SQUARES, fit_ridge
+from shelfcast.models.ridge import LEAST_SQUARES, fit_ridge, fit_with_encoding
 from shelfcast.models.terms import term_support
 from shelfcast.models.tuning import DEFAULT_SPECS, search_table
 from shelfcast.operators import evaluation

@@ -65,8 +65,9 @@ def test_a_filter_on_promotions_does_not_repeat_the_median(spark, chain_dir):
     assert plan_of(promotions).count("sort_array(") == 1
 
 
-def test_unusable_prices_are_filtered_in_the_scan(spark, chain_dir):
-    assert "GreaterThan(sell_price,0.0)" in plan_of(items.item_price_features(spark, chain_dir))
+def test_filters_on_prices_and_stores_reach_the_scan(spark, chain_dir):
+    plan = plan_of(items.item_price_features(spark, chain_dir).where("store_id = 'CA_1'"))
+    assert "GreaterThan(sell_price,0.0)" in plan and "EqualTo(store_id,CA_1)" in plan
 
 
 @pytest.mark.parametrize(("query", "n_days"), [(raw.sales_preview, 6), (raw.hierarchy_counts, 0)])
