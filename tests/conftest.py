@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     with contextlib.chdir(folder):
         session = build_session("local[*]", settings)
