@@ -7,18 +7,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that have to be in place before the session exists.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The code generated for a thousand day columns is slow to compile, so keep it between jobs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Settings that yield to whatever the cluster or the caller has chosen.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Prices compress to about two bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
-    # The code generated for a thousand day columns is slow to compile, so keep it between jobs.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Streams never expire their state, so it has to be free to outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,8 +36,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's defaults; without a master, spark-submit decides."""
-    builder = SparkSession.builder.appName("shelfcast").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("shelfcast").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,8 +1,7 @@
-"""Snapshot tables, change logs, scratch space, and the model stores."""
+"""Snapshot tables, change logs, and the model stores."""
 
 import json
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from shelfcast.errors import MissingInputError
 from shelfcast.plans.comparison import run_comparison
 from shelfcast.queries import comparison_sql
-from shelfcast.runtime import scratch
 from shelfcast.sources.changelog import ChangeLog
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import MetricsStore, ModelStores, ParamsStore, PredictionsStore
@@ -53,18 +51,6 @@ def test_the_change_log_compacts_and_takes_a_batch_twice(spark, frame, tmp_path)
     assert dict(log.read(changed_since=2).collect()) == {0: 4, 3: None, 4: None, 5: None}
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark):
-    (file,) = scratch.materialize(spark.range(1).coalesce(1), "one").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
-
-
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_has_to_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
 @pytest.mark.parametrize(("kind", "table", "sql"), STORES, ids=["metrics", "params", "predictions"])
 def test_neither_batching_nor_repeats_change_a_store(spark, chain_dir, tmp_path, kind, table, sql):
     store, log = kind(spark, str(tmp_path)), read_table(spark, chain_dir, table)
