@@ -137,3 +137,19 @@ def test_scenarios_are_answered_once_by_one_model(
         restarted.rejected().select(reasons), rejected_scenarios(screened).select(reasons)
     )
     assert answers.where("lower_90 >= lower_80 OR upper_90 <= upper_80").isEmpty()
+
+
+def test_a_running_job_picks_up_new_deliveries(spark, tmp_path, folder, calendar):
+    job, inbox = WeeklyItemSales(spark, folder, calendar), tmp_path / "live"
+    inbox.mkdir()
+    queries = job.start(read_stream(spark, str(inbox), job.source_table), processingTime="1 second")
+    try:
+        for units in (3, 8):
+            delivery = made_up_chain.as_table(job.source_table, [report(units, 11, units)])
+            spark.createDataFrame(delivery).write.mode("append").parquet(str(inbox))
+            for query in queries:
+                query.processAllAvailable()
+            assert rows_of(job.read()) == [("I", "S", WEEK, 1, 0, units)]
+    finally:
+        for query in queries:
+            query.stop()
