@@ -74,7 +74,8 @@ def price_histories(prices: DataFrame, calendar: Calendar, rules: PriceRules) ->
     """The price history of every item and store. Of competing prices the lowest counts."""
     rows, n_slots = slotted_prices(prices, calendar, rules), len(_slots(calendar, rules))
     lowest = F.col("sell_price")
-    priced = F.filter(literal_array(range(n_slots), "int"), lambda slot: lowest[slot].isNotNull())
+    # The lambda names no column: Spark might inline one and rebuild the array for every entry.
+    priced = F.array_compact(F.transform(lowest, lambda price, n: F.when(price.isNotNull(), n)))
     return pivot_to_array(rows, ITEM_KEY, "slot", "sell_price", "min", n_slots).select(
         *ITEM_KEY, priced.alias("slots"), F.array_compact(lowest).alias("prices")
     )

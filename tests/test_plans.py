@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfcast.operators.features import item_features, panel_features
+from shelfcast.operators.prices import price_histories
 from shelfcast.plans.inputs import load_retail_data
 from shelfcast.queries import exploration, items, raw
 from shelfcast.queries.common import lazy_item_weeks, lazy_panel
@@ -65,6 +66,13 @@ def test_a_filter_on_promotions_does_not_repeat_the_median(spark, chain_dir):
     assert plan_of(promotions).count("sort_array(") == 1
 
 
+def test_price_arrays_are_not_rebuilt_for_every_slot(spark, chain_dir):
+    data = load_retail_data(spark, chain_dir)
+    slots = price_histories(data.prices, data.calendar, data.price_rules).select("slots")
+    assert "flatten(" in plan_of(slots)
+    assert not re.search(r"lambdafunction\(.*flatten\(", plan_of(slots))
+
+
 def test_filters_on_prices_and_stores_reach_the_scan(spark, chain_dir):
     plan = plan_of(items.item_price_features(spark, chain_dir).where("store_id = 'CA_1'"))
     assert "GreaterThan(sell_price,0.0)" in plan and "EqualTo(store_id,CA_1)" in plan
