@@ -61,6 +61,13 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{size} bytes at {filesystem.getFileStatus(location).getModificationTime()}"
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its full address, scheme included."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    return filesystem.resolvePath(location).toString()
+
+
 def make_session_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder of a new, random name, which is removed when the Spark application ends."""
     path = f"{parent.rstrip('/')}/shelfcast-{uuid4().hex}"
