@@ -40,7 +40,8 @@ class Ragged:
     @classmethod
     def of_binary(cls, array: pa.Array, dtype=np.uint8) -> Ragged:
         """View the bytes of Arrow strings or binaries, none of them null, as numbers."""
-        _, offsets, data = array.cast(pa.large_binary()).buffers()
+        array = array.cast(pa.large_binary())
+        _, offsets, data = array.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(array) + 1, 8 * array.offset)
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
