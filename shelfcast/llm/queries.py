@@ -1,10 +1,15 @@
 """Each corpus operator applied, with production settings, to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.exact_dedup import exact_duplicates
+from shelfcast.llm.jaccard import Similarity, near_duplicates
+from shelfcast.llm.language import LanguageProfiles
 from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.quality import QualityModel
+from shelfcast.llm.search import VectorIndex
+from shelfcast.llm.sentence_pieces import encode_pieces
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import tokenizer_path
@@ -14,6 +19,7 @@ from shelfcast.runtime.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -31,6 +37,35 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def fold(n_folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def quality_holdout() -> Column:
+    """The fifth of the documents whose labels are never learned from, and those without an id."""
+    return F.coalesce(fold(5) == 0, F.lit(True))
+
+
+def language_holdout() -> Column:
+    """The third of the documents whose language is never learned from, and those without an id."""
+    return F.coalesce(fold(3) == 1, F.lit(True))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a classifier that has not seen the held-out labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~quality_holdout())
+    scored = QualityModel.fit(docs, labels).predict(docs, threshold=0.3)
+    return scored.select("doc_id", quality_holdout().alias("held_out"), "score", "predicted")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group among those that share nine tenths of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates(docs, Similarity(width=3, threshold=0.9))
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list what the files hold for each."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "corpus")
@@ -40,6 +75,13 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with a tenth of the merges skipped, and whether they decode to it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), dropout=0.1, seed=0)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "lossless", "ids")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays among those equal but for white space."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -58,6 +100,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner products in steps of 1/64."""
+
+    def quantize(component: Column) -> Column:
+        # Rounds down as a double, because Spark's own floor would turn a NaN into 0.
+        scaled = 64 * component.cast("double")
+        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("double")
+
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", F.transform("embedding", quantize))
+    found = VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by profiles that have not seen the held-out documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = LanguageProfiles.fit(docs.where(~language_holdout())).predict(docs)
+    return found.select("doc_id", language_holdout().alias("held_out"), "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
     return pack(read_corpus_table(spark, data_dir, "documents")).drop("ids")

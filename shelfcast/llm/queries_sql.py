@@ -32,3 +32,51 @@ FROM urls LEFT JOIN rules
   ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY length(rules.host || rules.path) DESC) = 1
 """
+
+NEAR_COPIES = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT doc_id, concat_ws(' ', one, two, three) AS shingle
+    FROM (SELECT doc_id, unnest(words[1:-3]) AS one, unnest(words[2:-2]) AS two,
+                 unnest(words[3:]) AS three
+          FROM split WHERE len(words) >= 3)
+    UNION
+    SELECT doc_id, array_to_string(words, ' ') FROM split WHERE len(words) IN (1, 2)
+), sizes AS (
+    SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
+), common AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 90 * (x.size + y.size - n)
+), reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
+"""
+
+NEAREST_VECTORS = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_inner_product(query.steps, other.steps)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
