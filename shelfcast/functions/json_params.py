@@ -1,65 +1,48 @@
-"""Split a JSON object into its members, keeping their types.
+"""Split a JSON object into its members, keeping their types."""
 
-This is the one expression here that needs Python: each of Spark's JSON functions either accepts
-trailing text, rejects repeated names, or cannot tell ``1`` from ``"1"``.
-"""
-
-import json
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELDS = {
-    "param": "string",
-    "value_type": "string",
-    "number_value": "double",
-    "text_value": "string",
-}
+PARAMS_TYPE = (
+    "array<struct<param: string, value_type: string, number_value: double, text_value: string>>"
+)
 
-PARAMS_TYPE = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _FIELDS.items())}>>"
+# Unless this setting is true while a job is planned and run, a repeated name makes a text invalid.
+ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
 def typed_params(text: Column | str) -> Column:
-    """The top-level members of a strict JSON object, or null for any other text.
+    """The top-level members of a strict JSON object, by name, or null for any other text.
 
     Of a repeated name the last counts. Arrays and objects are typed ``nested`` and not kept.
     """
-    member = pa.struct({name: pa.type_for_alias(kind) for name, kind in _FIELDS.items()})
-
-    @F.arrow_udf(PARAMS_TYPE)
-    def parse_params(texts: pa.Array) -> pa.Array:
-        return pa.array([_members(each or "") for each in texts.to_pylist()], pa.list_(member))
-
-    return parse_params(text)
-
-
-def _members(text: str) -> list[tuple] | None:
-    """The members of a strict JSON object as name, type, number and text; else None."""
-    try:
-        members = json.loads(text, parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(members, dict):
-        return None
-    return [(_encodable(name), *_typed_value(value)) for name, value in members.items()]
-
-
-def _typed_value(value: Any) -> tuple[str, float | None, str | None]:
-    if isinstance(value, bool):
-        return "boolean", None, json.dumps(value)
-    if isinstance(value, float):
-        return "number", value, None
-    if isinstance(value, str):
-        return "string", None, _encodable(value)
-    return "null" if value is None else "nested", None, None
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _encodable(text: str) -> str:
-    """Replace halves of surrogate pairs, which JSON allows and UTF-8 does not."""
-    return text.encode(errors="replace").decode()
+    # Spark's parser ignores whatever follows a value. So the text goes into an array, before a mark
+    # that it cannot contain itself, and counts only if the parser finds just these two elements.
+    mark = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    parsed = F.array(F.try_parse_json(wrapped).try_cast("array<variant>"))
+
+    def members(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == mark)
+        entries = F.map_entries(F.get(pair, 0).try_cast("map<string, variant>"))
+        return F.when(is_whole, F.transform(entries, _member))
+
+    return F.transform(parsed, members)[0]
+
+
+def _member(entry: Column) -> Column:
+    value, kind = entry["value"], F.schema_of_variant(entry["value"])
+    is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    is_text = kind.isin("STRING", "BOOLEAN")
+    value_type = (
+        F.when(is_number, "number")
+        .when(is_text, F.lower(kind))
+        .when(kind.rlike("^(ARRAY|OBJECT)"), "nested")
+        .otherwise("null")
+    )
+    return F.struct(
+        entry["key"].alias("param"),
+        value_type.alias("value_type"),
+        F.when(is_number, value.try_cast("double")).alias("number_value"),
+        F.when(is_text, value.try_cast("string")).alias("text_value"),
+    )

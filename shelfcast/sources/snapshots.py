@@ -3,16 +3,21 @@
 Every write goes to a new numbered folder, ``v000001``, ``v000002`` and so on, and ends by
 publishing a manifest there. Readers take the highest folder that has one. So a job can read the
 table it is replacing, and a write that stops halfway leaves the previous version in force.
-Nothing is ever deleted: expiring old versions is left to the owner of the folder.
+
+A version may replace just a region of the table, such as a few weeks. Its manifest then lists the
+earlier folders that still supply the rest. Nothing is ever deleted: the owner of the folder may
+expire every version that :meth:`SnapshotTable.live_folders` does not name.
 """
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import MissingInputError
@@ -20,6 +25,12 @@ from shelfcast.runtime import filesystem
 
 MANIFEST = "_manifest.json"
 
+# A reader combines at most so many folders. The write that would add another rewrites the table.
+MAX_LAYERS = 32
+
+# The rows whose value in every named column is one of those given.
+Region = Mapping[str, Collection]
+
 _VERSION = re.compile(r"v(\d+)")
 
 # JSON keeps only milliseconds unless it is told otherwise.
@@ -57,14 +68,29 @@ class SnapshotTable:
         """Whether a complete version is stored."""
         return self.current_folder() is not None
 
-    def read(self, folder: str | None = None) -> DataFrame:
-        """The latest complete version, or the one in ``folder``. Later writes do not affect it."""
-        folder = folder or self.require_folder()
-        return self._load(folder, StructType.fromJson(self._manifest(folder)["schema"]))
-
-    def details(self) -> dict[str, Any]:
-        """What the writer recorded beside the latest complete version."""
-        return self._manifest(self.require_folder())["details"]
+    def read(self, folder: str | None = None, within: Region | None = None) -> DataFrame:
+        """The latest complete version, or the one in ``folder``. Later writes do not affect it.
+
+        Given a region, only its rows; folders that hold none of them are not opened.
+        """
+        folder, within = folder or self.require_folder(), _as_text(within or {})
+        schema, layers = StructType.fromJson(self._manifest(folder)["schema"]), self._layers(folder)
+        parts = []
+        for number, (name, region) in enumerate(layers):
+            if _overlap(region, within):
+                rows = self._load(f"{self.path}/{name}", schema)
+                for _, later in layers[number + 1 :]:
+                    rows = rows.where(~_inside(later, schema)) if _overlap(region, later) else rows
+                parts.append(rows)
+        return reduce(DataFrame.union, parts).where(_inside(within, schema))
+
+    def live_folders(self) -> list[str]:
+        """The folders that the latest complete version needs."""
+        return [f"{self.path}/{name}" for name, _ in self._layers(self.require_folder())]
+
+    def details(self, folder: str | None = None) -> dict[str, Any]:
+        """What the writer recorded beside the latest complete version, or the one in ``folder``."""
+        return self._manifest(folder or self.require_folder())["details"]
 
     def with_stored(self, new_rows: DataFrame) -> DataFrame:
         """The stored rows, if there are any, together with new ones: the input of an upsert."""
@@ -73,13 +99,48 @@ class SnapshotTable:
         stored = self.read()
         return stored.unionByName(new_rows.select(*stored.columns))
 
-    def write(self, frame: DataFrame, details: Mapping[str, Any] | None = None) -> DataFrame:
+    def write(
+        self,
+        frame: DataFrame,
+        details: Mapping[str, Any] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Replace the table by ``frame`` and return it as read back."""
+        return self._load(self._commit(frame, details, [], {}, partition_by), frame.schema)
+
+    def replace(
+        self, region: Region, frame: DataFrame, details: Mapping[str, Any] | None = None
+    ) -> DataFrame:
+        """Replace the rows of a region by ``frame``, which lies in it; return the whole table."""
+        if not self.exists():
+            return self.write(frame, details)
+        stored, region = self.read(), _as_text(region)
+        frame = frame.select(stored.columns)
+        layers = self._layers(self.require_folder())
+        layers = [layer for layer in layers if not _covers(region, layer[1])]
+        if len(layers) >= MAX_LAYERS:
+            return self.write(stored.where(~_inside(region, stored.schema)).union(frame), details)
+        return self.read(self._commit(frame, details, layers, region))
+
+    def _commit(
+        self,
+        frame: DataFrame,
+        details: Mapping[str, Any] | None,
+        below: list,
+        region: Region,
+        partition_by: Sequence[str] = (),
+    ) -> str:
         folder = self.next_folder()
-        frame.write.save(folder, self.file_format, **self._options)
+        frame.write.save(folder, self.file_format, None, partition_by or None, **self._options)
         manifest = {"schema": frame.schema.jsonValue(), "details": dict(details or {})}
+        manifest |= {"below": below, "region": region}
         filesystem.publish_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
-        return self._load(folder, frame.schema)
+        return folder
+
+    def _layers(self, folder: str) -> list:
+        """The name and region of each folder that a version is made of, the oldest first."""
+        manifest = self._manifest(folder)
+        return [*manifest.get("below", []), (folder.rpartition("/")[2], manifest.get("region", {}))]
 
     @property
     def _options(self) -> dict[str, str]:
@@ -97,3 +158,30 @@ class SnapshotTable:
 
     def _load(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.load(folder, self.file_format, schema, **self._options)
+
+
+def _as_text(region: Region) -> Region:
+    """A region as a manifest holds it."""
+    return {
+        column: sorted({None if value is None else str(value) for value in values}, key=repr)
+        for column, values in region.items()
+    }
+
+
+def _inside(region: Region, schema: StructType) -> Column:
+    """Whether a row lies in a region, as a filter that is never null and reaches the scan."""
+    inside = F.lit(True)
+    for name, values in region.items():
+        column, kind = F.col(name), schema[name].dataType
+        listed = column.isin([F.lit(value).cast(kind) for value in values if value is not None])
+        inside &= column.isNull() | listed if None in values else column.isNotNull() & listed
+    return inside
+
+
+def _overlap(one: Region, other: Region) -> bool:
+    return all(set(one[name]) & set(other[name]) for name in one.keys() & other.keys())
+
+
+def _covers(outer: Region, inner: Region) -> bool:
+    is_empty = not all(inner.values())
+    return is_empty or all(name in inner and set(inner[name]) <= set(outer[name]) for name in outer)

@@ -16,15 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
-from shelfcast.functions.json_params import PARAMS_TYPE, typed_params
+from shelfcast.functions.json_params import ALLOW_REPEATED_NAMES, PARAMS_TYPE, typed_params
 from shelfcast.functions.metrics import METRICS
 from shelfcast.functions.numeric import finite_or_null
-from shelfcast.runtime.bounded import small_frame
+from shelfcast.runtime.bounded import collect_bounded, small_frame
 from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import setting
 from shelfcast.sources.snapshots import SnapshotTable
 
 PREDICTION_KEY = ["model_name", "week_start", "dept_id", "store_id"]
 
+# The most pairs of a model and a week that one batch of saved predictions may touch.
+MAX_TOUCHED = 1_000_000
+
 _SAVE_COLUMNS = "model_name string, saved_at timestamp_ntz, result_id bigint"
 
 
@@ -95,7 +99,8 @@ class ParamsStore:
 
         Saves whose text is not a JSON object go to the quarantine instead.
         """
-        parsed = materialize(_parsed(saves), "params")
+        with setting(self.table.spark, ALLOW_REPEATED_NAMES, "true"):
+            parsed = materialize(_parsed(saves), "params")
         unreadable = parsed.where(F.col("params").isNull()).drop("params")
         self.quarantine.write(self.quarantine.with_stored(unreadable).distinct())
         self._merge(parsed.where(F.col("params").isNotNull()))
@@ -139,9 +144,17 @@ class PredictionsStore:
         self.table = SnapshotTable(spark, path)
 
     def upsert(self, saves: DataFrame) -> None:
-        """Merge logged saves: the key with ``pred_log, save_id, saved_at``."""
-        new_rows = saves.select(*PREDICTION_KEY, "pred_log", "save_id", "saved_at")
-        self.table.write(latest_predictions(self.table.with_stored(new_rows)))
+        """Merge logged saves: the key with ``pred_log, save_id, saved_at``.
+
+        Only the models and weeks that they touch are read and written; the others keep their files.
+        """
+        rows = saves.select(*PREDICTION_KEY, "pred_log", "save_id", "saved_at")
+        by = ["model_name", "week_start"]
+        touched = collect_bounded(rows.select(by).distinct(), MAX_TOUCHED, "model weeks in a batch")
+        region = {name: {pair[name] for pair in touched} for name in by}
+        if self.table.exists():
+            rows = rows.unionByName(self.table.read(within=region))
+        self.table.replace(region, latest_predictions(rows).sortWithinPartitions(by))
 
     def save(self, scored: DataFrame) -> None:
         """Store a run's predictions as of now."""

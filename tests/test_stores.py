@@ -1,19 +1,22 @@
 """Snapshot tables, change logs, and the model stores."""
 
 import json
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
+from shelfcast.functions.json_params import typed_params
 from shelfcast.plans.comparison import run_comparison
 from shelfcast.queries import comparison_sql
 from shelfcast.sources.changelog import ChangeLog
 from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import MetricsStore, ModelStores, ParamsStore, PredictionsStore
 from shelfcast.sources.tables import read_table
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests import made_up_chain
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 STORES = [
     (MetricsStore, "saved_results", comparison_sql.METRICS_STORE_UPSERT),
@@ -38,6 +41,54 @@ def test_a_failed_write_leaves_the_previous_version_and_other_files_alone(spark,
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_replaced_regions_hide_older_rows_and_are_compacted(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.snapshots.MAX_LAYERS", 3)
+    table, expected, n_folders = SnapshotTable(spark, str(tmp_path)), {}, []
+    for version, keys in enumerate([[1, 2, 3, None], [2], [2, None], [3, 2], [4], []]):
+        # The first key of each later region is emptied rather than written again.
+        written = dict.fromkeys(keys[bool(version) :], version)
+        expected = {key: value for key, value in expected.items() if key not in keys} | written
+        stored = table.replace({"k": keys}, frame("k int, v int", written.items())).collect()
+        assert sorted(map(tuple, stored), key=repr) == sorted(expected.items(), key=repr)
+        n_folders.append(len(table.live_folders()))
+    assert n_folders == [1, 2, 2, 3, 1, 2]
+
+
+def test_a_save_leaves_other_models_and_weeks_in_their_files(spark, tmp_path):
+    def saves(save_id: int, *keys):
+        at = datetime(2014, 2, save_id)
+        rows = [(save_id, m, date(2014, 1, day), "D", "S", 1.0, at) for m, day in keys]
+        return spark.createDataFrame(made_up_chain.as_table("saved_predictions", rows))
+
+    store = PredictionsStore(spark, str(tmp_path))
+    store.upsert(saves(1, ("a", 7), ("a", 14), ("b", 7)))
+    first_files = set(store.read().inputFiles())
+    store.upsert(saves(2, ("a", 14)))
+    failing = F.raise_error("stopped").cast("double")
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert(saves(3, ("b", 7)).withColumn("pred_log", failing))
+
+    assert [row[-1] for row in rows_of(store.read())] == [1, 2, 1]
+    assert first_files < set(store.read().inputFiles())
+    assert spark.read.parquet(store.table.current_folder()).count() == 1
+    assert set(store.table.read(within={"model_name": ["b"]}).inputFiles()) == first_files
+
+
+def test_parameters_are_parsed_strictly_and_without_python(spark, frame, tmp_path):
+    # Made-up texts, all but the first broken on purpose.
+    texts = [' {"a": 1, "b": "1", "a": 2.5e0, "c": {"x": 1, "x": 2}, "d": 1e400, "e": "\\u00e9"}\n']
+    texts += ['{"a": 1} tail', '{"a": 1},{"b": 2}', '{"a": 1},"x"] [', '{"a": 1']
+    texts += ["[1]", "", "{'a': 1}"]
+    saves = frame("result_id bigint, params_json string", enumerate(texts))
+    saves = saves.selectExpr("*", "'m' AS model_name", "TIMESTAMP_NTZ '2020-01-01' AS saved_at")
+    store = ParamsStore(spark, str(tmp_path))
+    store.upsert(saves)
+    assert store.settings("m") == {"a": 2.5, "b": "1", "c": None, "d": float("inf"), "e": "é"}
+    unreadable = store.quarantine.read()
+    assert unreadable.count() == len(texts) - 1
+    assert "Python" not in plan_of(unreadable.select(typed_params("params_json")))
+
+
 def test_the_change_log_compacts_and_takes_a_batch_twice(spark, frame, tmp_path):
     log, expected = ChangeLog(spark, str(tmp_path), "k int, v int", ["k"], compact_every=3), {}
     for batch_id in (0, 1, 2, 3, 3, 4):
