@@ -21,6 +21,10 @@ class NotEnoughHistoryError(ShelfcastError, ValueError):
     """There are too few rows or weeks to fit or validate a model."""
 
 
+class NotConvergedError(ShelfcastError, RuntimeError):
+    """A fit reached its limit of iterations before it reached its optimum."""
+
+
 class NotFittedError(ShelfcastError, RuntimeError):
     """An encoder was used before it was fitted."""
 

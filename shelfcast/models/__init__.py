@@ -4,3 +4,9 @@ Every model has an indicator for each store, and a chain may have thousands of s
 is never expanded to the full width: it is a short dense vector of *shared* features plus its
 store id. Tasks reduce rows to small sums, and anything per store stays in a DataFrame.
 """
+
+from shelfcast.models.fitted import FittedModel
+from shelfcast.models.polynomial import PolynomialModel
+from shelfcast.models.svr import SvrModel
+
+__all__ = ["FittedModel", "PolynomialModel", "SvrModel"]

@@ -1,110 +1,127 @@
-"""Kernels between encoded rows and a fixed set of landmarks."""
+"""Kernels between encoded rows and a fixed set of landmarks.
+
+Store indicators are never built. Over the full layout a kernel is the sum of two: one between any
+rows, as if their stores differed, and what two rows gain from being of the same store. So a fit is
+a function that all stores share plus one of each store's own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.partials import as_matrix
 from shelfcast.sources.schemas import PANEL_KEY
 
-# Rows whose kernel values are computed at once: few enough to stay in the processor's cache.
-_CHUNK_ROWS = 512
+# A store has few rows, so its own function makes do with one landmark in so many.
+_LANDMARKS_PER_OWN = 8
+
+
+class Geometry(NamedTuple):
+    """Dot products and squared distances of rows to landmarks, store indicators aside."""
+
+    dots: np.ndarray
+    distances: np.ndarray
+
+    def head(self, n_rows: int | None, n_landmarks: int | None = None) -> Geometry:
+        """The first rows and landmarks."""
+        return Geometry(*(matrix[:n_rows, :n_landmarks] for matrix in self))
 
 
 @dataclass(frozen=True)
 class Kernel:
-    """``rbf`` is exp(-gamma |x - z|²); ``poly`` is (gamma x·z + coef0) to the power ``degree``."""
+    """``rbf`` is exp(-gamma |x - z|²); ``poly`` is (gamma x·z + coef0) ** ``degree``."""
 
     kind: str
     gamma: float
     degree: int | None = None
     coef0: float | None = None
 
-    def __call__(self, dots: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    def shared(self, geometry: Geometry, has_indicator: float | np.ndarray = 0.0) -> np.ndarray:
+        """The kernel between rows and landmarks, which belong to no store."""
+        return self._values(geometry, 0, has_indicator)
+
+    def own(self, geometry: Geometry) -> np.ndarray:
+        """How much larger the kernel is within one store than between two."""
+        return self._values(geometry, 1, 0) - self._values(geometry, 0, 2)
+
+    def _values(self, geometry: Geometry, more_dot: float, more_distance) -> np.ndarray:
         if self.kind == "rbf":
-            return np.exp(-self.gamma * distances)
+            exponents = geometry.distances + more_distance
+            exponents *= -self.gamma
+            return np.exp(exponents, out=exponents)
+        base = geometry.dots * self.gamma
+        base += self.gamma * more_dot + self.coef0
         # Repeated products are many times faster than a general power.
-        power = base = self.gamma * dots + self.coef0
+        power = base.copy()
         for _ in range(self.degree - 1):
-            power = power * base
+            power *= base
         return power
 
 
+class Bases(NamedTuple):
+    """Map kernel values to orthonormal features, in which the penalty is a plain square."""
+
+    shared: np.ndarray
+    own: np.ndarray
+
+
 @dataclass(frozen=True)
 class Landmarks:
-    """The points whose kernel functions span a fit (Williams and Seeger, 2001)."""
+    """The points whose kernel functions span a fit (Williams and Seeger, 2001).
+
+    All span the shared function, and the first ``n_own`` that of every store.
+    """
 
     vectors: np.ndarray
-    stores: list[str | None]
+    n_own: int
 
     @classmethod
-    def pick(cls, encoded: DataFrame, count: int) -> "Landmarks":
-        """Up to ``count`` rows, and an average week of each of the largest stores.
+    def pick(cls, encoded: DataFrame, count: int) -> Landmarks:
+        """The average week, which carries a store's level, and up to ``count`` rows.
 
         Rows are drawn by a hash of their key, in proportion to their squared length: an even draw
-        would miss the rare, deep promotions. They lose their store, so that they serve all stores
-        alike. If no row is left over, the rows stay as they are and span the exact solution.
+        would miss the rare, deep promotions.
         """
         chance = F.abs(F.xxhash64(*PANEL_KEY).cast("double"))
         length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x * x)
         in_turn = encoded.withColumn("turn", chance / length).orderBy("turn", *PANEL_KEY)
-        rows = in_turn.take(count + 1)
-        vectors = np.array([row.vector for row in rows[:count]])
-        if len(rows) <= count:
-            return cls(vectors, [row.known_store for row in rows])
-        sizes = encoded.groupBy("known_store").count().dropna()
-        largest = sizes.orderBy(F.desc("count"), "known_store").take(count // 4)
-        average_weeks = np.zeros((len(largest), vectors.shape[1]))
-        stores = [None] * count + [row.known_store for row in largest]
-        return cls(np.vstack([vectors, average_weeks]), stores)
-
-    def compare(self, vectors: pa.Array, stores: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Dot products and squared distances of rows to landmarks, over the full layout.
-
-        The store indicators are never built. They add 1 to a dot product where the stores match.
-        """
-        own_stores = pa.array(self.stores, pa.string())
-        mine, theirs = (
-            pc.index_in(ids, own_stores.drop_null()).to_numpy(zero_copy_only=False)
-            for ids in (own_stores, stores)
-        )
-        rows, marks = as_matrix(vectors)[:, 1:], self.vectors[:, 1:]
-        # A store that no landmark has gets NaN as its index, which equals nothing.
-        dots = rows @ marks.T + (theirs[:, None] == mine)
-        row_sizes, mark_sizes = (
-            (matrix**2).sum(axis=1) + ids.is_valid().to_numpy(zero_copy_only=False)
-            for matrix, ids in ((rows, stores), (marks, own_stores))
-        )
-        return dots, np.maximum(row_sizes[:, None] + mark_sizes - 2 * dots, 0)
-
-    def compare_chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """Yield a few rows at a time, with what :meth:`compare` gives for them."""
-        for batch in batches:
-            for start in range(0, batch.num_rows, _CHUNK_ROWS):
-                rows = batch.slice(start, _CHUNK_ROWS)
-                yield rows, self.compare(rows["vector"], rows["known_store"])
-
-    def basis(self, kernel: Kernel) -> np.ndarray:
-        """Maps kernel values to orthonormal features, in which the penalty is a plain square."""
-        geometry = self.compare(pa.array(list(self.vectors)), pa.array(self.stores, pa.string()))
-        values, vectors = np.linalg.eigh(kernel(*geometry))
-        kept = values > max(1e-10 * values[-1], 0)
-        return vectors[:, kept] / np.sqrt(values[kept])
-
-
-def scale_gamma(encoded: DataFrame, n_features: int) -> float:
-    """One over the feature count times the variance of all entries of the full design matrix."""
-    indicator = F.col("known_store").isNotNull().cast("double")
+        rows = np.array([row.vector for row in in_turn.take(count)])
+        return cls(np.insert(rows, 0, 0.0, axis=0), 1 + min(count // _LANDMARKS_PER_OWN, len(rows)))
+
+    def compare(self, vectors: np.ndarray, repeatable: bool = False) -> Geometry:
+        """The geometry of feature vectors; if ``repeatable``, the same bits anywhere in a batch."""
+        rows, marks = vectors[:, 1:], self.vectors[:, 1:]
+        dots = np.einsum("ni,mi->nm", rows, marks) if repeatable else rows @ marks.T
+        distances = (rows**2).sum(axis=1)[:, None] + (marks**2).sum(axis=1) - 2 * dots
+        return Geometry(dots, np.maximum(distances, 0))
+
+    def bases(self, kernel: Kernel) -> Bases:
+        """The bases of a kernel's two parts."""
+        geometry = self.compare(self.vectors)
+        own = kernel.own(geometry.head(self.n_own, self.n_own))
+        return Bases(_inverse_root(kernel.shared(geometry)), _inverse_root(own))
+
+
+def _inverse_root(gram: np.ndarray) -> np.ndarray:
+    values, vectors = np.linalg.eigh(gram)
+    kept = values > max(1e-10 * values[-1], 0)
+    return vectors[:, kept] / np.sqrt(values[kept])
+
+
+def scale_gammas(encoded: DataFrame, n_features: int, n_folds: int) -> dict[int, float]:
+    """Per fold, one over the feature count times the variance of its training rows' entries."""
     # Starting from -1 takes the vector's leading constant out again.
-    total = F.aggregate("vector", indicator - 1, lambda so_far, x: so_far + x)
-    squares = F.aggregate("vector", indicator - 1, lambda so_far, x: so_far + x * x)
-    mean, mean_square = (x / n_features for x in encoded.agg(F.avg(total), F.avg(squares)).first())
-    variance = mean_square - mean**2
-    return 1 / (n_features * variance) if variance > 0 else 1.0
+    start = F.col("has_indicator") - 1
+    total = F.aggregate("vector", start, lambda so_far, x: so_far + x)
+    squares = F.aggregate("vector", start, lambda so_far, x: so_far + x * x)
+    blocks = encoded.groupBy("block").agg(F.count("*") * n_features, F.sum(total), F.sum(squares))
+    sums, gammas = np.array(sorted(blocks.collect())), {}
+    for fold in range(1, n_folds + 1):
+        n_entries, total, squares = sums[sums[:, 0] < fold, 1:].sum(axis=0).tolist()
+        variance = squares / n_entries - (total / n_entries) ** 2
+        gammas[fold] = 1 / (n_features * variance) if variance > 0 else 1.0
+    return gammas

@@ -9,7 +9,6 @@ set of stores, and Spark checks the optimality condition of all others. Any that
 the set and the solver runs again, so the result is exact.
 """
 
-import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import NotConvergedError
 from shelfcast.functions.literals import array_of
 from shelfcast.models.encoding import STORE, TARGET, Encoding
 from shelfcast.models.partials import Sums, as_matrix, spread, sum_over_tasks
@@ -29,8 +29,6 @@ from shelfcast.runtime.bounded import small_frame
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 
-logger = logging.getLogger(__name__)
-
 # How many stores join the working set at a time.
 STORES_PER_STEP = 2_048
 
@@ -219,9 +217,7 @@ def _descend(gram: np.ndarray, sums: np.ndarray, alphas: np.ndarray) -> _Weights
         moved -= np.clip(moved, -threshold, threshold)
         slope, change, weights = (probe - moved) / rate, moved - weights, moved
         if np.abs(slope).max() < _GRADIENT_TOLERANCE:
-            break
+            return _Weights(weights[:width], weights[width:])
         streak = np.where((slope * change).sum(axis=0) > 0, 0, streak + 1)
         probe = weights + change * (streak / (streak + 3))
-    else:
-        logger.warning("The lasso stopped with a gradient of %.1e", np.abs(slope).max())
-    return _Weights(weights[:width], weights[width:])
+    raise NotConvergedError(f"The lasso did not converge: a gradient is {np.abs(slope).max():.1e}")

@@ -14,7 +14,7 @@ Key = tuple[int, int]
 Sums = Mapping[Key, np.ndarray]
 
 # Tasks get at least the first many rows, if cores are idle, and about the second at most.
-_MIN_TASK_ROWS = 4_000
+MIN_TASK_ROWS = 4_000
 _MAX_TASK_ROWS = 500_000
 
 # No single step adds up more partial results per key than this.
@@ -45,36 +45,32 @@ def symmetric(triangles: np.ndarray) -> np.ndarray:
 
 
 def spread(
-    rows: DataFrame, n_rows: int, key: Column, group: Column | None = None, n_groups: int = 1
+    rows: DataFrame, n_rows: int, key: Column, min_rows: float = MIN_TASK_ROWS
 ) -> tuple[DataFrame, int]:
-    """Partition rows by ``key`` so that no task mixes groups; also give the number of tasks.
+    """Partition rows by ``key`` into tasks of a bounded size; also give the number of tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(max(min(cores, n_rows / min_rows), n_rows / _MAX_TASK_ROWS, 1))
+    return rows.repartition(n_tasks, key), n_tasks
 
-    Groups are numbered from 0. A task that sees one fold only keeps one fold's sums in memory.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism / n_groups
-    per_group = n_rows / n_groups
-    slices = math.ceil(max(min(cores, per_group / _MIN_TASK_ROWS), per_group / _MAX_TASK_ROWS, 1))
-    task = F.pmod(F.hash(key), F.lit(slices)) + (0 if group is None else group * slices)
-    return rows.repartitionById(n_groups * slices, task), n_groups * slices
-
-
-def per_store(
-    batches: Iterable[pa.RecordBatch], measure: Callable[[pa.RecordBatch], np.ndarray]
-) -> Iterator[tuple[int, str, np.ndarray]]:
-    """Yield fold, store and the sum of ``measure`` over its rows, from one fold sorted by store.
 
-    Rows stream through a batch at a time, so a store of any size needs the same memory.
-    """
+def store_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Yield each store with its rows, a batch at a time, from rows that are sorted by store."""
 
-    def runs() -> Iterator[tuple[tuple[int, str], pa.RecordBatch]]:
+    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
             stores = pc.run_end_encode(batch["store_id"])
             ends = stores.run_ends.to_pylist()
             for store, start, end in zip(stores.values.to_pylist(), [0, *ends], ends):
-                yield (batch["fold"][start].as_py(), store), batch.slice(start, end - start)
+                yield store, batch.slice(start, end - start)
+
+    for store, pieces in groupby(runs(), key=lambda run: run[0]):
+        yield store, (piece for _, piece in pieces)
+
 
-    for (fold, store), pieces in groupby(runs(), key=lambda run: run[0]):
-        yield fold, store, sum(measure(piece) for _, piece in pieces)
+def block_grams(columns: np.ndarray, blocks: pa.Array, n_blocks: int) -> np.ndarray:
+    """The cross products of some columns within each of the first blocks."""
+    numbers = blocks.to_numpy()
+    return np.array([(rows := columns[numbers == block]).T @ rows for block in range(n_blocks)])
 
 
 def sum_over_tasks(

@@ -1,29 +1,21 @@
 """A fitted linear or quadratic model: the outcome of least squares, ridge and lasso alike."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import STORE, Encoding
-from shelfcast.models.partials import as_matrix
+from shelfcast.models.fitted import FittedModel, Predictor
 from shelfcast.models.terms import Term, Terms
 from shelfcast.runtime.bounded import small_frame
-from shelfcast.sources.snapshots import SnapshotTable
-
-Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
-class PolynomialModel:
-    """An encoding with a weight for every term.
-
-    ``weights`` belong to the shared terms. The stores' own weights grow with the chain, so they
-    are a table of ``store_id, own_weights`` that is joined to the rows being scored.
-    """
+class PolynomialModel(FittedModel):
+    """An encoding with a weight for every term. ``weights`` belong to the shared terms."""
 
     encoding: Encoding
     terms: Terms
@@ -35,8 +27,11 @@ class PolynomialModel:
         """The prediction at average features and first levels."""
         return float(self.weights[0])
 
+    @property
+    def n_own_weights(self) -> int:
+        return len(self.terms.own)
+
     def predictor(self) -> Predictor:
-        """A function for use inside tasks, from feature vectors and own weights to predictions."""
         width = len(self.encoding.shared_features) + 1
         form = np.zeros((width, width))
         for term, weight in zip(self.terms.shared, self.weights):
@@ -50,27 +45,6 @@ class PolynomialModel:
 
         return predict
 
-    def with_own_weights(self, rows: DataFrame) -> DataFrame:
-        """Add the ``own_weights`` of each row's store; zeros if it has no indicator."""
-        zeros = F.array_repeat(F.lit(0.0), len(self.terms.own))
-        joined = rows.join(self.store_weights, STORE, "left")
-        return joined.withColumn("own_weights", F.coalesce("own_weights", zeros))
-
-    def prediction(self, inputs: Mapping[str, Column] | None = None) -> Column:
-        """The predicted log units of rows with own weights; ``inputs`` stand in for features."""
-        predict = self.predictor()
-
-        @F.arrow_udf("double")
-        def predict_log_units(vectors: pa.Array, own_weights: pa.Array) -> pa.Array:
-            return pa.array(predict(as_matrix(vectors), as_matrix(own_weights)))
-
-        return predict_log_units(self.encoding.vector(inputs), F.col("own_weights"))
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred_log``, predicted one step ahead from each row's actual features."""
-        scored = self.with_own_weights(rows).withColumn("pred_log", self.prediction())
-        return scored.drop("own_weights")
-
     def coefficients(self) -> DataFrame:
         """Every ``term`` but the intercept, with its ``coefficient``."""
         shared = small_frame(
@@ -85,23 +59,10 @@ class PolynomialModel:
         )
         return shared.unionByName(own)
 
-    def save(self, path: str) -> None:
-        """Store the encoding and the weights together."""
-        state = {
-            "encoding": self.encoding.state(),
-            "terms": [self.terms.shared, self.terms.own],
-            "weights": self.weights.tolist(),
-        }
-        SnapshotTable(self.store_weights.sparkSession, path).write(self.store_weights, state)
+    def state(self) -> dict[str, Any]:
+        return {"terms": [self.terms.shared, self.terms.own], "weights": self.weights.tolist()}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PolynomialModel":
-        """Read a model written by :meth:`save`."""
-        table = SnapshotTable(spark, path)
-        state, store_weights = table.details(), table.read()
-        return cls(
-            Encoding(**state["encoding"], stores=store_weights.select(STORE)),
-            Terms(*([Term(*term) for term in terms] for terms in state["terms"])),
-            np.array(state["weights"]),
-            store_weights,
-        )
+    def from_state(cls, state: dict, encoding: Encoding, store_weights: DataFrame) -> Self:
+        terms = Terms(*([Term(*term) for term in terms] for terms in state["terms"]))
+        return cls(encoding, terms, np.array(state["weights"]), store_weights)

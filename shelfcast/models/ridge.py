@@ -8,14 +8,16 @@ from the few hundred shared terms:
    is one small system over the shared terms, which is summed across tasks and solved.
 2. With the shared weights known, each store solves for its own.
 
-Every candidate and every fold goes through the same two passes together.
+Every candidate and every fold goes through the same two passes together. Rows are shuffled once,
+by store: a fold's cross products are the running sums of those of the blocks before it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import STORE, TARGET, Encoding, FeatureEncoder
-from shelfcast.models.partials import Key, Sums, as_matrix, per_store, spread, sum_over_tasks
+from shelfcast.models.partials import (
+    MIN_TASK_ROWS,
+    Key,
+    Sums,
+    as_matrix,
+    block_grams,
+    spread,
+    store_runs,
+    sum_over_tasks,
+)
 from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.terms import Term, Terms
-from shelfcast.operators.splits import N_FOLDS, in_folds
+from shelfcast.operators.splits import N_FOLDS
 from shelfcast.runtime.scratch import materialize
 
 # Directions whose eigenvalue is below this share of the largest are taken as undetermined.
@@ -57,9 +68,8 @@ def fit_ridge(
     rows: DataFrame, encoding: Encoding, specs: Sequence[RidgeSpec]
 ) -> list[PolynomialModel]:
     """Fit one model per spec on the rows that the encoding was fitted on."""
-    problem = _Problem.of(encoding, specs)
-    one_fold = rows.withColumns({"fold": F.lit(1), "validates": F.lit(False)})
-    arranged, n_tasks = _by_fold_and_store(one_fold, encoding, n_folds=1)
+    problem = _Problem.of(encoding, specs, n_folds=1)
+    arranged, n_tasks = _by_store(rows.withColumn("block", F.lit(0)), encoding, n_folds=1)
     shared = sum_over_tasks(arranged, n_tasks, problem.eliminate_stores, problem.solve_shared)
 
     def own_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +96,9 @@ def validate_ridge(
     blocked: DataFrame, encoding: Encoding, specs: Sequence[RidgeSpec], n_folds: int = N_FOLDS
 ) -> np.ndarray:
     """The validation RMSE of every spec (row) in every fold (column) of rows with a ``block``."""
-    problem = _Problem.of(encoding, specs)
-    arranged, n_tasks = _by_fold_and_store(in_folds(blocked, n_folds), encoding, n_folds)
-    training = arranged.where(~F.col("validates"))
-    shared = sum_over_tasks(training, n_tasks, problem.eliminate_stores, problem.solve_shared)
+    problem = _Problem.of(encoding, specs, n_folds)
+    arranged, n_tasks = _by_store(blocked, encoding, n_folds)
+    shared = sum_over_tasks(arranged, n_tasks, problem.eliminate_stores, problem.solve_shared)
 
     def validation_errors(batches: Iterator[pa.RecordBatch]) -> Sums:
         sums = defaultdict(float)
@@ -102,10 +111,10 @@ def validate_ridge(
     return np.sqrt(np.maximum(errors[1:], 0) / errors[0])
 
 
-def _by_fold_and_store(rows: DataFrame, encoding: Encoding, n_folds: int) -> tuple[DataFrame, int]:
-    encoded = rows.select("fold", "validates", STORE, TARGET, encoding.vector().alias("vector"))
-    n_rows = encoding.n_rows * n_folds
-    arranged, n_tasks = spread(encoded, n_rows, F.col(STORE), F.col("fold") - 1, n_folds)
+def _by_store(blocked: DataFrame, encoding: Encoding, n_folds: int) -> tuple[DataFrame, int]:
+    encoded = blocked.select("block", STORE, TARGET, encoding.vector().alias("vector"))
+    # A task returns sums for every fold, so with more folds it takes more rows to be worthwhile.
+    arranged, n_tasks = spread(encoded, encoding.n_rows, F.col(STORE), MIN_TASK_ROWS * n_folds**0.5)
     return arranged.sortWithinPartitions(STORE), n_tasks
 
 
@@ -121,12 +130,13 @@ class _Problem:
     terms: list[Terms]
     widest: Terms
     first_store: str
+    n_folds: int
 
     @classmethod
-    def of(cls, encoding: Encoding, specs: Sequence[RidgeSpec]) -> "_Problem":
+    def of(cls, encoding: Encoding, specs: Sequence[RidgeSpec], n_folds: int) -> "_Problem":
         terms = [Terms.of(encoding, spec.degree, spec.interaction_only) for spec in specs]
         widest = max(terms, key=lambda each: len(each.shared) + len(each.own))
-        return cls([spec.alpha for spec in specs], terms, widest, encoding.first_store)
+        return cls([spec.alpha for spec in specs], terms, widest, encoding.first_store, n_folds)
 
     def eliminate_stores(self, batches: Iterator[pa.RecordBatch]) -> Sums:
         """Per fold and candidate, the normal equations of the shared terms; the target is first.
@@ -135,14 +145,13 @@ class _Problem:
         own weights as a function of the shared ones.
         """
 
-        def cross_products(rows: pa.RecordBatch) -> np.ndarray:
+        def columns(rows: pa.RecordBatch) -> np.ndarray:
             values = _term_values(as_matrix(rows["vector"]), self.widest.shared + self.widest.own)
-            columns = np.column_stack([rows[TARGET].to_numpy(), values])
-            return columns.T @ columns
+            return np.column_stack([rows[TARGET].to_numpy(), values])
 
         sums = defaultdict(float)
         start = 1 + len(self.widest.shared)
-        for fold, store, gram in per_store(batches, cross_products):
+        for fold, store, gram, _ in self._fold_grams(batches, columns):
             for n, terms in enumerate(self.terms):
                 shared, own = slice(1 + len(terms.shared)), slice(start, start + len(terms.own))
                 response = self._own_solver(n, store, gram[own, own]) @ gram[own, shared]
@@ -172,27 +181,33 @@ class _Problem:
 
         The errors are the number of validation rows, then each candidate's squared error.
         """
+        cases = sorted(shared)
 
-        def cross_products(rows: pa.RecordBatch) -> np.ndarray:
-            vectors, fold = as_matrix(rows["vector"]), rows["fold"][0].as_py()
+        def columns(rows: pa.RecordBatch) -> np.ndarray:
+            vectors, target = as_matrix(rows["vector"]), rows[TARGET].to_numpy()
             values = _term_values(vectors, self.widest.shared)
-            left_over = [
-                rows[TARGET].to_numpy() - values[:, : len(terms.shared)] @ shared[fold, n]
-                for n, terms in enumerate(self.terms)
-            ]
-            columns = np.column_stack([_term_values(vectors, self.widest.own), *left_over])
-            validates = rows["validates"].to_numpy(zero_copy_only=False)
-            return np.stack([side.T @ side for side in (columns[~validates], columns[validates])])
-
-        for fold, store, (train, valid) in per_store(batches, cross_products):
+            left_over = [target - values[:, : len(shared[case])] @ shared[case] for case in cases]
+            return np.column_stack([_term_values(vectors, self.widest.own), *left_over])
+
+        for fold, store, train, valid in self._fold_grams(batches, columns):
             weights, errors = [], [valid[0, 0]]
             for n, terms in enumerate(self.terms):
-                own, rest = slice(len(terms.own)), len(self.widest.own) + n
+                own, rest = slice(len(terms.own)), len(self.widest.own) + cases.index((fold, n))
                 u = self._own_solver(n, store, train[own, own]) @ train[own, rest]
                 weights.append(u)
                 errors.append(valid[rest, rest] + u @ (valid[own, own] @ u - 2 * valid[own, rest]))
             yield fold, store, weights, np.array(errors)
 
+    def _fold_grams(self, batches: Iterator[pa.RecordBatch], columns: Callable) -> Iterator[tuple]:
+        """Yield fold, store, and the columns' cross products on its training and validation rows.
+
+        Rows stream through a batch at a time, so a store of any size needs the same memory.
+        """
+        for store, pieces in store_runs(batches):
+            grams = sum(block_grams(columns(it), it["block"], self.n_folds + 1) for it in pieces)
+            for fold, training in enumerate(accumulate(grams[:-1]), 1):
+                yield fold, store, training, grams[fold]
+
     def _own_solver(self, candidate: int, store: str, gram: np.ndarray) -> np.ndarray:
         """The inverse of a store's penalised block; zero for the store without an indicator."""
         if store == self.first_store:

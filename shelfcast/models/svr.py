@@ -3,24 +3,27 @@
 The objective is the usual one: half the squared weight norm plus ``c`` times the errors beyond
 ``epsilon``, with a free intercept. Two approximations make it distribute. The function is
 sought in the span of a few hundred landmarks, and the corners of the loss are slightly
-smoothed so that it can be minimised in the primal (Chapelle, 2007). Every row still enters the
-loss, but results are close to an exact solver's rather than equal.
+smoothed so that it can be minimised in the primal (Chapelle, 2007). Every row enters the loss and
+every store has weights of its own, but results are close to an exact solver's rather than equal.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from typing import Any, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import percent_where
 from shelfcast.models.encoding import STORE, TARGET, Encoding
-from shelfcast.models.kernels import Kernel, Landmarks, scale_gamma
+from shelfcast.models.fitted import FittedModel, Predictor
+from shelfcast.models.kernels import Kernel, Landmarks, scale_gammas
 from shelfcast.models.partials import spread
-from shelfcast.models.svr_training import Fit, Objective, train
+from shelfcast.models.svr_training import Objective, Trainer
 from shelfcast.operators.splits import N_FOLDS
+from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 
@@ -28,6 +31,9 @@ from shelfcast.sources.schemas import PANEL_KEY
 FIT_LANDMARKS, TUNING_LANDMARKS = 768, 256
 _FIT_TOLERANCE, _TUNING_TOLERANCE = 1e-5, 2e-4
 
+# A row costs hundreds of kernel values, so few rows fill a task, and fewer the processor's cache.
+_MIN_TASK_ROWS, _CHUNK_ROWS = 1_000, 256
+
 
 @dataclass(frozen=True)
 class SvrSpec:
@@ -54,31 +60,53 @@ class SvrSpec:
 
 
 @dataclass(frozen=True)
-class SvrModel:
-    """An intercept followed by one coefficient per landmark."""
+class SvrModel(FittedModel):
+    """An intercept followed by one coefficient per landmark.
+
+    A store's own weights are a 1, for its indicator, and one coefficient per own landmark.
+    """
 
     encoding: Encoding
     spec: SvrSpec
     kernel: Kernel
     landmarks: Landmarks
     coefficients: np.ndarray
+    store_weights: DataFrame
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred_log``, predicted one step ahead from each row's actual features."""
-        kernel, landmarks, coefficients = self.kernel, self.landmarks, self.coefficients
+    @property
+    def n_own_weights(self) -> int:
+        return 1 + self.landmarks.n_own
 
-        @F.arrow_udf("double")
-        def predict_log_units(vectors: pa.Array, stores: pa.Array) -> pa.Array:
-            batch = pa.record_batch({"vector": vectors, "known_store": stores})
-            parts = [
-                np.einsum("nm,m->n", kernel(*geometry), coefficients[1:])
-                for _, geometry in landmarks.compare_chunks([batch])
-            ]
-            return pa.array(coefficients[0] + np.concatenate(parts))
+    def predictor(self) -> Predictor:
+        kernel, landmarks, coefficients = self.kernel, self.landmarks, self.coefficients
 
-        prediction = predict_log_units(self.encoding.vector(), "known_store")
-        scored = self.encoding.with_known_store(rows).withColumn("pred_log", prediction)
-        return scored.drop("known_store")
+        def predict(vectors: np.ndarray, own_weights: np.ndarray) -> np.ndarray:
+            result = np.full(len(vectors), coefficients[0])
+            for start in range(0, len(vectors), _CHUNK_ROWS):
+                rows = slice(start, start + _CHUNK_ROWS)
+                geometry = landmarks.compare(vectors[rows], repeatable=True)
+                shared = kernel.shared(geometry, own_weights[rows, :1])
+                own = kernel.own(geometry.head(None, landmarks.n_own))
+                result[rows] += np.einsum("nm,m->n", shared, coefficients[1:])
+                result[rows] += np.einsum("nm,nm->n", own, own_weights[rows, 1:])
+            return result
+
+        return predict
+
+    def state(self) -> dict[str, Any]:
+        return {
+            "spec": asdict(self.spec),
+            "kernel": asdict(self.kernel),
+            "landmarks": self.landmarks.vectors.tolist(),
+            "n_own": self.landmarks.n_own,
+            "coefficients": self.coefficients.tolist(),
+        }
+
+    @classmethod
+    def from_state(cls, state: dict, encoding: Encoding, store_weights: DataFrame) -> Self:
+        settings = SvrSpec(**state["spec"]), Kernel(**state["kernel"])
+        landmarks = Landmarks(np.array(state["landmarks"]), state["n_own"])
+        return cls(encoding, *settings, landmarks, np.array(state["coefficients"]), store_weights)
 
     def is_support(self) -> Column:
         """Whether a scored training row lies on or outside the tube, and so shapes the fit."""
@@ -98,11 +126,14 @@ def fit_svr(
     rows: DataFrame, encoding: Encoding, specs: Sequence[SvrSpec], n_landmarks: int = FIT_LANDMARKS
 ) -> list[SvrModel]:
     """Fit one model per spec on the rows that the encoding was fitted on."""
-    one_block = rows.withColumn("block", F.lit(0))
-    landmarks, fits = _train(one_block, 1, encoding, specs, n_landmarks, _FIT_TOLERANCE)
+    with _prepared(rows.withColumn("block", F.lit(0)), 1, encoding, specs, n_landmarks) as prepared:
+        trainer, objectives = prepared
+        fits = trainer.train(objectives, _FIT_TOLERANCE)
+        solved = materialize(trainer.store_weights(fits), "store-weights")
+    own = [solved.selectExpr(STORE, f"weights[{n}] AS own_weights") for n in range(len(fits))]
     return [
-        SvrModel(encoding, spec, fit.objective.kernel, landmarks, fit.best)
-        for spec, fit in zip(specs, fits)
+        SvrModel(encoding, spec, fit.objective.kernel, trainer.landmarks, fit.best, weights)
+        for spec, fit, weights in zip(specs, fits, own)
     ]
 
 
@@ -115,32 +146,30 @@ def validate_svr(
 ) -> np.ndarray:
     """The validation RMSE of every spec (row) in every fold (column) of rows with a ``block``.
 
-    Like the encoding, the landmarks and a ``"scale"`` gamma are fixed once for all folds.
+    Like the encoding, the landmarks are fixed once. A ``"scale"`` gamma is each fold's own.
     """
-    _, fits = _train(blocked, n_folds + 1, encoding, specs, n_landmarks, _TUNING_TOLERANCE)
+    with _prepared(blocked, n_folds, encoding, specs, n_landmarks) as (trainer, objectives):
+        fits = trainer.train(objectives, _TUNING_TOLERANCE)
     return np.array([fit.validation_rmse for fit in fits]).reshape(len(specs), n_folds)
 
 
-def _train(
-    blocked: DataFrame,
-    n_blocks: int,
-    encoding: Encoding,
-    specs: Sequence[SvrSpec],
-    n_landmarks: int,
-    tolerance: float,
-) -> tuple[Landmarks, list[Fit]]:
-    store = F.nullif(F.col(STORE), F.lit(encoding.first_store)).alias("known_store")
-    encoded = blocked.select(*PANEL_KEY, "block", store, TARGET, encoding.vector().alias("vector"))
-    landmarks, scale = run_together(
+@contextmanager
+def _prepared(
+    blocked: DataFrame, n_folds: int, encoding: Encoding, specs: Sequence[SvrSpec], n_landmarks: int
+) -> Iterator[tuple[Trainer, list[Objective]]]:
+    """A trainer whose rows stay cached meanwhile, and every spec's objective in every fold."""
+    has_indicator = (F.col(STORE) != encoding.first_store).cast("double").alias("has_indicator")
+    vector = encoding.vector().alias("vector")
+    encoded = blocked.select(*PANEL_KEY, "block", has_indicator, TARGET, vector)
+    landmarks, scales = run_together(
         blocked.sparkSession,
         lambda: Landmarks.pick(encoded, n_landmarks),
-        lambda: scale_gamma(encoded, encoding.n_features),
+        lambda: scale_gammas(encoded, encoding.n_features, n_folds),
     )
-    folds = range(1, max(n_blocks, 2))
-    objectives = [spec.objective(scale, fold) for spec in specs for fold in folds]
-    rows, n_tasks = spread(encoded, encoding.n_rows, F.struct(*PANEL_KEY), F.col("block"), n_blocks)
-    rows = rows.sortWithinPartitions(*PANEL_KEY).drop(*PANEL_KEY).persist()
+    objectives = [spec.objective(scale, fold) for spec in specs for fold, scale in scales.items()]
+    rows, n_tasks = spread(encoded, encoding.n_rows, F.col(STORE), _MIN_TASK_ROWS)
+    rows = rows.sortWithinPartitions(STORE, "block", *PANEL_KEY).persist()
     try:
-        return landmarks, train(rows, n_tasks, landmarks, objectives, tolerance)
+        yield Trainer(rows, n_tasks, encoding.n_stores, landmarks), objectives
     finally:
         rows.unpersist()

@@ -1,15 +1,19 @@
 """Minimise the support vector objective over distributed rows, for many fits at once.
 
+The search runs over the shared weights only. At each of its points, every store solves for its own
+weights where its rows lie, and adds its loss and gradient at that optimum. So nothing outside the
+tasks grows with the number of stores, and a task holds one store: its departments times its weeks.
+
 A first pass fits kernel ridge regression, which gives each fit a starting point and a
-preconditioner. Every later pass returns the loss and gradient of all unfinished fits. Rows carry
-a ``block``; a fit for fold ``k`` trains on the blocks below ``k`` and validates on block ``k``.
+preconditioner. Every later pass serves all unfinished fits. Rows carry a ``block``; a fit for fold
+``k`` trains on the blocks below ``k`` and validates on block ``k``.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,16 +21,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.models.encoding import TARGET
-from shelfcast.models.kernels import Kernel, Landmarks
-from shelfcast.models.partials import Sums, sum_over_tasks, symmetric, upper_triangle
+from shelfcast.errors import NotConvergedError
+from shelfcast.models.encoding import STORE, TARGET
+from shelfcast.models.kernels import Bases, Kernel, Landmarks
+from shelfcast.models.partials import (
+    Sums,
+    as_matrix,
+    store_runs,
+    sum_over_tasks,
+    symmetric,
+    upper_triangle,
+)
 from shelfcast.models.quasi_newton import minimize
+from shelfcast.models.tube_loss import average_curvature, fit_own_weights, tube_loss
 
 logger = logging.getLogger(__name__)
 
-# Half the width, in log units, over which each corner of the loss is smoothed.
-_SMOOTHING = 0.02
-_MAX_PASSES = 100
+_MAX_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -42,30 +53,31 @@ class Objective:
 class Fit:
     """The search for one objective, with the ``best`` coefficients that it has seen.
 
-    A point of the search is the intercept followed by the weights of the basis features.
+    A point of the search is the intercept followed by the weights of the shared basis features.
     """
 
     def __init__(self, objective: Objective, start: _KernelRidge, tolerance: float):
         weight = objective.c * start.curvature
-        self.objective = objective
-        self._basis = start.basis
+        self.objective, self.bases = objective, start.bases
         self._search = minimize(start.point(weight), partial(start.solve, weight), tolerance)
         self._point = next(self._search)
         self._best_value = np.inf
+        self.finished = False
         self.best = self.coefficients()
         self.validation_rmse = np.nan
-        self.finished = False
 
     def coefficients(self) -> np.ndarray:
-        """The point to evaluate next, as an intercept and one coefficient per landmark."""
-        return np.concatenate([self._point[:1], self._basis @ self._point[1:]])
+        """The intercept and one coefficient per landmark: those to try next, or the final ones."""
+        if self.finished:
+            return self.best
+        return np.concatenate([self._point[:1], self.bases.shared @ self._point[1:]])
 
     def accept(self, sums: np.ndarray) -> None:
         """Take one pass's sums at the current point, and move on to the next point."""
-        (n_validation, squared_error, loss, intercept_pull), pull = sums[:4], sums[4:]
+        (n_validation, squared_error, stores_value, intercept_pull), pull = sums[:4], sums[4:]
         weights, c = self._point[1:], self.objective.c
-        value = weights @ weights / 2 + c * loss
-        gradient = np.concatenate([[-c * intercept_pull], weights - c * pull @ self._basis])
+        value = weights @ weights / 2 + stores_value
+        gradient = np.concatenate([[-c * intercept_pull], weights - c * pull @ self.bases.shared])
         if value < self._best_value:
             self.best, self._best_value = self.coefficients(), value
             self.validation_rmse = np.sqrt(squared_error / max(n_validation, 1))
@@ -75,116 +87,177 @@ class Fit:
             self.finished = True
 
 
-def train(
-    rows: DataFrame,
-    n_tasks: int,
-    landmarks: Landmarks,
-    objectives: Sequence[Objective],
-    tolerance: float,
-) -> list[Fit]:
-    """Run every objective's search on rows that are partitioned so that no task mixes blocks."""
-    starts = _ridge_starts(rows, n_tasks, landmarks, objectives)
-    fits = [Fit(each, starts[each.kernel, each.fold], tolerance) for each in objectives]
-    unfinished = fits
-    for n_passes in range(1, _MAX_PASSES + 1):
-        _advance(unfinished, rows, n_tasks, landmarks)
-        unfinished = [fit for fit in unfinished if not fit.finished]
-        if not unfinished:
-            logger.info("%d fit(s) converged in %d passes", len(fits), n_passes)
-            break
-    else:
-        logger.warning("%d of %d fits stopped before they converged", len(unfinished), len(fits))
-    return fits
+@dataclass(frozen=True)
+class Trainer:
+    """Encoded rows, partitioned and sorted by store, with the landmarks that fits on them share."""
+
+    rows: DataFrame
+    n_tasks: int
+    n_stores: int
+    landmarks: Landmarks
+
+    def train(self, objectives: Sequence[Objective], tolerance: float) -> list[Fit]:
+        """Run every objective's search to its end. One that does not end is an error."""
+        starts = self._ridge_starts(objectives)
+        unfinished = fits = [Fit(it, starts[it.kernel, it.fold], tolerance) for it in objectives]
+        for n_passes in range(1, _MAX_PASSES + 1):
+            self._advance(unfinished)
+            unfinished = [fit for fit in unfinished if not fit.finished]
+            if not unfinished:
+                logger.info("%d fit(s) converged in %d passes", len(fits), n_passes)
+                return fits
+        raise NotConvergedError(
+            f"{len(unfinished)} of {len(fits)} kernel fits did not converge in {_MAX_PASSES} passes"
+        )
+
+    def store_weights(self, fits: Sequence[Fit]) -> DataFrame:
+        """Per store with an indicator, each fit's ``weights``: 1, then one per own landmark."""
+        landmarks, probes = self.landmarks, [_Probe.of([fit]) for fit in fits]
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for store in _stores(batches, landmarks):
+                if store.has_indicator:
+                    own = [probe.own_basis @ probe.solve(store)[0][0] for probe in probes]
+                    weights = [np.insert(each, 0, 1.0) for each in own]
+                    yield pa.record_batch({STORE: [store.name], "weights": [weights]})
+
+        return self.rows.mapInArrow(solve, f"{STORE} string, weights array<array<double>>")
+
+    def _ridge_starts(self, objectives: Sequence[Objective]) -> Mapping[tuple, _KernelRidge]:
+        landmarks, own_scale = self.landmarks, self.n_stores**-0.5
+        cases = list(dict.fromkeys((each.kernel, each.fold) for each in objectives))
+        bases = {kernel: landmarks.bases(kernel) for kernel in dict(cases)}
+
+        def cross_products(batches: Iterator[pa.RecordBatch]) -> Sums:
+            sums = defaultdict(float)
+            for store in _stores(batches, landmarks):
+                for n, (kernel, fold) in reversed(list(enumerate(cases))):
+                    n_rows = store.rows_before(fold)
+                    shared, own = map(np.matmul, store.values(kernel, n_rows), bases[kernel])
+                    lead = [store.target[:n_rows], np.ones(n_rows)]
+                    columns = np.column_stack([*lead, shared, own_scale * own])
+                    sums[n, 0] += columns.T @ columns
+            return {key: upper_triangle(gram) for key, gram in sums.items()}
+
+        grams = sum_over_tasks(self.rows, self.n_tasks, cross_products, lambda _, total: total)
+        return {
+            case: _KernelRidge(bases[case[0]], symmetric(grams[n, 0]))
+            for n, case in enumerate(cases)
+        }
+
+    def _advance(self, fits: list[Fit]) -> None:
+        """Evaluate every fit's current point in one pass; fits of one kernel share its values."""
+        groups = defaultdict(list)
+        for fit in sorted(fits, key=lambda fit: (repr(fit.objective.kernel), -fit.objective.fold)):
+            groups[fit.objective.kernel, fit.objective.fold].append(fit)
+        landmarks, probes = self.landmarks, [_Probe.of(group) for group in groups.values()]
+
+        def evaluate(batches: Iterator[pa.RecordBatch]) -> Sums:
+            sums = defaultdict(float)
+            for store in _stores(batches, landmarks):
+                for n, probe in enumerate(probes):
+                    sums[n, 0] += probe.sums(store)
+            return sums
+
+        totals = sum_over_tasks(self.rows, self.n_tasks, evaluate)
+        for n, group in enumerate(groups.values()):
+            for fit, sums in zip(group, totals[n, 0].reshape(len(group), -1)):
+                fit.accept(sums)
 
 
 class _KernelRidge:
-    """Squared-error fits, from the cross products of target, constant and basis features."""
+    """Squared-error fits, from the cross products of target, constant, shared and own features.
+
+    All stores take the same own weights here, which is enough to tell how much of a change in the
+    shared weights they absorb.
+    """
 
-    def __init__(self, basis: np.ndarray, gram: np.ndarray):
-        self.basis = basis
+    def __init__(self, bases: Bases, gram: np.ndarray):
+        self.bases = bases
         self._mean = gram[0, 1] / gram[1, 1]
-        self._pull = gram[1:, 0] - self._mean * gram[1:, 1]
-        self._values, self._vectors = np.linalg.eigh(gram[1:, 1:])
-        to_residual = np.concatenate([[1.0], -self.point(1.0)])
-        rmse = np.sqrt(max(to_residual @ gram @ to_residual, 0) / gram[1, 1])
-        # On average the tube loss curves by twice the residuals' density: about 0.8 / RMSE.
-        self.curvature = 0.8 / max(rmse, _SMOOTHING)
+        values, vectors = np.linalg.eigh(gram[1:, 1:])
+        self._values, self._vectors = values.clip(0), vectors[: 1 + bases.shared.shape[1]]
+        self._pull = (gram[1:, 0] - self._mean * gram[1:, 1]) @ vectors
+        fitted = self._pull / (1 + self._values)
+        explained = fitted @ (2 * self._pull - self._values * fitted)
+        squared_error = max(gram[0, 0] - self._mean * gram[0, 1] - explained, 0)
+        self.curvature = average_curvature(np.sqrt(squared_error / gram[1, 1]))
 
     def solve(self, weight: float, vector: np.ndarray) -> np.ndarray:
         """Multiply by the inverse Hessian of the fit whose errors have a given weight."""
-        return self._vectors @ (vector @ self._vectors / (1 + weight * self._values.clip(0)))
+        return self._vectors @ (vector @ self._vectors / (1 + weight * self._values))
 
     def point(self, weight: float) -> np.ndarray:
         """The solution of that fit."""
-        point = self.solve(weight, weight * self._pull)
+        point = self._vectors @ (weight * self._pull / (1 + weight * self._values))
         point[0] += self._mean
         return point
 
 
-def _ridge_starts(
-    rows: DataFrame, n_tasks: int, landmarks: Landmarks, objectives: Sequence[Objective]
-) -> dict[tuple[Kernel, int], _KernelRidge]:
-    kernels = list(dict.fromkeys(each.kernel for each in objectives))
-    bases = [landmarks.basis(kernel) for kernel in kernels]
-
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Sums:
-        sums = defaultdict(float)
-        for chunk, geometry in landmarks.compare_chunks(batches):
-            lead = [chunk[TARGET].to_numpy(), np.ones(chunk.num_rows)]
-            for n, (kernel, basis) in enumerate(zip(kernels, bases)):
-                columns = np.column_stack([*lead, kernel(*geometry) @ basis])
-                sums[n, chunk["block"][0].as_py()] += columns.T @ columns
-        return sums
-
-    grams = sum_over_tasks(rows, n_tasks, cross_products, lambda _, gram: upper_triangle(gram))
-    starts = {}
-    for kernel, fold in {(each.kernel, each.fold) for each in objectives}:
-        n = kernels.index(kernel)
-        gram = sum(grams[n, block] for block in range(fold))
-        starts[kernel, fold] = _KernelRidge(bases[n], symmetric(gram))
-    return starts
-
-
-def _advance(fits: list[Fit], rows: DataFrame, n_tasks: int, landmarks: Landmarks) -> None:
-    """Evaluate every fit's current point in one pass; fits of one kernel share its values."""
-    by_kernel = defaultdict(list)
-    for fit in fits:
-        by_kernel[fit.objective.kernel].append(fit)
-    requests = [
-        (
-            kernel,
-            np.column_stack([fit.coefficients() for fit in group]),
-            np.array([fit.objective.epsilon for fit in group]),
-            np.array([fit.objective.fold for fit in group]),
+class _Store:
+    """The rows of one store, sorted by block, and the values of the kernel last asked for."""
+
+    def __init__(self, name: str, rows: pa.RecordBatch, landmarks: Landmarks):
+        self.name, self.has_indicator = name, rows["has_indicator"][0].as_py()
+        self.target, self._blocks = rows[TARGET].to_numpy(), rows["block"].to_numpy()
+        self._geometry, self._n_own = landmarks.compare(as_matrix(rows["vector"])), landmarks.n_own
+        self._kernel = self._shared = self._own = None
+
+    def rows_before(self, block: int) -> int:
+        return int(np.searchsorted(self._blocks, block))
+
+    def values(self, kernel: Kernel, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shared and the own kernel between the first rows and their landmarks."""
+        if kernel != self._kernel or n_rows > len(self._shared):
+            self._kernel = kernel
+            self._shared = kernel.shared(self._geometry.head(n_rows), self.has_indicator)
+            self._own = self.has_indicator * kernel.own(self._geometry.head(n_rows, self._n_own))
+        return self._shared[:n_rows], self._own[:n_rows]
+
+
+def _stores(batches: Iterator[pa.RecordBatch], landmarks: Landmarks) -> Iterator[_Store]:
+    for name, pieces in store_runs(batches):
+        (rows,) = pa.Table.from_batches(pieces).combine_chunks().to_batches()
+        yield _Store(name, rows, landmarks)
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """The current points of some fits of one kernel and fold, one per row, as tasks need them."""
+
+    kernel: Kernel
+    fold: int
+    own_basis: np.ndarray
+    coefficients: np.ndarray
+    cs: np.ndarray
+    epsilons: np.ndarray
+
+    @staticmethod
+    def of(fits: Sequence) -> _Probe:
+        first, coefficients = fits[0].objective, np.array([fit.coefficients() for fit in fits])
+        cs, epsilons = np.array([(fit.objective.c, fit.objective.epsilon) for fit in fits]).T
+        return _Probe(first.kernel, first.fold, fits[0].bases.own, coefficients, cs, epsilons)
+
+    def solve(self, store: _Store) -> tuple[np.ndarray, np.ndarray]:
+        """A store's best own weights, and its residuals on the training and validation rows."""
+        n_train, n_used = store.rows_before(self.fold), store.rows_before(self.fold + 1)
+        shared, own = store.values(self.kernel, n_used)
+        fitted = self.coefficients[:, :1] + self.coefficients[:, 1:] @ shared.T
+        rest, features = store.target[:n_used] - fitted, own @ self.own_basis
+        weights = fit_own_weights(features[:n_train], rest[:, :n_train], self.cs, self.epsilons)
+        return weights, rest - weights @ features.T
+
+    def sums(self, store: _Store) -> np.ndarray:
+        """A store's share of what :meth:`Fit.accept` takes."""
+        weights, residuals = self.solve(store)
+        training, validation = np.hsplit(residuals, [store.rows_before(self.fold)])
+        loss, slope = tube_loss(training, self.epsilons)
+        return np.column_stack(
+            [
+                np.full(len(weights), validation.shape[1]),
+                np.square(validation).sum(axis=1),
+                np.square(weights).sum(axis=1) / 2 + self.cs * loss.sum(axis=1),
+                slope.sum(axis=1),
+                slope @ store.values(self.kernel, training.shape[1])[0],
+            ]
         )
-        for kernel, group in by_kernel.items()
-    ]
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Sums:
-        sums = defaultdict(float)
-        for chunk, geometry in landmarks.compare_chunks(batches):
-            block, target = chunk["block"][0].as_py(), chunk[TARGET].to_numpy()[:, None]
-            for n, (kernel, coefficients, epsilons, folds) in enumerate(requests):
-                values = kernel(*geometry)
-                residuals = target - coefficients[0] - values @ coefficients[1:]
-                loss, slope = _tube_loss(residuals, epsilons)
-                validation = [np.full(len(folds), len(target)), (residuals**2).sum(axis=0)]
-                training = np.vstack([loss.sum(axis=0), slope.sum(axis=0), values.T @ slope])
-                sums[n, 0] += np.vstack([(block == folds) * validation, (block < folds) * training])
-        return sums
-
-    totals = sum_over_tasks(rows, n_tasks, evaluate)
-    for n, group in enumerate(by_kernel.values()):
-        for fit, sums in zip(group, totals[n, 0].reshape(-1, len(group)).T):
-            fit.accept(sums)
-
-
-def _tube_loss(residuals: np.ndarray, epsilons: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smoothed error beyond each column's epsilon, and its derivative in the residual."""
-    loss = slope = 0.0
-    for sign in (1, -1):
-        excess = sign * residuals - epsilons + _SMOOTHING
-        ramp = np.clip(excess / (2 * _SMOOTHING), 0, 1)
-        loss = loss + ramp * (excess - _SMOOTHING * ramp)
-        slope = slope + sign * ramp
-    return loss, slope

@@ -78,21 +78,40 @@ class Terms:
 
 def expand_terms(rows: DataFrame, encoding: Encoding, terms: Terms) -> DataFrame:
     """Repeat each fitted row for every term that is not zero in it: ``term_no`` and ``value``."""
+    return _expand(rows.withColumn("vector", encoding.vector()), encoding, terms)
+
+
+def occurring_terms(rows: DataFrame, encoding: Encoding, terms: Terms) -> DataFrame:
+    """The name of every ``term`` that is not zero in some fitted row.
+
+    That depends only on which features are zero, so a store's few distinct patterns are expanded
+    rather than its rows.
+    """
+    pattern = F.transform(encoding.vector(), lambda value: (value != 0).cast("tinyint"))
+    patterns = rows.select(STORE, pattern.alias("vector")).distinct()
+    found = _expand(patterns, encoding, terms).select("term_no", _owner(terms)).distinct()
+    return found.select(terms.full_name().alias("term"))
+
+
+def _expand(vectors: DataFrame, encoding: Encoding, terms: Terms) -> DataFrame:
     is_shared = F.col("term_no") < len(terms.shared)
     term_nos = literal_array(range(1, len(terms.shared) + len(terms.own)), "int")
     left, right = (F.col("vector")[terms.attribute(side, "int")] for side in ("left", "right"))
     return (
-        rows.withColumn("vector", encoding.vector())
-        .withColumn("term_no", F.explode(term_nos))
+        vectors.withColumn("term_no", F.explode(term_nos))
         .withColumn("value", left * right)
         .where((F.col("value") != 0) & (is_shared | (F.col(STORE) != encoding.first_store)))
         .drop("vector")
     )
 
 
+def _owner(terms: Terms) -> Column:
+    """The store of term ``term_no``; null for a shared term."""
+    return F.when(F.col("term_no") >= len(terms.shared), F.col(STORE)).alias(STORE)
+
+
 def term_support(rows: DataFrame, encoding: Encoding, terms: Terms) -> DataFrame:
     """How often each term is not zero in the rows that the encoding was fitted on, and its size."""
-    store = F.when(F.col("term_no") >= len(terms.shared), F.col(STORE)).alias(STORE)
     measures = {
         "n_nonzero": F.count("*"),
         "mean_abs": F.sum(F.abs("value")) / encoding.n_rows,
@@ -101,7 +120,7 @@ def term_support(rows: DataFrame, encoding: Encoding, terms: Terms) -> DataFrame
     kind = terms.attribute("kind", "string")
     return (
         expand_terms(rows, encoding, terms)
-        .groupBy("term_no", store)
+        .groupBy("term_no", _owner(terms))
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(terms.full_name().alias("term"), kind.alias("kind"), *measures)
     )

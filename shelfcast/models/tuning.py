@@ -10,17 +10,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.encoding import Encoding
+from shelfcast.models.fitted import FittedModel
 from shelfcast.models.lasso import LassoSpec, fit_lasso, validate_lasso
-from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.models.ridge import RidgeSpec, fit_ridge, validate_ridge
-from shelfcast.models.svr import SvrModel, SvrSpec, fit_svr, validate_svr
+from shelfcast.models.svr import SvrSpec, fit_svr, validate_svr
 from shelfcast.operators.splits import N_FOLDS
 from shelfcast.runtime.bounded import small_frame
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import as_ddl
 
 Spec = RidgeSpec | LassoSpec | SvrSpec
-Model = PolynomialModel | SvrModel
+Model = FittedModel
 
 _FITTERS = {RidgeSpec: fit_ridge, LassoSpec: fit_lasso, SvrSpec: fit_svr}
 _VALIDATORS = {RidgeSpec: validate_ridge, LassoSpec: validate_lasso, SvrSpec: validate_svr}

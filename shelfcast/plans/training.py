@@ -97,6 +97,16 @@ def score_with_svr(features: DataFrame, spec: SvrSpec) -> DataFrame:
     return scored
 
 
+def support_shares(train: DataFrame, specs: Mapping[str, SvrSpec]) -> DataFrame:
+    """Fit named support vector regressions, and count the rows on or outside each one's tube."""
+    return stack(
+        support_share(model.transform(train).withColumn("is_support", model.is_support())).select(
+            F.lit(name).alias("model_name"), F.lit(model.spec.epsilon).alias("epsilon"), "*"
+        )
+        for name, model in fit_models(train, FeatureEncoder().fit(train), specs).items()
+    )
+
+
 def _winners(searches: Mapping[str, SearchResult]) -> dict[str, Spec]:
     return {model: search.best for model, search in searches.items()}
 

@@ -8,7 +8,7 @@ from shelfcast.models import interpretation
 from shelfcast.models.encoding import FeatureEncoder
 from shelfcast.models.lasso import fit_lasso
 from shelfcast.models.ridge import LEAST_SQUARES, fit_ridge, fit_with_encoding
-from shelfcast.models.terms import term_support
+from shelfcast.models.terms import occurring_terms
 from shelfcast.models.tuning import DEFAULT_SPECS, search_table
 from shelfcast.operators import evaluation
 from shelfcast.operators.distributions import histogram
@@ -124,7 +124,7 @@ def ridge_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = FeatureEncoder().fit(train)
     models = fit_ridge(train, encoding, [DEFAULT_SPECS[name] for name in counts])
     return stack(
-        interpretation.top_terms(model, k, among=term_support(train, encoding, model.terms)).select(
+        interpretation.top_terms(model, k, occurring_terms(train, encoding, model.terms)).select(
             F.lit(name).alias("model_name"), "term", "place", "coefficient"
         )
         for (name, k), model in zip(counts.items(), models)
@@ -153,6 +153,15 @@ def svr_poly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_with_svr(stored_features(spark, data_dir), DEFAULT_SPECS["svr_poly"])
 
 
+@empty_without_history(
+    "model_name string, epsilon double, n_train bigint, n_support bigint, support_pct double"
+)
+def svr_support_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many training rows are support vectors of each kernel model, and their percent."""
+    specs = {name: DEFAULT_SPECS[name] for name in training.KERNEL_MODELS}
+    return training.support_shares(_train(spark, data_dir), specs)
+
+
 @empty_without_history(
     f"model_name string, candidate int, place int, {_KERNEL_SETTINGS}, {_CV_ERRORS}"
 )

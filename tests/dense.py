@@ -169,3 +169,28 @@ class ExactSvr:
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         return self._kernel(self.design.matrix(rows)) @ self.duals + self.intercept
+
+
+class DualDescentSvr(ExactSvr):
+    """The same fit for thousands of rows, by coordinate descent on an augmented Lagrangian."""
+
+    def __init__(self, design: Design, rows: pd.DataFrame, spec):
+        self.design, self.spec, self.x = design, spec, design.matrix(rows)
+        self.gamma = 1 / (self.x.shape[1] * self.x.var()) if spec.gamma == "scale" else spec.gamma
+        gram, rng = self._kernel(self.x), np.random.default_rng(0)
+        # Duals that sum to 0 see only the centred kernel, on which the descent is far quicker.
+        means = gram.mean(axis=0)
+        rho = 0.1 * (gram.diagonal().mean() - means.mean())
+        gram += (means.mean() + rho - means)[:, None] - means
+        offset, self.duals = rows[TARGET].mean(), np.zeros(len(rows))
+        residuals = rows[TARGET].to_numpy() - offset
+        for _ in range(60):
+            for n in rng.permutation(len(rows)).tolist():
+                dual, curvature = self.duals.item(n), gram.item(n, n)
+                pull = residuals.item(n) + curvature * dual
+                shrunk = (max(pull - spec.epsilon, 0) + min(pull + spec.epsilon, 0)) / curvature
+                if change := min(max(shrunk, -spec.c), spec.c) - dual:
+                    self.duals[n] += change
+                    residuals -= change * gram[n]
+            offset, residuals = offset + rho * self.duals.sum(), residuals - rho * self.duals.sum()
+        self.intercept = offset - means @ self.duals

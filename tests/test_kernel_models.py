@@ -1,14 +1,17 @@
 """The landmark fits come close to support vector regression on the full kernel matrix."""
 
+from datetime import date, timedelta
+
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import pytest
 
-from shelfcast.models.encoding import TARGET, FeatureEncoder
-from shelfcast.models.kernels import Landmarks
+from shelfcast.errors import NotConvergedError
+from shelfcast.models.encoding import NUMERIC_FEATURES, TARGET, FeatureEncoder
+from shelfcast.models.kernels import Kernel, Landmarks, scale_gammas
 from shelfcast.models.quasi_newton import minimize
 from shelfcast.models.svr import SvrSpec, fit_svr, validate_svr
-from shelfcast.models.tuning import DEFAULT_SPECS, GRIDS, spec_from
+from shelfcast.models.tuning import DEFAULT_SPECS, GRIDS, fit_models, spec_from
 from shelfcast.operators.splits import with_week_blocks
 from shelfcast.plans.training import KERNEL_MODELS, run_kernels
 from shelfcast.queries import regression
@@ -40,14 +43,21 @@ def test_with_every_row_a_landmark_the_fit_is_nearly_exact(spark, chain_features
         assert dense.rmse(predictions(spark, model, holdout) - exact.predict(holdout)) < 0.02
 
 
+@pytest.fixture(scope="module")
+def support_shares(spark, chain_dir) -> dict[str, tuple]:
+    return {row[0]: row[1:] for row in regression.svr_support_share(spark, chain_dir).collect()}
+
+
 @pytest.mark.parametrize("name", KERNEL_MODELS)
-def test_scores_and_support_vectors(spark, chain_dir, chain_features, name):
+def test_scores_and_support_vectors(spark, chain_dir, chain_features, support_shares, name):
     scores = getattr(regression, f"{name}_scores")(spark, chain_dir).toPandas()
     train, holdout = dense.split(scores.assign(error=scores[TARGET] - scores.pred_log))
     assert len(scores) == len(chain_features)
     assert dense.rmse(holdout.error) <= allowed_error(chain_features, DEFAULT_SPECS[name])
     assert list(train.is_support) == list(train.error.abs() >= DEFAULT_SPECS[name].epsilon)
     assert holdout.is_support.isna().all()
+    counts = len(train), train.is_support.sum(), 100 * train.is_support.mean()
+    assert support_shares[name] == pytest.approx((DEFAULT_SPECS[name].epsilon, *counts))
 
 
 def test_rows_that_are_not_landmarks_count_and_their_order_does_not(spark, chain_features):
@@ -98,19 +108,79 @@ def test_run_keeps_the_best_ranked_settings(spark, tmp_path, chain_dir, chain_fe
     assert stores.predictions.read().count() == 2 * n_holdout
 
 
-def test_a_target_inside_the_tube_ends_the_search_at_once(spark, chain_features, caplog):
+def test_a_target_inside_the_tube_ends_the_search_at_once(spark, chain_features, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.svr_training._MAX_PASSES", 1)
     train = dense.split(chain_features)[0].assign(**{TARGET: 2.4})
     rows = spark.createDataFrame(train)
     (model,) = fit_svr(rows, FeatureEncoder().fit(rows), [DEFAULT_SPECS["svr_rbf"]], 20)
     np.testing.assert_allclose(predictions(spark, model, train), 2.4)
-    assert "before they converged" not in caplog.text
 
 
-def test_store_indicators_enter_the_geometry_without_being_built():
-    landmarks = Landmarks(np.array([[1.0, 2.0], [1.0, 0.0], [1.0, 1.0]]), ["a", None, "a"])
-    dots, distances = landmarks.compare(pa.array([[1.0, 3.0]] * 3), pa.array(["a", "b", None]))
-    assert dots.tolist() == [[7, 0, 4], [6, 0, 3], [6, 0, 3]]
-    assert distances.tolist() == [[1, 10, 4], [3, 10, 6], [2, 9, 5]]
+@pytest.mark.parametrize(
+    ("name", "limit"), [("svr_rbf", "svr_training._MAX_PASSES"), ("lasso", "lasso._MAX_ITERATIONS")]
+)
+def test_a_fit_that_does_not_converge_is_an_error(spark, chain_features, monkeypatch, name, limit):
+    monkeypatch.setattr(f"shelfcast.models.{limit}", 1)
+    rows = spark.createDataFrame(chain_features)
+    with pytest.raises(NotConvergedError):
+        fit_models(rows, FeatureEncoder().fit(rows), {name: DEFAULT_SPECS[name]})
+
+
+def planted_features(n_stores: int, n_train_weeks: int) -> pd.DataFrame:
+    """Made-up rows whose target has a store effect that no feature reveals."""
+    rng = np.random.default_rng(0)
+    store, week = np.indices([n_stores, n_train_weeks + 8]).reshape(2, -1)
+    rows = pd.DataFrame({name: rng.normal(size=len(store)) for name in NUMERIC_FEATURES})
+    effect, noise = rng.normal(0, 0.4, n_stores)[store], rng.normal(0, 0.19, len(store))
+    rows[TARGET] = 4 + 0.5 * rows.log_unit_sales_lag1 + effect + noise
+    return rows.assign(
+        unit_sales=np.expm1(rows[TARGET]).round().astype(int),
+        dept_id="D",
+        store_id=[f"S{number:04d}" for number in store],
+        state_id="CA",
+        week_start=[date(2014, 1, 7) + timedelta(weeks=int(number)) for number in week],
+        split=np.where(week < n_train_weeks, "train", "holdout"),
+    )
+
+
+def test_each_of_hundreds_of_stores_gets_its_effect(spark):
+    train, holdout = dense.split(planted_features(400, 20))
+    rows, specs = spark.createDataFrame(train), [DEFAULT_SPECS[name] for name in KERNEL_MODELS]
+    encoding, design = FeatureEncoder().fit(rows), dense.Design(train)
+    for model in fit_svr(rows, encoding, specs):
+        exact = dense.DualDescentSvr(design, train, model.spec).predict(holdout)
+        error = dense.rmse(holdout[TARGET] - predictions(spark, model, holdout))
+        assert error <= 1.1 * dense.rmse(holdout[TARGET] - exact)
+        assert model.store_weights.where("own_weights[1] != 0").count() == 399
+    assert validate_svr(with_week_blocks(rows), encoding, specs[:1])[0, -1] < 0.24
+
+
+def test_tuning_sees_only_the_last_eighty_weeks(spark, tmp_path, monkeypatch):
+    for name in KERNEL_MODELS:
+        monkeypatch.setitem(GRIDS, name, [DEFAULT_SPECS[name]])
+    features = planted_features(4, 100)
+    features.loc[features.week_start < date(2014, 1, 7) + timedelta(weeks=20), TARGET] += 3
+    stores = ModelStores.at(spark, str(tmp_path))
+    for row in run_kernels(spark.createDataFrame(features), stores).collect():
+        assert (row.n_tune, row.n_train, row.n_holdout) == (320, 400, 32)
+        assert row.cv_rmse_log < 0.6
+
+
+def test_a_scale_gamma_comes_from_a_folds_training_rows(frame):
+    rows = [(0, 0.0, [1.0, 2.0]), (1, 1.0, [1.0, 5.0]), (2, 1.0, [1.0, 100.0])]
+    encoded = frame("block int, has_indicator double, vector array<double>", rows)
+    expected = {1: 1 / (2 * np.var([2, 0])), 2: 1 / (2 * np.var([2, 0, 5, 1]))}
+    assert scale_gammas(encoded, n_features=2, n_folds=2) == pytest.approx(expected)
+
+
+def test_store_indicators_enter_the_kernels_without_being_built():
+    geometry = Landmarks(np.array([[1.0, 2.0], [1.0, 0.0]]), 2).compare(np.array([[1.0, 3.0]]))
+    radial, square = Kernel("rbf", 1.0), Kernel("poly", 1.0, 2, 0.0)
+    np.testing.assert_allclose(radial.shared(geometry), np.exp([[-1, -9]]))
+    np.testing.assert_allclose(radial.shared(geometry, has_indicator=1), np.exp([[-2, -10]]))
+    np.testing.assert_allclose(radial.own(geometry), np.exp([[-1, -9]]) - np.exp([[-3, -11]]))
+    assert square.shared(geometry).tolist() == [[36, 0]]
+    assert square.own(geometry).tolist() == [[13, 1]]
 
 
 def test_the_minimiser_solves_a_badly_scaled_problem():
