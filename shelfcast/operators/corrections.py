@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.calendar import MAX_CALENDAR_DAYS, Calendar
-from shelfcast.operators.panel import RetailData, panel_of, with_price_histories
-from shelfcast.operators.sales import WideSales, is_classified
+from shelfcast.operators.panel import RetailData, department_weeks
+from shelfcast.operators.sales import WideSales, is_classified, item_weeks
 from shelfcast.runtime.bounded import collect_bounded
 from shelfcast.sources.schemas import ITEM_KEY
 
@@ -86,9 +86,16 @@ def early_items(data: RetailData, winners: DataFrame) -> DataFrame:
 
 
 def rebuild_weeks(
-    data: RetailData, winners: DataFrame, items: DataFrame, weeks: Collection[date]
+    data: RetailData,
+    winners: DataFrame,
+    items: DataFrame,
+    price_weeks: DataFrame,
+    weeks: Collection[date],
 ) -> DataFrame:
-    """The amended panel rows of some weeks and items. Other weeks' days are not read."""
+    """The amended panel rows of some weeks and items. Other weeks' days and prices are not read."""
     days = {label for label, week in data.calendar.week_of.items() if week in weeks}
-    sold = amended_days(data, winners, days).histories(data.calendar, items)
-    return panel_of(with_price_histories(sold.where(is_classified()), data), data)
+    sold = amended_days(data, winners, days).histories(data.calendar, items).where(is_classified())
+    prices = price_weeks.where(F.col("week_start").isin(list(weeks)))
+    priced = item_weeks(sold, data.calendar).join(prices.hint("merge"), [*ITEM_KEY, "week_start"])
+    priced = priced.withColumn("revenue", F.col("units") * F.col("sell_price"))
+    return data.calendar.with_week_context(department_weeks(priced))

@@ -31,18 +31,17 @@ BAND_DAYS = 400
 class WideSales:
     """One row per item and store. ``cells`` gives the SQL expression of each day label's units.
 
-    A ``columnar`` table is read in bands of days, each by its own scan. No day is read twice,
+    The table is read in bands of days, each by its own scan. No day is read twice,
     rows stay narrow enough for the processor's cache, and one row group keeps several cores busy.
     """
 
     rows: DataFrame
     cells: Mapping[str, str]
-    columnar: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame, columnar: bool = True) -> "WideSales":
+    def of(cls, rows: DataFrame) -> "WideSales":
         """Take every ``d_`` column as the day of that name."""
-        return cls(rows, {label: quoted(label) for label in day_columns(rows.columns)}, columnar)
+        return cls(rows, {label: quoted(label) for label in day_columns(rows.columns)})
 
     def on_days(self, labels: Collection[str]) -> "WideSales":
         """The same rows with only those of their days that are among ``labels``."""
@@ -73,13 +72,17 @@ class WideSales:
             for number, weeks in enumerate(runs)
         ]
         summed = stack(self.rows.select("id", *ITEM_COLUMNS, band.alias("band")) for band in bands)
-        return (
-            _of_items(summed, items)
-            .repartition(*ITEM_KEY)
+        histories = (
+            summed.repartition(*ITEM_KEY)
             .groupBy(*ITEM_COLUMNS, "id")
             .agg(F.flatten(F.sort_array(F.collect_list("band")).units).alias("weekly_units"))
             .drop("id")
         )
+        if items is None:
+            return histories
+        # Only the keys go by item. They meet the weekly sums where these already lie.
+        keys = _of_items(self.rows.select(*ITEM_KEY), items).distinct()
+        return histories.join(keys.hint("merge"), ITEM_KEY).select(histories.columns)
 
     def to_long(self, calendar: Calendar) -> DataFrame:
         """One dated row per item, store and day; zeros, returns and nulls all stay."""
@@ -98,7 +101,7 @@ class WideSales:
     def _in_bands(self, groups: list[list[str]]) -> list[list[list[str]]]:
         """Cut consecutive groups of days into at least one run, of about equally many days."""
         n_days = max(sum(map(len, groups)), 1)
-        bands = [[] for _ in range(math.ceil(n_days / BAND_DAYS) if self.columnar else 1)]
+        bands = [[] for _ in range(math.ceil(n_days / BAND_DAYS))]
         for group, reached in zip(groups, accumulate(map(len, groups))):
             bands[max(reached - 1, 0) * len(bands) // n_days].append(group)
         return bands

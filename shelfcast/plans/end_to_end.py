@@ -2,7 +2,8 @@
 
 Stages hand over through stored tables. Each output records the versions that it was made from,
 and a stage is skipped only if its output is complete and those are still current. A complete
-panel is always kept, since it may hold merged reports; building it anew redoes all the rest.
+panel is always kept, since it may hold merged reports, but a run warns of raw tables that have
+changed since. Building the panel anew redoes all the rest.
 """
 
 import logging
@@ -15,7 +16,7 @@ from shelfcast.models.tuning import FINAL_MODEL, search_table, settings_of
 from shelfcast.operators.splits import training_rows
 from shelfcast.plans.features import store_feature_table
 from shelfcast.plans.forecasting import final_spec, quarantine_scenarios
-from shelfcast.plans.panel import build_panel
+from shelfcast.plans.panel import build_panel, changed_inputs
 from shelfcast.plans.training import tune
 from shelfcast.runtime import filesystem
 from shelfcast.sources.snapshots import SnapshotTable
@@ -39,6 +40,8 @@ class ForecastRun:
         """Bring every stage up to and including ``until`` up to date; return those that ran."""
         steps = [self._build_panel, self._build_features, self._tune, self._forecast]
         ran = []
+        if self.tables["panel"].exists():
+            changed_inputs(self.tables["panel"], self.data_dir)
         for stage, step in zip(STAGES[: STAGES.index(until) + 1], steps):
             table, inputs = self.tables[stage], self._input_versions(stage)
             if table.exists() and table.details().get("made_from", []) == inputs:

@@ -2,19 +2,23 @@
 
 Winning reports accumulate in a ledger beside the panel, and unusable ones in a quarantine. The
 panel records how many ledger batches it reflects, and only the weeks that later batches touch are
-recomputed. So a merge that stopped is made up for by the next one, and merging the same reports
-again changes nothing.
+recomputed and written. So a merge that stopped is made up for by the next one, and merging the same
+reports again changes nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import corrections
 from shelfcast.operators.panel import RetailData
+from shelfcast.operators.prices import PRICE_FEATURES, price_histories, price_weeks
+from shelfcast.plans.inputs import raw_fingerprints
 from shelfcast.plans.panel import inputs_behind
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.changelog import ChangeLog
-from shelfcast.sources.schemas import PANEL_KEY, TABLES, as_ddl
+from shelfcast.sources.schemas import ITEM_KEY, PANEL_KEY, TABLES, as_ddl
 from shelfcast.sources.snapshots import SnapshotTable
 
 _FEED = TABLES["sales_feed"]
@@ -42,9 +46,19 @@ def merge_feed(
     """
     panel, ledger = SnapshotTable(spark, panel_path), report_ledger(spark, panel_path)
     before, details, data = panel.read(), panel.details(), inputs_behind(panel, data_dir)
-    _record(data, reports, ledger, rejected_reports(spark, panel_path))
-    merged = _with_changed_weeks(before, data, ledger, details.get("merged_batches", 0))
-    after = panel.write(merged, details | {"merged_batches": ledger.n_batches()})
+    _, prices = run_together(
+        spark,
+        lambda: _record(data, reports, ledger, rejected_reports(spark, panel_path)),
+        lambda: _stored_price_weeks(panel, data, data_dir),
+    )
+    winners = ledger.read()
+    items = corrections.early_items(data, winners)
+    weeks = _changed_weeks(data, items, ledger, details.get("merged_batches", 0))
+    rebuilt = before.limit(0)
+    if weeks:
+        rebuilt = corrections.rebuild_weeks(data, winners, items, prices, weeks)
+    details |= {"merged_batches": ledger.n_batches()}
+    after = panel.replace({"week_start": weeks}, rebuilt, details)
 
     earlier = before.select(*PANEL_KEY, F.col("unit_sales").alias("earlier_units"))
     change_kind = (
@@ -70,19 +84,28 @@ def _record(data: RetailData, reports: DataFrame, ledger: ChangeLog, quarantine:
     )
 
 
-def _with_changed_weeks(
-    stored: DataFrame, data: RetailData, ledger: ChangeLog, n_merged: int
-) -> DataFrame:
-    calendar, winners = data.calendar, ledger.read()
+def _stored_price_weeks(panel: SnapshotTable, data: RetailData, data_dir: str) -> DataFrame:
+    """Every item-week's price features, kept by week until prices, calendar or rules change."""
+    table = SnapshotTable(panel.spark, f"{panel.path}/prices")
+    sources = raw_fingerprints(panel.spark, data_dir, ["sell_prices", "retail_calendar"])
+    made_from = sources | panel.details()["rules"]
+    if table.exists() and table.details() == made_from:
+        return table.read()
+    histories = price_histories(data.prices, data.calendar, data.price_rules)
+    weeks = price_weeks(histories, data.calendar, data.price_rules)
+    weeks = weeks.select(*ITEM_KEY, "opens_week", *PRICE_FEATURES, "week_start")
+    return table.write(weeks.hint("rebalance", "week_start"), made_from, ["week_start"])
+
+
+def _changed_weeks(
+    data: RetailData, items: DataFrame, ledger: ChangeLog, n_merged: int
+) -> set[date]:
+    """The weeks that the ledger's batches after the first ``n_merged`` affect."""
+    calendar = data.calendar
     days = corrections.reported_days(ledger.read(changed_since=n_merged), calendar)
-    if not days:
-        return stored
-    weeks = {calendar.week_of[day] for day in days}
-    items = corrections.early_items(data, winners)
     if any(calendar.date_of[day] < data.history_cutoff for day in days):
         # Restating an early day can give an item a full history or take it away, in every week.
         both = items.union(corrections.early_items(data, ledger.read(n_merged)))
         if not both.groupBy("item_id").count().where("count = 1").isEmpty():
-            weeks = set(calendar.weeks)
-    untouched = stored.where(~F.col("week_start").isin(weeks))
-    return untouched.unionByName(corrections.rebuild_weeks(data, winners, items, weeks))
+            return set(calendar.weeks)
+    return {calendar.week_of[day] for day in days}

@@ -21,8 +21,12 @@ def ingest_calendar(spark: SparkSession, csv_path: str, data_dir: str) -> DataFr
 def ingest_sales(
     spark: SparkSession, csv_path: str, calendar: Calendar, data_dir: str
 ) -> DataFrame:
-    """Store wide sales files as ``sales_long``: one dated row per item, store and day."""
-    wide = WideSales.of(read_csv_table(spark, csv_path, "sales_wide"), columnar=False)
+    """Store sales files as ``sales_wide``, and as ``sales_long``, which is returned.
+
+    The long table has one dated row per item, store and day.
+    """
+    delivered = read_csv_table(spark, csv_path, "sales_wide")
+    wide = WideSales.of(SnapshotTable(spark, f"{data_dir}/sales_wide").write(delivered))
     return SnapshotTable(spark, f"{data_dir}/sales_long").write(wide.to_long(calendar))
 
 

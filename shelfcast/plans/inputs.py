@@ -1,5 +1,6 @@
 """Open a folder of raw tables."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -9,8 +10,19 @@ from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.panel import RetailData
 from shelfcast.operators.prices import PriceRules
 from shelfcast.operators.sales import FULL_HISTORY_CUTOFF, LongSales, Sales, WideSales
+from shelfcast.runtime import filesystem
 from shelfcast.runtime.session import run_together
-from shelfcast.sources.tables import find_table, is_csv, read_path, read_table, table_path
+from shelfcast.sources.tables import find_table, read_table
+
+PANEL_INPUTS = ("retail_calendar", "sales_wide", "sales_long", "sell_prices")
+
+
+def raw_fingerprints(
+    spark: SparkSession, folder: str, tables: Iterable[str] = PANEL_INPUTS
+) -> dict[str, str]:
+    """For those of the tables that a folder holds, a text that changes when the table does."""
+    paths = {table: find_table(spark, folder, table) for table in tables}
+    return {table: filesystem.fingerprint(spark, path) for table, path in paths.items() if path}
 
 
 def load_calendar(spark: SparkSession, folder: str, first_weekday: str = FIRST_WEEKDAY) -> Calendar:
@@ -22,8 +34,7 @@ def load_sales(spark: SparkSession, folder: str) -> Sales:
     """The folder's ``sales_wide`` or, if it has only that, its ``sales_long``."""
     if not find_table(spark, folder, "sales_wide") and find_table(spark, folder, "sales_long"):
         return LongSales(read_table(spark, folder, "sales_long"))
-    path = table_path(spark, folder, "sales_wide")
-    return WideSales.of(read_path(spark, path, "sales_wide"), columnar=not is_csv(path))
+    return WideSales.of(read_table(spark, folder, "sales_wide"))
 
 
 def load_retail_data(

@@ -9,29 +9,40 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.panel import RetailData, weekly_panel
 from shelfcast.operators.prices import PriceRules
-from shelfcast.plans.inputs import load_retail_data
+from shelfcast.plans.inputs import load_retail_data, raw_fingerprints
 from shelfcast.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-_STATES_NAMED_IN_WARNING = 100
 
+def store_panel(data: RetailData, panel_path: str, data_dir: str | None = None) -> DataFrame:
+    """Write a panel and the rules behind it, replacing any earlier one; return it as read back.
 
-def store_panel(data: RetailData, panel_path: str) -> DataFrame:
-    """Write a panel and the rules behind it, replacing any earlier one; return it as read back."""
+    Given the folder that the data came from, the state of its tables is recorded too.
+    """
     rules = {
         "prices": asdict(data.price_rules),
         "history_cutoff": data.history_cutoff.isoformat(),
         "first_weekday": data.calendar.first_weekday,
     }
     table = SnapshotTable(data.prices.sparkSession, panel_path)
-    panel = table.write(weekly_panel(data), {"rules": rules})
+    sources = raw_fingerprints(table.spark, data_dir) if data_dir else None
+    panel = table.write(weekly_panel(data), {"rules": rules, "sources": sources})
     unknown = panel.where(F.col("snap_days_in_week").isNull()).select("state_id").distinct()
-    if named := sorted(state for (state,) in unknown.take(_STATES_NAMED_IN_WARNING)):
-        logger.warning("%d state(s) have no benefit-day column: %s", unknown.count(), named)
+    if named := sorted(state for (state,) in unknown.toLocalIterator()):
+        logger.warning("%d state(s) have no benefit-day column: %s", len(named), named)
     return panel
 
 
+def changed_inputs(panel: SnapshotTable, data_dir: str) -> list[str]:
+    """The raw tables that changed since a stored panel was built; a warning names them too."""
+    before, now = panel.details().get("sources"), raw_fingerprints(panel.spark, data_dir)
+    changed = sorted({table for table, _ in before.items() ^ now.items()}) if before else []
+    if changed:
+        logger.warning("The panel is out of date, build it anew: %s changed", ", ".join(changed))
+    return changed
+
+
 def inputs_behind(panel: SnapshotTable, data_dir: str) -> RetailData:
     """A folder's raw tables, read by the same rules as a stored panel was built with."""
     rules = panel.details()["rules"]
@@ -46,7 +57,7 @@ def inputs_behind(panel: SnapshotTable, data_dir: str) -> RetailData:
 
 def build_panel(spark: SparkSession, data_dir: str, panel_path: str) -> DataFrame:
     """Build and store the panel of a data folder under the default rules."""
-    return store_panel(load_retail_data(spark, data_dir), panel_path)
+    return store_panel(load_retail_data(spark, data_dir), panel_path, data_dir)
 
 
 def load_or_build_panel(

@@ -1,14 +1,21 @@
 """Strict, typed readers for the calendar, sales and price CSV files.
 
-Columns are matched by the names in the header and no type is inferred, so a file is read once.
-A value that does not fit its type fails the job, and so do files of one folder whose headers
-differ. For price files that may be malformed, see :mod:`shelfcast.sources.price_files`.
+Columns are matched by the names in the header and no type is inferred. A value that does not fit
+its type fails the job, and so do files of one folder whose headers differ. For price files that may
+be malformed, see :mod:`shelfcast.sources.price_files`.
+
+Files are parsed once, line by line and in splits, into a scratch table. Only a file that turns out
+to have a line break inside quotes is read again, by one task, since Spark cannot split it.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.runtime import filesystem
+from shelfcast.runtime.scratch import materialize
 from shelfcast.sources.schemas import BENEFIT_PREFIX, DAY_PREFIX, TABLES, as_ddl, require_columns
 
 # RFC 4180 with a header: quotes are escaped by doubling and white space is part of a value.
@@ -20,7 +27,12 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "dateFormat": "yyyy-MM-dd"}
+_STRICT = {"enforceSchema": False, "dateFormat": "yyyy-MM-dd"}
+
+_UNPARSED, _FILE = "_unparsed_line", "_file"
+
+# Whole fields, quoted or plain, and then a quote that never closes.
+_ENDS_IN_QUOTES = r'^(?:"(?:[^"]++|"")*+",|(?!")[^,]*+,)*+"(?:[^"]++|"")*+$'
 
 # How Python tools write numbers that are not finite. The spellings NaN and Infinity always work.
 _NOT_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
@@ -32,12 +44,11 @@ _CALENDAR_ALIASES = {"date": "cal_date", "month": "cal_month", "year": "cal_year
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV file, or a folder of them, as the input table named ``table``."""
     filesystem.require(spark, path, f"the {table} file")
-    options = {**DIALECT, "multiLine": _has_line_breaks_in_values(spark, path)}
-    headings = spark.read.options(**options).csv(path).columns
+    headings = spark.read.options(**DIALECT).csv(path).columns
     names = [_column_name(table, heading) for heading in headings]
     require_columns(names, TABLES[table], path)
     types = {heading: _column_type(table, name) for heading, name in zip(headings, names)}
-    rows = spark.read.options(**options, **_STRICT, **_NOT_FINITE).csv(path, as_ddl(types))
+    rows = _parse(spark, path, types)
     return rows if names == headings else rows.toDF(*names)
 
 
@@ -46,10 +57,25 @@ def write_csv_table(frame: DataFrame, path: str) -> None:
     frame.write.options(**DIALECT).csv(path)
 
 
-def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes. Only if none does can Spark split a large file."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+def _parse(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    options = DIALECT | _STRICT | _NOT_FINITE
+    lines = spark.read.options(**options, columnNameOfCorruptRecord=_UNPARSED)
+    lines = lines.csv(path, as_ddl(types | {_UNPARSED: "string"}))
+    parsed = materialize(lines.withColumn(_FILE, F.input_file_name()), "csv")
+
+    # A line break leaves a line short of fields, unless it is in the last one. There it can pass
+    # unnoticed only in a text, so a table that ends in a text is searched for open quotes as well.
+    doubtful = parsed.where(F.col(_UNPARSED).isNotNull()).select(_FILE)
+    if list(types.values())[-1] == "string":
+        unclosed = spark.read.text(path).where(F.col("value").rlike(_ENDS_IN_QUOTES))
+        doubtful = doubtful.union(unclosed.select(F.input_file_name()))
+    files = [file for (file,) in doubtful.distinct().toLocalIterator()]
+    rows = parsed.where(~F.col(_FILE).isin(files)).drop(_UNPARSED, _FILE)
+    if not files:
+        return rows
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+    whole_files = spark.read.options(**options, multiLine=True, mode="FAILFAST")
+    return rows.union(materialize(whole_files.csv(literal, as_ddl(types)), "csv"))
 
 
 def _column_name(table: str, heading: str) -> str:

@@ -12,6 +12,7 @@ from shelfcast.plans.inputs import load_calendar, load_retail_data
 from shelfcast.queries.panel_sql import WEEKLY_PANEL_BUILD
 from shelfcast.queries.raw_sql import DAILY_SALES
 from shelfcast.queries.sql_parts import statement
+from shelfcast.runtime.scratch import materialize
 from shelfcast.sources.csv_files import read_csv_table, write_csv_table
 from shelfcast.sources.price_files import parse_price_lines
 from shelfcast.sources.schemas import TABLES, as_ddl
@@ -62,6 +63,35 @@ def test_any_text_survives_a_trip_through_csv(spark, frame, tmp_path):
     assert_same_rows(read_csv_table(spark, str(tmp_path / "csv"), "sales_wide"), sales)
 
 
+@pytest.mark.parametrize("with_line_break", [False, True])
+def test_only_a_file_with_quoted_line_breaks_is_read_twice_and_unsplit(
+    spark, configure, tmp_path, monkeypatch, with_line_break
+):
+    header, passes = "store_id,item_id,wm_yr_wk,sell_price", []
+    items = [f"item {n}" for n in range(3000)] + ['PIZZA 12"']
+    (tmp_path / "big.csv").write_text("\n".join([header, *(f"S,{item},1,2" for item in items)]))
+    if with_line_break:
+        (tmp_path / "odd [1] 5%.csv").write_text(f'{header}\nT,"two\nlines",1,2\nT,one,1,2\n')
+        items += ["two\nlines", "one"]
+
+    def watched(rows, label):
+        passes.append((len(rows.inputFiles()), rows.rdd.getNumPartitions() > 5))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("shelfcast.sources.csv_files.materialize", watched)
+    monkeypatch.delattr("pyspark.sql.DataFrameReader.text")
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    prices = read_csv_table(spark, str(tmp_path), "sell_prices")
+    assert sorted(row.item_id for row in prices.collect()) == sorted(items)
+    assert passes == ([(2, True), (1, False)] if with_line_break else [(1, True)])
+
+
+def test_a_line_break_in_a_last_text_survives_even_if_both_lines_look_whole(spark, tmp_path):
+    (tmp_path / "p.csv").write_text('wm_yr_wk,sell_price,store_id,item_id\n1,2,S,"a\n3,4,T,b"\n')
+    prices = read_csv_table(spark, str(tmp_path), "sell_prices")
+    assert rows_of(prices) == [(1, 2, "S", "a\n3,4,T,b")]
+
+
 def test_wide_files_become_a_dated_long_table(spark, chain_dir, tmp_path):
     csv, calendar = str(tmp_path / "csv"), load_calendar(spark, chain_dir)
     write_csv_table(read_table(spark, chain_dir, "sales_wide").repartition(3), csv)

@@ -242,7 +242,7 @@ def test_end_to_end_forecasts_with_the_tuned_model(
     assert_same_rows(result, pd.DataFrame(rows, columns=result.columns), 1e-7)
 
 
-def test_end_to_end_redoes_only_unfinished_and_stale_stages(spark, tmp_path):
+def test_end_to_end_redoes_only_unfinished_and_stale_stages(spark, tmp_path, caplog):
     data_dir = made_up_chain.write(tmp_path / "data", made_up_chain.tables())
     run = ForecastRun(spark, data_dir, str(tmp_path / "run"))
     assert run.run(until="features") == ["panel", "features"]
@@ -258,3 +258,8 @@ def test_end_to_end_redoes_only_unfinished_and_stale_stages(spark, tmp_path):
     fewer = made_up_chain.tables()["discount_scenarios"][:5]
     made_up_chain.write(tmp_path / "data", {"discount_scenarios": fewer})
     assert run.run() == ["forecasts"]
+
+    assert "out of date" not in caplog.text
+    prices = made_up_chain.tables()["sell_prices"][9:]
+    made_up_chain.write(tmp_path / "data", {"sell_prices": prices})
+    assert run.run() == [] and "build it anew: sell_prices changed" in caplog.text

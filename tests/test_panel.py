@@ -1,6 +1,7 @@
 """Building, storing and updating the panel."""
 
 import logging
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -23,7 +24,7 @@ from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.tables import read_table
 from tests import made_up_chain
 from tests.catalog import QUERIES, SQL
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 SATURDAY = date(2011, 1, 29)
 
@@ -186,3 +187,23 @@ def test_a_merge_keeps_the_panels_rules_and_its_other_weeks(spark, frame, chain_
     assert rows_of(merged.where("revenue != -1").select("week_start").distinct()) == [(saturday,)]
     changed = merged.where("change_kind != 'units_same'")
     assert in_order(changed, "dept_id", "store_id", "week_start") == [("FOODS_A", "CA_1", saturday)]
+
+
+def test_a_merge_reads_and_writes_only_its_week(spark, frame, chain_dir, tmp_path, monkeypatch):
+    table, plans, rebuild = SnapshotTable(spark, str(tmp_path)), [], corrections.rebuild_weeks
+    first_files = set(build_panel(spark, chain_dir, table.path).inputFiles())
+
+    def watched(*arguments):
+        plans.append(plan_of(rebuild(*arguments)))
+        return rebuild(*arguments)
+
+    monkeypatch.setattr(corrections, "rebuild_weeks", watched)
+    for n in (1, 2):
+        report = (n, "FOODS_A-0", None, None, "CA_1", "CA", "d_400", n, datetime(2014, 1, 1))
+        feed.merge_feed(spark, chain_dir, frame(as_ddl(TABLES["sales_feed"]), [report]), table.path)
+
+    assert first_files < set(table.read().inputFiles()) and len(table.live_folders()) == 2
+    written = spark.read.parquet(table.current_folder())
+    assert rows_of(written.select("week_start").distinct()) == [(date(2013, 10, 1),)]
+    assert "sell_prices" not in plans[1] and re.search("PartitionFilters: .*2013-10-01", plans[1])
+    assert [folder.name for folder in (tmp_path / "prices").iterdir()] == ["v000001"]

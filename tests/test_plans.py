@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from shelfcast.models import ridge
+from shelfcast.models.encoding import FeatureEncoder
+from shelfcast.models.terms import Terms, occurring_terms
 from shelfcast.operators.features import item_features, panel_features
 from shelfcast.operators.prices import price_histories
+from shelfcast.operators.splits import with_week_blocks
 from shelfcast.plans.inputs import load_retail_data
 from shelfcast.queries import exploration, items, raw
 from shelfcast.queries.common import lazy_item_weeks, lazy_panel
@@ -29,6 +33,25 @@ def test_neither_days_nor_single_prices_are_shuffled(spark, chain_dir):
     assert not any(re.search(r"\b(d_\d+|sell_price)#", shuffle) for shuffle in shuffles)
 
 
+def test_weekly_sums_cross_two_shuffles(spark, chain_dir):
+    shuffles = nodes(plan_of(lazy_panel(spark, chain_dir)), "Exchange")
+    assert sum(bool(re.search(r"\b(band|weekly_units)#", shuffle)) for shuffle in shuffles) == 2
+
+
+def test_a_ridge_search_shuffles_each_row_once(spark, chain_features):
+    rows = spark.createDataFrame(chain_features)
+    arranged, _ = ridge._by_store(with_week_blocks(rows), FeatureEncoder().fit(rows), n_folds=5)
+    assert arranged.count() == len(chain_features)
+    assert len(nodes(plan_of(arranged), "Exchange")) == 1
+
+
+def test_rows_collapse_to_patterns_before_their_terms_are_listed(spark, chain_features):
+    rows = spark.createDataFrame(chain_features)
+    encoding = FeatureEncoder().fit(rows)
+    plan = plan_of(occurring_terms(rows, encoding, Terms.of(encoding, degree=2)))
+    assert plan.index(nodes(plan, "Exchange")[0]) < plan.index(nodes(plan, "Generate")[0])
+
+
 def test_only_the_calendar_is_broadcast(spark, chain_dir):
     broadcasts = nodes(plan_of(lazy_panel(spark, chain_dir)), "BroadcastExchange")
     assert broadcasts
