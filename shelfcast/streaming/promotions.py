@@ -1,8 +1,13 @@
 """The list of promotions, kept current as weekly prices arrive in any order."""
 
+from collections.abc import Iterable, Iterator, Mapping
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.prices import PriceRules, price_weeks, slotted_prices
@@ -10,16 +15,19 @@ from shelfcast.sources.changelog import ChangeLog
 from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.streaming.job import StreamJob
 
-_SCHEMA = """store_id string, item_id string, promotions array<struct<
-    week_start: date, sell_price: double, regular_price: double, discount_depth: double>>"""
+_ITEM = "store_id string, item_id string"
+_HISTORY = "slots array<int>, prices array<double>"
+_WEEK_KEY = [*ITEM_KEY, "week_start"]
+_PROMOTIONS = f"""{_ITEM}, week_start date,
+    promotions array<struct<sell_price: double, regular_price: double, discount_depth: double>>"""
 
 
 class PromotionFlags(StreamJob):
     """Every promoted item-week.
 
-    A late or lower price also changes the regular price of the weeks after it. So the state of
-    an item in a store is its distinct weekly prices, about one per calendar week, and any change
-    replaces all of its promotions at once: that inserts, updates and withdraws them.
+    The state of an item in a store is its lowest price in each week. A new or lower price also
+    changes the regular price of the few weeks after it, so that stretch is judged as it was and as
+    it is now. Only the weeks that differ are stored; a withdrawn one has no promotions.
     """
 
     source_table = "sell_prices"
@@ -29,31 +37,69 @@ class PromotionFlags(StreamJob):
     ):
         super().__init__(spark, folder)
         self.calendar, self.rules = calendar, rules
-        self.promotions = ChangeLog(spark, f"{folder}/promotions", _SCHEMA, ITEM_KEY)
+        self.promotions = ChangeLog(spark, f"{folder}/promotions", _PROMOTIONS, _WEEK_KEY)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        # Sorted, a week's lowest price comes first.
-        lowest = F.expr("filter(seen, (entry, n) -> n = 0 OR entry.slot != seen[n - 1].slot)")
-        changed = (
+        lookback = self.rules.lookback
+
+        def remember(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+            before = dict(zip(*state.get)) if state.exists else {}
+            after = dict(before)
+            for rows in arrivals:
+                for slot, price in zip(rows["slot"].tolist(), rows["sell_price"].tolist()):
+                    after[slot] = min(price, after.get(slot, price))
+            if after != before:
+                state.update((list(after), list(after.values())))
+                versions = [(*key, *each) for each in changed_stretch(before, after, lookback)]
+                yield pd.DataFrame(versions, columns=[*ITEM_KEY, "is_new", "slots", "prices"])
+
+        stretches = (
             slotted_prices(source, self.calendar, self.rules)
+            .mapInArrow(_lowest_prices, f"{_ITEM}, slot int, sell_price double")
             .groupBy(*ITEM_KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("slot", "sell_price"))).alias("seen"))
-            .withColumn("lowest", lowest)
-            .selectExpr(*ITEM_KEY, "lowest.slot AS slots", "lowest.sell_price AS prices")
+            .applyInPandasWithState(
+                remember, f"{_ITEM}, is_new boolean, {_HISTORY}", _HISTORY, "update", "NoTimeout"
+            )
         )
-        return {"promotions": changed.writeStream.outputMode("update").foreachBatch(self._store)}
+        return {"promotions": stretches.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
-        return self.promotions.read().select(*ITEM_KEY, F.inline("promotions"))
-
-    def _store(self, histories: DataFrame, batch_id: int) -> None:
-        promoted = F.col("is_promotion") == 1
-        week = F.struct("week_start", "sell_price", "regular_price", "discount_depth")
-        promotions = (
-            price_weeks(histories, self.calendar, self.rules)
-            # The first price stands in for an item whose last promotion was just withdrawn.
-            .where(promoted | (F.col("position") == 0))
-            .groupBy(*ITEM_KEY)
-            .agg(F.collect_list(F.when(promoted, week)).alias("promotions"))
+        return self.promotions.read().select(*_WEEK_KEY, F.inline("promotions"))
+
+    def _store(self, stretches: DataFrame, batch_id: int) -> None:
+        promotion = F.struct("sell_price", "regular_price", "discount_depth")
+        now, earlier = (
+            F.sort_array(F.collect_list(F.when(F.col("is_new") == is_new, promotion)))
+            for is_new in (True, False)
+        )
+        changes = (
+            price_weeks(stretches, self.calendar, self.rules)
+            .where("is_promotion = 1")
+            .groupBy(*_WEEK_KEY)
+            .agg(now.alias("promotions"), earlier.alias("earlier"))
+            .where("promotions != earlier")
         )
-        self.promotions.upsert(promotions, batch_id)
+        self.promotions.upsert(changes.drop("earlier"), batch_id)
+
+
+def changed_stretch(
+    before: Mapping[int, float], after: Mapping[int, float], lookback: int
+) -> Iterator[tuple[bool, list[int], list[float]]]:
+    """The old and the new slots and prices around all changes, ``lookback`` entries either way.
+
+    The first entries lack their own history, but alike in both versions, so they never differ.
+    """
+    slots = sorted(after)
+    changed = [place for place, slot in enumerate(slots) if after[slot] != before.get(slot)]
+    stretch = slots[max(changed[0] - lookback, 0) : changed[-1] + lookback + 1]
+    for is_new, prices in ((False, before), (True, after)):
+        if known := [slot for slot in stretch if slot in prices]:
+            yield is_new, known, [prices[slot] for slot in known]
+
+
+def _lowest_prices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine competing prices before the shuffle, so that a flood of repeats stays where it is."""
+    key = [*ITEM_KEY, "slot"]
+    for batch in batches:
+        lowest = pa.table(batch).group_by(key, False).aggregate([("sell_price", "min")])
+        yield from lowest.rename_columns([*key, "sell_price"]).to_batches()

@@ -96,6 +96,17 @@ def test_a_late_price_adds_and_withdraws_promotions(spark, folder, calendar, del
     assert rows_of(deliver(job, [("S", "I", 100, 8.0)])) == []
 
 
+def test_a_new_week_stores_only_what_it_changes(spark, folder, calendar, deliver):
+    job = PromotionFlags(spark, folder, calendar)
+    history = [("S", i, 100 + n, 8.0 if n % 5 == 1 else 10.0) for i in "IJ" for n in range(15)]
+    assert deliver(job, history + [("S", "I", 100, 12.0)]).count() == 6
+    assert deliver(job, [("S", "I", 115, 7.0), ("S", "J", 115, 10.0), *history[:3]]).count() == 7
+    assert spark.read.parquet(f"{job.promotions.path}/batch-00000001/*").count() == 1
+    state = spark.read.format("statestore").load(f"{folder}/checkpoints/promotions")
+    # The first of the 16 fiscal weeks also prices the calendar's partial first week.
+    assert rows_of(state.selectExpr("size(value.groupState.prices)")) == [(17,), (17,)]
+
+
 def test_streamed_promotions_equal_the_batch_ones(spark, chain_dir, folder, calendar, deliver):
     prices, job = made_up_chain.tables()["sell_prices"], PromotionFlags(spark, folder, calendar)
     deliver(job, prices[:9000])
