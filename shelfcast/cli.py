@@ -12,6 +12,7 @@ from shelfcast import errors
 from shelfcast.functions.dates import FIRST_WEEKDAY
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.recursion import LAG_RULES
+from shelfcast.models.tuning import FINAL_MODEL
 from shelfcast.operators import audits, panel_profiles
 from shelfcast.operators.prices import PriceRules
 from shelfcast.operators.sales import FULL_HISTORY_CUTOFF
@@ -20,11 +21,20 @@ from shelfcast.plans.comparison import run_comparison
 from shelfcast.plans.end_to_end import STAGES, ForecastRun
 from shelfcast.plans.exploration import explore_panel
 from shelfcast.plans.feed import merge_feed
-from shelfcast.plans.forecasting import final_spec, run_scenario_forecast, store_default_params
+from shelfcast.plans.forecasting import store_default_params
 from shelfcast.plans.ingest import ingest_calendar, ingest_price_files, ingest_sales
 from shelfcast.plans.inputs import load_calendar, load_retail_data
-from shelfcast.plans.panel import load_or_build_panel, store_panel
+from shelfcast.plans.panel import changed_inputs, load_or_build_panel, store_panel
+from shelfcast.plans.retraining import replay_with_retraining
+from shelfcast.plans.serving import (
+    MODEL_NAMES,
+    STORED_LEVELS,
+    ModelRegistry,
+    answer_request,
+    stored_spec,
+)
 from shelfcast.runtime.session import build_session
+from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.sources.stores import ModelStores
 from shelfcast.sources.tables import read_path, read_stream, read_table
 from shelfcast.streaming.job import StreamJob
@@ -41,6 +51,7 @@ class Commands:
         self.spark, self.data, self.work = spark, data, work
         self.panel_path = f"{work}/panel"
         self.stores = ModelStores.at(spark, work)
+        self.models = ModelRegistry(spark, f"{work}/models", self.panel_path)
 
     def ingest(self, table: str, csv: str) -> DataFrame:
         """Load delivered CSV files into the data folder; sales need the calendar to be there."""
@@ -59,7 +70,7 @@ class Commands:
         """Build the weekly panel anew and check it."""
         rules = PriceRules(**price_rules)
         data = load_retail_data(self.spark, self.data, rules, history_cutoff, first_weekday)
-        return panel_profiles.check_report(store_panel(data, self.panel_path))
+        return panel_profiles.check_report(store_panel(data, self.panel_path, self.data))
 
     def merge_feed(self, reports: str) -> DataFrame:
         """Merge daily sales reports into the stored panel."""
@@ -87,14 +98,33 @@ class Commands:
         reports = f"{self.work}/reports"
         return run_comparison(self._features(), self.stores.predictions, reports).orderBy("place")
 
-    def forecast(self, scenarios: str, **settings) -> DataFrame:
-        """Forecast a table of discount scenarios with the stored model settings."""
-        paths = self.panel_path, scenarios, f"{self.work}/scenarios"
-        return run_scenario_forecast(self.spark, *paths, self.stores.params, self.data, **settings)
+    def deploy(self, models: list[str], levels: list[int]) -> None:
+        """Fit models on the whole panel, by their stored settings, and keep them for forecasts."""
+        self._require_panel()
+        self.models.deploy(models, self.stores.params, levels)
 
-    def what_if(self, dept_id: str, store_id: str, discounts: list[float]) -> DataFrame:
+    def forecast(self, scenarios: str, model: str, **settings) -> DataFrame:
+        """Forecast a table of discount scenarios with a kept model, fitted first if need be."""
+        self._require_panel()
+        paths = self.panel_path, self.models.folder, scenarios, f"{self.work}/scenarios"
+        params = self.stores.params
+        return answer_request(self.spark, *paths, name=model, params=params, **settings)[0]
+
+    def what_if(self, dept_id: str, store_id: str, discounts: list[float], model: str) -> DataFrame:
         """Forecast one department of one store under one discount schedule."""
-        return self._forecaster().forecast_series(dept_id, store_id, discounts)
+        return self._forecaster(model).forecast_series(dept_id, store_id, discounts)
+
+    def explain(self, scenarios: str) -> DataFrame:
+        """Split the final model's forecasts into promotion, recent sales, calendar and series."""
+        forecaster = self._forecaster()
+        screened = forecaster.screen(read_path(self.spark, scenarios, "discount_scenarios"))
+        table = SnapshotTable(self.spark, f"{self.work}/scenarios/explanations")
+        return table.write(forecaster.explain(screened))
+
+    def replay_drift(self, model: str) -> DataFrame:
+        """Replay the holdout week by week, retraining a model whenever its residuals drift."""
+        spec, folder = stored_spec(self.stores.params, model), f"{self.work}/drift/{model}"
+        return replay_with_retraining(self._features(), spec, folder)
 
     def run_all(self, until: str) -> DataFrame | None:
         """Go from raw tables to tuned forecasts, skipping the stages that are up to date."""
@@ -124,9 +154,13 @@ class Commands:
         run.run(until="features")
         return run.tables["features"].read()
 
-    def _forecaster(self) -> Forecaster:
-        spec = final_spec(self.stores.params)
-        return Forecaster.fit(self._features(), spec, levels=(80, 90))
+    def _require_panel(self) -> None:
+        load_or_build_panel(self.spark, self.panel_path, self.data)
+        changed_inputs(SnapshotTable(self.spark, self.panel_path), self.data)
+
+    def _forecaster(self, model: str = FINAL_MODEL) -> Forecaster:
+        self._require_panel()
+        return self.models.serve(model, self.stores.params, levels=(80, 90)).forecaster
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,8 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.use_defaults)
     command(Commands.compare)
 
+    add = command(Commands.deploy)
+    add("models", nargs="+", choices=MODEL_NAMES)
+    add("--levels", type=int, nargs="+", default=STORED_LEVELS, help="interval levels in percent")
+
     add = command(Commands.forecast)
     add("scenarios", help="a table of discount scenarios")
+    add("--model", choices=MODEL_NAMES, default=FINAL_MODEL)
     add("--levels", type=int, nargs="+", default=[80], help="interval levels in percent")
     add("--lag-rule", choices=list(LAG_RULES), default=Forecaster.lag_rule)
 
@@ -169,6 +208,10 @@ def _parser() -> argparse.ArgumentParser:
     add("dept_id")
     add("store_id")
     add("discounts", type=float, nargs="+", help="each week's discount, as a fraction")
+    add("--model", choices=MODEL_NAMES, default=FINAL_MODEL)
+
+    command(Commands.explain)("scenarios", help="a table of discount scenarios")
+    command(Commands.replay_drift)("--model", choices=MODEL_NAMES, default=FINAL_MODEL)
 
     command(Commands.run_all)("--until", choices=STAGES, default=STAGES[-1])
 

@@ -3,16 +3,18 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughHistoryError, RejectedScenarioError
 from shelfcast.functions.metrics import rmse
-from shelfcast.models.encoding import SALES_FEATURES, TARGET
-from shelfcast.models.polynomial import PolynomialModel
-from shelfcast.models.recursion import recursive_predictions
-from shelfcast.models.ridge import RidgeSpec, fit_with_encoding
+from shelfcast.models.encoding import SALES_FEATURES, TARGET, FeatureEncoder
+from shelfcast.models.explanation import explanation
+from shelfcast.models.fitted import FittedModel
+from shelfcast.models.recursion import recursive_features, recursive_predictions
+from shelfcast.models.tuning import Spec, fit_models
 from shelfcast.operators import scenarios
 from shelfcast.operators.evaluation import residual, unit_error
 from shelfcast.operators.ordering import exact_quantiles
@@ -27,38 +29,55 @@ from shelfcast.sources.snapshots import SnapshotTable
 logger = logging.getLogger(__name__)
 
 
-def holdout_residuals(features: DataFrame, spec: RidgeSpec) -> DataFrame:
-    """The holdout's ``residual`` under a model that saw only the training rows."""
-    scored = fit_with_encoding(training_rows(features), spec).transform(holdout_rows(features))
-    return scored.select(*PANEL_KEY, residual().alias("residual"))
+def fit_all(rows: DataFrame, specs: Mapping[str, Spec]) -> dict[str, FittedModel]:
+    """Fit one encoding and then named models of any kind, all on the same rows."""
+    return fit_models(rows, FeatureEncoder().fit(rows), specs)
 
 
-def interval_offsets(
-    features: DataFrame, spec: RidgeSpec, levels: Sequence[int]
-) -> dict[str, float | None]:
-    """The holdout residual quantiles that bound each level, named like ``lower_80``."""
+def holdout_residuals(features: DataFrame, specs: Mapping[str, Spec]) -> dict[str, DataFrame]:
+    """The holdout's ``residual`` under each named model, which saw only the training rows."""
+    holdout = holdout_rows(features)
+    return {
+        name: model.transform(holdout).select(*PANEL_KEY, residual().alias("residual"))
+        for name, model in fit_all(training_rows(features), specs).items()
+    }
+
+
+def interval_quantiles(levels: Sequence[int]) -> dict[str, float]:
+    """The quantiles that bound intervals of the given percent levels, named like ``lower_80``."""
     if not all(0 < level < 100 for level in levels):
         raise ValueError(f"Interval levels are percentages between 0 and 100, not {levels}")
-    quantiles = {
+    return {
         f"{side}_{level}": (100 + sign * level) / 200
         for level in levels
         for side, sign in (("lower", -1), ("upper", 1))
     }
-    if not quantiles:
-        return {}
+
+
+def interval_offsets(
+    features: DataFrame, specs: Mapping[str, Spec], levels: Sequence[int]
+) -> dict[str, dict[str, float | None]]:
+    """For each named model, the holdout residuals at the quantiles that bound each level."""
+    quantiles = interval_quantiles(levels)
+    offsets = {name: dict.fromkeys(quantiles) for name in specs}
     try:
-        residuals = holdout_residuals(features, spec)
+        residuals = holdout_residuals(features, specs) if quantiles else {}
     except NotEnoughHistoryError:
         logger.warning("No week precedes the holdout, so forecasts get no intervals")
-        return dict.fromkeys(quantiles)
-    return exact_quantiles(residuals, "residual", quantiles).first().asDict()
+        return offsets
+
+    def bounds(name: str) -> dict[str, float | None]:
+        return exact_quantiles(residuals[name], "residual", quantiles).first().asDict()
+
+    found = run_together(features.sparkSession, *(partial(bounds, name) for name in residuals))
+    return offsets | dict(zip(residuals, found))
 
 
 @dataclass(frozen=True)
 class Forecaster:
     """A model fitted on all history, the state each series ends in, and the interval widths."""
 
-    model: PolynomialModel
+    model: FittedModel
     seeds: DataFrame
     offsets: Mapping[str, float | None]
     lag_rule: str = "carried"
@@ -66,19 +85,19 @@ class Forecaster:
 
     @classmethod
     def fit(
-        cls, features: DataFrame, spec: RidgeSpec, levels: Sequence[int] = (80,), **settings
+        cls, features: DataFrame, spec: Spec, levels: Sequence[int] = (80,), **settings
     ) -> "Forecaster":
         """Calibrate intervals of the given percent levels on the holdout, and refit on all rows.
 
         ``settings`` may give the ``lag_rule`` and the ``planned_share``.
         """
-        model, seeds, offsets = run_together(
+        models, seeds, offsets = run_together(
             features.sparkSession,
-            lambda: fit_with_encoding(features, spec),
+            lambda: fit_all(features, {"model": spec}),
             lambda: materialize(scenarios.series_seeds(features), "seeds"),
-            lambda: interval_offsets(features, spec, levels),
+            lambda: interval_offsets(features, {"model": spec}, levels),
         )
-        return cls(model, seeds, offsets, **settings)
+        return cls(models["model"], seeds, offsets["model"], **settings)
 
     def save(self, folder: str) -> None:
         """Store the forecaster. The seeds go last, so they vouch for the model."""
@@ -90,7 +109,7 @@ class Forecaster:
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
         """Read a forecaster written by :meth:`save`."""
         seeds = SnapshotTable(spark, f"{folder}/seeds")
-        return cls(PolynomialModel.load(spark, f"{folder}/model"), seeds.read(), **seeds.details())
+        return cls(FittedModel.load(spark, f"{folder}/model"), seeds.read(), **seeds.details())
 
     def screen(self, requests: DataFrame) -> DataFrame:
         """Scenarios with their seed and ``status``, as the other methods take them."""
@@ -98,10 +117,20 @@ class Forecaster:
 
     def forecast(self, screened: DataFrame) -> DataFrame:
         """Units and interval bounds per accepted scenario and step. Works on streams too."""
-        bounds = [F.expm1(F.col("pred_log") + F.lit(q)).alias(b) for b, q in self.offsets.items()]
+        measures = [value.alias(name) for name, value in self._units(F.col("pred_log")).items()]
         return self._weekly(scenarios.accepted_scenarios(screened)).select(
-            "scenario_id", "step", *PANEL_KEY, "discount_depth", "forecast_units", *bounds
+            "scenario_id", "step", *PANEL_KEY, "discount_depth", *measures
+        )
+
+    def explain(self, screened: DataFrame) -> DataFrame:
+        """Per accepted scenario and step that has a forecast, the parts of its log prediction."""
+        features = recursive_features(self.model, self._planned_vectors(), self.lag_rule)
+        weeks = self.model.with_own_weights(scenarios.accepted_scenarios(screened)).select(
+            "*", F.posexplode_outer(features).alias("position", "vector")
         )
+        parts = explanation(self.model, F.col("vector")).alias("parts")
+        explained = weeks.dropna(subset="vector").select("scenario_id", "position", parts)
+        return explained.selectExpr("scenario_id", "position + 1 AS step", "parts.*")
 
     def forecast_series(self, dept_id: str, store_id: str, schedule: Sequence[float]) -> DataFrame:
         """One planner's what-if. A bad schedule or an unknown series is an error."""
@@ -149,16 +178,22 @@ class Forecaster:
             )
         )
 
-    def _predictions(self) -> Column:
+    def _units(self, pred_log: Column) -> dict[str, Column]:
+        bounds = {name: F.expm1(pred_log + F.lit(offset)) for name, offset in self.offsets.items()}
+        return {"forecast_units": F.expm1(pred_log)} | bounds
+
+    def _predictions(self, own_weights: str = "own_weights") -> Column:
         """The log prediction for each entry of a seeded row's schedule."""
+        vectors = self._planned_vectors()
+        return recursive_predictions(self.model, vectors, self.lag_rule, own_weights)
 
+    def _planned_vectors(self) -> Column:
         def vector(_: Column, position: Column) -> Column:
             sales = dict.fromkeys(SALES_FEATURES, F.lit(0.0))
             inputs = scenarios.planned_inputs(position, self.planned_share)
             return self.model.encoding.vector(inputs | sales)
 
-        vectors = F.transform("discount_schedule", vector)
-        return recursive_predictions(self.model, vectors, self.lag_rule)
+        return F.transform("discount_schedule", vector)
 
     def _weekly(self, seeded: DataFrame) -> DataFrame:
         position = F.col("position")
@@ -177,7 +212,27 @@ class Forecaster:
         )
 
 
-def recursive_backtest(features: DataFrame, model: PolynomialModel) -> DataFrame:
+def forecast_side_by_side(forecasters: Mapping[str, Forecaster], screened: DataFrame) -> DataFrame:
+    """Per accepted scenario and step, every forecaster's units and bounds, suffixed by its name.
+
+    Each feeds on its own forecasts in the scenario's own row, so no forecasts have to be joined.
+    """
+    rows, position = scenarios.accepted_scenarios(screened), F.col("position")
+    for name, forecaster in forecasters.items():
+        rows = forecaster.model.with_own_weights(rows, f"own_{name}")
+    predictions = {name: each._predictions(f"own_{name}") for name, each in forecasters.items()}
+    measures = [
+        value.alias(f"{measure}_{name}")
+        for name, forecaster in forecasters.items()
+        for measure, value in forecaster._units(F.col(name)[position]).items()
+    ]
+    steps = F.posexplode("discount_schedule").alias("position", "discount_depth")
+    week = scenarios.future_week(position).alias("week_start")
+    weeks = rows.withColumns(predictions).select("*", steps)
+    return weeks.select("scenario_id", (position + 1).alias("step"), *SERIES_KEY, week, *measures)
+
+
+def recursive_backtest(features: DataFrame, model: FittedModel) -> DataFrame:
     """How a model's holdout error grows with the horizon when it feeds on its own forecasts.
 
     Everything but the sales history is as it really was. Series with fewer than twelve training

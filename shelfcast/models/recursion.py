@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import SALES_FEATURES
+from shelfcast.models.fitted import FittedModel
 from shelfcast.models.partials import as_matrix
-from shelfcast.models.polynomial import PolynomialModel
 from shelfcast.operators.scenarios import MEMORY_WEEKS
 
 # A prediction further from 0 than this, in logs, has run away. It and all later ones are null.
@@ -43,29 +43,62 @@ def carried_lags(recent: np.ndarray, previous: np.ndarray, seed: np.ndarray) ->
 LAG_RULES: dict[str, Callable[..., np.ndarray]] = {"carried": carried_lags, "exact": exact_lags}
 
 
-def recursive_predictions(model: PolynomialModel, vectors: Column, lag_rule: str) -> Column:
+def recursive_predictions(
+    model: FittedModel, vectors: Column, lag_rule: str, own_weights: str = "own_weights"
+) -> Column:
     """An array of log predictions, one for each of a row's future feature ``vectors``.
 
     The vectors' sales features are replaced along the way, starting from the row's
-    ``recent_units``. The row also needs its store's ``own_weights``.
+    ``recent_units``. The row also needs its store's own weights.
     """
+    advance = _stepper(model, lag_rule)
+
+    @F.arrow_udf("array<double>")
+    def forecast_weeks(weeks: pa.Array, recent_units: pa.Array, own: pa.Array) -> pa.Array:
+        offsets, predictions, _ = advance(weeks, recent_units, own)
+        return pa.ListArray.from_arrays(offsets, pa.array(predictions, from_pandas=True))
+
+    return forecast_weeks(vectors, _padded_history(), own_weights)
+
+
+def recursive_features(model: FittedModel, vectors: Column, lag_rule: str) -> Column:
+    """The completed vectors behind :func:`recursive_predictions`; null where a prediction is."""
+    advance = _stepper(model, lag_rule)
+
+    @F.arrow_udf("array<array<double>>")
+    def complete_weeks(weeks: pa.Array, recent_units: pa.Array, own: pa.Array) -> pa.Array:
+        offsets, predictions, features = advance(weeks, recent_units, own)
+        starts, ran_away = np.arange(len(features) + 1) * features.shape[1], np.isnan(predictions)
+        completed = pa.ListArray.from_arrays(starts, features.ravel(), mask=pa.array(ran_away))
+        return pa.ListArray.from_arrays(offsets, completed)
+
+    return complete_weeks(vectors, _padded_history(), "own_weights")
+
+
+def _padded_history() -> Column:
+    unknown = F.array_repeat(F.lit(None).cast("double"), MEMORY_WEEKS)
+    return F.slice(F.concat("recent_units", unknown), 1, MEMORY_WEEKS)
+
+
+def _stepper(model: FittedModel, lag_rule: str) -> Callable[..., tuple[np.ndarray, ...]]:
+    """A function from a batch of scenarios to their offsets, predictions and feature vectors."""
     if lag_rule not in LAG_RULES:
         raise ValueError(f"The lag rule must be one of {', '.join(LAG_RULES)}, not {lag_rule}")
     next_inputs, predict, scaling = LAG_RULES[lag_rule], model.predictor(), model.encoding.scaling
     slots = [1 + list(scaling).index(name) for name in SALES_FEATURES]
     means, scales = np.array([scaling[name] for name in SALES_FEATURES]).T
 
-    @F.arrow_udf("array<double>")
-    def forecast_weeks(weeks: pa.Array, recent_units: pa.Array, own_weights: pa.Array) -> pa.Array:
+    def advance(weeks: pa.Array, recent_units: pa.Array, own_weights: pa.Array) -> tuple:
         horizons = weeks.value_lengths().to_numpy()
         offsets = np.concatenate([[0], horizons.cumsum()])
-        planned, own = as_matrix(weeks.flatten()), as_matrix(own_weights)
+        planned, own = as_matrix(weeks.flatten()).copy(), as_matrix(own_weights)
         predictions = np.full(len(planned), np.nan)
         rows, recent = np.arange(len(weeks)), as_matrix(recent_units)
         inputs = seed = exact_lags(recent)
         for step in range(horizons.max()):
             features = planned[offsets[rows] + step]
             features[:, slots] = (np.log1p(inputs) - means) / scales
+            planned[offsets[rows] + step] = features
             predicted = predict(features, own[rows])
             sane = np.abs(predicted) <= MAX_LOG_UNITS
             predictions[offsets[rows[sane]] + step] = predicted[sane]
@@ -73,8 +106,6 @@ def recursive_predictions(model: PolynomialModel, vectors: Column, lag_rule: str
             rows = rows[going]
             recent = np.column_stack([np.expm1(predicted[going]), recent[going, :-1]])
             inputs = next_inputs(recent, inputs[going], seed[rows])
-        return pa.ListArray.from_arrays(offsets, pa.array(predictions, from_pandas=True))
+        return offsets, predictions, planned
 
-    unknown = F.array_repeat(F.lit(None).cast("double"), MEMORY_WEEKS)
-    padded = F.slice(F.concat("recent_units", unknown), 1, MEMORY_WEEKS)
-    return forecast_weeks(vectors, padded, "own_weights")
+    return advance

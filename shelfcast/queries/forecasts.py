@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models import interpretation
+from shelfcast.models import explanation, interpretation
 from shelfcast.models.forecaster import Forecaster, holdout_residuals, recursive_backtest
 from shelfcast.models.ridge import fit_with_encoding
 from shelfcast.models.tuning import DEFAULT_SPECS, FINAL_MODEL
 from shelfcast.operators import evaluation, lift, scenarios
+from shelfcast.operators.reshape import stack
 from shelfcast.operators.splits import training_rows
-from shelfcast.plans import forecasting
+from shelfcast.plans import forecasting, retraining, serving
 from shelfcast.plans.end_to_end import ForecastRun
 from shelfcast.plans.features import feature_table
+from shelfcast.plans.feed import merge_feed
+from shelfcast.plans.panel import build_panel
 from shelfcast.queries.common import (
     PANEL_KEY_SCHEMA,
     doubles,
@@ -21,18 +24,20 @@ from shelfcast.queries.common import (
 )
 from shelfcast.runtime.scratch import materialize, scratch_path
 from shelfcast.runtime.session import run_together
-from shelfcast.sources.schemas import PANEL_KEY
+from shelfcast.sources.schemas import PANEL_KEY, as_ddl
+from shelfcast.sources.stores import ParamsStore
 from shelfcast.sources.tables import read_table, table_path
 
 _FINAL_SPEC = DEFAULT_SPECS[FINAL_MODEL]
 _FORECASTS = f"scenario_id bigint, step int, {PANEL_KEY_SCHEMA}, " + doubles(
     "discount_depth", "forecast_units", "lower_80", "upper_80"
 )
+_UNITS = ("forecast_units", "lower_80", "upper_80")
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    residuals = holdout_residuals(stored_features(spark, data_dir), _FINAL_SPEC)
-    return materialize(residuals, "residuals")
+    residuals = holdout_residuals(stored_features(spark, data_dir), {FINAL_MODEL: _FINAL_SPEC})
+    return materialize(residuals[FINAL_MODEL], "residuals")
 
 
 def _forecast_scenarios(spark: SparkSession, data_dir: str, lag_rule: str) -> DataFrame:
@@ -48,6 +53,15 @@ def _forecast_scenarios(spark: SparkSession, data_dir: str, lag_rule: str) -> Da
     )
 
 
+def _panel_and_params(spark: SparkSession, data_dir: str, folder: str) -> ParamsStore:
+    """Store the panel and the default settings in a work folder."""
+    return run_together(
+        spark,
+        lambda: build_panel(spark, data_dir, f"{folder}/panel"),
+        lambda: forecasting.store_default_params(spark, f"{folder}/params"),
+    )[1]
+
+
 def series_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every series, from which its forecasts start."""
     return scenarios.series_seeds(stored_features(spark, data_dir)).drop("recent_units")
@@ -178,3 +192,59 @@ def raw_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed = ForecastRun(spark, data_dir, output_dir)
     resumed.run()
     return resumed.summary()
+
+
+@empty_without_history(f"scenario_id bigint, step int, {as_ddl(explanation.FIELDS)}")
+def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast's parts due to promotion, sales, calendar and series, and its top term."""
+    forecaster = Forecaster.fit(stored_features(spark, data_dir), _FINAL_SPEC, levels=())
+    return forecaster.explain(forecaster.screen(read_table(spark, data_dir, "discount_scenarios")))
+
+
+@empty_without_history(
+    f"""request_no int, scenario_id bigint, step int, week_start date, {doubles(*_UNITS)},
+    model_origin string, model_is_stale boolean"""
+)
+def forecast_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three requests for all scenarios: with no model yet, with the kept one, and after new sales.
+
+    The requests share nothing but their folder, like separate processes.
+    """
+    folder, answers = scratch_path(spark, "serving"), []
+    params, panel_path = _panel_and_params(spark, data_dir, folder), f"{folder}/panel"
+    inputs = panel_path, f"{folder}/models", table_path(spark, data_dir, "discount_scenarios")
+    for number in (1, 2, 3):
+        if number == 3:
+            merge_feed(spark, data_dir, read_table(spark, data_dir, "sales_feed"), panel_path)
+        output = f"{folder}/request-{number}"
+        rows, served = serving.answer_request(spark, *inputs, output, params=params)
+        answers.append(
+            rows.select(
+                F.lit(number).alias("request_no"),
+                *("scenario_id", "step", "week_start", *_UNITS),
+                F.lit(served.origin).alias("model_origin"),
+                F.lit(served.is_stale).alias("model_is_stale"),
+            )
+        )
+    return stack(answers)
+
+
+@empty_without_history(
+    f"scenario_id bigint, step int, {PANEL_KEY_SCHEMA}, "
+    + doubles(*(f"{measure}_{name}" for name in serving.MODEL_NAMES for measure in _UNITS))
+)
+def stored_models_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid scenario as each of the six stored models forecasts it, with intervals."""
+    folder = scratch_path(spark, "serving")
+    params = _panel_and_params(spark, data_dir, folder)
+    registry = serving.ModelRegistry(spark, f"{folder}/models", f"{folder}/panel")
+    registry.deploy(serving.MODEL_NAMES, params, levels=(80,))
+    requests = read_table(spark, data_dir, "discount_scenarios")
+    return serving.answer_side_by_side(registry, serving.MODEL_NAMES, requests, folder)
+
+
+@empty_without_history(retraining.REPORT_SCHEMA)
+def drift_retraining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout week by week, with the final model retrained whenever its residuals drift."""
+    folder = scratch_path(spark, "retraining")
+    return retraining.replay_with_retraining(stored_features(spark, data_dir), _FINAL_SPEC, folder)

@@ -31,21 +31,29 @@ def test_from_raw_tables_to_a_forecast(run, chain_dir):
     )
 
 
-def test_ingested_files_are_enough_to_build_the_panel(run, tmp_path):
+def test_ingested_files_are_enough_to_build_audit_and_correct_the_panel(run, chain_dir, tmp_path):
     data = str(tmp_path / "data")
     files = {"calendar": "retail_calendar", "sales": "sales_wide", "prices": "sell_prices"}
     for kind, table in files.items():
         write_csv(made_up_chain.tables()[table], tmp_path / f"{kind}.csv")
         run("ingest", kind, str(tmp_path / f"{kind}.csv"), data=data)
     assert "2012-08-28" in run("build-panel", data=data)
+    assert "null_day_value" in run("check-inputs", data=data)
+    assert "inserted" in run("merge-feed", f"{chain_dir}/sales_feed.parquet", data=data)
 
 
-def test_a_what_if_says_what_it_lacks(run, capsys):
+def test_a_what_if_says_what_it_lacks_and_fits_only_once(run, chain_dir, capsys, monkeypatch):
     with pytest.raises(SystemExit, match="1"):
         run("what-if", "FOODS_A", "TX_1", "0.1")
     assert "no parameters for poly_ridge" in capsys.readouterr().err
     run("use-defaults")
     assert run("what-if", "FOODS_A", "TX_1", "0", "0.2").count("TX_1") == 2
+    run("deploy", "lasso")
+
+    monkeypatch.delattr("shelfcast.models.encoding.FeatureEncoder.fit")
+    for model in ("poly_ridge", "lasso"):
+        assert run("what-if", "FOODS_A", "TX_1", "0.1", "--model", model).count("TX_1") == 1
+    assert "top_term" in run("explain", f"{chain_dir}/discount_scenarios.parquet")
 
 
 def test_a_stream_catches_up_and_ends(run, tmp_path):
