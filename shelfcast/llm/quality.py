@@ -51,19 +51,19 @@ class QualityModel:
     @classmethod
     def fit(
         cls,
-        docs: DataFrame,
+        measured: DataFrame,
         labels: DataFrame,
         pooling: float = POOLING,
         shrinkage: float = SHRINKAGE,
     ) -> QualityModel:
-        """Learn from every document whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
+        """Learn from every row of :func:`measure` whose id has a ``quality`` of 0 or 1.
 
         Repeated labels count once, contradictory ones once for each class, and null ids never.
-        Texts become statistics before the join, so no text is shuffled.
+        Only statistics take part in the join, so no text is shuffled.
         """
         known = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1)")
-        measured = docs.select("doc_id", _statistics().alias("point"))
-        rows = measured.join(known.distinct(), "doc_id").select("quality", "point")
+        points = measured.select("doc_id", F.col("statistics").alias("point"))
+        rows = points.join(known.distinct(), "doc_id").select("quality", "point")
         partial = rows.mapInArrow(_sum_moments, "cell long, total double")
         moments = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
         sums = partial.groupBy("cell").agg(F.sum("total"))
@@ -101,39 +101,45 @@ class QualityModel:
         difference = self.good.log_density(points) - self.bad.log_density(points)
         return np.exp(-np.logaddexp(0.0, -self.prior_log_odds - difference))
 
-    def predict(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add a ``score`` from 0 to 1, and ``predicted``: 1 from the threshold up, else 0.
+    def predict(self, measured: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """Replace ``statistics`` by a ``score`` from 0 to 1, and ``predicted``: 1 or 0."""
 
-        Only the text is read, and a null text scores as an empty one.
-        """
-        scored = docs.withColumn("score", self._score())
+        @F.arrow_udf("double")
+        def score(statistics: pa.Array) -> pa.Array:
+            return pa.array(self.probabilities(_matrix(statistics)))
+
+        scored = measured.withColumn("score", score("statistics")).drop("statistics")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def keep(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The documents, unchanged, whose score reaches the threshold."""
-        return docs.where(self._score() >= threshold)
+        """The documents, unchanged, whose text scores at least the threshold."""
 
-    def _score(self) -> Column:
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(text_statistics(texts)))
 
-        return score("text")
+        return docs.where(score("text") >= threshold)
 
 
-def _statistics() -> Column:
+def measure(docs: DataFrame) -> DataFrame:
+    """Add the ``statistics`` of every whole text. A null text is measured as an empty one."""
+
     @F.arrow_udf("array<double>")
-    def measure(texts: pa.Array) -> pa.Array:
+    def statistics(texts: pa.Array) -> pa.Array:
         points = text_statistics(texts)
         return Ragged(points.ravel(), _WIDTH * np.arange(len(points) + 1)).to_list_array()
 
-    return measure("text")
+    return docs.withColumn("statistics", statistics("text"))
+
+
+def _matrix(statistics: pa.Array) -> np.ndarray:
+    return statistics.flatten().to_numpy().reshape(-1, _WIDTH)
 
 
 def _sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     moments = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
     for batch in batches:
-        points = batch["point"].flatten().to_numpy().reshape(-1, _WIDTH)
+        points = _matrix(batch["point"])
         for label, moment in enumerate(moments):
             rows = np.insert(points[batch["quality"].to_numpy() == label], 0, 1.0, axis=1)
             moment += rows.T @ rows

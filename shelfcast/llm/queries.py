@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.exact_dedup import exact_duplicates
+from shelfcast.llm.frames import stage
 from shelfcast.llm.jaccard import Similarity, near_duplicates
 from shelfcast.llm.language import LanguageProfiles
 from shelfcast.llm.packing import pack_documents
-from shelfcast.llm.quality import QualityModel
+from shelfcast.llm.quality import QualityModel, measure
 from shelfcast.llm.search import VectorIndex
 from shelfcast.llm.sentence_pieces import encode_pieces
 from shelfcast.llm.token_counts import count_tokens
@@ -56,7 +57,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a classifier that has not seen the held-out labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~quality_holdout())
-    scored = QualityModel.fit(docs, labels).predict(docs, threshold=0.3)
+    measured = stage(measure(docs).select("doc_id", "statistics"), "statistics")
+    scored = QualityModel.fit(measured, labels).predict(measured, threshold=0.3)
     return scored.select("doc_id", quality_holdout().alias("held_out"), "score", "predicted")
 
 
@@ -101,7 +103,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth vector, the 20 others with the highest inner products in steps of 1/64."""
+    """For every twentieth vector, its 20 highest inner products, with components in 64ths."""
 
     def quantize(component: Column) -> Column:
         # Rounds down as a double, because Spark's own floor would turn a NaN into 0.

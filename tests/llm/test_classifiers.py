@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.language import LanguageProfiles
-from shelfcast.llm.quality import QualityModel
+from shelfcast.llm.quality import QualityModel, measure
 from shelfcast.llm.text_statistics import COUNTS, NAMES, text_statistics
 from tests.comparing import plan_of, rows_of
 from tests.llm.made_up_corpus import DOCS, ODD_TEXTS, prose
@@ -29,14 +29,14 @@ def larger_dir(sample_dir) -> str:
 
 def profile(text: str, size: int) -> dict[str, int]:
     words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    counts = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del counts[" "]
     ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
 
 
 def test_languages_follow_the_out_of_place_distance(frame, docs):
-    rows = [(lang, prose(seed, 80, parts)) for lang, parts in SYLLABLES.items() for seed in range(4)]
+    rows = [(lang, prose(n, 80, parts)) for lang, parts in SYLLABLES.items() for n in range(4)]
     unusable = [(None, "never learned"), ("dd", None), ("ee", "123")]
     model = LanguageProfiles.fit(frame("lang string, text string", rows + unusable), size=40)
     known = {k: profile(" ".join(text for lang, text in rows if lang == k), 40) for k in SYLLABLES}
@@ -84,7 +84,7 @@ def test_quality_scores_equal_the_textbook_formula(frame, docs):
     texts = good + [prose(seed, 30).replace(",", ",,") for seed in range(30, 50)] + ODD_TEXTS
     labels = [(index, int(index < 30)) for index in range(50)]
     unusable = [(0, 1), (None, 0), (50, None), (51, 7), (10**6, 0)]
-    model = QualityModel.fit(docs(texts), frame(LABELS, labels + unusable), 0.2, 0.5)
+    model = QualityModel.fit(measure(docs(texts)), frame(LABELS, labels + unusable), 0.2, 0.5)
 
     points, densities = text_statistics(pa.array(texts)), []
     classes, variances = (points[30:50], points[:30]), points[:50].var(axis=0)
@@ -97,7 +97,7 @@ def test_quality_scores_equal_the_textbook_formula(frame, docs):
         densities.append(np.log(len(rows) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2)
     expected = np.exp(densities[1] - np.logaddexp(*densities))
 
-    found = rows_of(model.predict(docs(texts)))
+    found = rows_of(model.predict(measure(docs(texts))))
     np.testing.assert_allclose([row[2] for row in found], expected, atol=1e-7)
     assert [row[3] for row in found] == (expected >= 0.3).tolist()
     assert ((0.05 < expected) & (expected < 0.95)).any()
@@ -106,7 +106,7 @@ def test_quality_scores_equal_the_textbook_formula(frame, docs):
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1)], 0.75)])
 def test_without_both_classes_the_score_is_the_prior(frame, labels, score):
     table = frame(f"{DOCS}, score string, quality int", [(1, "a", "x", 0)] * 2 + [(None,) * 4])
-    scored = QualityModel.fit(table, frame(LABELS, labels)).predict(table)
+    scored = QualityModel.fit(measure(table), frame(LABELS, labels)).predict(measure(table))
     assert [row.score for row in scored.collect()] == pytest.approx([score] * 3)
 
 
