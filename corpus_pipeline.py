@@ -12,7 +12,7 @@ from shelfcast.llm.exact_dedup import drop_exact_duplicates
 from shelfcast.llm.frames import stage
 from shelfcast.llm.jaccard import Similarity, drop_near_duplicates
 from shelfcast.llm.language import LanguageProfiles
-from shelfcast.llm.quality import QualityModel
+from shelfcast.llm.quality import QualityModel, measure
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score below 0.3, by a classifier learned from the folder's labels."""
     labels = queries.read_corpus_table(spark, sf_dir, "labels").where(~queries.quality_holdout())
-    return QualityModel.fit(docs, labels).keep(docs, threshold=0.3)
+    return QualityModel.fit(measure(docs), labels).keep(docs, threshold=0.3)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
