@@ -43,7 +43,7 @@ def nearest_router(points: np.ndarray, routers: np.ndarray) -> tuple[np.ndarray,
 
 
 def build(ids: np.ndarray, points: np.ndarray, leaf_entries: int = LEAF_ENTRIES) -> list[Page]:
-    """Split lifted points around sampled routing objects until they fit leaves. The root is first."""
+    """Split lifted points around sampled routers until they fit leaves. The root is first."""
     pages, waiting = [], deque([(np.argsort(ids, kind="stable"), None)])
     random = np.random.default_rng(0)
     while waiting:
@@ -54,9 +54,10 @@ def build(ids: np.ndarray, points: np.ndarray, leaf_entries: int = LEAF_ENTRIES)
         else:
             n_children = min(FAN_OUT, len(members), 2 * len(members) // leaf_entries)
             routers, groups = _split(points, members, n_children, random)
-            targets, vectors = len(pages) + len(waiting) + 1 + np.arange(len(groups)), points[routers]
+            targets = len(pages) + len(waiting) + 1 + np.arange(len(groups))
+            vectors = points[routers]
             children = list(zip(groups, vectors, strict=True))
-            radii = np.array([_distances(points[group], router).max() for group, router in children])
+            radii = np.array([_distances(points[rows], router).max() for rows, router in children])
             waiting.extend(children)
         to_parent = np.zeros(len(vectors)) if parent is None else _distances(vectors, parent)
         pages.append(Page(is_leaf, targets, vectors, radii, to_parent))

@@ -50,6 +50,7 @@ class VectorIndex:
 
         Rows take no part if the id or the vector is null, or a component is null or not finite.
         Shorter vectors are padded with zeros. A shard holds about ``block_rows`` vectors at most.
+        Routing vectors are a sample of at most ``MAX_CELLS`` rows, and affect only the work.
         """
         spark, points = vectors.sparkSession, _usable(vectors)
         extent = points.agg(F.count("*"), F.max(F.size("vector")), F.max(_squared_norm()))
@@ -58,7 +59,9 @@ class VectorIndex:
         block_rows = block_rows or fitting
         n_leaves = math.ceil(n_points / min(mtree.LEAF_ENTRIES, block_rows))
         n_cells = min(group_count(spark, n_points, block_rows), n_leaves, fitting, MAX_CELLS)
-        sample = points.orderBy(F.xxhash64("id", "vector")).limit(n_cells).toArrow()
+        share = min((2 * n_cells + 64) / max(n_points, 1), 1.0)
+        sample = points.sample(share, seed=0).orderBy(F.xxhash64("id")).limit(n_cells).toArrow()
+        n_cells = len(sample)
         routers = mtree.lift(_matrix(sample["vector"].combine_chunks(), width), radius)
 
         assign = partial(_assign, routers=spark.sparkContext.broadcast(routers), radius=radius)
@@ -107,7 +110,8 @@ class VectorIndex:
             {name: F.coalesce(name, F.lit(value)) for name, value in no_bar.items()}
         )
         found = at_home.unionByName(self._visit(informed, k, home=False))
-        return _ranked(found).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        best = _ranked(found).where(F.col("rank") <= k)
+        return best.select("query_id", "rank", "vec_id", "score")
 
     def _visit(self, queries: DataFrame, k: int, home: bool) -> DataFrame:
         """Bring each shard together with its visitors, in blocks, and search it."""

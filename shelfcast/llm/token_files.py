@@ -7,15 +7,17 @@ A data set is a folder that holds
 - ``dataset.json``: the id of each rank, and the totals. It is written last, so a folder without
   it is unfinished.
 
-A file is little-endian: the magic bytes, its start and its number of documents (64 bits each); for
-the documents their ids, their lengths (64 bits each) and whether the id is null (a byte each); then
-the control bytes and the data bytes of all ranks, as :mod:`stream_vbyte` codes them.
+A file is a series of blocks, each of whole documents. A block is little-endian: the magic bytes,
+its start, its number of documents and the size of the rest (64 bits each); the documents' ids,
+their lengths (64 bits each) and whether each id is null (a byte each); then the control bytes and
+the data bytes of all ranks, as :mod:`stream_vbyte` codes them.
 """
 
 import json
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -33,10 +35,11 @@ from shelfcast.runtime import filesystem
 from shelfcast.runtime.bounded import collect_bounded
 
 MAGIC = b"SHELFTK1"
-FILE_TOKENS = 2**22
+FILE_TOKENS = 2**25
+BLOCK_TOKENS = 2**20
 MAX_VOCABULARY = 2**21
 
-_HEADER = "<8sqq"
+_HEADER = "<8sqqq"
 
 
 def write_token_files(
@@ -61,14 +64,12 @@ def write_token_files(
     rank_of = spark.sparkContext.broadcast(ranks)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts = Ragged.of_binary(batch["ids"], ID_TYPE), batch["before"].to_numpy()
-            for first, end in _file_spans(starts, ids.offsets, file_tokens):
-                part, start = ids.slice(first, end), int(starts[first])
-                coded = Ragged(rank_of.value[part.values], part.offsets)
-                content = encode_file(start, batch["doc_id"][first:end], coded)
-                _publish(f"{target}/tokens-{start:020d}.bin", content)
-                yield pa.record_batch({"documents": [len(part)], "tokens": [len(part.values)]})
+        blocks = _blocks(batches, rank_of.value, min(BLOCK_TOKENS, file_tokens))
+        for file in _files(blocks, file_tokens):
+            start, content = file[0].start, b"".join(block.content for block in file)
+            _publish(f"{target}/tokens-{start:020d}.bin", content)
+            n_documents = sum(block.n_documents for block in file)
+            yield pa.record_batch({"documents": [n_documents], "tokens": [file[-1].end - start]})
 
     rows = tokenized.select("doc_id", "before", "ids")
     files = rows.mapInArrow(write, "documents long, tokens long")
@@ -85,45 +86,48 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     filesystem.require(spark, f"{folder}/dataset.json", "a finished token data set")
     summary = json.loads(filesystem.read_text(spark, f"{folder}/dataset.json"))
-    n_files = sum(name.endswith(".bin") for name in filesystem.child_names(spark, folder))
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.bin")
+    n_files = files.count()
     if n_files != summary["n_files"]:
         raise MissingInputError(f"{folder} holds {n_files} of {summary['n_files']} token files")
     ids_by_rank = spark.sparkContext.broadcast(np.array(summary["ids_by_rank"], ID_TYPE))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                start, doc_ids, coded = decode_file(content.as_buffer())
-                ids = Ragged(ids_by_rank.value[coded.values], coded.offsets)
+        for content in (file.as_buffer() for batch in batches for file in batch["content"]):
+            for start, doc_ids, ranks in decode_file(content):
+                ids = Ragged(ids_by_rank.value[ranks.values], ranks.offsets)
                 columns = [doc_ids, start + ids.offsets[:-1], ids.lengths, ids.to_binary()]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.bin").select("content")
-    return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return files.select("content").mapInArrow(read, schema)
 
 
-def encode_file(start: int, doc_ids: pa.Array, ranks: Ragged) -> bytes:
-    """The content of one token file."""
+def encode_block(start: int, doc_ids: pa.Array, ranks: Ragged) -> bytes:
+    """One block of a token file."""
     parts = (
         doc_ids.fill_null(0).to_numpy().astype("<i8"),
         ranks.lengths.astype("<i8"),
         doc_ids.is_null().to_numpy(zero_copy_only=False),
         *stream_vbyte.encode(ranks.values),
     )
-    return struct.pack(_HEADER, MAGIC, start, len(ranks)) + b"".join(part.data for part in parts)
+    body = b"".join(part.data for part in parts)
+    return struct.pack(_HEADER, MAGIC, start, len(ranks), len(body)) + body
 
 
-def decode_file(content) -> tuple[int, pa.Array, Ragged]:
-    """A token file's start, its document ids, and each document's ranks."""
-    magic, start, count = struct.unpack_from(_HEADER, content)
-    if magic != MAGIC:
-        raise ValueError("Not a token file")
-    body = np.frombuffer(content, np.uint8, offset=struct.calcsize(_HEADER))
-    doc_ids, lengths, is_null, coded = np.split(body, [8 * count, 16 * count, 17 * count])
-    offsets = offsets_of(lengths.view("<i8"))
-    control, data = np.split(coded, [stream_vbyte.control_size(offsets[-1])])
-    ranks = Ragged(stream_vbyte.decode(control, data, offsets[-1]), offsets)
-    return start, pa.array(doc_ids.view("<i8").copy(), mask=is_null.view(bool)), ranks
+def decode_file(content) -> Iterator[tuple[int, pa.Array, Ragged]]:
+    """For each block of a token file: its start, its document ids, and each document's ranks."""
+    rest = np.frombuffer(content, np.uint8)
+    while len(rest):
+        magic, start, count, size = struct.unpack_from(_HEADER, rest)
+        body, rest = np.split(rest[struct.calcsize(_HEADER) :], [size])
+        if magic != MAGIC or len(body) != size:
+            raise ValueError("Not a whole token file")
+        doc_ids, lengths, is_null, coded = np.split(body, [8 * count, 16 * count, 17 * count])
+        offsets = offsets_of(lengths.view("<i8"))
+        control, data = np.split(coded, [stream_vbyte.control_size(offsets[-1])])
+        ranks = Ragged(stream_vbyte.decode(control, data, offsets[-1]), offsets)
+        yield start, pa.array(doc_ids.view("<i8").copy(), mask=is_null.view(bool)), ranks
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
@@ -140,8 +144,8 @@ def _ids_by_frequency(tokenized: DataFrame) -> list[int]:
         totals = np.zeros(MAX_VOCABULARY, np.int64)
         for batch in batches:
             ids = Ragged.of_binary(batch["ids"], ID_TYPE).values
-            for first in range(0, len(ids), FILE_TOKENS):
-                counts = np.bincount(ids[first : first + FILE_TOKENS])
+            for first in range(0, len(ids), BLOCK_TOKENS):
+                counts = np.bincount(ids[first : first + BLOCK_TOKENS])
                 totals[: len(counts)] += counts
         used = np.flatnonzero(totals)
         yield pa.record_batch({"id": used, "n": totals[used]})
@@ -151,12 +155,36 @@ def _ids_by_frequency(tokenized: DataFrame) -> list[int]:
     return [token for token, _ in sorted(rows, key=lambda row: (-row[1], row[0]))]
 
 
-def _file_spans(starts: np.ndarray, offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut a batch of documents where they do not follow one another, and where a file is full."""
-    jumps = np.flatnonzero(np.diff(starts - offsets[:-1])) + 1
-    for first, end in pairwise([0, *jumps.tolist(), len(starts)]):
-        for low, high in spans(offsets[first : end + 1], limit):
-            yield first + low, first + high
+class _Block(NamedTuple):
+    start: int
+    end: int
+    n_documents: int
+    content: bytes
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], ranks: np.ndarray, limit: int) -> Iterator[_Block]:
+    """Code documents in blocks, cut where one is full or they do not follow one another."""
+    for batch in batches:
+        ids, starts = Ragged.of_binary(batch["ids"], ID_TYPE), batch["before"].to_numpy()
+        jumps = np.flatnonzero(np.diff(starts - ids.offsets[:-1])) + 1
+        for run, next_run in pairwise([0, *jumps.tolist(), len(starts)]):
+            for low, high in spans(ids.offsets[run : next_run + 1], limit):
+                part, start = ids.slice(run + low, run + high), int(starts[run + low])
+                coded = Ragged(ranks[part.values], part.offsets)
+                content = encode_block(start, batch["doc_id"][run + low : run + high], coded)
+                yield _Block(start, start + len(part.values), len(part), content)
+
+
+def _files(blocks: Iterable[_Block], limit: int) -> Iterator[list[_Block]]:
+    """Gather consecutive blocks into files of at most ``limit`` ids."""
+    file: list[_Block] = []
+    for block in blocks:
+        if file and (block.start != file[-1].end or block.end - file[0].start > limit):
+            yield file
+            file = []
+        file.append(block)
+    if file:
+        yield file
 
 
 def _publish(uri: str, content: bytes) -> None:

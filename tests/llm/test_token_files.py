@@ -45,15 +45,19 @@ def test_the_coding_round_trips(numbers):
     assert stream_vbyte.decode(*coded, len(numbers)).tolist() == numbers
 
 
-def test_files_round_trip_in_id_order(spark, docs, library_ids, tmp_path, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_files_round_trip_in_id_order(spark, docs, library_ids, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.token_files.BLOCK_TOKENS", 200)
     texts, folder = ODD_TEXTS + [prose(seed, 60) for seed in range(60)], tmp_path / "a corpus"
     write(docs(texts), folder, file_tokens=500)
     expected = expected_rows(enumerate(texts), library_ids)
     assert rows_of(read_token_files(spark, str(folder))) == expected
 
-    files = [decode_file(path.read_bytes()) for path in sorted(folder.glob("*.bin"))]
-    assert [doc_id for _, ids, _ in files for doc_id in ids.to_pylist()] == [*range(len(texts))]
-    assert all(len(ranks) == 1 or len(ranks.values) <= 500 for *_, ranks in files)
+    files = [list(decode_file(path.read_bytes())) for path in sorted(folder.glob("*.bin"))]
+    doc_ids = [[key for _, ids, _ in blocks for key in ids.to_pylist()] for blocks in files]
+    assert sum(doc_ids, []) == [*range(len(texts))] and max(map(len, files)) > 1
+    for blocks, ids in zip(files, doc_ids, strict=True):
+        assert len(ids) == 1 or sum(len(ranks.values) for *_, ranks in blocks) <= 500
     counts = Counter(np.frombuffer(b"".join(row[3] for row in expected), "<u4").tolist())
     summary = json.loads((folder / "dataset.json").read_text())
     assert summary["ids_by_rank"] == sorted(counts, key=lambda token: (-counts[token], token))
@@ -77,7 +81,10 @@ def test_used_unfinished_and_incomplete_folders_are_refused(spark, docs, tmp_pat
     write(docs(["a"]), tmp_path)
     with pytest.raises(FileExistsError):
         write(docs(["b"]), tmp_path)
-    next(tmp_path.glob("*.bin")).unlink()
+    (file,) = tmp_path.glob("*.bin")
+    with pytest.raises(ValueError, match="whole token file"):
+        list(decode_file(file.read_bytes()[:-1]))
+    file.unlink()
     with pytest.raises(MissingInputError, match="0 of 1"):
         read_token_files(spark, str(tmp_path))
 
