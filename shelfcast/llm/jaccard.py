@@ -89,11 +89,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     """The size up to which enumerating subsets costs less, in total, than scanning lists.
 
-    Both costs are counted over all sets. A scan meets the listed sets of other components.
+    Both costs are counted over all sets. A scan takes one step for each section of a list (see
+    :func:`_meetings`), and subsets can spare it those of other components.
     """
     size_class = F.ceil(_CLASSES_PER_DOUBLING * F.log2("size")).alias("size_class")
     entries = _entries(sets, similarity, 1)
-    own = entries.groupBy("signature", "component").agg(F.count_if("listed").alias("own"))
+    n_sections = F.count_distinct(F.when(F.col("listed"), F.col("size")))
+    own = entries.groupBy("signature", "component").agg(n_sections.alias("own"))
     lists = own.groupBy("signature").agg(F.sum("own").alias("all"))
     # Of a prefix's subsets, so many end at a given position.
     subsets = math.prod(
