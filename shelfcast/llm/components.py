@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import stage
+from shelfcast.llm.frames import stage, summary
 from shelfcast.llm.texts import mix
 from shelfcast.runtime.bounded import small_frame
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         stars = stage(stars, "stars")
         first = F.min_by("b", "rank").alias("component")
-        passes.append(stars.groupBy(F.col("a").alias("node")).agg(first))
+        passes.append(summary(stars.withColumnRenamed("a", "node"), ["node"], first))
         if stars.groupBy("a").count().where("count > 1").isEmpty():
             break
         contracted = relabel(relabel(stars, passes[-1], "a"), passes[-1], "b")

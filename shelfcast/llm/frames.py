@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +29,16 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates by key, for joining back to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key's partition only if both sides of the join come straight
+    from a shuffle. Grouping by a struct of the keys makes the join shuffle this side too.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("key")).agg(*aggregates)
+    return grouped.select("key.*", *grouped.columns[1:])
+
+
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """Enough groups to keep each within ``per_group``, and to fill the shuffle partitions."""
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))

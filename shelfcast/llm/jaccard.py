@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, relabel
-from shelfcast.llm.frames import keep_rows, row_key, stage
+from shelfcast.llm.frames import keep_rows, row_key, stage, summary
 from shelfcast.llm.shingle_sets import shingle_sets, text_digest
 from shelfcast.runtime.bounded import collect_bounded
 
@@ -68,7 +68,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Rows that share an id are separate documents.
     """
     members = _members(docs, similarity).withColumn("doc_id", F.col("row.doc_id"))
-    firsts = members.groupBy("component").agg(F.min("doc_id").alias("first"))
+    firsts = summary(members, ["component"], F.min("doc_id").alias("first"))
     component_id = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc_id"))
     return members.join(firsts, "component").select(
         "doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id")
@@ -96,7 +96,7 @@ def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     entries = _entries(sets, similarity, 1)
     n_sections = F.count_distinct(F.when(F.col("listed"), F.col("size")))
     own = entries.groupBy("signature", "component").agg(n_sections.alias("own"))
-    lists = own.groupBy("signature").agg(F.sum("own").alias("all"))
+    lists = summary(own, ["signature"], F.sum("own").alias("all"))
     # Of a prefix's subsets, so many end at a given position.
     subsets = math.prod(
         ((F.col("position") - chosen) / (chosen + 1) for chosen in range(similarity.overlap - 1)),
@@ -167,7 +167,7 @@ def _central_pairs(entries: DataFrame) -> DataFrame:
     """Each entry's set with the set of its list that has the most room to spare."""
     spare = (F.col("max_partner") - F.col("size")).alias("spare")
     centre = F.max(F.struct(spare, "node", "size", "max_partner")).alias("centre")
-    centres = entries.where("listed").groupBy("signature").agg(centre)
+    centres = summary(entries.where("listed"), ["signature"], centre)
     pairs = entries.join(centres, "signature").where(
         "node != centre.node and size <= centre.max_partner and centre.size <= max_partner"
     )
