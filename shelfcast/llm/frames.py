@@ -9,7 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import quoted
 from shelfcast.runtime.scratch import scratch_path
+from shelfcast.runtime.session import setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,12 +22,9 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     The table outlives any executor, so the shuffle files behind it are released at once.
     """
     spark = frame.sparkSession
-    path, before = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    path = scratch_path(spark, label)
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -65,7 +64,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     Repeated rows are reduced to one per partition before the only shuffle of the documents.
     """
     copy = F.row_number().over(Window.partitionBy("row").orderBy(F.to_json("rest")))
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
+    others = [quoted(name) for name in docs.columns if name != "text"]
     rows = docs.select(row_key().alias("row"), "text", F.struct(*others).alias("rest"))
     kept = rows.withColumn("copy", copy).where("copy = 1").join(keys.select("row"), "row", "semi")
     return kept.select(

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, relabel
@@ -86,6 +86,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_rows(docs, members.groupBy("component", alone).agg(first))
 
 
+def similar_texts(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and the text that each document has.
+
+    Links are ``text_a``, ``text_b`` and their ``jaccard``, once per pair, and documents are
+    ``doc_id`` and ``text_id``. Ask :func:`near_duplicates` where only the groups matter: it does
+    not have to list the links within them.
+    """
+    rows, sets = _rows_and_sets(docs, similarity)
+    linkable = sets.where(F.size("shared") > 0)
+    pairs = _candidate_pairs(_prefixes(linkable, similarity), similarity)
+    links = _links(pairs, linkable, similarity).selectExpr("a as text_a", "b as text_b", "jaccard")
+    return links, rows.join(sets, "digest").selectExpr("row.doc_id", "node as text_id")
+
+
 def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     """The size up to which enumerating subsets costs less, in total, than scanning lists.
 
@@ -111,13 +127,18 @@ def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     return max([(0.0, 0), *zip(totals, sizes, strict=True)])[1]
 
 
-def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's ``row`` key, the ``size`` of its set, and its ``component``."""
+def _rows_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``row`` key and ``digest``, and each text's set as a component of its own."""
     keys = [row_key().alias("row"), text_digest().alias("digest")]
     rows = stage(docs.select(*keys, F.octet_length("text").alias("n_bytes")), "documents")
     n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
     sets = stage(shingle_sets(docs, n_bytes, similarity.width, similarity.ratio), "sets")
-    sets = sets.withColumn("component", F.col("node"))
+    return rows, sets.withColumn("component", F.col("node"))
+
+
+def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's ``row`` key, the ``size`` of its set, and its ``component``."""
+    rows, sets = _rows_and_sets(docs, similarity)
     linkable = sets.where(F.size("shared") > 0)
 
     central = _central_pairs(_entries(_prefixes(linkable, similarity), similarity, 1))
@@ -216,14 +237,11 @@ def _meetings(entries: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+    """The pairs whose whole sets reach the threshold, with their ``jaccard``."""
     for end in ("a", "b"):
         whole = F.struct("size", "shared").alias(f"{end}_set")
         pairs = pairs.join(sets.select(F.col("node").alias(end), whole), end)
-    return pairs.where(_is_similar(F.col("a_set"), F.col("b_set"), similarity.ratio))
-
-
-def _is_similar(a: Column, b: Column, ratio: Fraction) -> Column:
-    common = F.size(F.array_intersect(a["shared"], b["shared"])).cast("long")
-    top, bottom = ratio.as_integer_ratio()
-    return common * (top + bottom) >= (a["size"] + b["size"]) * top
+    common = F.size(F.array_intersect("a_set.shared", "b_set.shared")).cast("long")
+    total, (top, bottom) = F.expr("a_set.size + b_set.size"), similarity.ratio.as_integer_ratio()
+    linked = pairs.where(common * (top + bottom) >= total * top)
+    return linked.withColumn("jaccard", common / (total - common))

@@ -59,7 +59,8 @@ def shingle_sets(docs: DataFrame, n_bytes: int, width: int, min_shared: Fraction
         return _describe(key[0].as_py(), _texts(texts), levels, width, min_shared)
 
     asked = blocks().applyInArrow(ask, "bucket long, asker long, shingles binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(_answer, "bucket long, asker long, levels binary")
+    buckets = asked.groupBy("bucket")
+    answers = buckets.applyInArrow(_answer, "bucket long, asker long, levels binary")
     return blocks().cogroup(answers.groupBy("asker")).applyInArrow(
         describe, "digest binary, node long, size long, shared array<long>"
     )
@@ -94,10 +95,11 @@ def _describe(
     wanted = (levels > 0) & sets.spread(enough)
     shared = sets.keep(wanted)
     rarest_first = np.lexsort([levels[wanted], shared.spread(np.arange(len(shared)))])
+    shared = Ragged(shared.values[rarest_first].view(np.int64), shared.offsets)
     columns = {
         "digest": [hashlib.sha256(text).digest() for text in Ragged.of_binary(texts)],
         "node": (block << 32) + np.arange(len(sets)),
         "size": sets.lengths,
-        "shared": Ragged(shared.values[rarest_first].view(np.int64), shared.offsets).to_list_array(),
+        "shared": shared.to_list_array(),
     }
     return pa.table(columns)

@@ -13,8 +13,8 @@ ODD_TEXTS = [
     "It's   two  spaces,\tand a tab\r\nor two\n\nlines. We'll see\n 's \n's",
     "trailing spaces   ",
     "  <|endoftext|> a\n\n<|endoftext|><|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <b",
-    "no-break   space   wide 　x \x85y \x1c\x1f z\x00z \x0b\x0cw",
-    "naïve é ́ ΟΔΟΣ İstanbul straße привет мир 日本語 のテキスト 🙂🙂 👩‍👩‍👧",
+    "no-break\u00a0 \u00a0space \u2003 wide \u3000x \x85y \x1c\x1f z\x00z \x0b\x0cw",
+    "naïve e\u0301 \u0301 ΟΔΟΣ İstanbul straße привет мир 日本語 のテキスト 🙂🙂 👩\u200d👩\u200d👧",
     "3.14159 1,000,000 ½ ²³ 2024-01-01",
     "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa ........ ================ !!!!!!! ▁ under▁bar ▁▁",
     "abracadabra" * 400,

@@ -53,7 +53,7 @@ def test_languages_follow_the_out_of_place_distance(frame, docs):
 
 
 def test_texts_without_letters_or_without_a_model_are_undetermined(frame):
-    texts = [None, "", "12 ½ !?́", "ka", "ka"]
+    texts = [None, "", "12 ½ !?\u0301", "ka", "ka"]
     table = frame(f"{DOCS}, lang string, score string", [(None, t, "aa", "x") for t in texts])
     found = LanguageProfiles.fit(table).predict(table)
     assert [(row.lang_pred, row.score > 0) for row in found.collect()] == [

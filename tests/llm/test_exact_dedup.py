@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 from tests.llm.made_up_corpus import DOCS
 
 LONG = "many words " * 100_000
-# Each row with the content it has, the id that stays for it, its group's size, and whether it stays.
+# Each row with its content, the id that stays for it, its group's size, and whether it stays.
 CASES = [
     (None, "a b", "ab", 2, 4, False),
     (None, "nameless", "nameless", None, 1, True),
@@ -19,7 +19,7 @@ CASES = [
     (2, "a\tb", "ab", 2, 4, True),
     (3, "a\vb", "ab", 2, 4, False),
     (4, "Ab", "Ab", 4, 1, True),
-    (4, "a b", "a b", 4, 1, True),
+    (4, "a\u00a0b", "a\u00a0b", 4, 1, True),
     (5, None, "", 7, 3, False),
     (6, "", "", 7, 3, False),
     (7, "\r\n\f", "", 7, 3, True),
@@ -58,7 +58,8 @@ def test_a_hot_text_reaches_the_last_stage_once_per_salt(spark):
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(frame):
-    rows = [(1, "a", 9, "x"), (1, "a", 5, "y"), (1, "b", 0, None), (None, "c", 1, ""), (2, "b", 0, "")]
+    rows = [(1, "a", 9, "x"), (1, "a", 5, "y"), (1, "b", 0, None)]
+    rows += [(None, "c", 1, ""), (2, "b", 0, "")]
     table = frame(f"{DOCS}, row int, `kept.rest` string", rows).repartition(3)
     kept = drop_exact_duplicates(table)
     assert kept.dtypes == table.dtypes

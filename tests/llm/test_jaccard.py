@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jaccard, queries, queries_sql
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.jaccard import Similarity, cheapest_boundary, drop_near_duplicates, near_duplicates
+from shelfcast.llm.jaccard import (
+    Similarity,
+    cheapest_boundary,
+    drop_near_duplicates,
+    near_duplicates,
+    similar_texts,
+)
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.llm.made_up_corpus import DOCS, ODD_TEXTS, prose
 
 PREFIXES = "node long, component long, size long, n_shared int, prefix array<long>"
 
 
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    return {tuple(words[start : start + width]) for start in starts}
+
+
 def brute_force(texts: list, width: int, threshold: str) -> list[tuple]:
-    sets = []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets.append({tuple(words[start : start + width]) for start in starts})
-    labels = list(range(len(sets)))
+    sets, labels = [shingles(text, width) for text in texts], list(range(len(texts)))
     for a, b in itertools.combinations(range(len(sets)), 2):
         common = len(sets[a] & sets[b])
         if common and common >= Fraction(threshold) * len(sets[a] | sets[b]):
@@ -39,8 +46,8 @@ def drifting_texts() -> list[str]:
         for _ in range(20):
             words = list(rng.choice(family[-3:]))
             for _ in range(rng.choice([1, 1, 2, 3])):
-                place = rng.randrange(len(words) + 1)
-                words[place : place + rng.randrange(2)] = [f"w{rng.randrange(12)}"][: rng.randrange(2)]
+                place, word = rng.randrange(len(words) + 1), f"w{rng.randrange(12)}"
+                words[place : place + rng.randrange(2)] = [word][: rng.randrange(2)]
             family.append(words)
         texts += [rng.choice([" ", "\n", " \t"]).join(words) for words in family]
     return texts + ["a a a", "A a a a", "É b", "é b"] + ODD_TEXTS * 2
@@ -55,13 +62,25 @@ def test_components_equal_brute_force(docs, many_partitions):
     "width, threshold, subset_size, boundary",
     [(3, "0.9", 2, 0), (3, "0.8", 3, 10**6), (2, "0.75", 2, 25), (1, "0.5", 2, None)],
 )
-def test_the_join_alone_finds_every_link(docs, monkeypatch, width, threshold, subset_size, boundary):
+def test_the_join_alone_finds_them(docs, monkeypatch, width, threshold, subset_size, boundary):
     central_pairs = jaccard._central_pairs
     monkeypatch.setattr(jaccard, "_central_pairs", lambda rows: central_pairs(rows).limit(0))
     texts, similarity = drifting_texts(), Similarity(width, float(threshold), subset_size, boundary)
     assert rows_of(near_duplicates(docs(texts), similarity)) == brute_force(texts, width, threshold)
 
 
+def test_every_link_between_different_texts_is_listed_once(docs):
+    texts = drifting_texts()
+    links, members = similar_texts(docs(texts), Similarity(2, 0.75, boundary=30))
+    text_of = {text_id: texts[doc_id] or "" for doc_id, text_id in members.collect()}
+    sets, expected = {text: shingles(text, 2) for text in text_of.values()}, []
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if (share := len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)) >= 0.75:
+            expected.append((a, b, share))
+    found = [(*sorted([text_of[a], text_of[b]]), share) for a, b, share in links.collect()]
+    assert sorted(found) == expected and len(text_of) == len({text or "" for text in texts})
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(docs, monkeypatch):
     rng, base, texts, compared = random.Random(0), prose(0, 150).split(), [], []
     for index in range(600):

@@ -1,4 +1,4 @@
-"""The pipeline removes what was planted and nothing else; every query takes odd and empty tables."""
+"""The pipeline removes what was planted and nothing else; every query takes empty tables."""
 
 import numpy as np
 import pytest
@@ -13,10 +13,10 @@ from tests.llm.made_up_corpus import DOCS, prose
 CLEAN = [prose(seed, 150 + 3 * seed) for seed in range(60)]
 # Made-up texts for the stages to remove, by the name of the stage that should.
 PLANTED = {
-    "language_id": [None, "", "12 345 !!", "только эти слова на другом языке"],
+    "language_id": [None, "", "12 345 !!", "слова на другом языке"],
     "quality_classifier": [prose(seed, 90).replace(" ", "### ") for seed in range(60, 80)],
     "exact_dedup": [CLEAN[0], CLEAN[1].replace(" ", "", 1)],
-    "jaccard_join": [CLEAN[2] + " Kalo mine.", "Suka. " + CLEAN[2], CLEAN[3].replace(" ", " ka ", 1)],
+    "jaccard_join": [CLEAN[2] + " Kalo.", "Suka. " + CLEAN[2], CLEAN[3].replace(" ", " ka ", 1)],
 }
 SCHEMAS = {
     "documents": f"{DOCS}, lang string, score string, row int",
@@ -53,7 +53,7 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids):
     fates = [(text, None) for text in CLEAN]
     fates += [(text, name) for name, texts in PLANTED.items() for text in texts]
-    rows = [(key, text, None if fate else "aa", None, key) for key, (text, fate) in enumerate(fates)]
+    rows = [(n, text, None if fate else "aa", None, n) for n, (text, fate) in enumerate(fates)]
     labels = [(key, int(fate != "quality_classifier")) for key, (_, fate) in enumerate(fates)]
     folder = write_tables(spark, tmp_path, documents=rows + rows[10:12], labels=labels)
 
@@ -64,7 +64,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids
         assert sorted(set(rows_of(docs))) == rows, name
 
     pieces = sorted(corpus_pipeline.run(spark, folder).collect())
-    expected = [token for text in CLEAN for token in [*library_ids(queries.BYTE_TOKENIZER, text), 0]]
+    expected = [each for text in CLEAN for each in [*library_ids(queries.BYTE_TOKENIZER, text), 0]]
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
 
 

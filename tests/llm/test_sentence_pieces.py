@@ -13,7 +13,8 @@ from shelfcast.llm.tokenizing import read_tokenizer, tokenizer_path
 from tests.comparing import plan_of, rows_of
 from tests.llm.made_up_corpus import DOCS, ODD_TEXTS, prose
 
-TEXTS = st.lists(st.text(" \nthein.é日", max_size=90) | st.text(max_size=20), min_size=1, max_size=5)
+TEXT = st.text(" \nthein.é日", max_size=90) | st.text(max_size=20)
+TEXTS = st.lists(TEXT, min_size=1, max_size=5)
 
 
 @pytest.fixture(scope="module")
