@@ -11,6 +11,7 @@ from shelfcast.errors import SizeLimitError
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_ROW_BYTES = 1_024
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -24,12 +25,16 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare the lookup side of a join: broadcast if it proves small, else shuffled.
 
-    In the shuffled join, adaptive execution splits the partitions of hot keys.
+    A very wide row comes back as a mere null and rules the broadcast out, so the check itself is
+    bounded. In the shuffled join, adaptive execution splits the partitions of hot keys.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    row = F.struct("*")
+    narrow = F.when(F.octet_length(F.to_json(row)) <= MAX_BROADCAST_ROW_BYTES, row)
+    head = frame.select(narrow.alias("row")).limit(max_rows + 1).toArrow()["row"]
+    if len(head) > max_rows or head.null_count or head.nbytes > MAX_BROADCAST_BYTES:
         return frame.hint("merge")
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    rows = pa.table(head.flatten(), frame.columns)
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from shelfcast.runtime import scratch
+from shelfcast.runtime.bounded import broadcast_if_small
 from shelfcast.runtime.session import DEFAULT_SETTINGS, build_session, run_together
+from tests.comparing import plan_of
 
 
 def test_defaults_yield_to_settings_that_are_already_made(spark):
@@ -34,3 +36,8 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_very_wide_row_rules_out_a_broadcast(frame):
+    lookup = broadcast_if_small(frame("k int, v string", [(1, "narrow"), (2, "wide" * 1000)]))
+    assert "SortMergeJoin" in plan_of(frame("k int", [(1,)]).join(lookup, "k"))
