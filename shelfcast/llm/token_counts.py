@@ -19,7 +19,14 @@ from shelfcast.llm.frames import PerWorker, whole_text
 from shelfcast.llm.pair_table import PairTable
 from shelfcast.llm.ragged import Ragged, offsets_of
 from shelfcast.llm.texts import code_points, map_characters, slices
-from shelfcast.llm.tokenizing import ID_TYPE, LOOKUP_BYTES, ChunkCache, read_tokenizer, word_starts
+from shelfcast.llm.tokenizing import (
+    ID_TYPE,
+    LOOKUP_BYTES,
+    ChunkCache,
+    plain_words,
+    read_tokenizer,
+    word_edges,
+)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
@@ -45,7 +52,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
 
 def merging_encoder(spec: bytes) -> ChunkCache:
     """A cache that merges the chunks it does not know."""
-    return ChunkCache(ArrayMerger(spec).encode, word_starts(json.loads(spec)))
+    return ChunkCache(ArrayMerger(spec).encode, word_edges(json.loads(spec)))
 
 
 class ArrayMerger:
@@ -54,6 +61,7 @@ class ArrayMerger:
     def __init__(self, spec: bytes):
         settings, tokenizer = json.loads(spec), Tokenizer.from_buffer(spec)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._as_pre_token = plain_words(tokenizer, settings)
         self._vocabulary = vocabulary = settings["model"]["vocab"]
         self._suffix = settings["model"]["end_of_word_suffix"] or ""
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -100,6 +108,8 @@ class ArrayMerger:
 
     def _pre_tokens(self, text: str) -> list[str | int]:
         """Strings in the byte-level alphabet, and the ids of added tokens between them."""
+        if word := self._as_pre_token(text):
+            return [word]
         found: list[str | int] = []
         for part in self._added_pattern.split(text):
             if part in self._added:

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,14 @@ CHUNKS_PER_CALL = 8192
 
 # The first UTF-8 bytes of every character that is, or may be, white space.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-# The pre-token pattern of word-level byte-pair tokenizers, which never matches white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+# How word-level byte-pair tokenizers find pre-tokens. The pattern never matches white space.
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 # Normalizer steps whose result on one side of white space does not depend on the other side.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
@@ -98,55 +107,85 @@ def tokenize(docs: DataFrame, path: str, end_id: int, unit: int = 1) -> DataFram
 
 def library_encoder(spec: bytes) -> ChunkCache:
     """A cache that asks the tokenizers library for the chunks it does not know."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    settings, model = json.loads(spec), tokenizer.model
+    as_pre_token = plain_words(tokenizer, settings)
 
-    def encode(chunks: list[str]) -> Ragged:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return Ragged.of_lists([each.ids for each in found], ID_TYPE)
+    def ids(chunk: str) -> list[int]:
+        if word := as_pre_token(chunk):
+            return [token.id for token in model.tokenize(word)]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkCache(encode, word_starts(json.loads(spec)))
+    return ChunkCache(lambda chunks: Ragged.of_lists([*map(ids, chunks)]), word_edges(settings))
 
 
-def word_starts(spec: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut at a space or line feed that precedes it.
+def plain_words(tokenizer: Tokenizer, spec: dict) -> Callable[[str], str | None]:
+    """A function that gives the one pre-token of a plain word, and None for any other chunk.
+
+    Latin, Greek and Cyrillic letters are normalized and spelled alike wherever they stand. So the
+    library is asked once per letter, which spares every word its normalizer and its patterns.
+    """
+    if not _splits_at_words(spec):
+        return lambda chunk: None
+
+    def split(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    within = {letter: split(f"a{letter}a") for letter in _PLAIN_LETTERS}
+    spelling = {letter: parts[0][1:-1] for letter, parts in within.items() if len(parts) == 1}
+    is_plain = re.compile(f" ?[{''.join(spelling)}]+").fullmatch
+    table = str.maketrans(spelling | {" ": split(" a")[0][:-1] or None})
+    return lambda chunk: chunk.translate(table) if is_plain(chunk) else None
+
+
+class WordEdges(NamedTuple):
+    """For each byte, whether a text may be cut at a gap before it, and at a letter before it."""
+
+    after_gap: np.ndarray
+    after_letter: np.ndarray
+
+
+def word_edges(spec: dict) -> WordEdges:
+    """Where words start, and where punctuation ends them.
 
     No cut is allowed for a tokenizer whose rules are not known to respect it, so such a tokenizer
-    sees whole texts. Added tokens end a run of white space, and so never start a chunk.
+    sees whole texts. No cut falls within an added token, or within the white space before one.
     """
-    allowed = np.full(256, _splits_at_words(spec))
-    allowed[list(_SPACE_LEADS)] = False
-    allowed[[token["content"].encode()[0] for token in spec["added_tokens"]]] = False
-    return allowed
+    edges = WordEdges(*np.zeros((2, 256), bool))
+    if _splits_at_words(spec):
+        added = [token["content"].encode() for token in spec["added_tokens"]]
+        edges.after_gap[:] = edges.after_letter[list(string.punctuation.encode())] = True
+        edges.after_gap[[*_SPACE_LEADS, *(token[0] for token in added)]] = False
+        edges.after_letter[list(b"".join(added))] = False
+    return edges
 
 
 def _splits_at_words(spec: dict) -> bool:
     for token in spec["added_tokens"]:
         reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
-        if reaches_out or any(character.isspace() for character in token["content"]):
+        if reaches_out or token["content"].isalpha() or any(map(str.isspace, token["content"])):
             return False
     normalizer, splitter = spec["normalizer"], spec["pre_tokenizer"] or {}
-    if splitter.get("type") == "ByteLevel":
-        return not normalizer and splitter["use_regex"] and not splitter["add_prefix_space"]
-    first = splitter.get("pretokenizers", [splitter])[0]
+    *earlier, last = splitter.get("pretokenizers") or [splitter]
+    if last.get("type") != "ByteLevel" or last["add_prefix_space"]:
+        return False
+    if not earlier:
+        return not normalizer and last["use_regex"]
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    keeps_matches = first.get("invert") and first.get("behavior") == "Removed"
-    drops_spaces = keeps_matches and first["pattern"] == {"Regex": _WORD_PATTERN}
-    return bool(drops_spaces) and all(step in _LOCAL_NORMALIZERS for step in steps)
+    is_local = all(step in _LOCAL_NORMALIZERS for step in steps)
+    return is_local and earlier == [_WORD_SPLITTER] and not last["use_regex"]
 
 
 class ChunkCache:
     """The ids of the chunks seen so far, within a bound on their bytes."""
 
     def __init__(
-        self,
-        encode: Callable[[list[str]], Ragged],
-        starts_word: np.ndarray,
-        max_bytes: int = CACHE_BYTES,
+        self, encode: Callable[[list[str]], Ragged], edges: WordEdges, max_bytes: int = CACHE_BYTES
     ):
-        self._encode, self._starts_word, self._max_bytes = encode, starts_word, max_bytes
+        self._encode, self._edges, self._max_bytes = encode, edges, max_bytes
         self._chunks = pa.array([], pa.binary())
         self._ids = Ragged.of_lists([], ID_TYPE)
 
@@ -174,13 +213,16 @@ class ChunkCache:
         return Ragged(coded.indices.to_numpy()[known:], per_text)
 
     def _cut(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-        """Chunks are words with the space before them; a line feed before a word stands alone."""
+        """Chunks are words with the space before them, the punctuation after, and line feeds."""
         data = texts.values
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[texts.offsets] = True
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        gaps = gaps[self._starts_word[data[gaps + 1]] & ~is_cut[gaps + 1]]
+        gaps = gaps[self._edges.after_gap[data[gaps + 1]] & ~is_cut[gaps + 1]]
         is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+        is_letter = (data | 0x20) - ord("a") < 26
+        ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_cut[1:-1]) + 1
+        is_cut[ends[self._edges.after_letter[data[ends]]]] = True
         cuts = np.flatnonzero(is_cut)
         return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, texts.offsets)
 

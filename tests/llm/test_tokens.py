@@ -18,12 +18,12 @@ from shelfcast.llm.tokenizing import (
     library_encoder,
     read_tokenizer,
     tokenizer_path,
-    word_starts,
+    word_edges,
 )
 from tests.comparing import plan_of, rows_of
 from tests.llm.made_up_corpus import DOCS, ODD_TEXTS, prose
 
-FRAGMENTS = [*" \n\t\r  \x85'sdé́ßΣ<|.1日", "  ", "the", "'re", "aa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2028\x85'sdé\u0301ßΣ<|.1日", "  ", "the", "'re", "aa", "<|endoftext|>"]
 
 
 def spec_of(name: str) -> bytes:
@@ -42,22 +42,24 @@ def test_ids_equal_the_librarys(library_ids, build, name):
 
     check([text or "" for text in ODD_TEXTS] + [prose(1, 3000)])
     check(["ends in\n\n", "the next text"])
+    words = np.random.default_rng(0).integers(0x41, 0x530, (20_000, 3))
+    check([" ".join("".join(map(chr, word)) for word in words)])
     text = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=20)
     settings(max_examples=300, deadline=None)(given(st.lists(text, min_size=1))(check))()
 
 
 def test_a_full_cache_forgets_without_changing_results(library_ids):
     spec = spec_of(BYTE_TOKENIZER)
-    cache = ChunkCache(ArrayMerger(spec).encode, word_starts(json.loads(spec)), max_bytes=500)
+    cache = ChunkCache(ArrayMerger(spec).encode, word_edges(json.loads(spec)), max_bytes=500)
     for text in (prose(seed, 200) for seed in range(5)):
         assert cache.encode(pa.array([text])).values.tolist() == library_ids(BYTE_TOKENIZER, text)
 
 
 def test_texts_are_not_cut_for_a_tokenizer_with_other_rules():
     spec = json.loads(spec_of(BYTE_TOKENIZER))
-    assert word_starts(spec).any() and word_starts(json.loads(spec_of(WORD_TOKENIZER))).any()
+    assert np.any(word_edges(spec)) and np.any(word_edges(json.loads(spec_of(WORD_TOKENIZER))))
     spec["pre_tokenizer"]["add_prefix_space"] = True
-    assert not word_starts(spec).any()
+    assert not np.any(word_edges(spec))
 
 
 def test_the_pair_table_finds_every_pair_and_no_other():
