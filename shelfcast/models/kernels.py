@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.schemas import PANEL_KEY
 
-# A store has few rows, so its own function makes do with one landmark in so many.
-_LANDMARKS_PER_OWN = 8
-
 
 class Geometry(NamedTuple):
     """Dot products and squared distances of rows to landmarks, store indicators aside."""
@@ -80,17 +77,17 @@ class Landmarks:
     n_own: int
 
     @classmethod
-    def pick(cls, encoded: DataFrame, count: int) -> Landmarks:
+    def pick(cls, encoded: DataFrame, count: int, own_share: float) -> Landmarks:
         """The average week, which carries a store's level, and up to ``count`` rows.
 
         Rows are drawn by a hash of their key, in proportion to their squared length: an even draw
-        would miss the rare, deep promotions.
+        would miss the rare, deep promotions. A store has few rows, so it uses only a share of them.
         """
         chance = F.abs(F.xxhash64(*PANEL_KEY).cast("double"))
         length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x * x)
         in_turn = encoded.withColumn("turn", chance / length).orderBy("turn", *PANEL_KEY)
         rows = np.array([row.vector for row in in_turn.take(count)])
-        return cls(np.insert(rows, 0, 0.0, axis=0), 1 + min(count // _LANDMARKS_PER_OWN, len(rows)))
+        return cls(np.insert(rows, 0, 0.0, axis=0), 1 + min(round(count * own_share), len(rows)))
 
     def compare(self, vectors: np.ndarray, repeatable: bool = False) -> Geometry:
         """The geometry of feature vectors; if ``repeatable``, the same bits anywhere in a batch."""

@@ -10,7 +10,7 @@ every store has weights of its own, but results are close to an exact solver's r
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,15 +21,23 @@ from shelfcast.models.encoding import STORE, TARGET, Encoding
 from shelfcast.models.fitted import FittedModel, Predictor
 from shelfcast.models.kernels import Kernel, Landmarks, scale_gammas
 from shelfcast.models.partials import spread
-from shelfcast.models.svr_training import Objective, Trainer
+from shelfcast.models.svr_training import Fit, Objective, Trainer
 from shelfcast.operators.splits import N_FOLDS
 from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.schemas import PANEL_KEY
 
+
+class _Precision(NamedTuple):
+    own_share: float
+    smoothing: float
+    tolerance: float
+
+
 # Tuning only has to rank the candidates, so it makes do with a coarser fit.
 FIT_LANDMARKS, TUNING_LANDMARKS = 768, 256
-_FIT_TOLERANCE, _TUNING_TOLERANCE = 1e-5, 2e-4
+_FIT = _Precision(own_share=1 / 8, smoothing=0.02, tolerance=1e-5)
+_TUNING = _Precision(own_share=1 / 16, smoothing=0.03, tolerance=2e-4)
 
 # A row costs hundreds of kernel values, so few rows fill a task, and fewer the processor's cache.
 _MIN_TASK_ROWS, _CHUNK_ROWS = 1_000, 256
@@ -52,11 +60,11 @@ class SvrSpec:
         if self.kernel == "poly" and (self.degree is None or self.coef0 is None):
             raise ValueError("A polynomial kernel needs a degree and coef0")
 
-    def objective(self, scale: float, fold: int) -> Objective:
+    def objective(self, scale: float, smoothing: float, fold: int) -> Objective:
         """What to minimise on a fold, given the value that a ``"scale"`` gamma stands for."""
         gamma = scale if self.gamma == "scale" else self.gamma
         kernel = Kernel(self.kernel, gamma, self.degree, self.coef0)
-        return Objective(kernel, self.c, self.epsilon, fold)
+        return Objective(kernel, self.c, self.epsilon, smoothing, fold)
 
 
 @dataclass(frozen=True)
@@ -126,9 +134,8 @@ def fit_svr(
     rows: DataFrame, encoding: Encoding, specs: Sequence[SvrSpec], n_landmarks: int = FIT_LANDMARKS
 ) -> list[SvrModel]:
     """Fit one model per spec on the rows that the encoding was fitted on."""
-    with _prepared(rows.withColumn("block", F.lit(0)), 1, encoding, specs, n_landmarks) as prepared:
-        trainer, objectives = prepared
-        fits = trainer.train(objectives, _FIT_TOLERANCE)
+    one_block = rows.withColumn("block", F.lit(0))
+    with _trained(one_block, 1, encoding, specs, n_landmarks, _FIT) as (trainer, fits):
         solved = materialize(trainer.store_weights(fits), "store-weights")
     own = [solved.selectExpr(STORE, f"weights[{n}] AS own_weights") for n in range(len(fits))]
     return [
@@ -148,28 +155,35 @@ def validate_svr(
 
     Like the encoding, the landmarks are fixed once. A ``"scale"`` gamma is each fold's own.
     """
-    with _prepared(blocked, n_folds, encoding, specs, n_landmarks) as (trainer, objectives):
-        fits = trainer.train(objectives, _TUNING_TOLERANCE)
-    return np.array([fit.validation_rmse for fit in fits]).reshape(len(specs), n_folds)
+    with _trained(blocked, n_folds, encoding, specs, n_landmarks, _TUNING) as (_, fits):
+        return np.array([fit.validation_rmse for fit in fits]).reshape(len(specs), n_folds)
 
 
 @contextmanager
-def _prepared(
-    blocked: DataFrame, n_folds: int, encoding: Encoding, specs: Sequence[SvrSpec], n_landmarks: int
-) -> Iterator[tuple[Trainer, list[Objective]]]:
-    """A trainer whose rows stay cached meanwhile, and every spec's objective in every fold."""
+def _trained(
+    blocked: DataFrame,
+    n_folds: int,
+    encoding: Encoding,
+    specs: Sequence[SvrSpec],
+    n_landmarks: int,
+    precision: _Precision,
+) -> Iterator[tuple[Trainer, list[Fit]]]:
+    """Every spec's fit in every fold, and their trainer, whose rows stay cached meanwhile."""
     has_indicator = (F.col(STORE) != encoding.first_store).cast("double").alias("has_indicator")
     vector = encoding.vector().alias("vector")
     encoded = blocked.select(*PANEL_KEY, "block", has_indicator, TARGET, vector)
     landmarks, scales = run_together(
         blocked.sparkSession,
-        lambda: Landmarks.pick(encoded, n_landmarks),
+        lambda: Landmarks.pick(encoded, n_landmarks, precision.own_share),
         lambda: scale_gammas(encoded, encoding.n_features, n_folds),
     )
-    objectives = [spec.objective(scale, fold) for spec in specs for fold, scale in scales.items()]
+    objectives = [
+        spec.objective(scales[fold], precision.smoothing, fold) for spec in specs for fold in scales
+    ]
     rows, n_tasks = spread(encoded, encoding.n_rows, F.col(STORE), _MIN_TASK_ROWS)
     rows = rows.sortWithinPartitions(STORE, "block", *PANEL_KEY).persist()
     try:
-        yield Trainer(rows, n_tasks, encoding.n_stores, landmarks), objectives
+        trainer = Trainer(rows, n_tasks, encoding.n_stores, landmarks)
+        yield trainer, trainer.train(objectives, precision.tolerance)
     finally:
         rows.unpersist()

@@ -33,7 +33,7 @@ from shelfcast.models.partials import (
     upper_triangle,
 )
 from shelfcast.models.quasi_newton import minimize
-from shelfcast.models.tube_loss import average_curvature, fit_own_weights, tube_loss
+from shelfcast.models.tube_loss import Tubes, average_curvature, fit_own_weights
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +47,7 @@ class Objective:
     kernel: Kernel
     c: float
     epsilon: float
+    smoothing: float
     fold: int
 
 
@@ -229,14 +230,14 @@ class _Probe:
     fold: int
     own_basis: np.ndarray
     coefficients: np.ndarray
-    cs: np.ndarray
-    epsilons: np.ndarray
+    tubes: Tubes
 
     @staticmethod
     def of(fits: Sequence) -> _Probe:
         first, coefficients = fits[0].objective, np.array([fit.coefficients() for fit in fits])
         cs, epsilons = np.array([(fit.objective.c, fit.objective.epsilon) for fit in fits]).T
-        return _Probe(first.kernel, first.fold, fits[0].bases.own, coefficients, cs, epsilons)
+        tubes = Tubes(cs, epsilons, first.smoothing)
+        return _Probe(first.kernel, first.fold, fits[0].bases.own, coefficients, tubes)
 
     def solve(self, store: _Store) -> tuple[np.ndarray, np.ndarray]:
         """A store's best own weights, and its residuals on the training and validation rows."""
@@ -244,19 +245,19 @@ class _Probe:
         shared, own = store.values(self.kernel, n_used)
         fitted = self.coefficients[:, :1] + self.coefficients[:, 1:] @ shared.T
         rest, features = store.target[:n_used] - fitted, own @ self.own_basis
-        weights = fit_own_weights(features[:n_train], rest[:, :n_train], self.cs, self.epsilons)
+        weights = fit_own_weights(features[:n_train], rest[:, :n_train], self.tubes)
         return weights, rest - weights @ features.T
 
     def sums(self, store: _Store) -> np.ndarray:
         """A store's share of what :meth:`Fit.accept` takes."""
         weights, residuals = self.solve(store)
         training, validation = np.hsplit(residuals, [store.rows_before(self.fold)])
-        loss, slope = tube_loss(training, self.epsilons)
+        loss, slope = self.tubes.loss(training)
         return np.column_stack(
             [
                 np.full(len(weights), validation.shape[1]),
                 np.square(validation).sum(axis=1),
-                np.square(weights).sum(axis=1) / 2 + self.cs * loss.sum(axis=1),
+                np.square(weights).sum(axis=1) / 2 + loss,
                 slope.sum(axis=1),
                 slope @ store.values(self.kernel, training.shape[1])[0],
             ]

@@ -1,67 +1,81 @@
 """The support vector loss, and the weights that minimise it for the rows of one store."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 import numpy as np
 
 from shelfcast.errors import NotConvergedError
 
-# Half the width, in log units, over which each corner of the loss is smoothed.
-SMOOTHING = 0.02
-
 _MAX_STEPS = 2_000
 _TOLERANCE = 1e-8
+_LEAST_RMSE = 0.02
 
 
-def tube_loss(residuals: np.ndarray, epsilons: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smoothed error beyond each row's epsilon, and its derivative in the residual."""
-    loss = slope = 0.0
-    for sign in (1, -1):
-        excess = sign * residuals + (SMOOTHING - epsilons[:, None])
-        ramp = np.minimum(np.maximum(excess / (2 * SMOOTHING), 0), 1)
-        loss = loss + ramp * (excess - SMOOTHING * ramp)
-        slope = slope + sign * ramp
-    return loss, slope
+class Tubes(NamedTuple):
+    """The settings of several fits, which each own one row of a matrix of residuals.
 
+    ``smoothing`` is half the width, in log units, over which each corner of the loss is rounded.
+    """
 
-def fit_own_weights(
-    features: np.ndarray, targets: np.ndarray, cs: np.ndarray, epsilons: np.ndarray
-) -> np.ndarray:
-    """For each row of targets, the weights that minimise half their square plus c times the loss.
+    cs: np.ndarray
+    epsilons: np.ndarray
+    smoothing: float
 
-    Newton's method with backtracking advances all of these fits together.
-    """
-    identity = np.eye(features.shape[1])
+    def only(self, fits: np.ndarray) -> Tubes:
+        """The settings of some of the fits."""
+        return Tubes(self.cs[fits], self.epsilons[fits], self.smoothing)
 
-    def evaluate(weights: np.ndarray) -> list[np.ndarray]:
-        residuals = targets - weights @ features.T
-        loss, slope = tube_loss(residuals, epsilons)
-        value = np.square(weights).sum(axis=1) / 2 + cs * loss.sum(axis=1)
-        return [weights, residuals, value, weights - cs[:, None] * (slope @ features)]
+    def loss(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per fit, ``c`` times its errors beyond epsilon; per residual, the slope of its error."""
+        total = slope = 0.0
+        for sign in (1, -1):
+            excess = sign * residuals + (self.smoothing - self.epsilons[:, None])
+            ramp = np.minimum(np.maximum(excess / (2 * self.smoothing), 0), 1)
+            total = total + np.vecdot(ramp, excess - self.smoothing * ramp)
+            slope = slope + sign * ramp
+        return self.cs * total, slope
 
+    def curvatures(self, features: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Per fit, the Hessian of its loss. Only rows within a rounded corner add to it."""
+        corners = np.abs(np.abs(residuals) - self.epsilons[:, None]) < self.smoothing
+        grams = [(rows := features.compress(curved, axis=0)).T @ rows for curved in corners]
+        return np.array(grams) * (self.cs / (2 * self.smoothing))[:, None, None]
+
+
+def fit_own_weights(features: np.ndarray, targets: np.ndarray, tubes: Tubes) -> np.ndarray:
+    """For each row of targets, the weights that minimise half their square plus the loss.
+
+    Newton's method with backtracking advances all unfinished fits together.
+    """
+    identity, pending = np.eye(features.shape[1]), np.arange(len(targets))
     # Ridge regression at the loss's average curvature is a close start.
-    spread = np.sqrt(np.square(targets).sum(axis=1) / max(len(features), 1))
-    weight = (cs * average_curvature(spread))[:, None, None]
+    spread = np.sqrt(np.vecdot(targets, targets) / max(len(features), 1))
+    weight = (tubes.cs * average_curvature(spread))[:, None, None]
     pull = weight * (targets @ features)[:, :, None]
-    state = evaluate(np.linalg.solve(identity + weight * (features.T @ features), pull)[:, :, 0])
-    step, direction = np.ones(len(cs)), None
+    weights = np.linalg.solve(identity + weight * (features.T @ features), pull)[:, :, 0]
+    steps, values, gains = np.zeros_like(weights), np.full(len(targets), np.inf), 0 * spread
+
     for _ in range(_MAX_STEPS):
-        weights, residuals, value, gradient = state
-        if direction is None:
-            corners = np.abs(np.abs(residuals) - epsilons[:, None]) < SMOOTHING
-            grams = np.array([(rows := features[curved]).T @ rows for curved in corners])
-            hessians = identity + grams * (cs / (2 * SMOOTHING))[:, None, None]
-            direction = -np.linalg.solve(hessians, gradient[:, :, None])[:, :, 0]
-        gain = -(gradient * direction).sum(axis=1)
-        is_open = gain > _TOLERANCE * value + 1e-15
-        if not is_open.any():
+        trial = weights[pending] + steps[pending]
+        residuals = targets[pending] - trial @ features.T
+        loss, slope = tubes.only(pending).loss(residuals)
+        value = np.vecdot(trial, trial) / 2 + loss
+        better = value <= values[pending] - 0.1 * gains[pending]
+        steps, gains = steps / 2, gains / 2
+        if len(moved := pending[better]):
+            weights[moved], values[moved] = trial[better], value[better]
+            gradient = trial[better] - tubes.cs[moved, None] * (slope[better] @ features)
+            hessians = identity + tubes.only(moved).curvatures(features, residuals[better])
+            steps[moved] = -np.linalg.solve(hessians, gradient[:, :, None])[:, :, 0]
+            gains[moved] = -np.vecdot(gradient, steps[moved])
+        pending = np.flatnonzero(gains > _TOLERANCE * values + 1e-15)
+        if not len(pending):
             return weights
-        trial = evaluate(weights + step[:, None] * direction)
-        better = is_open & (trial[2] <= value - 0.1 * step * gain)
-        for kept, tried in zip(state, trial):
-            kept[better] = tried[better]
-        step, direction = np.where(better, 1.0, step / 2), None if better.any() else direction
     raise NotConvergedError(f"A store's own weights did not converge in {_MAX_STEPS:,} steps")
 
 
 def average_curvature(rmse: float | np.ndarray) -> float | np.ndarray:
     """On average the loss curves by twice the residuals' density: about 0.8 / RMSE."""
-    return 0.8 / np.maximum(rmse, SMOOTHING)
+    return 0.8 / np.maximum(rmse, _LEAST_RMSE)
