@@ -14,16 +14,18 @@ from shelfcast.runtime.scratch import scratch_path
 from shelfcast.runtime.session import setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to the shared scratch folder and return it as read back.
 
-    The table outlives any executor, so the shuffle files behind it are released at once.
+    The table outlives any executor, so the shuffle files behind it are released at once. Texts
+    reach Python in batches of a few megabytes.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    with setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with setting(spark, _SHUFFLE_CLEANUP, "true"), setting(spark, _ARROW_BATCH_BYTES, "7m"):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 

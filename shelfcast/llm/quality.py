@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.ragged import Ragged
@@ -64,7 +64,8 @@ class QualityModel:
         known = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1)")
         points = measured.select("doc_id", F.col("statistics").alias("point"))
         rows = points.join(known.distinct(), "doc_id").select("quality", "point")
-        partial = rows.mapInArrow(_sum_moments, "cell long, total double")
+        # Without a shuffle in between, measuring and summing would take two workers per task.
+        partial = rows.hint("rebalance").mapInArrow(_sum_moments, "cell long, total double")
         moments = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
         sums = partial.groupBy("cell").agg(F.sum("total"))
         for cell, total in collect_bounded(sums, moments.size, "moments"):

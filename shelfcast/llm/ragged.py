@@ -46,6 +46,13 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The sequences of all parts, in order."""
+        starts = offsets_of([len(part.values) for part in parts])
+        offsets = [starts[:1], *(part.offsets[1:] + start for part, start in zip(parts, starts))]
+        return cls(np.concatenate([part.values for part in parts]), np.concatenate(offsets))
+
     def to_binary(self) -> pa.Array:
         """Each sequence as the bytes of its numbers."""
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
@@ -92,10 +99,6 @@ class Ragged:
         """The same sequences with only the values flagged."""
         return Ragged(self.values[wanted], offsets_of(self.sums(wanted)))
 
-    def extend(self, other: Ragged) -> Ragged:
-        offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
-        return Ragged(np.concatenate([self.values, other.values]), offsets)
-
     def join(self, group_offsets: np.ndarray) -> Ragged:
         """Make one sequence of each run of sequences."""
         return Ragged(self.values, self.offsets[group_offsets])

@@ -129,7 +129,7 @@ class PieceModel:
         fallback = [[self._byte_ids[byte] for byte in each] for each in in_bytes]
         table = Ragged(np.arange(self.size, dtype=np.int32), np.arange(self.size + 1))
         merged.values[outside] = self.size + which
-        ids = table.extend(Ragged.of_lists(fallback, np.int32)).take(merged.values)
+        ids = Ragged.concatenate([table, Ragged.of_lists(fallback, np.int32)]).take(merged.values)
         return ids.join(merged.offsets)
 
     def decode(self, ids: Ragged) -> pa.Array:

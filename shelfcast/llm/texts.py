@@ -21,6 +21,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     texts = texts.fill_null("") if texts.null_count else texts
     for first, end in spans(offsets_of(pc.binary_length(texts).to_numpy()), max_bytes):
         yield texts[first:end]
+    # Workers outlive their tasks, and Arrow would otherwise keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def code_points(texts: list[str]) -> Ragged:

@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.errors import MissingInputError, SizeLimitError
 from shelfcast.llm.frames import PerWorker, stage
-from shelfcast.llm.ragged import Ragged, offsets_of
+from shelfcast.llm.ragged import Ragged, offsets_of, spans
 from shelfcast.llm.texts import slices
 from shelfcast.runtime.bounded import collect_bounded, small_frame
 
@@ -31,7 +32,7 @@ MAX_TOKENIZER_BYTES = 64 * 2**20
 MAX_PARTITIONS = 2**21
 CACHE_BYTES = 16 * 2**20
 LOOKUP_BYTES = 8 * 2**20
-CHUNKS_PER_CALL = 8192
+CHUNKS_PER_STEP = 2**14
 
 # The first UTF-8 bytes of every character that is, or may be, white space.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -192,25 +193,34 @@ class ChunkCache:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         entries = self._look_up(texts)
-        return self._ids.take(entries.values).join(entries.offsets)
+        parts = (entries.slice(*span) for span in spans(entries.offsets, CHUNKS_PER_STEP))
+        return Ragged.concatenate([self._ids.take(it.values).join(it.offsets) for it in parts])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         entries = self._look_up(texts)
-        return entries.sums(self._ids.lengths[entries.values])
+        return entries.sums(self._ids.lengths.astype(np.int32)[entries.values])
 
     def _look_up(self, texts: pa.Array) -> Ragged:
         """Each text as the cache entries of its chunks, after adding those that are missing."""
         self._make_room()
-        chunks, per_text = self._cut(Ragged.of_binary(texts))
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        fresh = Ragged.of_lists([], ID_TYPE)
-        for first in range(known, len(coded.dictionary), CHUNKS_PER_CALL):
-            missing = coded.dictionary[first : first + CHUNKS_PER_CALL].cast(pa.string())
-            fresh = fresh.extend(self._encode(missing.to_numpy(zero_copy_only=False).tolist()))
-        self._chunks, self._ids = coded.dictionary, self._ids.extend(fresh)
-        return Ragged(coded.indices.to_numpy()[known:], per_text)
+        chunks, per_text = zip(*(self._cut(Ragged.of_binary(part)) for part in slices(texts)))
+        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        # Hashing the few distinct chunks and probing with the many known ones keeps tables small.
+        found = pc.index_in(self._chunks, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1, np.int32)
+        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._chunks) + np.arange(len(missing))
+        self._add(coded.dictionary.take(missing))
+        return Ragged(entries[coded.indices.to_numpy()], offsets_of(np.concatenate(per_text)))
+
+    def _add(self, chunks: pa.Array) -> None:
+        strings, ids = chunks.cast(pa.string()), [self._ids]
+        for first in range(0, len(chunks), CHUNKS_PER_STEP):
+            step = strings[first : first + CHUNKS_PER_STEP]
+            ids.append(self._encode(step.to_numpy(zero_copy_only=False).tolist()))
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks]), Ragged.concatenate(ids)
 
     def _cut(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
         """Chunks are words with the space before them, the punctuation after, and line feeds."""
@@ -224,7 +234,7 @@ class ChunkCache:
         ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_cut[1:-1]) + 1
         is_cut[ends[self._edges.after_letter[data[ends]]]] = True
         cuts = np.flatnonzero(is_cut)
-        return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, texts.offsets)
+        return Ragged(data, cuts).to_binary(), np.diff(np.searchsorted(cuts, texts.offsets))
 
     def _make_room(self) -> None:
         """Forget the later entries: frequent words are, by and large, the ones met first."""
