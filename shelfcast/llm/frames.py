@@ -61,14 +61,16 @@ def row_key() -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose :func:`row_key` is in the ``row`` column of ``keys``, each once.
+    """The documents whose :func:`row_key` is among the distinct ``row`` values of ``keys``.
 
-    Repeated rows are reduced to one per partition before the only shuffle of the documents.
+    A repeated row stays once, and is reduced to one per partition before the documents' shuffle.
     """
-    copy = F.row_number().over(Window.partitionBy("row").orderBy(F.to_json("rest")))
+    # As a text the key has one type on both sides, so the join reuses the window's partitioning.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("rest")))
     others = [quoted(name) for name in docs.columns if name != "text"]
-    rows = docs.select(row_key().alias("row"), "text", F.struct(*others).alias("rest"))
-    kept = rows.withColumn("copy", copy).where("copy = 1").join(keys.select("row"), "row", "semi")
+    rows = docs.select(F.to_json(row_key()).alias("key"), "text", F.struct(*others).alias("rest"))
+    wanted = keys.select(F.to_json("row").alias("key")).hint("merge")
+    kept = rows.withColumn("copy", copy).where("copy = 1").join(wanted, "key")
     return kept.select(
         *(F.col("text") if name == "text" else kept.rest[name].alias(name) for name in docs.columns)
     )

@@ -63,6 +63,7 @@ def test_dropping_keeps_one_whole_row_of_each_group(frame):
     table = frame(f"{DOCS}, row int, `kept.rest` string", rows).repartition(3)
     kept = drop_exact_duplicates(table)
     assert kept.dtypes == table.dtypes
+    assert plan_of(kept).count("Arguments: hashpartitioning") == 2
     assert rows_of(kept) == [(None, "c", 1, ""), (1, "a", 5, "y"), (1, "b", 0, None)]
 
 
