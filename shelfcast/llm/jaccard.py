@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, relabel
@@ -108,18 +108,19 @@ def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     Both costs are counted over all sets. A scan takes one step for each section of a list (see
     :func:`_meetings`), and subsets can spare it those of other components.
     """
-    size_class = F.ceil(_CLASSES_PER_DOUBLING * F.log2("size")).alias("size_class")
-    entries = _entries(sets, similarity, 1)
-    n_sections = F.count_distinct(F.when(F.col("listed"), F.col("size")))
-    own = entries.groupBy("signature", "component").agg(n_sections.alias("own"))
-    lists = summary(own, ["signature"], F.sum("own").alias("all"))
     # Of a prefix's subsets, so many end at a given position.
     subsets = math.prod(
         ((F.col("position") - chosen) / (chosen + 1) for chosen in range(similarity.overlap - 1)),
         start=F.lit(1.0),
     )
-    saving = F.col("all") - F.col("own") - ENTRY_COST * (subsets - 1)
-    scans = entries.join(own.join(lists, "signature"), ["signature", "component"])
+    counts = [F.count("*").alias("n"), F.sum(subsets).alias("n_subsets")]
+    entries = _entries(sets, similarity, 1).groupBy("signature", "component", "size")
+    sections = entries.agg(*counts, F.max(F.col("listed").cast("int")).alias("listed"))
+    own = F.sum("listed").over(Window.partitionBy("signature", "component"))
+    lists = summary(sections, ["signature"], F.sum("listed").alias("all"))
+    saving = F.col("n") * (F.col("all") - F.col("own")) - ENTRY_COST * F.expr("n_subsets - n")
+    size_class = F.ceil(_CLASSES_PER_DOUBLING * F.log2("size"))
+    scans = sections.withColumn("own", own).join(lists, "signature")
     by_class = scans.groupBy(size_class).agg(F.sum(saving))
     savings = sorted(collect_bounded(by_class, 64 * _CLASSES_PER_DOUBLING, "size classes"))
     sizes = [int(2 ** (index / _CLASSES_PER_DOUBLING)) for index, _ in savings]
