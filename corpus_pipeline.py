@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm import queries
 from shelfcast.llm.exact_dedup import drop_exact_duplicates
-from shelfcast.llm.frames import stage
+from shelfcast.llm.frames import stage, writing_table
 from shelfcast.llm.jaccard import Similarity, drop_near_duplicates
 from shelfcast.llm.language import LanguageProfiles
 from shelfcast.llm.quality import QualityModel, measure
+from shelfcast.runtime import filesystem
+from shelfcast.sources.snapshots import SnapshotTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result is kept as a versioned table under ``work_dir``.
+
+    A later call takes up at the first stage that did not finish. Once the documents or the labels
+    have changed, it starts from the beginning and adds new versions.
+    """
+    sources = {}
+    for path in (f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet"):
+        filesystem.require(spark, path, "an input of the pipeline")
+        sources[path] = filesystem.fingerprint(spark, path)
+    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        table = SnapshotTable(spark, f"{work_dir}/{name}")
+        if not table.exists() or table.details() != sources:
+            with writing_table(spark):
+                table.write(apply(spark, docs, sf_dir), sources)
+        docs, sources[name] = table.read(), table.require_folder()
+    return docs

@@ -4,12 +4,13 @@ Copies are combined in three stages, and each stage groups by digest *and* full
 digest collision cannot merge two texts:
 
 1. within each input partition, before anything is shuffled;
-2. within each salt, which stands for a fixed number of input partitions;
+2. within each salt, which stands for a bounded share of the rows of a few input partitions;
 3. across salts, where a text arrives once per salt however many copies it has.
 
 Only winners carry their content. The other rows learn the outcome from their salt's winner.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.frames import keep_rows, row_key, stage, whole_text
 
 PARTITIONS_PER_SALT = 4
+ROWS_PER_SALT = 500_000
 
 Normalizer = Callable[[Column], Column]
 
@@ -78,7 +80,7 @@ def _outcomes(docs: DataFrame, normalize: Normalizer, partitions_per_salt: int)
 def _salt_groups(docs: DataFrame, normalize: Normalizer, partitions_per_salt: int) -> DataFrame:
     """The first two stages, as the partial and the final step of one aggregation.
 
-    A group lists the keys of its rows, which come from ``partitions_per_salt`` partitions at most.
+    A group lists the keys of its rows, whose number :func:`_salt` bounds.
     """
     preference = F.struct(
         (-F.length(whole_text())).alias("shortness"),
@@ -88,7 +90,7 @@ def _salt_groups(docs: DataFrame, normalize: Normalizer, partitions_per_salt: in
     rows = docs.select(
         preference.alias("preference"),
         normalize(whole_text()).alias("content"),
-        (F.spark_partition_id() / partitions_per_salt).cast("int").alias("salt"),
+        _salt(docs, partitions_per_salt).alias("salt"),
     )
     ranking = F.sort_array(F.collect_list("preference"))
     groups = rows.groupBy(_digest(F.col("content")).alias("digest"), "salt", "content").agg(
@@ -112,5 +114,18 @@ def _salt_groups(docs: DataFrame, normalize: Normalizer, partitions_per_salt: in
     )
 
 
+def _salt(docs: DataFrame, partitions_per_salt: int) -> Column:
+    """A run of input partitions, divided by id into shares of about ``ROWS_PER_SALT`` rows at most.
+
+    Copies compress so well that a partition's bytes say little about its rows, so the rows are
+    counted. The salt does not depend on their order, and so is the same when a task is repeated.
+    Within a run, rows with the same id stay together.
+    """
+    run = (F.spark_partition_id() / partitions_per_salt).cast("long")
+    sizes = docs.select(run.alias("run")).groupBy("run").count()
+    n_shares = math.ceil((sizes.agg(F.max("count")).first()[0] or 1) / ROWS_PER_SALT)
+    return run * n_shares + F.pmod(F.xxhash64("doc_id"), F.lit(n_shares))
+
+
 def _digest(content: Column) -> Column:
     return F.sha2(content, 256)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,16 +19,23 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the shared scratch folder and return it as read back.
+    """Write a frame to the shared scratch folder and return it as read back."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, label)
+    with writing_table(spark):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def writing_table(spark: SparkSession) -> Iterator[None]:
+    """The settings under which a corpus table is written.
 
     The table outlives any executor, so the shuffle files behind it are released at once. Texts
     reach Python in batches of a few megabytes.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, label)
     with setting(spark, _SHUFFLE_CLEANUP, "true"), setting(spark, _ARROW_BATCH_BYTES, "7m"):
-        frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+        yield
 
 
 def summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

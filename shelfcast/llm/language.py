@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import SizeLimitError
 from shelfcast.llm.frames import with_fields
+from shelfcast.llm.manifests import read_manifest, write_manifest
 from shelfcast.llm.ragged import Ragged
 from shelfcast.llm.texts import code_points, count_distinct, map_characters, slices
 from shelfcast.runtime.bounded import collect_bounded
@@ -54,6 +55,15 @@ class LanguageProfiles:
             raise SizeLimitError(f"Expected at most {MAX_LANGUAGES} languages")
         return cls(grams, size)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the profiles to a new JSON file, to apply them later to unlabelled documents."""
+        write_manifest(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
+        """The profiles that :meth:`save` wrote."""
+        return cls(**read_manifest(spark, path, "language profiles"))
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and a ``score``: 1 for ranks all in place, 0 for no n-gram in common.
 

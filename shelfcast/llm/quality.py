@@ -7,13 +7,14 @@ Spark sums the moments of all labelled rows; only those few hundred numbers leav
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.manifests import read_manifest, write_manifest
 from shelfcast.llm.ragged import Ragged
 from shelfcast.llm.text_statistics import NAMES, text_statistics
 from shelfcast.runtime.bounded import collect_bounded
@@ -97,6 +98,22 @@ class QualityModel:
         factors = np.linalg.cholesky((1 - shrinkage) * blended + shrinkage * target)
         return cls(*map(ClassDensity, means, factors), prior_log_odds)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, Cholesky factors included, to a new JSON file."""
+        write_manifest(spark, path, asdict(self) | {"statistics": NAMES})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that :meth:`save` wrote. One fitted on other statistics is an error."""
+        state = read_manifest(spark, path, "a quality model")
+        if state["statistics"] != list(NAMES):
+            raise ValueError(f"{path} was fitted on other text statistics")
+        bad, good = (
+            ClassDensity(np.array(state[name]["mean"]), np.array(state[name]["factor"]))
+            for name in ("bad", "good")
+        )
+        return cls(bad, good, state["prior_log_odds"])
+
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The chance that each row of statistics is a good document's."""
         difference = self.good.log_density(points) - self.bad.log_density(points)

@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import mtree
 from shelfcast.llm.frames import group_count, stage
+from shelfcast.llm.manifests import read_manifest, write_manifest
 from shelfcast.llm.ragged import Ragged, offsets_of, spans
 from shelfcast.llm.texts import mix
 from shelfcast.runtime.bounded import collect_bounded
@@ -90,6 +91,23 @@ class VectorIndex:
         }
         return cls(stage(shards.applyInArrow(load, _PAGES), "pages"), directory, block_rows)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. It counts once ``index.json``, the last file, exists."""
+        self.pages.write.parquet(f"{folder}/pages", compression="zstd")
+        state = {"directory": self.directory, "block_rows": self.block_rows}
+        state["width"] = self.directory["routers"].shape[1]
+        write_manifest(self.pages.sparkSession, f"{folder}/index.json", state)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """The index that :meth:`save` wrote."""
+        state = read_manifest(spark, f"{folder}/index.json", "a finished vector index")
+        directory = state["directory"]
+        directory |= {name: np.array(directory[name]) for name in directory.keys() - {"radius"}}
+        directory["routers"] = directory["routers"].reshape(-1, state["width"])
+        pages = spark.read.schema(_PAGES).parquet(f"{folder}/pages")
+        return cls(pages, directory, state["block_rows"])
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

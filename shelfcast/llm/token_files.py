@@ -13,7 +13,6 @@ their lengths (64 bits each) and whether each id is null (a byte each); then the
 the data bytes of all ranks, as :mod:`stream_vbyte` codes them.
 """
 
-import json
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
 from shelfcast.llm import stream_vbyte
+from shelfcast.llm.manifests import read_manifest, write_manifest
 from shelfcast.llm.ragged import Ragged, offsets_of, spans
 from shelfcast.llm.tokenizing import ID_TYPE, tokenize
 from shelfcast.runtime import filesystem
@@ -75,8 +75,7 @@ def write_token_files(
     files = rows.mapInArrow(write, "documents long, tokens long")
     totals = files.agg(F.count("*"), F.sum("documents"), F.sum("tokens")).fillna(0).first()
     summary = dict(zip(("n_files", "n_documents", "n_tokens"), totals, strict=True))
-    summary["ids_by_rank"] = ids_by_rank
-    filesystem.publish_text(spark, f"{folder}/dataset.json", json.dumps(summary))
+    write_manifest(spark, f"{folder}/dataset.json", summary | {"ids_by_rank": ids_by_rank})
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are the bytes of little-endian unsigned 32-bit integers.
     """
-    filesystem.require(spark, f"{folder}/dataset.json", "a finished token data set")
-    summary = json.loads(filesystem.read_text(spark, f"{folder}/dataset.json"))
+    summary = read_manifest(spark, f"{folder}/dataset.json", "a finished token data set")
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.bin")
     n_files = files.count()
     if n_files != summary["n_files"]:

@@ -57,6 +57,16 @@ def test_a_hot_text_reaches_the_last_stage_once_per_salt(spark):
     ]
 
 
+def test_the_copies_in_one_crowded_partition_are_divided_among_salts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_SALT", 500)
+    table = spark.range(0, 6000, 1, 1).selectExpr("id as doc_id", "'hot' as text")
+    salted = exact_dedup._salt_groups(table, exact_dedup.without_white_space, 4)
+    sizes = [row.copies for row in salted.where("content = 'hot'").collect()]
+    assert len(sizes) == 12 and max(sizes) < 600
+    outcomes = exact_duplicates(table).groupBy("keep_id", "group_size", "kept").count()
+    assert rows_of(outcomes) == [(0, 6000, False, 5999), (0, 6000, True, 1)]
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(frame):
     rows = [(1, "a", 9, "x"), (1, "a", 5, "y"), (1, "b", 0, None)]
     rows += [(None, "c", 1, ""), (2, "b", 0, "")]

@@ -68,6 +68,34 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
 
 
+def test_a_resumed_run_redoes_only_unfinished_and_stale_stages(spark, tmp_path, monkeypatch):
+    rows = [(n, text, "aa", None, n) for n, text in enumerate(["a b", "ab", "c"])]
+    folder, work = write_tables(spark, tmp_path / "data", documents=rows), str(tmp_path / "work")
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return corpus_pipeline.drop_copies(spark, docs, sf_dir)
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        stops = calls.count("second") == 1
+        return docs.where("assert_true(doc_id < 0, 'stopped') is null") if stops else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumable(spark, folder, work)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run_resumable(spark, folder, work)) == rows[::2]
+    assert calls == ["first", "second", "second"]
+
+    late = [(3, "d", "aa", None, 3)]
+    delivery = small_frame(spark, late, SCHEMAS["documents"])
+    delivery.write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert rows_of(corpus_pipeline.run_resumable(spark, folder, work)) == rows[::2] + late
+    assert calls[3:] == ["first", "second"]
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
