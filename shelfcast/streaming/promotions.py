@@ -1,7 +1,8 @@
 """The list of promotions, kept current as weekly prices arrive in any order."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,15 @@ from shelfcast.streaming.job import StreamJob
 
 _ITEM = "store_id string, item_id string"
 _HISTORY = "slots array<int>, prices array<double>"
+_GRID = """store_ids array<string>, item_ids array<string>,
+    n_slots int, priced binary, prices array<double>"""
 _WEEK_KEY = [*ITEM_KEY, "week_start"]
 _PROMOTIONS = f"""{_ITEM}, week_start date,
     promotions array<struct<sell_price: double, regular_price: double, discount_depth: double>>"""
 
+# Items share out their state among so many groups. A job's checkpoint depends on this number.
+STATE_GROUPS = 4096
+
 
 class PromotionFlags(StreamJob):
     """Every promoted item-week.
@@ -28,6 +34,9 @@ class PromotionFlags(StreamJob):
     The state of an item in a store is its lowest price in each week. A new or lower price also
     changes the regular price of the few weeks after it, so that stretch is judged as it was and as
     it is now. Only the weeks that differ are stored; a withdrawn one has no promotions.
+
+    Handing a group to Python costs far more than one item's work. So items are hashed into groups,
+    each updated as one *grid*: a row per item, a column per slot, infinity where there is no price.
     """
 
     source_table = "sell_prices"
@@ -42,23 +51,28 @@ class PromotionFlags(StreamJob):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         lookback = self.rules.lookback
 
-        def remember(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-            before = dict(zip(*state.get)) if state.exists else {}
-            after = dict(before)
+        def remember(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+            row_of, before = _unpack(*state.get) if state.exists else ({}, np.empty((0, 0)))
+            after = before
             for rows in arrivals:
-                for slot, price in zip(rows["slot"].tolist(), rows["sell_price"].tolist()):
-                    after[slot] = min(price, after.get(slot, price))
-            if after != before:
-                state.update((list(after), list(after.values())))
-                versions = [(*key, *each) for each in changed_stretch(before, after, lookback)]
+                items = zip(*(rows[name].tolist() for name in ITEM_KEY))
+                places = [row_of.setdefault(item, len(row_of)) for item in items]
+                slots = rows["slot"].to_numpy()
+                after = _grown(after, (len(row_of), max(after.shape[1], slots.max() + 1)))
+                np.minimum.at(after, (places, slots), rows["sell_price"].to_numpy())
+            items = list(row_of)
+            changes = changed_stretches(_grown(before, after.shape), after, lookback)
+            if versions := [(*items[row], *version) for row, *version in changes]:
+                state.update(_pack(items, after))
                 yield pd.DataFrame(versions, columns=[*ITEM_KEY, "is_new", "slots", "prices"])
 
         stretches = (
             slotted_prices(source, self.calendar, self.rules)
             .mapInArrow(_lowest_prices, f"{_ITEM}, slot int, sell_price double")
-            .groupBy(*ITEM_KEY)
+            .withColumn("state_group", F.pmod(F.xxhash64(*ITEM_KEY), F.lit(STATE_GROUPS)))
+            .groupBy("state_group")
             .applyInPandasWithState(
-                remember, f"{_ITEM}, is_new boolean, {_HISTORY}", _HISTORY, "update", "NoTimeout"
+                remember, f"{_ITEM}, is_new boolean, {_HISTORY}", _GRID, "update", "NoTimeout"
             )
         )
         return {"promotions": stretches.writeStream.outputMode("update").foreachBatch(self._store)}
@@ -82,19 +96,45 @@ class PromotionFlags(StreamJob):
         self.promotions.upsert(changes.drop("earlier"), batch_id)
 
 
-def changed_stretch(
-    before: Mapping[int, float], after: Mapping[int, float], lookback: int
-) -> Iterator[tuple[bool, list[int], list[float]]]:
-    """The old and the new slots and prices around all changes, ``lookback`` entries either way.
+def changed_stretches(
+    before: np.ndarray, after: np.ndarray, lookback: int
+) -> Iterator[tuple[int, bool, list[int], list[float]]]:
+    """Each row's old and new slots and prices around its changes, ``lookback`` entries either way.
 
     The first entries lack their own history, but alike in both versions, so they never differ.
     """
-    slots = sorted(after)
-    changed = [place for place, slot in enumerate(slots) if after[slot] != before.get(slot)]
-    stretch = slots[max(changed[0] - lookback, 0) : changed[-1] + lookback + 1]
+    changed, place = after != before, np.isfinite(after).cumsum(axis=1)
+    first = np.where(changed, place, np.inf).min(axis=1, keepdims=True)
+    last = np.where(changed, place, -np.inf).max(axis=1, keepdims=True)
+    stretch = (place >= first - lookback) & (place <= last + lookback)
     for is_new, prices in ((False, before), (True, after)):
-        if known := [slot for slot in stretch if slot in prices]:
-            yield is_new, known, [prices[slot] for slot in known]
+        known = stretch & np.isfinite(prices)
+        for row in np.flatnonzero(known.any(axis=1)).tolist():
+            (slots,) = known[row].nonzero()
+            yield row, is_new, slots.tolist(), prices[row, slots].tolist()
+
+
+def _grown(grid: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A copy of a grid with room for more items and slots."""
+    grown = np.full(shape, np.inf)
+    grown[: grid.shape[0], : grid.shape[1]] = grid
+    return grown
+
+
+def _pack(items: list[tuple], grid: np.ndarray) -> tuple:
+    """A group's state: its items, a bit for each cell that has a price, and those prices."""
+    priced = np.isfinite(grid)
+    stores, item_ids = map(list, zip(*items))
+    return stores, item_ids, grid.shape[1], np.packbits(priced).tobytes(), grid[priced].tolist()
+
+
+def _unpack(
+    stores: list[str], item_ids: list[str], n_slots: int, priced: bytes, prices: list[float]
+) -> tuple[dict[tuple, int], np.ndarray]:
+    """The row of each of a group's items, and its grid."""
+    grid = np.full(len(stores) * n_slots, np.inf)
+    grid[np.unpackbits(np.frombuffer(priced, np.uint8), count=grid.size).view(bool)] = prices
+    return {item: row for row, item in enumerate(zip(stores, item_ids))}, grid.reshape(-1, n_slots)
 
 
 def _lowest_prices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -116,6 +116,20 @@ def test_streamed_promotions_equal_the_batch_ones(spark, chain_dir, folder, cale
     )
 
 
+def test_items_share_state_groups_without_mixing_their_prices(
+    spark, chain_dir, folder, calendar, deliver, monkeypatch
+):
+    monkeypatch.setattr("shelfcast.streaming.promotions.STATE_GROUPS", 3)
+    prices = made_up_chain.tables()["sell_prices"]
+    for part in (prices[:500], prices[1::2], prices[::2], prices[:500]):
+        streamed = deliver(PromotionFlags(spark, folder, calendar), part)
+
+    batch = price_features(read_table(spark, chain_dir, "sell_prices"), calendar)
+    assert_same_rows(streamed, batch.where("is_promotion = 1").drop("is_promotion"))
+    assert spark.read.format("statestore").load(f"{folder}/checkpoints/promotions").count() == 3
+    assert spark.read.parquet(f"{folder}/promotions/batch-00000003/*").isEmpty()
+
+
 def test_a_replaced_prediction_no_longer_counts(spark, frame, folder, deliver):
     def save(save_id, store, pred_log, hour=12, model="m"):
         return save_id, model, WEEK, "D", store, pred_log, datetime(2012, 10, 1, hour)
