@@ -94,7 +94,11 @@ class WideSales:
             "cal_date": literal_array(map(calendar.date_of.get, self.cells), "date"),
             "week_start": literal_array(map(calendar.week_of.get, self.cells), "date"),
         }
-        melted = self.rows.select(*ITEM_COLUMNS, F.posexplode(self.days()).alias("n", "units"))
+        # Spark compiles the loop over the days only if the row that enters it has few columns.
+        packed = self.rows.select(*ITEM_COLUMNS, self.days().alias("days"))
+        # The outer form spares a filter on the array's size, which would build it a second time.
+        explode = F.posexplode_outer if self.cells else F.posexplode
+        melted = packed.select(*ITEM_COLUMNS, explode("days").alias("n", "units"))
         dated = [values[F.col("n")].alias(name) for name, values in lookups.items()]
         return melted.select(*ITEM_COLUMNS, *dated, "units")
 

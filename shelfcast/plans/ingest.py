@@ -7,10 +7,26 @@ from shelfcast.operators.calendar import Calendar, with_week_and_event
 from shelfcast.operators.sales import WideSales
 from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import run_together
-from shelfcast.sources.csv_files import read_csv_table
+from shelfcast.sources.csv_files import read_csv_table, scan_csv_table
 from shelfcast.sources.price_files import PRICE_TYPES, parse_price_lines, read_price_lines
 from shelfcast.sources.snapshots import SnapshotTable
 
+# Sales have so many values that a dictionary lookup and statistics for each are a large part of a
+# write. Bounds are kept only to skip by store and by date.
+_SALES_ENCODING = {
+    "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#store_id": "true",
+    "parquet.column.statistics.enabled#cal_date": "true",
+    "parquet.column.statistics.enabled#week_start": "true",
+}
+# Without a dictionary, it takes Zstandard to remove the ids that the long table repeats every day.
+_LONG_ENCODING = _SALES_ENCODING | {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
 
 def ingest_calendar(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
     """Store ``retail_calendar`` with each day's week and event flag. Any bad value is an error."""
@@ -25,9 +41,10 @@ def ingest_sales(
 
     The long table has one dated row per item, store and day.
     """
-    delivered = read_csv_table(spark, csv_path, "sales_wide")
-    wide = WideSales.of(SnapshotTable(spark, f"{data_dir}/sales_wide").write(delivered))
-    return SnapshotTable(spark, f"{data_dir}/sales_long").write(wide.to_long(calendar))
+    delivered = scan_csv_table(spark, csv_path, "sales_wide")
+    wide = SnapshotTable(spark, f"{data_dir}/sales_wide", options=_SALES_ENCODING)
+    long = SnapshotTable(spark, f"{data_dir}/sales_long", options=_LONG_ENCODING)
+    return long.write(WideSales.of(wide.write(delivered)).to_long(calendar))
 
 
 def ingest_price_lines(lines: DataFrame, data_dir: str) -> DataFrame:

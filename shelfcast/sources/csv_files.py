@@ -5,10 +5,12 @@ its type fails the job, and so do files of one folder whose headers differ. For
 be malformed, see :mod:`shelfcast.sources.price_files`.
 
 Files are parsed once, line by line and in splits, into a scratch table. Only a file that turns out
-to have a line break inside quotes is read again, by one task, since Spark cannot split it.
+to have a line break inside quotes is read again, by one task, since Spark cannot split it. A job
+that stores the rows itself can do without the scratch table, see :func:`scan_csv_table`.
 """
 
 import re
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +45,46 @@ _CALENDAR_ALIASES = {"date": "cal_date", "month": "cal_month", "year": "cal_year
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV file, or a folder of them, as the input table named ``table``."""
+    return _named(_parse(spark, path, _declared_types(spark, path, table)), table)
+
+
+def scan_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Like :func:`read_csv_table`, for a job that reads all rows and columns just once.
+
+    Values are parsed and checked by that job. Beforehand the lines are only searched for open
+    quotes, which costs far less than a scratch copy of a wide table.
+    """
+    types, line = _declared_types(spark, path, table), F.col("value")
+    unclosed = (line.contains('"') & line.rlike(_ENDS_IN_QUOTES)).alias("unclosed")
+    lines = spark.read.text(path).select(F.input_file_name().alias(_FILE), unclosed)
+    files = {False: [], True: []}
+    for file, has_breaks in lines.groupBy(_FILE).agg(F.bool_or("unclosed")).toLocalIterator():
+        files[has_breaks].append(_literal_path(file))
+    parts = [
+        _strict_rows(spark, paths, types, has_breaks)
+        for has_breaks, paths in (files if files[True] else {False: [path]}).items()
+        if paths
+    ]
+    return _named(reduce(DataFrame.union, parts), table)
+
+
+def write_csv_table(frame: DataFrame, path: str) -> None:
+    """Export a frame to a new folder of CSV files, in the dialect that the reader expects."""
+    frame.write.options(**DIALECT).csv(path)
+
+
+def _declared_types(spark: SparkSession, path: str, table: str) -> dict[str, str]:
+    """The type under each heading. A missing file or column is an error."""
     filesystem.require(spark, path, f"the {table} file")
     headings = spark.read.options(**DIALECT).csv(path).columns
     names = [_column_name(table, heading) for heading in headings]
     require_columns(names, TABLES[table], path)
-    types = {heading: _column_type(table, name) for heading, name in zip(headings, names)}
-    rows = _parse(spark, path, types)
-    return rows if names == headings else rows.toDF(*names)
+    return {heading: _column_type(table, name) for heading, name in zip(headings, names)}
 
 
-def write_csv_table(frame: DataFrame, path: str) -> None:
-    """Export a frame to a new folder of CSV files, in the dialect that the reader expects."""
-    frame.write.options(**DIALECT).csv(path)
+def _named(rows: DataFrame, table: str) -> DataFrame:
+    names = [_column_name(table, heading) for heading in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def _parse(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
@@ -73,9 +103,21 @@ def _parse(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     rows = parsed.where(~F.col(_FILE).isin(files)).drop(_UNPARSED, _FILE)
     if not files:
         return rows
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
-    whole_files = spark.read.options(**options, multiLine=True, mode="FAILFAST")
-    return rows.union(materialize(whole_files.csv(literal, as_ddl(types)), "csv"))
+    whole_files = _strict_rows(spark, list(map(_literal_path, files)), types, has_breaks=True)
+    return rows.union(materialize(whole_files, "csv"))
+
+
+def _strict_rows(
+    spark: SparkSession, paths: list[str], types: dict[str, str], has_breaks: bool
+) -> DataFrame:
+    options = DIALECT | _STRICT | _NOT_FINITE
+    reader = spark.read.options(**options, multiLine=has_breaks, mode="FAILFAST")
+    return reader.csv(paths, as_ddl(types))
+
+
+def _literal_path(file: str) -> str:
+    """A file's address as a path that matches no other file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file))
 
 
 def _column_name(table: str, heading: str) -> str:

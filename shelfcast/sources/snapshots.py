@@ -12,7 +12,7 @@ expire every version that :meth:`SnapshotTable.live_folders` does not name.
 import json
 import re
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -40,11 +40,12 @@ _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": _TIMESTAMP, "timestampFormat":
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table at ``path`` with one writer at a time."""
+    """A table at ``path`` with one writer at a time; ``options`` are those of its file format."""
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     def current_folder(self) -> str | None:
         """The folder of the latest complete version, if there is one."""
@@ -144,7 +145,7 @@ class SnapshotTable:
 
     @property
     def _options(self) -> dict[str, str]:
-        return _FORMAT_OPTIONS.get(self.file_format, {})
+        return _FORMAT_OPTIONS.get(self.file_format, {}) | dict(self.options)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"

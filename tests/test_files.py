@@ -99,6 +99,31 @@ def test_wide_files_become_a_dated_long_table(spark, chain_dir, tmp_path):
     assert_same_rows(long, run_sql(statement("FROM daily_sales", DAILY_SALES), chain_dir))
 
 
+@pytest.mark.parametrize("odd_item", ['PIZZA 12"', "two\nlines", "two\r\nlines", "\r"])
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_sales_are_ingested_without_a_scratch_copy(
+    spark, frame, chain_dir, tmp_path, monkeypatch, odd_item, n_files
+):
+    rows = [(str(n), item, "D", None, "S", "CA", n) for n, item in enumerate([odd_item, *"IJKLM"])]
+    sales, csv = frame(as_ddl(TABLES["sales_wide"] | {"d_1": "bigint"}), rows), f"{tmp_path}/5% csv"
+    write_csv_table(sales.repartition(n_files), csv)
+    monkeypatch.delattr("shelfcast.sources.csv_files.materialize")
+
+    long = ingest.ingest_sales(spark, csv, load_calendar(spark, chain_dir), str(tmp_path))
+
+    assert rows_of(long.select("item_id", "units")) == rows_of(sales.select("item_id", "d_1"))
+    assert_same_rows(read_table(spark, str(tmp_path), "sales_wide"), sales)
+    assert long.where("item_id = 'J' AND cat_id IS NULL AND units > 0").count() == 1
+
+
+def test_unreadable_units_fail_the_ingest(spark, chain_dir, tmp_path):
+    csv = tmp_path / "sales.csv"
+    csv.write_text(",".join([*TABLES["sales_wide"], "d_1"]) + "\n1,I,D,C,S,CA,three\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        ingest.ingest_sales(spark, str(csv), load_calendar(spark, chain_dir), str(tmp_path))
+    assert not SnapshotTable(spark, str(tmp_path / "sales_wide")).exists()
+
+
 def test_a_folder_of_csv_files_gives_the_same_panel(spark, tmp_path):
     tables = {
         name: made_up_chain.tables()[name]
