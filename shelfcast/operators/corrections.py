@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.calendar import MAX_CALENDAR_DAYS, Calendar
-from shelfcast.operators.panel import RetailData, department_weeks
-from shelfcast.operators.sales import WideSales, is_classified, item_weeks
+from shelfcast.operators.panel import (
+    RetailData,
+    by_series,
+    department_weeks,
+    join_histories,
+    priced_weeks,
+)
+from shelfcast.operators.prices import in_period, periods_with
+from shelfcast.operators.sales import WideSales, is_classified
 from shelfcast.runtime.bounded import collect_bounded
 from shelfcast.sources.schemas import ITEM_KEY
 
@@ -37,6 +44,14 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return winners.select(*DAY_KEY, "winner.*")
 
 
+def newer_reports(winners: DataFrame, known: DataFrame) -> DataFrame:
+    """Those winning reports that open a day, or beat the one ``known`` report of their day."""
+    held = known.select(F.struct(*DAY_KEY).alias("day"), report_version().alias("held"))
+    same_day = [F.col(name) == F.col("day")[name] for name in DAY_KEY]
+    stands = (F.col("held") >= report_version()) | (F.col("held.report_id") == F.col("report_id"))
+    return winners.join(held, [*same_day, stands], "left_anti")
+
+
 def sort_reports(
     reports: DataFrame, sales: WideSales, calendar: Calendar
 ) -> tuple[DataFrame, DataFrame]:
@@ -89,13 +104,12 @@ def rebuild_weeks(
     data: RetailData,
     winners: DataFrame,
     items: DataFrame,
-    price_weeks: DataFrame,
+    price_periods: DataFrame,
     weeks: Collection[date],
 ) -> DataFrame:
     """The amended panel rows of some weeks and items. Other weeks' days and prices are not read."""
     days = {label for label, week in data.calendar.week_of.items() if week in weeks}
     sold = amended_days(data, winners, days).histories(data.calendar, items).where(is_classified())
-    prices = price_weeks.where(F.col("week_start").isin(list(weeks)))
-    priced = item_weeks(sold, data.calendar).join(prices.hint("merge"), [*ITEM_KEY, "week_start"])
-    priced = priced.withColumn("revenue", F.col("units") * F.col("sell_price"))
+    histories = join_histories(periods_with(price_periods, weeks, data.calendar), sold)
+    priced = priced_weeks(by_series(histories), data).where(in_period(F.col("week_start")))
     return data.calendar.with_week_context(department_weeks(priced))

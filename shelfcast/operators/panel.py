@@ -39,7 +39,11 @@ def with_price_histories(
 ) -> DataFrame:
     """Put each item and store's price history beside its sales history, one row to one row."""
     prices = price_histories(data.prices, data.calendar, data.price_rules)
-    how = "right" if keep_unpriced else "inner"
+    return join_histories(prices, sales_histories, "right" if keep_unpriced else "inner")
+
+
+def join_histories(prices: DataFrame, sales_histories: DataFrame, how: str = "inner") -> DataFrame:
+    """Join price histories, or periods of them, to sales histories by item and store."""
     # Spark sizes an array as one element, so left alone it might broadcast either side.
     return prices.hint("merge").join(sales_histories, ITEM_KEY, how)
 
@@ -128,6 +132,12 @@ def panel_of(histories: DataFrame, data: RetailData) -> DataFrame:
     return data.calendar.with_week_context(department_weeks(item_weeks))
 
 
-def weekly_panel(data: RetailData) -> DataFrame:
-    """The whole panel, as one lazy plan over all stores."""
-    return panel_of(item_histories(data), data)
+def weekly_panel(data: RetailData, prices: DataFrame | None = None) -> DataFrame:
+    """The whole panel, as one lazy plan over all stores.
+
+    ``prices`` may give the price histories of ``data``, if they have been computed already.
+    """
+    if prices is None:
+        return panel_of(item_histories(data), data)
+    sold = full_histories(data.sales, data.calendar, data.history_cutoff)
+    return panel_of(join_histories(prices, sold), data)

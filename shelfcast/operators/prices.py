@@ -6,8 +6,12 @@ array indexing, so the price rows are shuffled once, already aggregated, and are
 """
 
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 from itertools import groupby, islice
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,9 @@ from shelfcast.sources.schemas import ITEM_KEY
 
 PRICE_FEATURES = ["sell_price", "regular_price", "discount_depth", "is_promotion"]
 
+# The number of weeks in each of the periods that price histories are cut into for storage.
+PERIOD_WEEKS = 16
+
 
 @dataclass(frozen=True)
 class PriceRules:
@@ -81,6 +88,42 @@ def price_histories(prices: DataFrame, calendar: Calendar, rules: PriceRules) ->
     )
 
 
+def price_periods(histories: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:
+    """Cut price histories into one row per period, from its ``first_week`` to its ``last_week``.
+
+    A row begins with the earlier prices that its own look back on, however old those are. So
+    :func:`price_weeks` gives the features of a period's weeks from that period alone.
+    """
+    period, periods = F.col("period"), F.col("periods")
+    period_of = literal_array((week // PERIOD_WEEKS for week, _ in _slots(calendar, rules)), "int")
+    own = F.array_position(periods, period).cast("int")
+    start = F.greatest(own - rules.lookback, F.lit(1))
+    length = own - start + F.size(periods) - F.size(F.array_remove(periods, period))
+    last_week_no = F.least((period + 1) * PERIOD_WEEKS, F.lit(len(calendar.weeks))) - 1
+    return (
+        histories.withColumn("periods", F.transform("slots", lambda slot: period_of[slot]))
+        .withColumn("period", F.explode(F.array_distinct(periods)))
+        .select(
+            *ITEM_KEY,
+            *[F.slice(name, start, length).alias(name) for name in ("slots", "prices")],
+            calendar.week_at(period * PERIOD_WEEKS).alias("first_week"),
+            calendar.week_at(last_week_no).alias("last_week"),
+        )
+    )
+
+
+def in_period(week: Column) -> Column:
+    """Whether a week lies in the period of a row of :func:`price_periods`."""
+    return week.between(F.col("first_week"), F.col("last_week"))
+
+
+def periods_with(periods: DataFrame, weeks: Collection[date], calendar: Calendar) -> DataFrame:
+    """The rows of :func:`price_periods` whose period holds any of some weeks."""
+    one_each = {n // PERIOD_WEEKS: week for n, week in enumerate(calendar.weeks) if week in weeks}
+    holds = [in_period(F.lit(week)) for week in one_each.values()]
+    return periods.where(reduce(or_, holds, F.lit(False)))
+
+
 def price_weeks(histories: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:
     """Unfold price histories into one row per price, with its week and ``PRICE_FEATURES``.
 

@@ -113,6 +113,10 @@ class WideSales:
 
 def _weekly_sums(weeks: list[list[str]]) -> Column:
     """An array with the sum of each week's cells, nulls counting as 0; null for an empty week."""
+    n_empty = next((number for number, days in enumerate(weeks) if days), 0)
+    if n_empty:
+        # Corrections restate a few recent weeks; the years before those need no adding up.
+        return F.concat(literal_array([None] * n_empty, "bigint"), _weekly_sums(weeks[n_empty:]))
     # Seven arrays, zipped and added, need far less generated code than one sum for every week.
     lanes = {
         f"day{n}": array_of((days[n] if n < len(days) else "0L" for days in weeks), "bigint")

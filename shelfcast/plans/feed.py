@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import corrections
 from shelfcast.operators.panel import RetailData
-from shelfcast.operators.prices import PRICE_FEATURES, price_histories, price_weeks
-from shelfcast.plans.inputs import raw_fingerprints
-from shelfcast.plans.panel import inputs_behind
+from shelfcast.plans.panel import inputs_behind, stored_price_periods
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.changelog import ChangeLog
-from shelfcast.sources.schemas import ITEM_KEY, PANEL_KEY, TABLES, as_ddl
+from shelfcast.sources.schemas import PANEL_KEY, TABLES, as_ddl
 from shelfcast.sources.snapshots import SnapshotTable
 
 _FEED = TABLES["sales_feed"]
@@ -49,7 +47,7 @@ def merge_feed(
     _, prices = run_together(
         spark,
         lambda: _record(data, reports, ledger, rejected_reports(spark, panel_path)),
-        lambda: _stored_price_weeks(panel, data, data_dir),
+        lambda: stored_price_periods(panel, data, data_dir),
     )
     winners = ledger.read()
     items = corrections.early_items(data, winners)
@@ -75,8 +73,7 @@ def _record(data: RetailData, reports: DataFrame, ledger: ChangeLog, quarantine:
     accepted, rejected = corrections.sort_reports(reports, data.wide_sales, data.calendar)
     days = corrections.reported_days(reports, data.calendar)
     known = ledger.read().where(F.col("d").isin(days))
-    winners = corrections.latest_reports(known.unionByName(accepted))
-    new_winners = winners.join(known, [*corrections.DAY_KEY, "report_id"], "left_anti")
+    new_winners = corrections.newer_reports(accepted, known)
     run_together(
         reports.sparkSession,
         lambda: ledger.upsert(new_winners, ledger.n_batches()),
@@ -84,19 +81,6 @@ def _record(data: RetailData, reports: DataFrame, ledger: ChangeLog, quarantine:
     )
 
 
-def _stored_price_weeks(panel: SnapshotTable, data: RetailData, data_dir: str) -> DataFrame:
-    """Every item-week's price features, kept by week until prices, calendar or rules change."""
-    table = SnapshotTable(panel.spark, f"{panel.path}/prices")
-    sources = raw_fingerprints(panel.spark, data_dir, ["sell_prices", "retail_calendar"])
-    made_from = sources | panel.details()["rules"]
-    if table.exists() and table.details() == made_from:
-        return table.read()
-    histories = price_histories(data.prices, data.calendar, data.price_rules)
-    weeks = price_weeks(histories, data.calendar, data.price_rules)
-    weeks = weeks.select(*ITEM_KEY, "opens_week", *PRICE_FEATURES, "week_start")
-    return table.write(weeks.hint("rebalance", "week_start"), made_from, ["week_start"])
-
-
 def _changed_weeks(
     data: RetailData, items: DataFrame, ledger: ChangeLog, n_merged: int
 ) -> set[date]:

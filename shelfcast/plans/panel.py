@@ -8,32 +8,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.panel import RetailData, weekly_panel
-from shelfcast.operators.prices import PriceRules
+from shelfcast.operators.prices import PERIOD_WEEKS, PriceRules, price_histories, price_periods
 from shelfcast.plans.inputs import load_retail_data, raw_fingerprints
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
 
-def store_panel(data: RetailData, panel_path: str, data_dir: str | None = None) -> DataFrame:
+def store_panel(
+    data: RetailData, panel_path: str, data_dir: str | None = None, keep_prices: bool = False
+) -> DataFrame:
     """Write a panel and the rules behind it, replacing any earlier one; return it as read back.
 
-    Given the folder that the data came from, the state of its tables is recorded too.
+    Given the folder that the data came from, the state of its tables is recorded too, and
+    ``keep_prices`` stores the prices that feed merges need from the same pass over the raw ones.
     """
-    rules = {
-        "prices": asdict(data.price_rules),
-        "history_cutoff": data.history_cutoff.isoformat(),
-        "first_weekday": data.calendar.first_weekday,
-    }
     table = SnapshotTable(data.prices.sparkSession, panel_path)
     sources = raw_fingerprints(table.spark, data_dir) if data_dir else None
-    panel = table.write(weekly_panel(data), {"rules": rules, "sources": sources})
+    details = {"rules": _rules(data), "sources": sources}
+    if keep_prices and data_dir:
+        prices = price_histories(data.prices, data.calendar, data.price_rules)
+        prices = materialize(prices, "price-histories")
+        panel, _ = run_together(
+            table.spark,
+            lambda: table.write(weekly_panel(data, prices), details),
+            lambda: stored_price_periods(table, data, data_dir, prices),
+        )
+    else:
+        panel = table.write(weekly_panel(data), details)
     unknown = panel.where(F.col("snap_days_in_week").isNull()).select("state_id").distinct()
     if named := sorted(state for (state,) in unknown.toLocalIterator()):
         logger.warning("%d state(s) have no benefit-day column: %s", len(named), named)
     return panel
 
 
+def stored_price_periods(
+    panel: SnapshotTable, data: RetailData, data_dir: str, histories: DataFrame | None = None
+) -> DataFrame:
+    """The price histories, kept by period beside a panel until prices, calendar or rules change."""
+    table = SnapshotTable(panel.spark, f"{panel.path}/prices")
+    sources = raw_fingerprints(panel.spark, data_dir, ["sell_prices", "retail_calendar"])
+    made_from = sources | _rules(data) | {"period_weeks": PERIOD_WEEKS}
+    if table.exists() and table.details() == made_from:
+        return table.read()
+    if histories is None:
+        histories = price_histories(data.prices, data.calendar, data.price_rules)
+    periods = price_periods(histories, data.calendar, data.price_rules)
+    bounds = ["first_week", "last_week"]
+    return table.write(periods.hint("rebalance", *bounds), made_from, bounds)
+
+
+def _rules(data: RetailData) -> dict:
+    return {
+        "prices": asdict(data.price_rules),
+        "history_cutoff": data.history_cutoff.isoformat(),
+        "first_weekday": data.calendar.first_weekday,
+    }
+
+
 def changed_inputs(panel: SnapshotTable, data_dir: str) -> list[str]:
     """The raw tables that changed since a stored panel was built; a warning names them too."""
     before, now = panel.details().get("sources"), raw_fingerprints(panel.spark, data_dir)
@@ -55,9 +89,14 @@ def inputs_behind(panel: SnapshotTable, data_dir: str) -> RetailData:
     )
 
 
-def build_panel(spark: SparkSession, data_dir: str, panel_path: str) -> DataFrame:
-    """Build and store the panel of a data folder under the default rules."""
-    return store_panel(load_retail_data(spark, data_dir), panel_path, data_dir)
+def build_panel(
+    spark: SparkSession, data_dir: str, panel_path: str, keep_prices: bool = False
+) -> DataFrame:
+    """Build and store the panel of a data folder under the default rules.
+
+    Ask to ``keep_prices`` if a feed merge will follow, which then need not read the raw ones.
+    """
+    return store_panel(load_retail_data(spark, data_dir), panel_path, data_dir, keep_prices)
 
 
 def load_or_build_panel(

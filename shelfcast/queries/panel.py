@@ -40,7 +40,7 @@ def weekly_panel_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel after the daily reports are merged into it, with what changed."""
     path = scratch_path(spark, "panel")
-    build_panel(spark, data_dir, path)
+    build_panel(spark, data_dir, path, keep_prices=True)
     return merge_feed(spark, data_dir, read_table(spark, data_dir, "sales_feed"), path)
 
 

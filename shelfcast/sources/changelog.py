@@ -48,8 +48,16 @@ class ChangeLog:
 
         With ``changed_since``, only the rows that this batch or a later one wrote.
         """
-        logged = self._logged(self.n_batches() if n_batches is None else n_batches)
-        return self._newest(logged.where(F.col("batch_id") >= changed_since)).drop("batch_id")
+        n_batches = self.n_batches() if n_batches is None else n_batches
+        rows = self._logged(n_batches).where(F.col("batch_id") >= changed_since)
+        # What one batch stored has each key once already.
+        if n_batches - max(self._last_whole(n_batches), changed_since) > 1:
+            rows = self._newest(rows)
+        return rows.drop("batch_id")
+
+    def _last_whole(self, n_batches: int) -> int:
+        """The last of the first ``n_batches`` that stored the whole table."""
+        return max(n_batches - 1, 0) // self.compact_every * self.compact_every
 
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], f"{self.schema}, batch_id bigint")
@@ -61,7 +69,7 @@ class ChangeLog:
         """Every version of every row, back to the last batch that stored the whole table."""
         if n_batches == 0:
             return self._no_rows()
-        first = (n_batches - 1) // self.compact_every * self.compact_every
+        first = self._last_whole(n_batches)
         folders = [self._segment(number).require_folder() for number in range(first, n_batches)]
         return self.spark.read.schema(self._no_rows().schema).parquet(*folders)
 

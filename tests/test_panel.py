@@ -12,7 +12,13 @@ from shelfcast.errors import MissingColumnError, MissingInputError, SizeLimitErr
 from shelfcast.operators import calendar as calendars
 from shelfcast.operators import corrections
 from shelfcast.operators.panel import RetailData, weekly_panel
-from shelfcast.operators.prices import PriceRules, price_features
+from shelfcast.operators.prices import (
+    PriceRules,
+    price_features,
+    price_histories,
+    price_periods,
+    price_weeks,
+)
 from shelfcast.operators.reshape import stack
 from shelfcast.operators.sales import WideSales, full_histories, item_weeks
 from shelfcast.plans import feed
@@ -207,3 +213,26 @@ def test_a_merge_reads_and_writes_only_its_week(spark, frame, chain_dir, tmp_pat
     assert rows_of(written.select("week_start").distinct()) == [(date(2013, 10, 1),)]
     assert "sell_prices" not in plans[1] and re.search("PartitionFilters: .*2013-10-01", plans[1])
     assert [folder.name for folder in (tmp_path / "prices").iterdir()] == ["v000001"]
+
+
+@pytest.mark.parametrize("rules", [PriceRules(), PriceRules(lookback=20, fan_out=True)])
+def test_a_period_alone_gives_its_weeks_features_even_after_a_long_gap(spark, chain_dir, rules):
+    data = load_retail_data(spark, chain_dir)
+    prices = data.prices.where("wm_yr_wk NOT BETWEEN 110 AND 150")
+    histories = price_histories(prices, data.calendar, rules)
+    weeks = price_weeks(price_periods(histories, data.calendar, rules), data.calendar, rules)
+    own = weeks.where("week_start BETWEEN first_week AND last_week")
+    expected = price_weeks(histories, data.calendar, rules).drop("position")
+    assert_same_rows(own.select(expected.columns), expected, 0)
+
+
+def test_a_merge_uses_the_prices_that_the_build_kept(spark, chain_dir, tmp_path, monkeypatch):
+    path, reports = str(tmp_path), read_table(spark, chain_dir, "sales_feed")
+    built = build_panel(spark, chain_dir, path, keep_prices=True)
+    assert_same_rows(built, run_sql(WEEKLY_PANEL_BUILD, chain_dir))
+    n_prices = made_up_chain.tables()["sell_prices"].num_rows
+    assert SnapshotTable(spark, f"{path}/prices").read().count() < n_prices / 8
+
+    monkeypatch.delattr("shelfcast.operators.prices.slotted_prices")
+    merged = feed.merge_feed(spark, chain_dir, reports, path)
+    assert_same_rows(merged, run_sql(PANEL_FEED_MERGE, chain_dir))
