@@ -53,11 +53,13 @@ def _forecast_scenarios(spark: SparkSession, data_dir: str, lag_rule: str) -> Da
     )
 
 
-def _panel_and_params(spark: SparkSession, data_dir: str, folder: str) -> ParamsStore:
+def _panel_and_params(
+    spark: SparkSession, data_dir: str, folder: str, keep_prices: bool = False
+) -> ParamsStore:
     """Store the panel and the default settings in a work folder."""
     return run_together(
         spark,
-        lambda: build_panel(spark, data_dir, f"{folder}/panel"),
+        lambda: build_panel(spark, data_dir, f"{folder}/panel", keep_prices),
         lambda: forecasting.store_default_params(spark, f"{folder}/params"),
     )[1]
 
@@ -211,7 +213,8 @@ def forecast_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The requests share nothing but their folder, like separate processes.
     """
     folder, answers = scratch_path(spark, "serving"), []
-    params, panel_path = _panel_and_params(spark, data_dir, folder), f"{folder}/panel"
+    params = _panel_and_params(spark, data_dir, folder, keep_prices=True)
+    panel_path = f"{folder}/panel"
     inputs = panel_path, f"{folder}/models", table_path(spark, data_dir, "discount_scenarios")
     for number in (1, 2, 3):
         if number == 3:

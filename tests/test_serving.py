@@ -10,6 +10,7 @@ from shelfcast.models import FittedModel
 from shelfcast.models.encoding import PROMO_FEATURES, SALES_FEATURES, SEASON_FEATURES, TARGET
 from shelfcast.models.forecaster import fit_all
 from shelfcast.models.tuning import DEFAULT_SPECS, FINAL_MODEL
+from shelfcast.operators import prices
 from shelfcast.plans import serving
 from shelfcast.plans.features import feature_table
 from shelfcast.plans.forecasting import store_default_params
@@ -59,6 +60,19 @@ def test_a_kept_model_answers_again_and_rolls_forward(spark, chain_dir, chain_fe
     assert_same_rows(result, expected[result.columns], 1e-7)
 
 
+def test_a_refresh_reads_the_raw_prices_once(spark, chain_dir, monkeypatch):
+    passes, slotted = [], prices.slotted_prices
+
+    def watched(*arguments):
+        passes.append(slotted(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(prices, "slotted_prices", watched)
+    result = forecasts.forecast_refresh_run(spark, chain_dir)
+    assert rows_of(result.select("request_no").distinct()) == [(1,), (2,), (3,)]
+    assert len(passes) == 1
+
+
 def test_six_stored_models_forecast_side_by_side(spark, chain_dir, chain_features):
     result = forecasts.stored_models_forecast_run(spark, chain_dir).orderBy("scenario_id", "step")
     exact = {
