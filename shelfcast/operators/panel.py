Stop item_feature_table spilling by sizing tasks to their item-weeks

Symptom: item_feature_table spilled to disk on a large chain, and its tasks grew with the input.
Evidence: Spark sized the lag window's tasks by the compact histories they read (36 MB in all), but each task sorts the weeks those unfold to: up to 168 MB for 45,000 sales rows, and 604 MB with 693 MB spilled in the event log of a tenfold copy.
Fix: Count the sales rows and take one partition per 500,000 item-weeks in the shuffle that already precedes the window; a small chain keeps the session's partitions, and the rows are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1042 -> 953 s, shuffle 1.49 -> 1.49 GB, spill 0.68 -> 0.00 GB, read 1.28 -> 1.30 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 3776 -> 3503 s, shuffle 9.48 -> 9.57 GB, spill 3.96 -> 0.00 GB, read 7.68 -> 7.79 GB, longest task 63 -> 7 s, peak JVM execution memory of a task 1242 -> 470 MB; with hot keys, at 1 GB of input CPU 815 -> 838 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.28 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -1,7 +1,9 @@
 """The weekly panel: sales, prices and promotions per department, store and week."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from shelfcast.sources.schemas import ITEM_KEY, PANEL_KEY, SERIES_KEY
 # Each series is salted into this many parts, to even out tasks that are too small to be split.
 _SERIES_SALTS = 4
 
+# A window sorts all item-weeks of its task, at some 130 bytes each. So many take about 64 MB.
+ITEM_WEEKS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class RetailData:
@@ -33,6 +38,21 @@ class RetailData:
             raise MissingInputError("This job needs the sales in their wide form, sales_wide")
         return self.sales
 
+    @cached_property
+    def item_week_partitions(self) -> int | None:
+        """How many partitions item histories need if the weeks they unfold to will be sorted.
+
+        Spark sizes a task by the compact histories it reads, and their weeks take some twenty
+        times as much. None for a chain so small that the session's own partitions will do.
+        """
+        spark = self.prices.sparkSession
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        needed = math.ceil(self.sales.estimate_item_weeks(self.calendar) / ITEM_WEEKS_PER_TASK)
+        # Adaptive execution merges small partitions until about one for each core is left.
+        if needed <= min(configured, spark.sparkContext.defaultParallelism):
+            return None
+        return max(needed, configured)
+
 
 def with_price_histories(
     sales_histories: DataFrame, data: RetailData, keep_unpriced: bool = False

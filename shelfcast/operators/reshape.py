@@ -18,6 +18,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def partitioned_by(rows: DataFrame, keys: Sequence[str], n_partitions: int | None) -> DataFrame:
+    """Bring the rows of each key together, in so many partitions or as many as Spark sees fit."""
+    return rows.repartition(n_partitions, *keys) if n_partitions else rows.repartition(*keys)
+
+
 def side_by_side(*summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge summaries that each have at most one row per key; absent values are null."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)

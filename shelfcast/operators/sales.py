@@ -61,6 +61,11 @@ class WideSales:
         early = self.on_days(calendar.labels_before(cutoff))
         return self.rows.where(F.array_max(early.days()) > 0).select("item_id").distinct()
 
+    def estimate_item_weeks(self, calendar: Calendar) -> int:
+        """How many item-weeks the sales span. This counts the rows, without reading a column."""
+        weeks = {week for label, week in calendar.week_of.items() if label in self.cells}
+        return self.rows.count() * len(weeks)
+
     def histories(self, calendar: Calendar, items: DataFrame | None = None) -> DataFrame:
         """The sales history of every row, or of some distinct items; undated days are ignored."""
         by_week = defaultdict(list)
@@ -145,6 +150,10 @@ class LongSales:
         sold = self.rows.where(F.col("units") > 0).join(early, "d", "left_semi")
         return sold.select("item_id").distinct()
 
+    def estimate_item_weeks(self, calendar: Calendar) -> int:
+        """How many item-weeks the sales span, at seven rows a week. No column is read."""
+        return math.ceil(self.rows.count() / 7)
+
     def histories(self, calendar: Calendar, items: DataFrame | None = None) -> DataFrame:
         """The sales history of every item and store, or of some distinct items."""
         weeks = calendar.labels.select("d", calendar.week_no(F.col("week_start")).alias("week_no"))

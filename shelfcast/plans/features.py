@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.features import complete_rows, item_features, panel_features
 from shelfcast.operators.panel import RetailData, item_histories, priced_weeks
+from shelfcast.operators.reshape import partitioned_by
 from shelfcast.operators.splits import HOLDOUT_WEEKS, latest_week, split_label, with_split
 from shelfcast.runtime.scratch import materialize
+from shelfcast.sources.schemas import ITEM_KEY
 from shelfcast.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -38,5 +40,5 @@ def item_feature_table(data: RetailData, holdout_weeks: int = HOLDOUT_WEEKS) ->
     histories = materialize(item_histories(data), "item-histories")
     last_week = latest_week(priced_weeks(histories, data))
     # Partitioned for the lags while still compact, the item-weeks themselves are never shuffled.
-    weeks = priced_weeks(histories.repartition("store_id", "item_id"), data)
+    weeks = priced_weeks(partitioned_by(histories, ITEM_KEY, data.item_week_partitions), data)
     return item_features(weeks).withColumn("split", split_label(last_week, holdout_weeks))
