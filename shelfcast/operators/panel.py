Stop promotion_episodes spilling by joining histories in more partitions

Symptom: promotion_episodes spilled to disk on a large chain, and its tasks grew with the input.
Evidence: Its window sorts every item-week inside the join of sales and price histories, whose number of partitions was fixed: a task held up to 186 MB for 45,000 sales rows, and 653 MB with 971 MB spilled in the event log of a tenfold copy.
Fix: The shuffles that build the histories now take one partition per 500,000 item-weeks, at the cost of one row count; the panel keeps its partitions, and exact results are unchanged, while the sketched item residual quantiles share this join and can move within their error bound.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 821 -> 799 s, shuffle 1.13 -> 1.13 GB, spill 1.33 -> 0.00 GB, read 1.02 -> 1.04 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 1089 -> 369 MB; at 6 GB of input CPU 2708 -> 2657 s, shuffle 7.29 -> 7.37 GB, spill 6.89 -> 0.00 GB, read 6.10 -> 6.25 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 1362 -> 470 MB; with hot keys, at 1 GB of input CPU 792 -> 767 s, shuffle 1.28 -> 1.28 GB, spill 0.04 -> 0.00 GB, read 1.01 -> 1.03 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 955 -> 403 MB.

@@ -55,10 +55,13 @@ class RetailData:
 
 
 def with_price_histories(
-    sales_histories: DataFrame, data: RetailData, keep_unpriced: bool = False
+    sales_histories: DataFrame,
+    data: RetailData,
+    keep_unpriced: bool = False,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Put each item and store's price history beside its sales history, one row to one row."""
-    prices = price_histories(data.prices, data.calendar, data.price_rules)
+    prices = price_histories(data.prices, data.calendar, data.price_rules, n_partitions)
     return join_histories(prices, sales_histories, "right" if keep_unpriced else "inner")
 
 
@@ -68,10 +71,15 @@ def join_histories(prices: DataFrame, sales_histories: DataFrame, how: str = "in
     return prices.hint("merge").join(sales_histories, ITEM_KEY, how)
 
 
-def item_histories(data: RetailData) -> DataFrame:
-    """Sales and price history of every priced, full-history item in every store."""
-    sold = full_histories(data.sales, data.calendar, data.history_cutoff)
-    return with_price_histories(sold, data)
+def item_histories(data: RetailData, for_roll_up: bool = False) -> DataFrame:
+    """Sales and price history of every priced, full-history item in every store.
+
+    They are joined in partitions small enough to sort their weeks in, so windows over an item need
+    no further shuffle. A roll-up sorts no item-weeks, and leaves the partitions to Spark.
+    """
+    n_partitions = None if for_roll_up else data.item_week_partitions
+    sold = full_histories(data.sales, data.calendar, data.history_cutoff, n_partitions)
+    return with_price_histories(sold, data, n_partitions=n_partitions)
 
 
 def by_series(histories: DataFrame) -> DataFrame:
@@ -158,6 +166,6 @@ def weekly_panel(data: RetailData, prices: DataFrame | None = None) -> DataFrame
     ``prices`` may give the price histories of ``data``, if they have been computed already.
     """
     if prices is None:
-        return panel_of(item_histories(data), data)
+        return panel_of(item_histories(data, for_roll_up=True), data)
     sold = full_histories(data.sales, data.calendar, data.history_cutoff)
     return panel_of(join_histories(prices, sold), data)

@@ -77,15 +77,17 @@ def slotted_prices(prices: DataFrame, calendar: Calendar, rules: PriceRules) ->
     return prices.where(is_usable_price(F.col("sell_price"))).select(*ITEM_KEY, slot, "sell_price")
 
 
-def price_histories(prices: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:
+def price_histories(
+    prices: DataFrame, calendar: Calendar, rules: PriceRules, n_partitions: int | None = None
+) -> DataFrame:
     """The price history of every item and store. Of competing prices the lowest counts."""
     rows, n_slots = slotted_prices(prices, calendar, rules), len(_slots(calendar, rules))
     lowest = F.col("sell_price")
     # The lambda names no column: Spark might inline one and rebuild the array for every entry.
     priced = F.array_compact(F.transform(lowest, lambda price, n: F.when(price.isNotNull(), n)))
-    return pivot_to_array(rows, ITEM_KEY, "slot", "sell_price", "min", n_slots).select(
-        *ITEM_KEY, priced.alias("slots"), F.array_compact(lowest).alias("prices")
-    )
+    return pivot_to_array(
+        rows, ITEM_KEY, "slot", "sell_price", "min", n_slots, n_partitions
+    ).select(*ITEM_KEY, priced.alias("slots"), F.array_compact(lowest).alias("prices"))
 
 
 def price_periods(histories: DataFrame, calendar: Calendar, rules: PriceRules) -> DataFrame:

@@ -52,7 +52,13 @@ def pivot_report(
 
 
 def pivot_to_array(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, aggregate: str, length: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    aggregate: str,
+    length: int,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Per key, an array that holds the ``aggregate`` of ``value`` at each position, else null.
 
@@ -68,13 +74,15 @@ def pivot_to_array(
         literal_array(range(0, length, _STRETCH), "int"),
         lambda n: F.coalesce(F.try_element_at("stretches", n), gap),
     )
-    return (
+    stretches = (
         # A struct key skips Spark's small first-level hash map, which this many groups overflow.
         rows.withColumn("key", F.struct(*keys))
         .groupBy("key", start)
         .agg(stretch)
         .select("key.*", "start", "stretch")
-        .repartition(*keys)
+    )
+    return (
+        partitioned_by(stretches, keys, n_partitions)
         .groupBy(*keys)
         .agg(by_start)
         .select(*keys, F.slice(F.flatten(in_order), 1, length).alias(value))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import array_of, literal_array, quoted
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.reshape import pivot_to_array, stack
+from shelfcast.operators.reshape import partitioned_by, pivot_to_array, stack
 from shelfcast.sources.schemas import ITEM_COLUMNS, ITEM_KEY, day_columns
 
 # An item has a full history if it sold anywhere before this day.
@@ -66,7 +66,9 @@ class WideSales:
         weeks = {week for label, week in calendar.week_of.items() if label in self.cells}
         return self.rows.count() * len(weeks)
 
-    def histories(self, calendar: Calendar, items: DataFrame | None = None) -> DataFrame:
+    def histories(
+        self, calendar: Calendar, items: DataFrame | None = None, n_partitions: int | None = None
+    ) -> DataFrame:
         """The sales history of every row, or of some distinct items; undated days are ignored."""
         by_week = defaultdict(list)
         for label, cell in self.cells.items():
@@ -78,7 +80,7 @@ class WideSales:
         ]
         summed = stack(self.rows.select("id", *ITEM_COLUMNS, band.alias("band")) for band in bands)
         histories = (
-            summed.repartition(*ITEM_KEY)
+            partitioned_by(summed, ITEM_KEY, n_partitions)
             .groupBy(*ITEM_COLUMNS, "id")
             .agg(F.flatten(F.sort_array(F.collect_list("band")).units).alias("weekly_units"))
             .drop("id")
@@ -154,11 +156,15 @@ class LongSales:
         """How many item-weeks the sales span, at seven rows a week. No column is read."""
         return math.ceil(self.rows.count() / 7)
 
-    def histories(self, calendar: Calendar, items: DataFrame | None = None) -> DataFrame:
+    def histories(
+        self, calendar: Calendar, items: DataFrame | None = None, n_partitions: int | None = None
+    ) -> DataFrame:
         """The sales history of every item and store, or of some distinct items."""
         weeks = calendar.labels.select("d", calendar.week_no(F.col("week_start")).alias("week_no"))
         days = self.rows.join(weeks, "d").fillna({"units": 0})
-        weekly = pivot_to_array(days, ITEM_COLUMNS, "week_no", "units", "sum", len(calendar.weeks))
+        weekly = pivot_to_array(
+            days, ITEM_COLUMNS, "week_no", "units", "sum", len(calendar.weeks), n_partitions
+        )
         return _of_items(weekly.withColumnRenamed("units", "weekly_units"), items)
 
 
@@ -177,14 +183,17 @@ def is_classified() -> Column:
 
 
 def full_histories(
-    sales: Sales, calendar: Calendar, cutoff: date = FULL_HISTORY_CUTOFF
+    sales: Sales,
+    calendar: Calendar,
+    cutoff: date = FULL_HISTORY_CUTOFF,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """The sales histories of classified items that sold, in any store, before the cutoff.
 
     Items launched later would show up in the panel as growth that no promotion caused.
     """
     items = sales.items_sold_before(cutoff, calendar)
-    return sales.histories(calendar, items).where(is_classified())
+    return sales.histories(calendar, items, n_partitions).where(is_classified())
 
 
 def with_full_history_flag(rows: DataFrame, early_items: DataFrame) -> DataFrame:

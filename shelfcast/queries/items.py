@@ -45,7 +45,8 @@ def priced_item_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion frequency and lift if a promotion means more than 3%, 5% or 10% off."""
     data = load_retail_data(spark, data_dir)
-    return lift.threshold_sweep(priced_weeks(by_series(item_histories(data)), data))
+    histories = item_histories(data, for_roll_up=True)
+    return lift.threshold_sweep(priced_weeks(by_series(histories), data))
 
 
 def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

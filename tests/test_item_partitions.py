@@ -1,17 +1,20 @@
 """Jobs that sort item-weeks take more tasks as a chain grows, and give the same rows."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.plans.inputs import load_retail_data
+from shelfcast.queries.common import lazy_panel
 from tests import made_up_chain
 from tests.catalog import QUERIES, SQL
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 LIMIT = "shelfcast.operators.panel.ITEM_WEEKS_PER_TASK"
 N_WEEKS = 10
-SORTING_QUERIES = ["item_feature_table"]
+SORTING_QUERIES = ["item_feature_table", "promotion_episodes"]
 
 
 def write_chain(folder, listings: list[tuple]) -> str:
@@ -47,6 +50,10 @@ def most_series_in_a_task(rows: DataFrame) -> int:
     return placed.drop_duplicates(["item_id", "store_id"]).task.value_counts().max()
 
 
+def shuffle_widths(rows: DataFrame) -> list[int]:
+    return [int(n) for n in re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\)", plan_of(rows))]
+
+
 @pytest.mark.parametrize("name", SORTING_QUERIES)
 @pytest.mark.parametrize("listings", [one_store(600), one_store(2400), one_item(2400)], ids=len)
 def test_a_task_sorts_no_more_weeks_in_a_larger_chain(spark, tmp_path, monkeypatch, name, listings):
@@ -91,5 +98,19 @@ def test_long_sales_are_shared_out_like_wide_ones(spark, tmp_path, monkeypatch,
     assert_same_rows(rows, run_sql(SQL[name], wide_dir))
 
 
+def test_episodes_get_more_tasks_without_another_shuffle(spark, chain_dir, monkeypatch):
+    usual = shuffle_widths(QUERIES["promotion_episodes"](spark, chain_dir))
+    monkeypatch.setattr(LIMIT, 500)
+    sized = shuffle_widths(QUERIES["promotion_episodes"](spark, chain_dir))
+    assert len(sized) == len(usual) and max(sized) > max(usual)
+
+
+def test_the_panel_keeps_the_partitions_of_the_session(spark, chain_dir, monkeypatch):
+    monkeypatch.setattr(LIMIT, 500)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for rows in (lazy_panel(spark, chain_dir), QUERIES["promo_threshold_sweep"](spark, chain_dir)):
+        assert set(shuffle_widths(rows)) == {configured}
+
+
 def test_a_small_chain_keeps_the_partitions_of_the_session(spark, chain_dir):
     assert load_retail_data(spark, chain_dir).item_week_partitions is None
